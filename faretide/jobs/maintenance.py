@@ -14,7 +14,7 @@ from faretide.schemas import DATE, DOUBLE, TEXT, table_of
 from faretide.scratch import materialize
 from faretide.sources.files import write_parquet
 from faretide.sources.partitioned import MONTH, PartitionedTable, fact_table, monthly_table, with_month
-from faretide.sources.tables import read_dataset
+from faretide.sources.tables import read_dataset, read_fact
 
 LATEST_FARES = table_of(route=TEXT, depart_date=DATE, snapshot_date=DATE, price=DOUBLE)
 
@@ -23,6 +23,11 @@ def _untouched(table: PartitionedTable, batch: DataFrame) -> DataFrame:
     return table.read().where(~is_one_of(F.col(table.partition_by), table.partitions_of(batch)))
 
 
+def store_fact_table(spark: SparkSession, source: str, target: str) -> None:
+    """Copy a fact table into the layout that the updating jobs need: a partition per snapshot."""
+    fact_table(spark, target).overwrite(read_fact(spark, source))
+
+
 def merge_new_fares(spark: SparkSession, source: str, target: str) -> DataFrame:
     """Merge raw fares into the stored fact table without doubling those that it holds.
 
@@ -53,10 +58,10 @@ def replace_snapshot_days(spark: SparkSession, source: str, target: str, quarant
     return snapshot_totals(table.read()).select(day, action, "n", "routes", "price_sum")
 
 
-def store_latest_fares(fact: DataFrame, target: str) -> None:
-    """Start a table of each itinerary's latest fare, partitioned by the month of departure."""
-    table = monthly_table(fact.sparkSession, target, LATEST_FARES)
-    table.overwrite(with_month(latest_fare(fact), "depart_date"))
+def store_latest_fares(spark: SparkSession, source: str, target: str) -> None:
+    """Start a table of each itinerary's latest fare from a fact table."""
+    latest = with_month(latest_fare(read_fact(spark, source)), "depart_date")
+    monthly_table(spark, target, LATEST_FARES).overwrite(latest)
 
 
 def upsert_latest_fares(spark: SparkSession, source: str, target: str) -> DataFrame:

@@ -51,7 +51,7 @@ def with_running(
             | {f"total_{c}": F.coalesce(f"_overall_{c}", f"total_{c}") for c in sums}
             | {f"min_{c}": F.least(f"min_{c}", f"_before_{c}") for c in minima}
         )
-        return corrected.select(*local.columns)
+        return corrected.select(*local.columns).drop(SLICE)
 
     return by_group_size(materialize(df), keys, accumulate, accumulate_in_slices)
 

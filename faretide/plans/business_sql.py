@@ -30,7 +30,7 @@ BEST_BOOKING_WINDOW_SQL = f"""
 SELECT route, lead_time_days AS best_lead_time_days, {cents("avg(price)")} AS best_avg_price,
        count(*) AS n
 FROM fares_fact GROUP BY route, lead_time_days
-QUALIFY row_number() OVER (PARTITION BY route ORDER BY avg(price), n DESC, lead_time_days) = 1
+QUALIFY row_number() OVER (PARTITION BY route ORDER BY avg(price), count(*) DESC, lead_time_days) = 1
 ORDER BY route"""
 
 SQL_ROUTE_VOLATILITY_SQL = ROUTE_VOLATILITY_SQL

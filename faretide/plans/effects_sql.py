@@ -30,7 +30,7 @@ def _with_critical_value(tests: str) -> str:
     WITH RECURSIVE newton AS (
         SELECT *, 0 AS step, 1.95::DOUBLE AS critical FROM {tests}
         UNION ALL
-        SELECT * REPLACE (step + 1 AS step, critical + ({tail} - 0.05) / exp({density}) AS critical)
+        SELECT * REPLACE (step + 1 AS step, critical + ({tail} - 0.05) / 2 / exp({density}) AS critical)
         FROM newton WHERE step < 6)
     SELECT * FROM newton WHERE step = 6"""
 

@@ -10,12 +10,11 @@ from faretide.operators import cleaning, collection, enrichment, landed_files
 from faretide.plans.data import fact, load, location
 from faretide.scratch import scratch_path
 from faretide.sources import files
-from faretide.sources.partitioned import fact_table
 
 
 def _stored_copy_of_fact(spark: SparkSession, data_dir: str) -> str:
     path = scratch_path(spark, "fact")
-    fact_table(spark, path).overwrite(fact(spark, data_dir))
+    maintenance.store_fact_table(spark, location(data_dir, "fares_fact"), path)
     return path
 
 
@@ -92,7 +91,7 @@ def replace_snapshot_days(spark: SparkSession, data_dir: str) -> DataFrame:
 def upsert_latest_fares(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each itinerary's latest fare, taken from the fact table and updated by the raw fares."""
     target = scratch_path(spark, "latest_fares")
-    maintenance.store_latest_fares(fact(spark, data_dir), target)
+    maintenance.store_latest_fares(spark, location(data_dir, "fares_fact"), target)
     return maintenance.upsert_latest_fares(spark, location(data_dir, "fares_raw"), target)
 
 

@@ -3,11 +3,14 @@ from __future__ import annotations
 import os
 from pathlib import Path
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
 from faretide.operators.skew import MAX_GROUP_ROWS
 from faretide.session import build_session
 from tests.helpers import setting
+from tests.odd_tables import odd_rows, write_tables
 
 
 @pytest.fixture(scope="session")
@@ -41,3 +44,24 @@ def either_plan(request, spark):
     """Run a test twice: with groups that fit a task, and with all beyond two rows taken as hot."""
     with setting(spark, MAX_GROUP_ROWS, 2 if request.param == "split" else 1_000_000):
         yield
+
+
+@pytest.fixture(scope="session")
+def odd_dir(tmp_path_factory) -> str:
+    return write_tables(tmp_path_factory.mktemp("odd"), odd_rows())
+
+
+@pytest.fixture(scope="session")
+def empty_dir(tmp_path_factory) -> str:
+    return write_tables(tmp_path_factory.mktemp("empty"), {})
+
+
+@pytest.fixture(scope="session")
+def mixed_dir(tmp_path_factory, data_dir, odd_dir) -> str:
+    """The smallest given tables with the odd rows added."""
+    folder = tmp_path_factory.mktemp("mixed")
+    for path in Path(odd_dir).iterdir():
+        odd = pq.read_table(path)
+        given = pq.read_table(Path(data_dir) / path.name, columns=odd.column_names)
+        pq.write_table(pa.concat_tables([given.cast(odd.schema), odd]), folder / path.name)
+    return str(folder)
