@@ -67,6 +67,7 @@ JOBS: dict[str, Callable[..., object]] = {
     "stream-responses": ingest.stream_responses,
     "stream-files": ingest.stream_landed_files,
     "stream-fares": ingest.ingest_incremental,
+    "stream-folder": ingest.ingest_snapshot_folder,
     "stream-route-prices": advice.stream_route_prices,
     "stream-rule": advice.stream_rule_advice,
     "stream-model": advice.stream_model_advice,

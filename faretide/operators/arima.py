@@ -88,6 +88,11 @@ def _candidate_forecasts(days: np.ndarray, prices: np.ndarray) -> np.ndarray:
     observed = np.full(slots[-1] + 1, np.nan)
     observed[slots] = prices
 
+    # The innovations algorithm lets the seasonal term grow to its full weight week by week, so
+    # that models with a long memory are not judged by how the series happened to start.
+    weeks = np.arange(len(observed) // SEASON + 1)[:, None]
+    seasonal = seasonal_ma * (1 - seasonal_ma ** (2 * weeks)) / (1 - seasonal_ma ** (2 * weeks + 2))
+
     level = np.full((len(observed), len(ar)), prices[0])
     forecast, shock = level.copy(), np.zeros_like(level)
     for t in range(SEASON + 1, len(observed)):
@@ -96,7 +101,7 @@ def _candidate_forecasts(days: np.ndarray, prices: np.ndarray) -> np.ndarray:
             level[week_ago]
             + ar * (level[t - 1] - level[week_ago - 1])
             + ma * shock[t - 1]
-            + seasonal_ma * (shock[week_ago] + ma * shock[week_ago - 1])
+            + seasonal[max(0, t // SEASON - 2)] * (shock[week_ago] + ma * shock[week_ago - 1])
         )
         level[t] = forecast[t] if np.isnan(observed[t]) else observed[t]
         shock[t] = level[t] - forecast[t]

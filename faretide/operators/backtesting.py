@@ -120,7 +120,7 @@ def compare_forecasts(ts: DataFrame, methods: Mapping[str, str]) -> DataFrame:
     `methods` maps the name of a method to its column in `ts`.
     """
     shared = drop_incomplete(ts, list(methods.values()))
-    named = [F.col(column).alias(method) for method, column in methods.items()]
-    stacked = shared.unpivot(["route", "price"], named, "method", "forecast")
+    forecasts = F.map_from_arrays(F.lit(list(methods)), F.array(*methods.values()))
+    stacked = shared.select("route", "price", F.explode(forecasts).alias("method", "forecast"))
     scored = stacked.groupBy("route", "method")
     return scored.agg(F.count("*").alias("n_obs"), *_error_measures("price", "forecast"))

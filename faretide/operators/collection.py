@@ -39,12 +39,12 @@ def latest_responses(responses: DataFrame) -> DataFrame:
 def parse_responses(responses: DataFrame) -> DataFrame:
     """Replace `body` by its `outcome` (`ok`, `no_data` or `error`) and, if ok, its `items`."""
     # `from_json` accepts what it has read of a cut body and ignores text after a complete one.
-    # In an envelope, the closing member is reached only if the body is exactly one JSON value.
-    envelope = F.concat(F.lit('{"body":'), F.col("body"), F.lit(',"complete":true}'))
-    parsed = F.from_json(envelope, f"body {BODY_SCHEMA}, complete boolean", _STANDARD_JSON)
+    # In an envelope, the closing member is reached only if all of the body is valid JSON.
+    envelope = F.concat(F.lit('{"values":['), F.col("body"), F.lit('],"complete":true}'))
+    parsed = F.from_json(envelope, f"values array<{BODY_SCHEMA}>, complete boolean", _STANDARD_JSON)
 
-    body = F.col("_parsed.body")
-    readable = F.isnotnull("_parsed.complete") & body.isNotNull()
+    body = F.get("_parsed.values", 0)
+    readable = F.isnotnull("_parsed.complete") & body.isNotNull() & (F.size("_parsed.values") == 1)
     succeeded = readable & (F.to_json(body["success"]) == "true")
     items = F.when(succeeded, F.try_variant_get(body["data"], "$", ITEMS_SCHEMA))
     outcome = F.when(~readable, "error").when(F.size("items") > 0, "ok").otherwise("no_data")

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -61,13 +63,13 @@ def split_files(files: DataFrame) -> DataFrame:
     return laid_out.withColumn("lines", lines).drop("content")
 
 
-def explode_lines(split: DataFrame) -> DataFrame:
-    """One raw fare per line of `split_files`, with its collector. Values stay text, untrimmed."""
+def explode_lines(split: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """One raw fare per line of `split_files`, after the columns to `keep`. Values stay untrimmed."""
     line = F.explode(F.coalesce("lines", F.array())).alias("line")
-    lines = split.select(*FILE_KEY, "positions", line)
+    lines = split.select(*keep, "file_name", "positions", line)
     values = picked_fields(F.col("fields"))
     return lines.withColumn("fields", csv_text.fields(F.col("line"))).select(
-        "collector_id",
+        *keep,
         *[F.nullif(csv_text.unquote(v), F.lit("")).alias(name) for name, v in values.items()],
         F.col("file_name").alias("source_name"),
     )
@@ -75,7 +77,7 @@ def explode_lines(split: DataFrame) -> DataFrame:
 
 def merge_landed_files(files: DataFrame, pattern: str = FILE_PATTERN) -> DataFrame:
     """The raw fares of all current files, united by column name. Rejected files give no rows."""
-    return explode_lines(split_files(_current_files(files, pattern))).drop("collector_id")
+    return explode_lines(split_files(_current_files(files, pattern)))
 
 
 def rejected_files(files: DataFrame, pattern: str = FILE_PATTERN) -> DataFrame:

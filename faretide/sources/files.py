@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from faretide import schemas
@@ -26,6 +27,11 @@ _INFERRED_TYPES = {
 }
 
 
+def file_name_of(uri: Column) -> Column:
+    """The plain name of a file, from the encoded URI under which Spark scans it."""
+    return F.url_decode(F.replace(F.substring_index(uri, "/", -1), F.lit("+"), F.lit("%2B")))
+
+
 def write_csv(df: DataFrame, path: str) -> None:
     """Overwrite `path` with CSV. Each part has the header, and part names follow the row order."""
     df.write.mode("overwrite").options(**CSV_OPTIONS).csv(path)

@@ -6,6 +6,7 @@ from collections.abc import Iterable
 from dataclasses import dataclass
 from datetime import date
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,12 +14,13 @@ from faretide import filesystem, schemas
 from faretide.functions import csv_text
 from faretide.functions.dates import is_one_of
 from faretide.functions.text import ISO_DATE, matches_glob
-from faretide.operators.landed_files import FILE_PATTERN, daily_file_name, picked_fields, with_layout
+from faretide.operators import landed_files
+from faretide.operators.landed_files import FILE_PATTERN, daily_file_name
 from faretide.scratch import materialize
-from faretide.sources.files import CSV_OPTIONS, read_written_csv, write_csv
+from faretide.sources.files import CSV_OPTIONS, file_name_of, read_written_csv, write_csv
 
-# A file beyond this size is shared among tasks, unless one of its values spans lines.
-LARGE_FILE_BYTES = 128 << 20
+# A file beyond this size is never held in memory whole.
+LARGE_FILE_BYTES = 8 << 20
 
 _STORED_SNAPSHOT = schemas.table_of(schemas.SNAPSHOT, snapshot_date=schemas.DATE)
 
@@ -65,54 +67,73 @@ def merge_snapshot_files(
     """Read all snapshot files at any depth below `path` as text, uniting them by column name.
 
     Spark's CSV reader binds columns by position, so files with another column order would swap
-    values unnoticed. One pass therefore finds the header of each file, and the fields of the second
-    are picked by the positions found. Parts from `write_daily_snapshots` count under the file name
-    of their day.
+    values unnoticed. Here the fields of each file are picked by its own header. Parts from
+    `write_daily_snapshots` count under the file name of their day.
     """
-    layouts = materialize(_file_layouts(spark, path, glob))
-    accepted = layouts.where(F.isnull("missing_columns"))
-    width, must_stay_whole = accepted.agg(
-        F.max(F.array_max("positions")),
-        F.bool_or(F.col("has_open_quote") & (F.col("size") > large_file_bytes)),
-    ).first()
+    wanted = matches_glob(_source_name(_scanned_file()), glob)
+    is_large = F.col("_metadata.file_size") > large_file_bytes
+    whole_files = spark.read.text(path, wholetext=True, recursiveFileLookup=True)
+    small = landed_files.split_files(
+        whole_files.where(wanted & ~is_large).select(
+            _scanned_file().alias("file"),
+            _source_name(_scanned_file()).alias("file_name"),
+            F.col("value").alias("content"),
+        )
+    )
+    large = materialize(_layouts_of_large_files(spark, path, wanted & is_large))
+    fares = landed_files.explode_lines(small).unionByName(_read_large_files(large, path, wanted & is_large))
+
+    # Spark lists a file of no bytes but never scans it, so only the listing can reveal it.
+    listed = spark.createDataFrame(pa.table({"file": pa.array(whole_files.inputFiles(), pa.string())}))
+    checked = small.select("file", "missing_columns").union(large.select("file", "missing_columns"))
+    rejected = (
+        listed.select(_canonical(F.col("file")).alias("file"))
+        .where(matches_glob(_source_name(F.col("file")), glob))
+        .join(checked.fillna({"missing_columns": ""}), "file", "left")
+        .fillna({"missing_columns": ",".join(schemas.SNAPSHOT.names)})
+        .where(F.col("missing_columns") != "")
+    )
+    return MergedFiles(fares, rejected)
 
-    by_position = schemas.table_of(**{f"field_{i}": schemas.TEXT for i in range(width or 1)})
 
-    def scan(which: Column, multiline: bool) -> DataFrame:
-        reader = spark.read.options(**CSV_OPTIONS, recursiveFileLookup=True, multiLine=multiline)
-        lines = reader.schema(by_position).csv(path).where(matches_glob(_source_name(), glob) & which)
-        return lines.select(F.col("_metadata.file_path").alias("file"), F.array(*by_position.names).alias("fields"))
+def _canonical(uri: Column) -> Column:
+    return F.regexp_replace(uri, r"\A(\w+):///", "$1:/")
 
-    is_large = F.col("_metadata.file_size") > large_file_bytes
-    lines = scan(~is_large, multiline=True).unionByName(scan(is_large, bool(must_stay_whole)))
-    fares = lines.join(accepted, "file").withColumns(picked_fields(F.col("fields")))
-    rejected = layouts.where(F.isnotnull("missing_columns")).select("file", "missing_columns")
-    return MergedFiles(fares.select(*schemas.RAW_FARES.names), rejected)
-
-
-def _source_name() -> Column:
-    """The name under which the file being scanned counts. Spark gives it URL-encoded."""
-    day = F.regexp_extract("_metadata.file_path", rf"/snapshot_date=({ISO_DATE})/part-[^/]*\z", 1)
-    own_name = F.url_decode(F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B")))
-    return F.when(day != "", daily_file_name(day)).otherwise(own_name)
-
-
-def _file_layouts(spark: SparkSession, path: str, glob: str) -> DataFrame:
-    """One row per matching file, with its layout and whether any line leaves a quote open."""
-    line = csv_text.without_byte_order_mark(F.col("value"))
-    lines = (
-        spark.read.text(path, recursiveFileLookup=True)
-        .where(matches_glob(_source_name(), glob))
-        .select(
-            F.col("_metadata.file_path").alias("file"),
-            F.col("_metadata.file_size").alias("size"),
-            _source_name().alias("source_name"),
-            F.struct("_metadata.file_block_start", F.monotonically_increasing_id()).alias("place"),
-            line.alias("line"),
-        )
+
+def _scanned_file() -> Column:
+    return _canonical(F.col("_metadata.file_path"))
+
+
+def _source_name(uri: Column) -> Column:
+    day = F.regexp_extract(uri, rf"/snapshot_date=({ISO_DATE})/part-[^/]*\z", 1)
+    return F.when(day != "", daily_file_name(day)).otherwise(file_name_of(uri))
+
+
+def _layouts_of_large_files(spark: SparkSession, path: str, which: Column) -> DataFrame:
+    """One row per file, with its layout and whether any of its lines leaves a quote open."""
+    lines = spark.read.text(path, recursiveFileLookup=True).where(which).select(
+        _scanned_file().alias("file"),
+        F.struct("_metadata.file_block_start", F.monotonically_increasing_id()).alias("place"),
+        csv_text.without_byte_order_mark(F.col("value")).alias("line"),
     )
-    files = lines.groupBy("file", "size", "source_name").agg(
+    files = lines.groupBy("file").agg(
         F.min_by("line", F.when(F.col("line") != "", F.col("place"))).alias("header"),
         F.bool_or(F.regexp_count("line", F.lit('"')) % 2 == 1).alias("has_open_quote"),
     )
-    return with_layout(files, F.coalesce("header", F.lit(""))).drop("header")
+    return landed_files.with_layout(files, F.coalesce("header", F.lit(""))).drop("header")
+
+
+def _read_large_files(layouts: DataFrame, path: str, which: Column) -> DataFrame:
+    """Scan files by position and reorder their fields. Tasks share a file unless values span lines."""
+    spark = layouts.sparkSession
+    accepted = layouts.where(F.isnull("missing_columns"))
+    width, multiline = accepted.agg(F.max(F.array_max("positions")), F.bool_or("has_open_quote")).first()
+    if width is None:
+        return schemas.empty_table(spark, schemas.RAW_FARES)
+
+    by_position = schemas.table_of(**{f"field_{i}": schemas.TEXT for i in range(width)})
+    reader = spark.read.options(**CSV_OPTIONS, recursiveFileLookup=True, multiLine=multiline)
+    lines = reader.schema(by_position).csv(path).where(which).withColumn("file", _scanned_file())
+    named = lines.join(accepted.withColumn("source_name", _source_name(F.col("file"))), "file")
+    fares = named.withColumns(landed_files.picked_fields(F.array(*by_position.names)))
+    return fares.select(*schemas.RAW_FARES.names)

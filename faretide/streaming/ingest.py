@@ -12,8 +12,9 @@ from faretide.functions.text import date_in_name
 from faretide.operators import collection, landed_files
 from faretide.operators.cleaning import dedupe_fares, type_fares
 from faretide.operators.merging import unseen_fares
+from faretide.scratch import materialize
 from faretide.sources.partitioned import PartitionedTable, fact_table
-from faretide.streaming.runner import process_available, read_arrivals
+from faretide.streaming.runner import process_available, read_arrivals, read_arriving_files
 
 log = logging.getLogger(__name__)
 
@@ -61,12 +62,11 @@ def stream_landed_files(
     table = PartitionedTable(spark, target, files.schema, "snapshot_date")
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        if n_rejected := batch.where(F.isnotnull("missing_columns")).count():
-            log.warning("batch %d: %d files lack needed columns; see %s", batch_id, n_rejected, target)
+        _report_rejected(batch, batch_id)
         table.merge(batch, lambda stored, new: landed_files.latest_files(stored.unionByName(new)))
 
     process_available(files, progress, upsert)
-    return landed_files.explode_lines(table.read())
+    return landed_files.explode_lines(table.read(), keep=["collector_id"])
 
 
 def ingest_incremental(
@@ -77,11 +77,41 @@ def ingest_incremental(
     Each batch is checked against the stored days that it touches. The table itself is thus the
     state, and a late row is backfilled into its own day like any other. Returns the table.
     """
-    table = fact_table(spark, target)
     fares = type_fares(read_arrivals(spark, source, schemas.RAW_FARES, files_per_batch))
+    table = fact_table(spark, target)
+    process_available(fares, progress, lambda batch, _: _add_new_fares(table, batch))
+    return table.read()
 
-    def append(batch: DataFrame, _: int) -> None:
-        table.insert(batch, lambda stored, new: unseen_fares(stored, dedupe_fares(new)))
 
-    process_available(fares, progress, append)
+def ingest_snapshot_folder(
+    spark: SparkSession,
+    source: str,
+    target: str,
+    progress: str,
+    files_per_batch: int | None = None,
+    pattern: str = landed_files.FILE_PATTERN,
+) -> DataFrame:
+    """Add the daily CSV files that have newly appeared below a folder to the stored fact table.
+
+    A file is read once, so a correction must come under a new name. Returns the table.
+    """
+    files = landed_files.split_files(read_arriving_files(spark, source, pattern, files_per_batch))
+    table = fact_table(spark, target)
+
+    def append(batch: DataFrame, batch_id: int) -> None:
+        _report_rejected(batch, batch_id)
+        _add_new_fares(table, materialize(type_fares(landed_files.explode_lines(batch))))
+
+    process_available(files, progress, append)
     return table.read()
+
+
+def _add_new_fares(table: PartitionedTable, fares: DataFrame) -> None:
+    table.insert(fares, lambda stored, new: unseen_fares(stored, dedupe_fares(new)))
+
+
+def _report_rejected(files: DataFrame, batch_id: int) -> None:
+    example = F.min(F.concat_ws(" lacks ", "file_name", "missing_columns"))
+    n, first = files.where(F.isnotnull("missing_columns")).agg(F.count("*"), example).first()
+    if n:
+        log.warning("batch %d: %d files were rejected; %s", batch_id, n, first)

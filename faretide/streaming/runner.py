@@ -5,26 +5,42 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
 from faretide.scratch import scratch_path
-from faretide.sources.files import CSV_OPTIONS
+from faretide.sources.files import CSV_OPTIONS, file_name_of
 
 BatchHandler = Callable[[DataFrame, int], None]
 
 
+def _reader(spark: SparkSession, files_per_batch: int | None) -> DataStreamReader:
+    limit = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {}
+    # By default Spark passes over a file that is dated a week before the newest one it has seen.
+    return spark.readStream.options(maxFileAge="36500d", **limit)
+
+
 def read_arrivals(
     spark: SparkSession, source: str, schema: StructType, files_per_batch: int | None = None
 ) -> DataFrame:
-    """A stream of the files that land in a folder: CSV if its name ends in `.csv`, else Parquet."""
-    reader = spark.readStream.schema(schema)
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    """A stream of the rows that land in a folder: CSV if its name ends in `.csv`, else Parquet."""
+    reader = _reader(spark, files_per_batch).schema(schema)
     if source.rstrip("/").endswith(".csv"):
         return reader.options(**CSV_OPTIONS, multiLine=True, enforceSchema=False).csv(source)
     return reader.parquet(source)
 
 
+def read_arriving_files(
+    spark: SparkSession, source: str, pattern: str, files_per_batch: int | None = None
+) -> DataFrame:
+    """A stream with the `file_name` and `content` of each matching file that lands below a folder."""
+    reader = _reader(spark, files_per_batch).options(pathGlobFilter=pattern, recursiveFileLookup=True)
+    files = reader.text(source, wholetext=True)
+    name = file_name_of(F.col("_metadata.file_path"))
+    return files.select(name.alias("file_name"), F.col("value").alias("content"))
+
+
 def process_available(stream: DataFrame, progress: str, handle: BatchHandler) -> None:
     """Pass each new batch and its number to `handle`, and return when the input is used up.
 

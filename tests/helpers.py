@@ -9,6 +9,7 @@ from importlib import import_module
 from pathlib import Path
 
 import duckdb
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -99,6 +100,11 @@ def database(data_dir: str):
     return connection
 
 
+def to_pandas(sql: str, data_dir: str) -> pd.DataFrame:
+    result = database(data_dir).sql(sql)
+    return pd.DataFrame(result.fetchall(), columns=result.columns)
+
+
 def expected_sql(query) -> str | None:
     """The SQL that lies beside a query and states its result, if there is any."""
     try:
