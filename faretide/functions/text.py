@@ -19,13 +19,19 @@ _WHITE_SPACE_POINTS = (
 WHITE_SPACE = "".join(map(chr, _WHITE_SPACE_POINTS))
 
 ISO_DATE = r"\d{4}-\d{2}-\d{2}"
+
+# A failing cast costs an exception per row, so the pattern leaves it only leap days to judge.
+_REAL_DATE = (
+    r"(?!0000)\d{4}-(?!02-3|0[469]-31|11-31)(?:0[1-9]|1[0-2])-(?:0[1-9]|[12]\d|3[01])"
+)
 _INTEGER = r"[+-]?\d++"
 _DECIMAL = r"[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?"
 
 
 def strip(text: Column) -> Column:
     """Remove outer Unicode white space; `trim` alone would leave tabs and no-break spaces."""
-    return F.btrim(text, F.lit(WHITE_SPACE))
+    has_plain_ends = text.between("!", "~") & F.substring(text, -1, 1).between("!", "~")
+    return F.when(has_plain_ends, text).otherwise(F.btrim(text, F.lit(WHITE_SPACE)))
 
 
 def empty_to_null(text: Column) -> Column:
@@ -43,6 +49,10 @@ def finite(number: Column) -> Column:
     return F.nullif(F.nullif(known, F.lit(float("inf"))), F.lit(float("-inf")))
 
 
+def _captured(text: Column, pattern: str) -> Column:
+    return F.nullif(F.regexp_extract(text, pattern, 1), F.lit(""))
+
+
 def _stripped_if(text: Column, pattern: str) -> Column:
     padding = r"\p{IsWhite_Space}*+"
     return F.when(text.rlike(rf"\A{padding}{pattern}{padding}\z"), strip(text))
@@ -60,12 +70,17 @@ def parse_price(text: Column) -> Column:
 
 def parse_date(text: Column) -> Column:
     """The date in `text` if it is exactly a real `YYYY-MM-DD`, or null."""
-    return _stripped_if(text, f"(?!0000){ISO_DATE}").try_cast("date")
+    return _stripped_if(text, _REAL_DATE).try_cast("date")
 
 
 def date_in_name(name: Column) -> Column:
     """The first `YYYY-MM-DD` in a file name; null if there is none or it is impossible."""
-    return parse_date(F.regexp_extract(name, ISO_DATE, 0))
+    return _captured(name, f"(?={ISO_DATE})({_REAL_DATE})?").try_cast("date")
+
+
+def written_date(moment: Column) -> Column:
+    """The date of a `YYYY-MM-DD` that may go on with a time, whatever the zone of that time."""
+    return _captured(moment, rf"(?s)\A({_REAL_DATE})(?:\z|[T ].)").try_cast("date")
 
 
 def is_unreadable_date(text: Column) -> Column:

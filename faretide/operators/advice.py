@@ -42,7 +42,8 @@ def latest_fare(fact: DataFrame) -> DataFrame:
 def with_latest_snapshot(fares: DataFrame) -> DataFrame:
     """Add each itinerary's `latest_snapshot`, and the `age` of every row in days before it."""
     latest = fares.groupBy(*ITINERARY).agg(F.max("snapshot_date").alias("latest_snapshot"))
-    joined = fares.join(latest, list(ITINERARY))
+    # Spark expects an aggregate to be as large as its input, and might broadcast the fares instead.
+    joined = fares.join(latest.hint("shuffle_hash"), list(ITINERARY))
     return joined.withColumn("age", F.datediff("latest_snapshot", "snapshot_date"))
 
 
@@ -68,13 +69,6 @@ def buy_wait_rule(
         fares = fares.where(F.col("route") == route)
     if depart is not None:
         fares = fares.where(F.col("depart_date") == depart)
-    return advice_from_counts(fares.withColumn("n", F.lit(1)), days, ratio)
-
-
-def advice_from_counts(
-    counts: DataFrame, days: int = HISTORY_DAYS, ratio: float = BUY_RATIO
-) -> DataFrame:
-    """`buy_wait_rule` over dated fares that each stand for `n` equal ones."""
 
     def in_one_task(rows: DataFrame) -> DataFrame:
         latest = F.max("snapshot_date").over(Window.partitionBy(*ITINERARY))
@@ -82,13 +76,13 @@ def advice_from_counts(
         recent = rows.withColumn("latest_snapshot", latest).where(age <= days)
         return recent.groupBy(*_DECISION).agg(
             F.min(F.when(age == 0, price)).alias("latest_price"),
-            F.percentile(F.when(age > 0, price), 0.5, F.col("n")).alias("median"),
+            F.median(F.when(age > 0, price)).alias("median"),
         )
 
     def by_rank(rows: DataFrame) -> DataFrame:
         return _with_ranked_median(latest_fare(rows), rows, days)
 
-    return _recommend(by_group_size(counts, ITINERARY, in_one_task, by_rank), ratio)
+    return _recommend(by_group_size(fares, ITINERARY, in_one_task, by_rank), ratio)
 
 
 def daily_advice(fact: DataFrame, days: int = HISTORY_DAYS, ratio: float = BUY_RATIO) -> DataFrame:
@@ -108,19 +102,19 @@ def daily_advice(fact: DataFrame, days: int = HISTORY_DAYS, ratio: float = BUY_R
 
     def by_rank(rows: DataFrame) -> DataFrame:
         lows = rows.groupBy(*_ITINERARY_DAY).agg(lowest)
-        return _with_ranked_median(lows, rows.withColumn("n", F.lit(1)), days)
+        return _with_ranked_median(lows, rows, days)
 
     return _recommend(by_group_size(dated_fares(fact), ITINERARY, in_one_task, by_rank), ratio)
 
 
-def _with_ranked_median(lows: DataFrame, counts: DataFrame, days: int) -> DataFrame:
+def _with_ranked_median(lows: DataFrame, fares: DataFrame, days: int) -> DataFrame:
     """Add to each daily low the median of the days before it, without gathering an itinerary."""
     decisions = materialize(lows.withColumnsRenamed(_AS_LATEST))
     looked_at = F.sequence(F.date_sub("latest_snapshot", days), F.date_sub("latest_snapshot", 1))
     history = (
-        drop_incomplete(counts, ["price"])
+        drop_incomplete(fares, ["price"])
         .groupBy(*_ITINERARY_DAY, "price")
-        .agg(F.sum("n").alias("n"))
+        .agg(F.count("*").alias("n"))
         .join(decisions.withColumn("snapshot_date", F.explode(looked_at)), _ITINERARY_DAY)
         .groupBy(*_DECISION, "price")
         .agg(F.sum("n").alias("n"))

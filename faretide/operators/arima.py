@@ -16,11 +16,10 @@ import pandas as pd
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType
 
+from faretide.functions.text import finite
 from faretide.operators.forecasting import MIN_HISTORY, REFIT_EVERY, SEASON
 from faretide.operators.series import ROUTE
-from faretide.schemas import DOUBLE, table_of
 
 # The candidate values of the autoregressive, moving-average and seasonal moving-average terms.
 AR_GRID = (0.0, 0.3, 0.6, 0.8, 0.9, 0.95, 1.0)
@@ -43,29 +42,35 @@ def seasonal_arima_walkforward(
     The recursion cannot be written as a window, so each series is fitted by NumPy in a task; it
     has at most one row per calendar day.
     """
-    series = ts.select(*keys, "date", "price")
-
-    def backtest(rows: pd.DataFrame) -> pd.DataFrame:
-        rows = rows.sort_values("day", ignore_index=True)
-        prices = rows["price"].where(np.isfinite(rows["price"]))
-        forecasts = _walk_forward(rows["day"].to_numpy(), prices.to_numpy(), min_history, refit_every)
-        failed = ~np.isfinite(forecasts)
-        stand_in = prices.ffill().shift().fillna(0.0)
-        result = rows.assign(fcst_arima=np.where(failed, stand_in, forecasts), fit_failed=failed)
-        return result.drop(columns="day").iloc[min_history:]
-
-    long_enough = F.count("*").over(Window.partitionBy(*keys)) > min_history
-    return (
-        series.withColumn("long_enough", long_enough)
-        .where("long_enough")
-        .select(*series.columns, F.unix_date("date").alias("day"))
+
+    @F.pandas_udf("array<double>")
+    def forecasts_of(days: pd.Series, prices: pd.Series) -> pd.Series:
+        return pd.Series([_walk_forward(d, p, min_history, refit_every) for d, p in zip(days, prices)])
+
+    # Series are small but slow to fit, so their number of tasks is not left to their size in bytes.
+    tasks = int(ts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    days = F.transform("points.date", lambda day: F.unix_date(day))
+    fitted = (
+        ts.repartition(tasks, *keys)
         .groupBy(*keys)
-        .applyInPandas(backtest, table_of(series.schema, fcst_arima=DOUBLE, fit_failed=BooleanType()))
+        .agg(F.sort_array(F.collect_list(F.struct("date", "price"))).alias("points"))
+        .where(F.size("points") > min_history)
+        .withColumn("forecast", forecasts_of(days, "points.price"))
+        .select(*keys, F.posexplode(F.arrays_zip("points", "forecast")).alias("index", "row"))
+        .select(*keys, "index", "row.points.*", finite(F.col("row.forecast")).alias("forecast"))
     )
+    before = Window.partitionBy(*keys).orderBy("index").rowsBetween(Window.unboundedPreceding, -1)
+    stand_in = F.last(finite(F.col("price")), ignorenulls=True).over(before)
+    result = {
+        "fcst_arima": F.coalesce("forecast", stand_in, F.lit(0.0)),
+        "fit_failed": F.isnull("forecast"),
+    }
+    return fitted.withColumns(result).where(F.col("index") >= min_history).drop("index", "forecast")
 
 
 def _walk_forward(days: np.ndarray, prices: np.ndarray, first: int, every: int) -> np.ndarray:
     """Forecast each row from `first` on by the candidate that was best at the latest refit."""
+    prices = np.where(np.isfinite(prices), prices, np.nan)
     chosen = np.full(len(prices), np.nan)
     with np.errstate(over="ignore", invalid="ignore"):
         forecasts = _candidate_forecasts(days, prices)

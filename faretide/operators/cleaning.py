@@ -82,6 +82,9 @@ def type_fares(raw: DataFrame) -> DataFrame:
 
 def dedupe_fares(df: DataFrame) -> DataFrame:
     """Keep each fare once, from the file whose name sorts first. Nulls compare equal."""
+    if set(df.columns) == {*FARE_KEY, "source_name"}:
+        first_file = F.min("source_name").alias("source_name")
+        return df.groupBy(*FARE_KEY).agg(first_file).select(*df.columns)
     return first_per_group(df, FARE_KEY, [F.asc_nulls_last("source_name")])
 
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from faretide.functions.text import ISO_DATE, finite, parse_date
+from faretide.functions.text import finite, written_date
 from faretide.operators.joins import first_per_group
 
 DAYS_AHEAD = 150
@@ -57,10 +57,9 @@ def parse_responses(responses: DataFrame) -> DataFrame:
 
 
 def _fare_of(item: Column) -> Column:
-    written_day = F.regexp_extract(item["depart_date"], rf"(?s)\A({ISO_DATE})(?:\z|[T ].)", 1)
     is_number = ~F.schema_of_variant(item["value"]).isin("STRING", "BOOLEAN")
     price = finite(F.when(is_number, item["value"].try_cast("double")))
-    fare = F.struct(parse_date(written_day).alias("depart_date"), price.alias("price"))
+    fare = F.struct(written_date(item["depart_date"]).alias("depart_date"), price.alias("price"))
     return F.when(item["value"].isNotNull(), fare)
 
 

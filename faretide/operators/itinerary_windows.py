@@ -28,7 +28,7 @@ def with_itinerary_windows(
 
     def whole(rows: DataFrame) -> DataFrame:
         if rolling_rows:
-            rows = rows.withColumns(_rolling(MODEL_ITINERARY, _FARE_ORDER, rolling_rows))
+            rows = _with_rolling(rows, MODEL_ITINERARY, _FARE_ORDER, rolling_rows)
         return rows.withColumns(_lows(lows))
 
     def split(rows: DataFrame) -> DataFrame:
@@ -41,13 +41,27 @@ def with_itinerary_windows(
     return by_group_size(dated, MODEL_ITINERARY, whole, split).drop(_DAY)
 
 
-def _rolling(within: Sequence[str], order: Sequence[str], rows: int) -> dict[str, Column]:
-    trailing = Window.partitionBy(*within).orderBy(*order).rowsBetween(1 - rows, 0)
-    return {
-        "rolling_n": F.count("price").over(trailing),
-        "rolling_mean": F.avg("price").over(trailing),
-        "rolling_std": F.stddev_samp("price").over(trailing),
+def _with_rolling(
+    fares: DataFrame, within: Sequence[str], order: Sequence[str], rows: int
+) -> DataFrame:
+    """Spark evaluates a sliding aggregate anew for each row, so arithmetic on lags is much faster.
+
+    The variance is taken from distances to the current price. That avoids cancellation, and gives
+    exactly 0 for a price that has not moved.
+    """
+    ordered, price = Window.partitionBy(*within).orderBy(*order), F.col("price")
+    lags = {f"_lag_{k}": F.lag(price, k).over(ordered) for k in range(1, rows)}
+    earlier = [F.col(name) for name in lags]
+    distances = [F.zeroifnull(value - price) for value in earlier]
+
+    n = sum((value.isNotNull().cast("int") for value in earlier), F.lit(1))
+    shift, squares = sum(distances, F.lit(0.0)), sum(d * d for d in distances)
+    stats = {
+        "rolling_n": n,
+        "rolling_mean": sum(map(F.zeroifnull, earlier), price) / n,
+        "rolling_std": F.sqrt(F.try_divide(n * squares - shift * shift, n * (n - 1))),
     }
+    return fares.withColumns(lags).withColumns(stats).drop(*lags)
 
 
 def _lows(lows: Mapping[str, tuple[int, int]]) -> dict[str, Column]:
@@ -66,7 +80,7 @@ def _rolling_in_slices(numbered: DataFrame, rows: int) -> DataFrame:
     borrowed = tails.where(F.col("_from_end") < rows).withColumn(SLICE, F.explode(borrowers))
     return (
         sliced.unionByName(borrowed, allowMissingColumns=True)
-        .withColumns(_rolling([*MODEL_ITINERARY, SLICE], order, rows))
+        .transform(_with_rolling, [*MODEL_ITINERARY, SLICE], order, rows)
         .where(F.isnull("_from_end"))
         .drop(SLICE, "_from_end")
     )

@@ -85,15 +85,19 @@ def infer_column_types(
 ) -> DataFrame:
     """The narrowest of integer, number, date and text that fits every value of a text column."""
     value = F.col("value")
+    tests = {
+        "n_values": text.strip(value) != "",
+        "n_integer": text.is_integer(value),
+        "n_number": text.parse_price(value).isNotNull(),
+        "n_date": text.parse_date(value).isNotNull(),
+    }
+    # Values repeat a great deal, so they are counted first and each is parsed once.
     counts = (
         df.unpivot(list(by), list(columns), "column_name", "value")
+        .groupBy(*by, "column_name", "value")
+        .count()
         .groupBy(*by, "column_name")
-        .agg(
-            F.count_if(text.strip(value) != "").alias("n_values"),
-            F.count_if(text.is_integer(value)).alias("n_integer"),
-            F.count(text.parse_price(value)).alias("n_number"),
-            F.count(text.parse_date(value)).alias("n_date"),
-        )
+        .agg(*[F.sum(F.when(fits, F.col("count")).otherwise(0)).alias(n) for n, fits in tests.items()])
     )
     fitting = [
         F.when((F.col("n_values") > 0) & (F.col(f"n_{kind}") == F.col("n_values")), kind)

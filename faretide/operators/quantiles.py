@@ -20,9 +20,8 @@ def exact_quantiles(
     """
 
     def in_one_task(rows: DataFrame) -> DataFrame:
-        found = F.percentile(value, list(shares.values()))
-        grouped = rows.repartition(*keys).groupBy(*keys)
-        return grouped.agg(*[found[i].alias(name) for i, name in enumerate(shares)])
+        groups = rows.groupBy(*keys).agg(F.sort_array(F.collect_list(value)).alias("_sorted"))
+        return groups.select(*keys, *[_quantile_in_array(q).alias(name) for name, q in shares.items()])
 
     def by_rank(rows: DataFrame) -> DataFrame:
         counts = rows.groupBy(*keys, value).agg(F.count("*").alias("n"))
@@ -44,12 +43,22 @@ def quantiles_of_counts(
     return ranked.groupBy(*keys).agg(*quantiles)
 
 
+def _quantile_in_array(share: float) -> Column:
+    position = (F.size("_sorted") - 1) * share
+    lower, upper = (F.get("_sorted", index.cast("int")) for index in _neighbours(position))
+    return _interpolated(lower, upper, position)
+
+
 def _quantile_by_rank(value: str, share: float) -> Column:
     position = (F.col("total_n") - 1) * share
+    lower, upper = (F.min(F.when(F.col("cum_n") > i, F.col(value))) for i in _neighbours(position))
+    return _interpolated(lower, upper, F.max(position))
+
+
+def _neighbours(position: Column) -> tuple[Column, Column]:
+    return F.floor(position), F.ceil(position)
 
-    def value_at(index: Column) -> Column:
-        return F.min(F.when(F.col("cum_n") > index, F.col(value).cast("double")))
 
-    lower, upper = value_at(F.floor(position)), value_at(F.ceil(position))
-    weight = F.max(position - F.floor(position))
+def _interpolated(lower: Column, upper: Column, position: Column) -> Column:
+    weight = position - F.floor(position)
     return F.when(lower == upper, lower).otherwise((1 - weight) * lower + weight * upper)

@@ -10,9 +10,12 @@ WITH fares AS (
 ),
 newest AS (
   SELECT route, depart_date, max(snapshot_date) AS latest_snapshot FROM fares GROUP BY ALL
+),
+aged AS (
+  SELECT /*+ SHUFFLE_HASH(newest) */ *, datediff(latest_snapshot, snapshot_date) AS age
+  FROM fares JOIN newest USING (route, depart_date)
 )
-FROM fares JOIN newest USING (route, depart_date)
-|> EXTEND datediff(latest_snapshot, snapshot_date) AS age
+FROM aged
 |> WHERE age <= :days
 |> AGGREGATE bool_or(age = 0) AS on_offer, count_if(age > 0 AND price IS NOT NULL) AS n
    GROUP BY route, depart_date, latest_snapshot, price

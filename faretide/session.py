@@ -25,6 +25,7 @@ _SETTINGS = {
 # On a local disk, opening and listing files is far cheaper than Spark assumes.
 _LOCAL_SETTINGS = {
     "spark.sql.shuffle.partitions": "8",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
     "spark.sql.files.openCostInBytes": "128k",
     "spark.sql.sources.parallelPartitionDiscovery.threshold": "2048",
 }

@@ -23,7 +23,7 @@ from faretide.streaming.runner import process_available, read_arrivals
 log = logging.getLogger(__name__)
 
 RULE_HISTORY = table_of(
-    route=TEXT, depart_date=DATE, snapshot_date=DATE, price=DOUBLE, n=LONG, batch_id=LONG
+    route=TEXT, depart_date=DATE, snapshot_date=DATE, price=DOUBLE, batch_id=LONG
 )
 RULE_ADVICE = table_of(
     route=TEXT,
@@ -99,20 +99,18 @@ def stream_rule_advice(
 ) -> DataFrame:
     """Keep the rule's BUY or WAIT current for every itinerary, from arriving fact rows.
 
-    The price counts of each itinerary's last `days` days are kept with the progress. Older ones
+    The fares of each itinerary's last `days` days are kept with the progress. Older ones
     can never matter again, because the latest snapshot only moves forward. Returns all advice.
     """
     history = monthly_table(spark, f"{progress}/history", RULE_HISTORY)
     table = monthly_table(spark, target, RULE_ADVICE)
 
-    def recent(counts: DataFrame) -> DataFrame:
-        aged = advice.with_latest_snapshot(counts)
-        return aged.where(F.col("age") <= days).select(*counts.columns)
+    def recent(fares: DataFrame) -> DataFrame:
+        return advice.with_latest_snapshot(fares).where(F.col("age") <= days).select(*fares.columns)
 
     def advise(batch: DataFrame, batch_id: int) -> None:
-        counts = batch.groupBy(*batch.columns).agg(F.count("*").alias("n"))
-        known = _remember(history, counts, batch_id, ITINERARY, recent)
-        renewed = advice.advice_from_counts(known, days, ratio)
+        known = _remember(history, batch, batch_id, ITINERARY, recent)
+        renewed = advice.buy_wait_rule(known, days=days, ratio=ratio)
         _upsert(table, batch, with_month(renewed, "depart_date"), ITINERARY)
 
     fares = advice.dated_fares(read_arrivals(spark, source, schemas.FACT, files_per_batch))

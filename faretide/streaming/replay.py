@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -15,9 +16,10 @@ class Replay(NamedTuple):
 
 
 def replay(df: DataFrame, batches: int = 3) -> Replay:
-    """Land the rows of `df` unchanged in a new folder, in no order, to be read as `batches`."""
+    """Land the rows of `df` unchanged in a new folder, in enough files for about `batches` batches."""
     spark = df.sparkSession
     source = scratch_path(spark, "landing")
-    files_per_batch = max(1, spark.sparkContext.defaultParallelism // batches)
-    df.repartition(batches * files_per_batch).write.parquet(source)
-    return Replay(source, files_per_batch)
+    wanted_files = max(batches, spark.sparkContext.defaultParallelism)
+    df.write.option("maxRecordsPerFile", math.ceil(df.count() / wanted_files)).parquet(source)
+    n_files = len(spark.read.schema(df.schema).parquet(source).inputFiles())
+    return Replay(source, math.ceil(n_files / batches))
