@@ -20,6 +20,7 @@ from faretide.jobs import (
     forecast,
     maintenance,
     merge_files,
+    quality,
     refresh,
     reporting,
 )
@@ -52,6 +53,8 @@ JOBS: dict[str, Callable[..., object]] = {
     "store-latest": maintenance.store_latest_fares,
     "upsert-latest": maintenance.upsert_latest_fares,
     "refresh": refresh.daily_refresh,
+    "column-types": quality.export_column_types,
+    "profile": quality.export_profile,
     "reports": reporting.business_reports,
     "files-to-reports": reporting.files_to_reports,
     "route-overview": reporting.export_route_overview,
@@ -62,6 +65,7 @@ JOBS: dict[str, Callable[..., object]] = {
     "compare-fitted": forecast.compare_fitted_forecasts,
     "price-effects": effects.export_price_effects,
     "clean-checks": classifier.clean_model_input,
+    "split": classifier.export_time_split,
     "train": classifier.train_models,
     "score": classifier.score_fares,
     "stream-responses": ingest.stream_responses,

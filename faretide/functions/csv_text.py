@@ -20,6 +20,11 @@ def without_byte_order_mark(text: Column) -> Column:
     return F.when(text.startswith(BYTE_ORDER_MARK), F.substr(text, F.lit(2))).otherwise(text)
 
 
+def leaves_quote_open(line: Column) -> Column:
+    """Whether a physical line may end inside a quoted value."""
+    return F.regexp_count(line, F.lit('"')) % 2 == 1
+
+
 def records(content: Column) -> Column:
     """The non-empty lines of a file. A line break inside quotes does not end a line."""
     return F.regexp_extract_all(without_byte_order_mark(content), F.lit(_RECORD), 0)

@@ -13,7 +13,7 @@ from faretide.models.validation import compare_models
 from faretide.operators import features
 from faretide.operators.cleaning import prepare_model_input, unreadable_model_input
 from faretide.operators.features import DROP, HORIZON_DAYS
-from faretide.operators.splits import TRAIN_FRACTION, time_split, train_and_test
+from faretide.operators.splits import TRAIN_FRACTION, split_summary, time_split, train_and_test
 from faretide.schemas import MODEL_INPUT
 from faretide.scratch import materialize
 from faretide.sources.files import export_csv, write_parquet
@@ -53,6 +53,21 @@ def split_model_table(
     return time_split(table, train_fraction, embargo_days)
 
 
+def export_time_split(
+    spark: SparkSession,
+    source: str,
+    output: str,
+    horizon_days: int = HORIZON_DAYS,
+    drop: float = DROP,
+    train_fraction: float = TRAIN_FRACTION,
+) -> DataFrame:
+    """Save the training and the test rows of the model table, and return the extent of both."""
+    split = split_model_table(read_dataset(spark, source), horizon_days, drop, train_fraction)
+    for name, rows in zip(("train", "test"), train_and_test(split)):
+        write_parquet(rows.drop("split"), f"{output}/{name}.parquet")
+    return split_summary(split.drop("split"), train_fraction, horizon_days)
+
+
 def train_models(
     spark: SparkSession,
     source: str,

@@ -12,7 +12,7 @@ from faretide.functions.text import normalize_code
 from faretide.operators.cleaning import drop_incomplete, drop_invalid_prices
 from faretide.operators.features import DROP, HORIZON_DAYS, has_dropped
 from faretide.operators.joins import asof_join, first_per_group
-from faretide.operators.quantiles import quantiles_of_counts
+from faretide.operators.quantiles import trailing_medians
 from faretide.operators.reports import route_volatility
 from faretide.operators.skew import by_group_size
 from faretide.schemas import ITINERARY
@@ -24,7 +24,6 @@ BUY_RATIO = 0.90
 ADVICE_COLUMNS = (*ITINERARY, "latest_snapshot", "latest_price", "median_30d", "recommendation")
 
 _ITINERARY_DAY = [*ITINERARY, "snapshot_date"]
-_DECISION = [*ITINERARY, "latest_snapshot"]
 _AS_LATEST = {"snapshot_date": "latest_snapshot", "price": "latest_price"}
 
 
@@ -74,7 +73,7 @@ def buy_wait_rule(
         latest = F.max("snapshot_date").over(Window.partitionBy(*ITINERARY))
         age, price = F.datediff("latest_snapshot", "snapshot_date"), F.col("price")
         recent = rows.withColumn("latest_snapshot", latest).where(age <= days)
-        return recent.groupBy(*_DECISION).agg(
+        return recent.groupBy(*ITINERARY, "latest_snapshot").agg(
             F.min(F.when(age == 0, price)).alias("latest_price"),
             F.median(F.when(age > 0, price)).alias("median"),
         )
@@ -109,18 +108,9 @@ def daily_advice(fact: DataFrame, days: int = HISTORY_DAYS, ratio: float = BUY_R
 
 def _with_ranked_median(lows: DataFrame, fares: DataFrame, days: int) -> DataFrame:
     """Add to each daily low the median of the days before it, without gathering an itinerary."""
-    decisions = materialize(lows.withColumnsRenamed(_AS_LATEST))
-    looked_at = F.sequence(F.date_sub("latest_snapshot", days), F.date_sub("latest_snapshot", 1))
-    history = (
-        drop_incomplete(fares, ["price"])
-        .groupBy(*_ITINERARY_DAY, "price")
-        .agg(F.count("*").alias("n"))
-        .join(decisions.withColumn("snapshot_date", F.explode(looked_at)), _ITINERARY_DAY)
-        .groupBy(*_DECISION, "price")
-        .agg(F.sum("n").alias("n"))
-    )
-    medians = quantiles_of_counts(history, _DECISION, "price", {"median": 0.5})
-    return decisions.join(medians, _DECISION, "left")
+    decisions = materialize(lows)
+    medians = trailing_medians(fares, decisions, ITINERARY, "snapshot_date", "price", days)
+    return decisions.join(medians, _ITINERARY_DAY, "left").withColumnsRenamed(_AS_LATEST)
 
 
 def _recommend(decisions: DataFrame, ratio: float) -> DataFrame:

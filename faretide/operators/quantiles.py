@@ -9,6 +9,10 @@ from pyspark.sql import functions as F
 
 from faretide.operators.running import with_running
 from faretide.operators.skew import by_group_size
+from faretide.scratch import materialize
+
+# The relative width of the buckets in `trailing_medians`. It affects speed, never the result.
+_BUCKET_WIDTH = 0.002
 
 
 def exact_quantiles(
@@ -43,6 +47,38 @@ def quantiles_of_counts(
     return ranked.groupBy(*keys).agg(*quantiles)
 
 
+def trailing_medians(
+    df: DataFrame, wanted: DataFrame, keys: Sequence[str], day: str, value: str, days: int
+) -> DataFrame:
+    """For each keys and day of `wanted`, the exact `median` of the values 1 to `days` days earlier.
+
+    A value belongs to the history of many days. So that it is not copied to all of them, histories
+    are first summed in narrow buckets, and only the buckets that hold their middle are opened.
+    """
+    x, n, point = F.col(value), F.col("n"), [*keys, day]
+    values = df.where(x.isNotNull()).groupBy(*keys, F.col(day).alias("_seen"), value)
+    bucket = F.floor(F.signum(x) * F.log1p(F.abs(x)) / _BUCKET_WIDTH)
+    counts = materialize(values.agg(F.count("*").alias("n")).withColumn("_bucket", bucket))
+
+    def histories(points: DataFrame, past: DataFrame, grain: str) -> DataFrame:
+        earlier = F.explode(F.sequence(F.date_sub(day, days), F.date_sub(day, 1)))
+        spread = points.withColumn("_seen", earlier)
+        joined = spread.join(past, [name for name in spread.columns if name != day])
+        return joined.groupBy(*point, F.col(grain).alias("_grain")).agg(*summary)
+
+    summary = (F.min(x).alias(value), F.sum(n).alias("n"))
+    buckets = counts.groupBy(*keys, "_seen", "_bucket").agg(*summary)
+    coarse = histories(wanted.select(*point), buckets, "_bucket")
+    ranked = with_running(coarse, point, F.asc("_grain"), sums=["n"])
+    holds_middle = (F.col("total_n") / 2).between(F.col("cum_n") - n, F.col("cum_n"))
+    middle = ranked.where(holds_middle).select(*point, F.col("_grain").alias("_bucket"))
+
+    # Any other bucket only has to fill its ranks, which its lowest value does as well as all.
+    closed = ranked.where(~holds_middle).select(*point, value, n)
+    opened = histories(middle, counts, value).drop("_grain")
+    return quantiles_of_counts(closed.unionByName(opened), point, value, {"median": 0.5})
+
+
 def _quantile_in_array(share: float) -> Column:
     position = (F.size("_sorted") - 1) * share
     lower, upper = (F.get("_sorted", index.cast("int")) for index in _neighbours(position))

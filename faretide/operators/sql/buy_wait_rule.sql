@@ -8,15 +8,15 @@ WITH fares AS (
     AND depart_date = coalesce(:depart, depart_date)
     AND snapshot_date IS NOT NULL
 ),
-newest AS (
-  SELECT route, depart_date, max(snapshot_date) AS latest_snapshot FROM fares GROUP BY ALL
-),
-aged AS (
-  SELECT /*+ SHUFFLE_HASH(newest) */ *, datediff(latest_snapshot, snapshot_date) AS age
-  FROM fares JOIN newest USING (route, depart_date)
+recent_days AS (
+  FROM fares
+  |> AGGREGATE GROUP BY route, depart_date, snapshot_date
+  |> EXTEND max(snapshot_date) OVER (PARTITION BY route, depart_date) AS latest_snapshot
+  |> EXTEND datediff(latest_snapshot, snapshot_date) AS age
+  |> WHERE age <= :days
 )
-FROM aged
-|> WHERE age <= :days
+SELECT /*+ SHUFFLE_HASH(recent_days) */ *
+FROM fares JOIN recent_days USING (route, depart_date, snapshot_date)
 |> AGGREGATE bool_or(age = 0) AS on_offer, count_if(age > 0 AND price IS NOT NULL) AS n
    GROUP BY route, depart_date, latest_snapshot, price
 |> EXTEND sum(n) OVER (PARTITION BY route, depart_date ORDER BY price) AS so_far,

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from faretide.jobs import classifier
 from faretide.models import inspection, scoring, validation
 from faretide.models.classifiers import UntrainableError, train_forest, train_logistic
-from faretide.operators.features import LABEL, model_table
+from faretide.operators.features import model_table
 from faretide.operators.splits import train_and_test
 from faretide.plans.data import fact, location
 from faretide.schemas import DOUBLE, INT, MODEL_INPUT, TEXT, empty_table, table_of

@@ -34,6 +34,11 @@ def collection_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     return collection.collection_coverage(cities, responses)
 
 
+def flatten_price_responses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The fares of every response, also of those that a rerun has replaced."""
+    return collection.flatten_price_responses(load(spark, data_dir, "price_responses"))
+
+
 def collect_daily_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows of the daily CSV snapshots that are written from the landed responses."""
     source, output = location(data_dir, "price_responses"), scratch_path(spark, "snapshots")
@@ -70,6 +75,13 @@ def load_fact_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     return files.load_fact_for_analysis(spark, export)
 
 
+def read_fares_csv(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The fact table after a hand-over as CSV to a reader that has to infer its types."""
+    export = scratch_path(spark, "fares_fact.csv")
+    files.write_csv(fact(spark, data_dir), export)
+    return files.read_fares_csv(spark, export)
+
+
 def union_fare_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each day's overlap between responses, daily files and the merged export."""
     sources = [location(data_dir, t) for t in ("price_responses", "snapshot_files", "fares_raw")]

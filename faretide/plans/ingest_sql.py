@@ -10,29 +10,34 @@ _RESPONSES = """
 SELECT *, CASE WHEN json_type(doc) IS DISTINCT FROM 'OBJECT' THEN 'error'
                WHEN (doc -> 'success')::TEXT = 'true' AND json_array_length(doc, '$.data') > 0
                THEN 'ok' ELSE 'no_data' END AS outcome
-FROM (SELECT DISTINCT * EXCLUDE (body), try_cast(body AS JSON) AS doc FROM price_responses)"""
+FROM (SELECT * EXCLUDE (body), try_cast(body AS JSON) AS doc FROM price_responses)"""
 
 RESPONSE_OUTCOMES_SQL = f"""
 SELECT search_date, outcome, count(*) AS responses, count(DISTINCT (origin, destination)) AS routes,
        sum(if(outcome = 'ok', json_array_length(doc, '$.data'), 0))::BIGINT AS n_items
-FROM ({_RESPONSES}) GROUP BY ALL"""
+FROM (SELECT DISTINCT * FROM ({_RESPONSES})) GROUP BY ALL"""
 
 _WRITTEN_DAY = as_date("regexp_extract(item ->> 'depart_date', '(?s)^(.{10})($|[T ].)', 1)")
 
-COLLECT_DAILY_SNAPSHOTS_SQL = f"""
-WITH latest AS (
-    SELECT * FROM ({_RESPONSES})
-    QUALIFY row_number() OVER (
-        PARTITION BY origin, destination, search_date ORDER BY fetched_at DESC, response_id DESC) = 1),
-items AS (
-    SELECT origin, destination, search_date, unnest(json_extract(doc, '$.data[*]')) AS item
-    FROM latest WHERE outcome = 'ok')
-SELECT * FROM (
-    SELECT origin, destination, search_date, {_WRITTEN_DAY} AS depart_date,
-           CASE WHEN json_type(item, '$.value') IN ('BIGINT', 'UBIGINT', 'DOUBLE')
-                THEN try_cast(item ->> 'value' AS DOUBLE) END AS price
-    FROM items WHERE json_exists(item, '$.value'))
-WHERE depart_date <= search_date + 150"""
+
+def _fares_of(responses: str) -> str:
+    return f"""
+    WITH items AS (
+        SELECT origin, destination, search_date, unnest(json_extract(doc, '$.data[*]')) AS item
+        FROM ({responses}) WHERE outcome = 'ok')
+    SELECT * FROM (
+        SELECT origin, destination, search_date, {_WRITTEN_DAY} AS depart_date,
+               CASE WHEN json_type(item, '$.value') IN ('BIGINT', 'UBIGINT', 'DOUBLE')
+                    THEN try_cast(item ->> 'value' AS DOUBLE) END AS price
+        FROM items WHERE json_exists(item, '$.value'))
+    WHERE depart_date <= search_date + 150"""
+
+
+FLATTEN_PRICE_RESPONSES_SQL = _fares_of(_RESPONSES)
+
+COLLECT_DAILY_SNAPSHOTS_SQL = _fares_of(f"""{_RESPONSES}
+QUALIFY row_number() OVER (
+    PARTITION BY origin, destination, search_date ORDER BY fetched_at DESC, response_id DESC) = 1""")
 
 COLLECTION_COVERAGE_SQL = f"""
 SELECT origin, destination, coalesce(days_asked, 0) AS days_asked,
@@ -101,6 +106,11 @@ SELECT * REPLACE ({_ORIGIN} AS origin, {_DESTINATION} AS destination,
 FROM fares_fact
 WHERE COLUMNS(['price', 'search_date', 'depart_date', 'snapshot_date']) IS NOT NULL"""
 
+READ_FARES_CSV_SQL = """
+SELECT * REPLACE (nullif(origin, '') AS origin, nullif(destination, '') AS destination,
+                  lead_time_days::BIGINT AS lead_time_days)
+FROM fares_fact"""
+
 _COLLECTED_AS_TEXT = f"""
 SELECT COLUMNS(*)::TEXT, 'flight_prices_' || search_date || '.csv' AS source_name
 FROM ({COLLECT_DAILY_SNAPSHOTS_SQL})"""

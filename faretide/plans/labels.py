@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from faretide.jobs.classifier import clean_model_input, split_model_table
+from faretide.jobs.classifier import clean_model_input, export_time_split, split_model_table
 from faretide.operators import cleaning, evaluation, features, scaling, splits
 from faretide.operators.features import FEATURES, LABEL
 from faretide.plans.data import fact, location
@@ -57,7 +57,8 @@ def label_sensitivity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def time_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """The extent of the training and the test period, and the labels that cross the cut."""
-    return splits.split_summary(model_table(spark, data_dir))
+    source = location(data_dir, "fares_fact")
+    return export_time_split(spark, source, scratch_path(spark, "split"))
 
 
 def time_series_folds(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,17 +5,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from faretide.jobs import quality
 from faretide.operators import cleaning, profiling
 from faretide.operators.backtesting import backtest
 from faretide.operators.forecasting import baseline_forecast
 from faretide.operators.series import complete_fares, daily_median_series
-from faretide.plans.data import fact, load
-from faretide.schemas import SNAPSHOT
+from faretide.plans.data import fact, load, location
+from faretide.scratch import scratch_path
 
 
 def infer_column_types(spark: SparkSession, data_dir: str) -> DataFrame:
     """The type of each raw column in every source file, to reveal files that no longer fit."""
-    return profiling.infer_column_types(load(spark, data_dir, "fares_raw"), SNAPSHOT.names)
+    source = location(data_dir, "fares_raw")
+    return quality.export_column_types(spark, source, scratch_path(spark, "profile"))
 
 
 def null_profile(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,16 +7,19 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from faretide import schemas
+from faretide.functions.csv_text import leaves_quote_open
 from faretide.operators.cleaning import parse_as, with_route
 from faretide.operators.profiling import infer_column_types
 from faretide.operators.series import complete_fares
 
-# Standard CSV. By default Spark would trim values and escape quotes with a backslash.
+# Standard CSV, in parts that one task can read back. By default Spark would trim values and escape
+# quotes with a backslash.
 CSV_OPTIONS = {
     "header": True,
     "escape": '"',
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
+    "maxRecordsPerFile": 500_000,
 }
 
 _INFERRED_TYPES = {
@@ -56,27 +59,30 @@ def export_csv(df: DataFrame, path: str) -> DataFrame:
     return read_written_csv(df.sparkSession, path, df.schema)
 
 
-def read_csv_text(spark: SparkSession, path: str, multiline: bool = True) -> DataFrame:
+def read_csv_text(spark: SparkSession, path: str, split_above: int = 256 << 20) -> DataFrame:
     """Read CSV with a header, all values as text. A file with another header fails the read.
 
-    Values may span lines, which makes each file one task. For a single large file that has no
-    such values, `multiline=False` lets Spark split it.
+    Values may span lines only if each file is read by one task. Where a file has more bytes than
+    `split_above`, the input is searched for such values, and shared among tasks if it has none.
     """
+    lines = spark.read.text(path)
+    all_small = lines.where(F.col("_metadata.file_size") > split_above).isEmpty()
+    multiline = all_small or not lines.where(leaves_quote_open(F.col("value"))).isEmpty()
     return spark.read.options(**CSV_OPTIONS, multiLine=multiline, enforceSchema=False).csv(path)
 
 
-def read_fares_csv(spark: SparkSession, path: str, multiline: bool = True) -> DataFrame:
+def read_fares_csv(spark: SparkSession, path: str) -> DataFrame:
     """Read CSV without declared types; each column takes the narrowest type that fits all of it."""
-    text = read_csv_text(spark, path, multiline)
+    text = read_csv_text(spark, path)
     found = infer_column_types(text, text.columns, by=()).select("column_name", "inferred_type")
     kinds = dict(found.collect())
     types = {name: _INFERRED_TYPES[kinds.get(name, "text")] for name in text.columns}
     return parse_as(text, schemas.table_of(**types))
 
 
-def read_fact_csv(spark: SparkSession, path: str, multiline: bool = True) -> DataFrame:
+def read_fact_csv(spark: SparkSession, path: str) -> DataFrame:
     """Read an export of the fact table in its declared types, binding columns by name."""
-    return parse_as(read_csv_text(spark, path, multiline), schemas.FACT)
+    return parse_as(read_csv_text(spark, path), schemas.FACT)
 
 
 def load_fact_for_analysis(spark: SparkSession, path: str) -> DataFrame:

@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from faretide import filesystem, schemas
-from faretide.functions.dates import is_one_of
 
 MONTH = "month_start"
 

@@ -19,6 +19,8 @@ from faretide.operators.landed_files import FILE_PATTERN, daily_file_name
 from faretide.scratch import materialize
 from faretide.sources.files import CSV_OPTIONS, file_name_of, read_written_csv, write_csv
 
+Paths = str | list[str]
+
 # A file beyond this size is never held in memory whole.
 LARGE_FILE_BYTES = 8 << 20
 
@@ -62,9 +64,12 @@ class MergedFiles:
 
 
 def merge_snapshot_files(
-    spark: SparkSession, path: str, glob: str = FILE_PATTERN, large_file_bytes: int = LARGE_FILE_BYTES
+    spark: SparkSession,
+    path: Paths,
+    glob: str = FILE_PATTERN,
+    large_file_bytes: int = LARGE_FILE_BYTES,
 ) -> MergedFiles:
-    """Read all snapshot files at any depth below `path` as text, uniting them by column name.
+    """Read the snapshot files in or below `path` as text, uniting them by column name.
 
     Spark's CSV reader binds columns by position, so files with another column order would swap
     values unnoticed. Here the fields of each file are picked by its own header. Parts from
@@ -109,7 +114,7 @@ def _source_name(uri: Column) -> Column:
     return F.when(day != "", daily_file_name(day)).otherwise(file_name_of(uri))
 
 
-def _layouts_of_large_files(spark: SparkSession, path: str, which: Column) -> DataFrame:
+def _layouts_of_large_files(spark: SparkSession, path: Paths, which: Column) -> DataFrame:
     """One row per file, with its layout and whether any of its lines leaves a quote open."""
     lines = spark.read.text(path, recursiveFileLookup=True).where(which).select(
         _scanned_file().alias("file"),
@@ -118,12 +123,12 @@ def _layouts_of_large_files(spark: SparkSession, path: str, which: Column) -> Da
     )
     files = lines.groupBy("file").agg(
         F.min_by("line", F.when(F.col("line") != "", F.col("place"))).alias("header"),
-        F.bool_or(F.regexp_count("line", F.lit('"')) % 2 == 1).alias("has_open_quote"),
+        F.bool_or(csv_text.leaves_quote_open(F.col("line"))).alias("has_open_quote"),
     )
     return landed_files.with_layout(files, F.coalesce("header", F.lit(""))).drop("header")
 
 
-def _read_large_files(layouts: DataFrame, path: str, which: Column) -> DataFrame:
+def _read_large_files(layouts: DataFrame, path: Paths, which: Column) -> DataFrame:
     """Scan files by position and reorder their fields. Tasks share a file unless values span lines."""
     spark = layouts.sparkSession
     accepted = layouts.where(F.isnull("missing_columns"))

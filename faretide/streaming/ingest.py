@@ -14,7 +14,8 @@ from faretide.operators.cleaning import dedupe_fares, type_fares
 from faretide.operators.merging import unseen_fares
 from faretide.scratch import materialize
 from faretide.sources.partitioned import PartitionedTable, fact_table
-from faretide.streaming.runner import process_available, read_arrivals, read_arriving_files
+from faretide.sources.snapshots import merge_snapshot_files
+from faretide.streaming.runner import process_available, read_arrivals, read_arriving_paths
 
 log = logging.getLogger(__name__)
 
@@ -62,7 +63,7 @@ def stream_landed_files(
     table = PartitionedTable(spark, target, files.schema, "snapshot_date")
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        _report_rejected(batch, batch_id)
+        _report_rejected(batch, "file_name", batch_id)
         table.merge(batch, lambda stored, new: landed_files.latest_files(stored.unionByName(new)))
 
     process_available(files, progress, upsert)
@@ -88,21 +89,23 @@ def ingest_snapshot_folder(
     source: str,
     target: str,
     progress: str,
-    files_per_batch: int | None = None,
+    files_per_batch: int = 10_000,
     pattern: str = landed_files.FILE_PATTERN,
 ) -> DataFrame:
     """Add the daily CSV files that have newly appeared below a folder to the stored fact table.
 
-    A file is read once, so a correction must come under a new name. Returns the table.
+    The stream carries only the paths of each batch, which are then merged like any folder. A path
+    is read once, so a correction must come under a new name. Returns the table.
     """
-    files = landed_files.split_files(read_arriving_files(spark, source, pattern, files_per_batch))
     table = fact_table(spark, target)
 
     def append(batch: DataFrame, batch_id: int) -> None:
-        _report_rejected(batch, batch_id)
-        _add_new_fares(table, materialize(type_fares(landed_files.explode_lines(batch))))
+        if paths := [row.path for row in batch.collect()]:
+            merged = merge_snapshot_files(spark, paths, pattern)
+            _report_rejected(merged.rejected, "file", batch_id)
+            _add_new_fares(table, materialize(type_fares(merged.fares)))
 
-    process_available(files, progress, append)
+    process_available(read_arriving_paths(spark, source, files_per_batch), progress, append)
     return table.read()
 
 
@@ -110,8 +113,8 @@ def _add_new_fares(table: PartitionedTable, fares: DataFrame) -> None:
     table.insert(fares, lambda stored, new: unseen_fares(stored, dedupe_fares(new)))
 
 
-def _report_rejected(files: DataFrame, batch_id: int) -> None:
-    example = F.min(F.concat_ws(" lacks ", "file_name", "missing_columns"))
+def _report_rejected(files: DataFrame, name: str, batch_id: int) -> None:
+    example = F.min(F.concat_ws(" lacks ", name, "missing_columns"))
     n, first = files.where(F.isnotnull("missing_columns")).agg(F.count("*"), example).first()
     if n:
         log.warning("batch %d: %d files were rejected; %s", batch_id, n, first)

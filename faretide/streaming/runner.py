@@ -10,7 +10,7 @@ from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
 from faretide.scratch import scratch_path
-from faretide.sources.files import CSV_OPTIONS, file_name_of
+from faretide.sources.files import CSV_OPTIONS
 
 BatchHandler = Callable[[DataFrame, int], None]
 
@@ -31,14 +31,12 @@ def read_arrivals(
     return reader.parquet(source)
 
 
-def read_arriving_files(
-    spark: SparkSession, source: str, pattern: str, files_per_batch: int | None = None
-) -> DataFrame:
-    """A stream with the `file_name` and `content` of each matching file that lands below a folder."""
-    reader = _reader(spark, files_per_batch).options(pathGlobFilter=pattern, recursiveFileLookup=True)
-    files = reader.text(source, wholetext=True)
-    name = file_name_of(F.col("_metadata.file_path"))
-    return files.select(name.alias("file_name"), F.col("value").alias("content"))
+def read_arriving_paths(spark: SparkSession, source: str, files_per_batch: int) -> DataFrame:
+    """A stream with the `path` of each file that lands below a folder, escaped for Spark's readers."""
+    listing = "path string, modificationTime timestamp, length bigint, content binary"
+    files = _reader(spark, files_per_batch).format("binaryFile").schema(listing)
+    escaped = F.regexp_replace("path", r"[\\*?\[\]{}]", r"\\$0")
+    return files.load(source, recursiveFileLookup=True).select(escaped.alias("path"))
 
 
 def process_available(stream: DataFrame, progress: str, handle: BatchHandler) -> None:

@@ -22,7 +22,7 @@ SCHEMAS = {
     "snapshot_files": schemas.LANDED_FILES,
     "price_responses": schemas.PRICE_RESPONSES,
     "fare_checks": schemas.FARE_CHECKS,
-    "advice_requests": table_of(request_id=LONG, route=TEXT, depart_date=DATE, asked_on=DATE),
+    "advice_requests": schemas.ADVICE_REQUESTS,
     "local_fares": table_of(quote_id=LONG, search_date=DATE, price=DOUBLE, currency=TEXT),
     "fx_rates": table_of(currency=TEXT, rate_date=DATE, usd_per_unit=DOUBLE, published_at=TIMESTAMP),
     "cities": table_of(code=TEXT, watched=BooleanType()),

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from faretide import schemas
 from faretide.operators import advice, features, skew
-from faretide.operators.quantiles import exact_quantiles
+from faretide.operators.quantiles import exact_quantiles, trailing_medians
 from faretide.operators.running import with_running
 from tests.helpers import assert_rows, day, fact_of, fare, frame, setting
 
@@ -69,6 +69,19 @@ def test_quantiles(spark, either_plan):
     assert_rows(found, wanted)
 
 
+@pytest.mark.parametrize("spread", [0.01, 3, 500], ids=["one bucket", "some", "both signs"])
+def test_trailing_medians(spark, spread):
+    rng = random.Random(6)
+    rows = [(key, day(rng.randrange(12)), rng.gauss(100, spread)) for key in "a" * 200 + "b" * 8]
+    values = frame(spark, rows, "key string, seen date, v double")
+    expected = []
+    for key, today in {row[:2] for row in rows}:
+        history = [v for k, seen, v in rows if k == key and 1 <= (today - seen).days <= 4]
+        expected += [(key, today, statistics.median(history))] if history else []
+    wanted = values.select("key", "seen").distinct()
+    assert_rows(trailing_medians(values, wanted, ["key"], "seen", "v", 4), expected, tolerance=1e-13)
+
+
 def random_itineraries(seed, sizes):
     rng = random.Random(seed)
     return {

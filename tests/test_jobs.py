@@ -7,7 +7,7 @@ import pytest
 from py4j.protocol import Py4JJavaError
 
 from faretide import cli
-from faretide.jobs import classifier, effects, forecast, maintenance, refresh, reporting
+from faretide.jobs import classifier, effects, forecast, maintenance, quality, refresh, reporting
 from faretide.jobs.fact import build_fact_table
 from faretide.plans import ingest_sql
 from faretide.plans.profiles_sql import DUPLICATE_REPORT_SQL
@@ -116,6 +116,24 @@ def test_unreadable_checks_are_quarantined_or_stop_the_job(spark, odd_dir, tmp_p
     assert not (tmp_path / "model_input.parquet").exists()
 
 
+def test_the_split_delivers_its_rows(spark, odd_dir, tmp_path):
+    summary = classifier.export_time_split(spark, f"{odd_dir}/fares_fact.parquet", str(tmp_path))
+    for part in summary.collect():
+        rows = pd.read_parquet(tmp_path / f"{part.split}.parquet")
+        assert (len(rows), rows.snapshot_date.max()) == (part.n, part.last_date)
+
+
+def test_column_types_of_a_plain_csv_file(spark, tmp_path):
+    (tmp_path / "in.csv").write_text("seen,price\n2025-01-06,1\n2025-01-07,2.5\n")
+    types = quality.export_column_types(spark, str(tmp_path / "in.csv"), str(tmp_path))
+    assert column(types, "inferred_type", "column_name") == ["number", "date"]
+
+
+def test_the_profile_exports_a_table_per_chart(spark, odd_dir, tmp_path):
+    quality.export_profile(spark, f"{odd_dir}/fares_fact.parquet", str(tmp_path))
+    assert all(len(read_export(tmp_path / f"{name}.csv")) for name in quality.PROFILES)
+
+
 def test_the_command_line_chains_jobs(spark, odd_dir, tmp_path):
     cli.main(f"collect --source {odd_dir}/price_responses.parquet --output {tmp_path}/days --days {day(1)}".split())
     cli.main(f"merge-files --source {tmp_path}/days --output {tmp_path} --strict".split())

@@ -48,6 +48,16 @@ def test_types_are_inferred_from_every_value(spark, tmp_path):
     assert_rows(typed, [(1, 1.0, day(0), "1", None), (-2, 2.5, day(1), "12d", None)])
 
 
+@pytest.mark.parametrize("last_value", ["plain", "two\nlines"])
+def test_a_large_export_is_shared_among_tasks_where_that_is_safe(spark, tmp_path, last_value):
+    (tmp_path / "in.csv").write_text("a,b\n" + "1,x\n" * 9999 + f'1,"{last_value}"\n')
+    with setting(spark, "spark.sql.files.maxPartitionBytes", "8k"):
+        rows = files.read_csv_text(spark, str(tmp_path / "in.csv"), split_above=1000)
+        assert dict(rows.groupBy("b").count().collect()) == {"x": 9999, last_value: 1}
+        tasks = rows.select(F.spark_partition_id()).distinct().count()
+    assert (tasks > 1) == (last_value == "plain")
+
+
 def test_a_catalog_table_is_replaced_whatever_it_held(spark, tmp_path):
     tables.replace_table(spark.range(3), "replaced")
     for _ in range(2):

@@ -118,4 +118,4 @@ def test_daily_csv_files_are_ingested_as_they_land(spark, places):
 
     reordered = f"price,depart_date,search_date,destination,origin\n2,{day(200)},{day(0)},BBB,AAA\n"
     arrive(f"flight_prices_{day(0)}.csv", reordered)
-    assert_rows(arrive(f"flight_prices_{day(0)} (1).csv", reordered), [fare(9, 1.0), fare(0, 2.0)])
+    assert_rows(arrive(f"flight_prices_{day(0)} [1].csv", reordered), [fare(9, 1.0), fare(0, 2.0)])
