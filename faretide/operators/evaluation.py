@@ -132,11 +132,8 @@ def roc_curve(scored: DataFrame, score: str = "score", by: Sequence[str] = ()) -
 
 def roc_auc(scored: DataFrame, score: str = "score", by: Sequence[str] = ()) -> DataFrame:
     """The area under the ROC curve of each group; null where one of the labels is absent."""
-    return (
-        _thresholds(scored, score, by)
-        .groupBy(*by)
-        .agg(F.sum("wait").alias("n_wait"), F.sum("buy").alias("n_buy"), _area().alias("auc"))
-    )
+    labels = [F.zeroifnull(F.sum(name)).alias(f"n_{name}") for name in ("wait", "buy")]
+    return _thresholds(scored, score, by).groupBy(*by).agg(*labels, _area().alias("auc"))
 
 
 def roc_grid(scored: DataFrame, score: str = "score", by: Sequence[str] = ("model",)) -> DataFrame:

@@ -1,24 +1,25 @@
 -- BUY where the latest fare is at most :ratio times the median of the :days days before it.
--- A null :route or :depart selects all. Fares are counted per distinct price first, and the median
--- is located by rank, so the window sees each price of an itinerary once and holds none in memory.
+-- A null :route or :depart selects all.
+--
+-- The salt spreads a hot itinerary over :salts tasks, which count its fares per distinct price.
+-- The median is then located by rank, so the window sees each price once and holds none in memory.
 WITH fares AS (
-  SELECT route, depart_date, snapshot_date, price
+  SELECT route, depart_date, snapshot_date, price, pmod(hash(price), :salts) AS salt
   FROM IDENTIFIER(:fares)
   WHERE route = coalesce(:route, route)
     AND depart_date = coalesce(:depart, depart_date)
     AND snapshot_date IS NOT NULL
 ),
-recent_days AS (
+newest AS (
   FROM fares
-  |> AGGREGATE GROUP BY route, depart_date, snapshot_date
-  |> EXTEND max(snapshot_date) OVER (PARTITION BY route, depart_date) AS latest_snapshot
-  |> EXTEND datediff(latest_snapshot, snapshot_date) AS age
-  |> WHERE age <= :days
+  |> AGGREGATE max(snapshot_date) AS latest_snapshot GROUP BY route, depart_date
+  |> SELECT *, explode(sequence(0, :salts - 1)) AS salt
 )
-SELECT /*+ SHUFFLE_HASH(recent_days) */ *
-FROM fares JOIN recent_days USING (route, depart_date, snapshot_date)
+SELECT /*+ SHUFFLE_HASH(newest) */ *, datediff(latest_snapshot, snapshot_date) AS age
+FROM fares JOIN newest USING (route, depart_date, salt)
+|> WHERE age <= :days
 |> AGGREGATE bool_or(age = 0) AS on_offer, count_if(age > 0 AND price IS NOT NULL) AS n
-   GROUP BY route, depart_date, latest_snapshot, price
+   GROUP BY route, depart_date, salt, latest_snapshot, price
 |> EXTEND sum(n) OVER (PARTITION BY route, depart_date ORDER BY price) AS so_far,
           sum(n) OVER (PARTITION BY route, depart_date) AS total
 |> AGGREGATE min(price) FILTER (WHERE on_offer) AS latest_price,

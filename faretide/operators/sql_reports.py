@@ -47,8 +47,10 @@ def buy_wait_rule(
     depart: date | None = None,
     days: int = HISTORY_DAYS,
     ratio: float = BUY_RATIO,
+    salts: int = 8,
 ) -> DataFrame:
-    return _run(spark, "buy_wait_rule", table, route=route, depart=depart, days=days, ratio=ratio)
+    selection = {"route": route, "depart": depart}
+    return _run(spark, "buy_wait_rule", table, **selection, days=days, ratio=ratio, salts=salts)
 
 
 def price_by_departure_weekday(spark: SparkSession, table: str) -> DataFrame:

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from faretide.jobs.classifier import clean_model_input, export_time_split, split_model_table
 from faretide.operators import cleaning, evaluation, features, scaling, splits
@@ -94,6 +93,6 @@ def roc_curve(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def roc_auc(spark: SparkSession, data_dir: str) -> DataFrame:
     """The exact ROC AUC of the seasonal-naive score per route and, under a null route, overall."""
-    own_and_overall = F.explode(F.array("route_id", F.lit(None)))
-    rows = _baseline_test_rows(spark, data_dir).withColumn("route_id", own_and_overall)
-    return evaluation.roc_auc(rows, by=["route_id"])
+    rows = _baseline_test_rows(spark, data_dir)
+    per_route, overall = evaluation.roc_auc(rows, by=["route_id"]), evaluation.roc_auc(rows)
+    return per_route.unionByName(overall, allowMissingColumns=True)
