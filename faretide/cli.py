@@ -116,7 +116,9 @@ def build_parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
     for name, job in JOBS.items():
         description = inspect.getdoc(job)
-        command = commands.add_parser(name, help=description.splitlines()[0], description=description)
+        command = commands.add_parser(
+            name, help=description.splitlines()[0], description=description
+        )
         _, *parameters = inspect.signature(job).parameters.values()
         for parameter in parameters:
             _add_option(command, parameter)

@@ -11,7 +11,14 @@ from pyspark.sql import functions as F
 WEEKDAY_NAMES = ("Mon", "Tue", "Wed", "Thu", "Fri", "Sat", "Sun")
 
 # The last lead day of each booking band, and the band's label in reports.
-LEAD_BANDS = ((7, "00–07"), (14, "08–14"), (21, "15–21"), (28, "22–28"), (42, "29–42"), (60, "43–60"))
+LEAD_BANDS = (
+    (7, "00–07"),
+    (14, "08–14"),
+    (21, "15–21"),
+    (28, "22–28"),
+    (42, "29–42"),
+    (60, "43–60"),
+)
 LAST_LEAD_BAND = "61+"
 
 
@@ -25,7 +32,7 @@ def weekday_name(weekday: Column) -> Column:
 
 
 def lead_band(lead_days: Column) -> Column:
-    """The booking band of a lead time. Negative ones fall in the first, unknown ones in the last."""
+    """The booking band. Negative lead times fall in the first, and unknown ones in the last."""
     candidates = [F.when(lead_days <= last_day, label) for last_day, label in LEAD_BANDS]
     return F.coalesce(*candidates, F.lit(LAST_LEAD_BAND))
 

@@ -37,7 +37,7 @@ def t_two_sided(t: Column, df: Column) -> Column:
 
 
 def t_critical_estimate(alpha: float, df: Column) -> Column:
-    """The Cornish-Fisher expansion of the two-sided critical value (Abramowitz and Stegun 26.7.5)."""
+    """The two-sided critical value by Cornish-Fisher expansion (Abramowitz and Stegun 26.7.5)."""
     z = NormalDist().inv_cdf(1 - alpha / 2)
     terms = (
         (z**3 + z) / 4,

@@ -65,7 +65,9 @@ def backtest_arima(
     """Backtest a seasonal ARIMA model per route, and list the routes where its fit failed."""
     series = daily_median_series(read_fact(spark, source))
     forecasts = seasonal_arima_walkforward(series, min_history, refit_every)
-    detail = export_csv(forecasts.withColumnRenamed("price", "actual"), f"{output}/arima_detail.csv")
+    detail = export_csv(
+        forecasts.withColumnRenamed("price", "actual"), f"{output}/arima_detail.csv"
+    )
 
     report = f"{output}/arima_failures.csv"
     failures = detail.where("fit_failed").groupBy("route").agg(F.count("*").alias("n_days"))

@@ -13,7 +13,13 @@ from faretide.operators.profiling import snapshot_totals
 from faretide.schemas import DATE, DOUBLE, TEXT, table_of
 from faretide.scratch import materialize
 from faretide.sources.files import write_parquet
-from faretide.sources.partitioned import MONTH, PartitionedTable, fact_table, monthly_table, with_month
+from faretide.sources.partitioned import (
+    MONTH,
+    PartitionedTable,
+    fact_table,
+    monthly_table,
+    with_month,
+)
 from faretide.sources.tables import read_dataset, read_fact
 
 LATEST_FARES = table_of(route=TEXT, depart_date=DATE, snapshot_date=DATE, price=DOUBLE)
@@ -39,7 +45,9 @@ def merge_new_fares(spark: SparkSession, source: str, target: str) -> DataFrame:
     return merged.unionByName(_untouched(table, batch).withColumn("is_new", F.lit(False)))
 
 
-def replace_snapshot_days(spark: SparkSession, source: str, target: str, quarantine: str) -> DataFrame:
+def replace_snapshot_days(
+    spark: SparkSession, source: str, target: str, quarantine: str
+) -> DataFrame:
     """Replace the days of the stored fact table that a batch of raw fares covers.
 
     Rows without a snapshot date belong to no day and are written to `quarantine`. Returns each
@@ -77,4 +85,5 @@ def upsert_latest_fares(spark: SparkSession, source: str, target: str) -> DataFr
     newest = latest_fare(type_fares(read_dataset(spark, source)))
     batch = materialize(with_month(newest, "depart_date"))
     merged = table.merge(batch, combine)
-    return merged.unionByName(_untouched(table, batch).withColumn("action", F.lit("kept"))).drop(MONTH)
+    kept = _untouched(table, batch).withColumn("action", F.lit("kept"))
+    return merged.unionByName(kept).drop(MONTH)

@@ -65,4 +65,5 @@ def export_lead_time_curves(spark: SparkSession, source: str, output: str) -> Da
 
 def export_price_alerts(spark: SparkSession, source: str, output: str, k: int = 10) -> DataFrame:
     """Export the itineraries to buy now on the most volatile routes."""
-    return export_csv(advice.price_alerts(read_fact(spark, source), k), f"{output}/price_alerts.csv")
+    alerts = advice.price_alerts(read_fact(spark, source), k)
+    return export_csv(alerts, f"{output}/price_alerts.csv")

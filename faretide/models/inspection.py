@@ -15,7 +15,9 @@ def _ascending(
     spark: SparkSession, names: Iterable[str], values: Iterable[float], column: str
 ) -> DataFrame:
     rows = [
-        F.struct(F.lit(name).alias("feature"), F.lit(value).alias(column), F.lit(rank).alias("rank"))
+        F.struct(
+            F.lit(name).alias("feature"), F.lit(value).alias(column), F.lit(rank).alias("rank")
+        )
         for rank, (value, name) in enumerate(sorted(zip(map(float, values), names)), 1)
     ]
     return spark.tvf.inline(F.array(*rows))
@@ -32,4 +34,5 @@ def logistic_coefficients(spark: SparkSession, model: PipelineModel) -> DataFram
 def forest_importances(spark: SparkSession, model: PipelineModel) -> DataFrame:
     """Each feature's share of the decrease in Gini impurity, ranked from the least important."""
     shares = model.stages[-1].featureImportances.toArray()
-    return _ascending(spark, FEATURES, shares, "importance").withColumnRenamed("rank", "importance_rank")
+    table = _ascending(spark, FEATURES, shares, "importance")
+    return table.withColumnRenamed("rank", "importance_rank")

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
 
 from pyspark import inheritable_thread_target
 from pyspark.ml import PipelineModel
@@ -13,7 +14,6 @@ from pyspark.sql import functions as F
 from faretide.models.classifiers import UntrainableError, train_logistic
 from faretide.models.scoring import WAIT_THRESHOLD, with_probabilities
 from faretide.operators import evaluation
-from faretide.operators.cleaning import union_snapshots
 from faretide.operators.features import LABEL
 from faretide.operators.splits import FOLDS, time_series_folds
 from faretide.schemas import DOUBLE, INT, empty_table, table_of
@@ -23,13 +23,14 @@ _FOLD_SCORES = table_of(fold=INT, label_wait=INT, score=DOUBLE)
 
 
 def compare_models(test: DataFrame, models: Mapping[str, PipelineModel]) -> DataFrame:
-    """The measures of both labels, the accuracy and the ROC AUC of each model and of always buying."""
+    """Per-label measures, accuracy and ROC AUC of each model and of always buying."""
     scores = materialize(with_probabilities(test, models).select(LABEL, *models))
     calls = {"always_buy": F.lit(False)} | {name: F.col(name) >= WAIT_THRESHOLD for name in models}
     report = evaluation.classification_report(scores, calls)
     per_label = report.where(F.col("label").isin(evaluation.BUY, evaluation.WAIT))
 
-    stacked = scores.withColumn("always_buy", F.lit(0.0)).unpivot(LABEL, list(calls), "model", "score")
+    all_scores = scores.withColumn("always_buy", F.lit(0.0))
+    stacked = all_scores.unpivot(LABEL, list(calls), "model", "score")
     areas = evaluation.roc_auc(stacked, by=["model"]).withColumnRenamed("auc", "roc_auc")
     measures = ("support", "precision", "recall", "f1", "accuracy", "roc_auc")
     compared = per_label.join(areas, "model", "left").select("model", "label", *measures)
@@ -50,12 +51,13 @@ def cross_validate_logistic(table: DataFrame, k: int = FOLDS) -> DataFrame:
     """
     spark = table.sparkSession
     day = F.col("snapshot_date")
+    no_scores = empty_table(spark, _FOLD_SCORES)
 
     def validate(fold: Row) -> DataFrame:
         try:
             model = train_logistic(table.where(day <= fold.train_end))
         except UntrainableError:
-            return empty_table(spark, _FOLD_SCORES)
+            return no_scores
         held_out = table.where(day.between(fold.valid_start, fold.valid_end))
         scored = with_probabilities(held_out, {"score": model})
         return scored.select(F.lit(fold.fold).alias("fold"), LABEL, "score")
@@ -63,5 +65,6 @@ def cross_validate_logistic(table: DataFrame, k: int = FOLDS) -> DataFrame:
     folds = materialize(time_series_folds(table, k))
     with ThreadPoolExecutor(k) as pool:
         scores = list(pool.map(inheritable_thread_target(spark)(validate), folds.collect()))
-    areas = evaluation.roc_auc(union_snapshots([empty_table(spark, _FOLD_SCORES), *scores]), by=["fold"])
-    return folds.join(areas, "fold", "left").select("fold", "n_train", "n_valid", "auc").orderBy("fold")
+    areas = evaluation.roc_auc(reduce(lambda a, b: a.union(b), scores, no_scores), by=["fold"])
+    measured = folds.join(areas, "fold", "left")
+    return measured.select("fold", "n_train", "n_valid", "auc").orderBy("fold")

@@ -150,8 +150,10 @@ def answer_requests(requests: DataFrame, fact: DataFrame) -> DataFrame:
     return answers.select("request_id", "asked_on", *ADVICE_COLUMNS)
 
 
-def backtest_rule(fact: DataFrame, horizon_days: int = HORIZON_DAYS, drop: float = DROP) -> DataFrame:
-    """Per route and advice, how often the fare fell afterwards and what waiting would have saved."""
+def backtest_rule(
+    fact: DataFrame, horizon_days: int = HORIZON_DAYS, drop: float = DROP
+) -> DataFrame:
+    """Per route and advice, how often the fare then fell and what waiting would have saved."""
     by_day = Window.partitionBy(*ITINERARY).orderBy(F.unix_date("latest_snapshot"))
     future_low = F.min("latest_price").over(by_day.rangeBetween(1, horizon_days))
     decisions = daily_advice(drop_invalid_prices(fact)).withColumn("future_low", future_low)

@@ -45,7 +45,9 @@ def seasonal_arima_walkforward(
 
     @F.pandas_udf("array<double>")
     def forecasts_of(days: pd.Series, prices: pd.Series) -> pd.Series:
-        return pd.Series([_walk_forward(d, p, min_history, refit_every) for d, p in zip(days, prices)])
+        return pd.Series(
+            [_walk_forward(d, p, min_history, refit_every) for d, p in zip(days, prices)]
+        )
 
     # Series are small but slow to fit, so their number of tasks is not left to their size in bytes.
     tasks = int(ts.sparkSession.conf.get("spark.sql.shuffle.partitions"))

@@ -96,7 +96,7 @@ def forecast_detail(bt: DataFrame) -> DataFrame:
 
 
 def forecast_summary(bt: DataFrame) -> DataFrame:
-    """Both forecasts' errors per route, best first. Each is scored on the days on which it exists."""
+    """Both forecasts' errors per route, best first. Each is scored on the days that it covers."""
     summary = bt.groupBy("route").agg(
         *_error_measures("actual", "fcst_baseline", "_baseline"),
         *_period_measures(),

@@ -19,15 +19,21 @@ from faretide.schemas import DATE, DOUBLE, FARE_KEY, TEXT, require_columns
 DATE_COLUMNS = ("search_date", "depart_date", "snapshot_date")
 
 # Column names found in fare exports, and what the classifier calls them.
-MODEL_ALIASES = {"route": "route_id", "check_date": "snapshot_date", "departure_date": "depart_date"}
+MODEL_ALIASES = {
+    "route": "route_id",
+    "check_date": "snapshot_date",
+    "departure_date": "depart_date",
+}
 
 _TEXT_PARSERS = {TEXT: text.empty_to_null, DATE: text.parse_date, DOUBLE: text.parse_price}
 
 
 def _converted(df: DataFrame, name: str, wanted: DataType) -> Column:
-    if df.schema[name].dataType == TEXT and wanted in _TEXT_PARSERS:
-        return _TEXT_PARSERS[wanted](F.col(name))
-    cast = F.col(name).try_cast(wanted)
+    value = schemas.column(name)
+    if df.schema[name].dataType == TEXT:
+        parse = _TEXT_PARSERS.get(wanted)
+        return parse(value) if parse else text.strip(value).try_cast(wanted)
+    cast = value.try_cast(wanted)
     return F.nanvl(cast, F.lit(None)) if wanted == DOUBLE else cast
 
 
@@ -115,13 +121,17 @@ def drop_invalid_prices(df: DataFrame) -> DataFrame:
 
 def slice_fares(df: DataFrame, route: str, depart_from: date, depart_to: date) -> DataFrame:
     """The fares of one route that depart within an inclusive range."""
-    return df.where((F.col("route") == route) & F.col("depart_date").between(depart_from, depart_to))
+    return df.where(
+        (F.col("route") == route) & F.col("depart_date").between(depart_from, depart_to)
+    )
 
 
 def rename_aliases(df: DataFrame) -> DataFrame:
     """Give export columns the classifier's names, unless such a column exists already."""
     present = df.columns
-    return df.withColumnsRenamed({old: new for old, new in MODEL_ALIASES.items() if new not in present})
+    return df.withColumnsRenamed(
+        {old: new for old, new in MODEL_ALIASES.items() if new not in present}
+    )
 
 
 def prepare_model_input(fares: DataFrame, strict: bool = False) -> DataFrame:

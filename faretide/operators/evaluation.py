@@ -66,7 +66,9 @@ def classification_report(scored: DataFrame, calls: Mapping[str, Column]) -> Dat
             "f1": share_or_zero(2 * hits, called + present),
         }
 
-    def line(name: str, buy_weight: Column | float, wait_weight: Column | float, n: Column) -> Column:
+    def line(
+        name: str, buy_weight: Column | float, wait_weight: Column | float, n: Column
+    ) -> Column:
         mixed = [(buy[m] * buy_weight + wait[m] * wait_weight).alias(m) for m in buy]
         return F.struct(F.lit(name).alias("label"), *mixed, n.alias("support"))
 
@@ -105,7 +107,9 @@ def _thresholds(scored: DataFrame, score: str, by: Sequence[str]) -> DataFrame:
 def _area() -> Column:
     """The area that the aggregated thresholds add under the curve. Tied pairs count half."""
     pairs_won = F.col("buy") * (F.col("cum_wait") - F.col("wait") / 2)
-    return F.try_divide(F.sum(pairs_won), F.max(F.col("total_wait").cast("double") * F.col("total_buy")))
+    return F.try_divide(
+        F.sum(pairs_won), F.max(F.col("total_wait").cast("double") * F.col("total_buy"))
+    )
 
 
 def roc_curve(scored: DataFrame, score: str = "score", by: Sequence[str] = ()) -> DataFrame:
@@ -141,7 +145,9 @@ def roc_grid(scored: DataFrame, score: str = "score", by: Sequence[str] = ("mode
 
     A group that lacks one of the labels has no curve.
     """
-    steps = _thresholds(scored, score, by).where((F.col("total_wait") > 0) & (F.col("total_buy") > 0))
+    steps = _thresholds(scored, score, by).where(
+        (F.col("total_wait") > 0) & (F.col("total_buy") > 0)
+    )
     first_pct = F.expr("(100 * cum_buy + total_buy - 1) div total_buy").cast("int")
     cells = steps.groupBy(*by, first_pct.alias("first_pct")).agg(
         F.max(F.col("cum_wait") / F.col("total_wait")).alias("tpr"), _area().alias("area")

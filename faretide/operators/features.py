@@ -62,7 +62,9 @@ def _with_features(rolled: DataFrame) -> DataFrame:
     return with_pct_change(with_calendar(timed, "snapshot_date"))
 
 
-def label_buy_wait(df: DataFrame, horizon_days: int = HORIZON_DAYS, drop: float = DROP) -> DataFrame:
+def label_buy_wait(
+    df: DataFrame, horizon_days: int = HORIZON_DAYS, drop: float = DROP
+) -> DataFrame:
     """Label a fare Wait if its itinerary gets cheaper by `drop` within the horizon.
 
     `future_min` is the lowest price of the following days. A fare without one is labelled Buy.
@@ -73,7 +75,7 @@ def label_buy_wait(df: DataFrame, horizon_days: int = HORIZON_DAYS, drop: float
 def rolling_price_stats(
     df: DataFrame, rows: int = ROLLING_ROWS, min_periods: int = MIN_ROLLING_ROWS
 ) -> DataFrame:
-    """Add the mean and sample deviation of an itinerary's last `rows` fares, whatever their dates."""
+    """Add the mean and sample deviation of an itinerary's last `rows` fares, however old."""
     return _after_warm_up(with_itinerary_windows(df, {}, rows), min_periods)
 
 

@@ -18,7 +18,9 @@ MIN_HISTORY = 100
 REFIT_EVERY = 30
 
 
-def seasonal_naive_shift(ts: DataFrame, lag: int = SEASON, keys: Sequence[str] = ROUTE) -> DataFrame:
+def seasonal_naive_shift(
+    ts: DataFrame, lag: int = SEASON, keys: Sequence[str] = ROUTE
+) -> DataFrame:
     """Add `baseline_7d`: the price `lag` rows earlier, whatever the gaps."""
     return ts.withColumn("baseline_7d", F.lag("price", lag).over(along_days(keys)))
 

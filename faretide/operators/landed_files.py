@@ -64,7 +64,7 @@ def split_files(files: DataFrame) -> DataFrame:
 
 
 def explode_lines(split: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
-    """One raw fare per line of `split_files`, after the columns to `keep`. Values stay untrimmed."""
+    """One untrimmed raw fare per line of `split_files`, after the columns to `keep`."""
     line = F.explode(F.coalesce("lines", F.array())).alias("line")
     lines = split.select(*keep, "file_name", "positions", line)
     values = picked_fields(F.col("fields"))
@@ -94,7 +94,9 @@ def audit_landed_files(files: DataFrame, pattern: str = FILE_PATTERN) -> DataFra
     """
     measured = split_files(files).withColumn("n_rows", F.array_size("lines").cast("bigint"))
     verdict = F.when(F.isnull("missing_columns"), "accepted").otherwise("rejected").alias("verdict")
-    current = _current_files(measured, pattern).select("file_id", verdict, "missing_columns", "n_rows")
+    current = _current_files(measured, pattern).select(
+        "file_id", verdict, "missing_columns", "n_rows"
+    )
     unused = F.when(matches_glob(F.col("file_name"), pattern), "superseded").otherwise("ignored")
     return files.join(current, "file_id", "left").select(
         "file_id",

@@ -53,7 +53,7 @@ def merge_latest_fares(stored: DataFrame, batch: DataFrame) -> DataFrame:
 
 
 def combine_sources(sources: Mapping[str, DataFrame]) -> DataFrame:
-    """One fact table from several raw ones, with `n_<source>` counting each one's copies of a fare."""
+    """One fact table from several raw ones; `n_<source>` counts each one's copies of a fare."""
     stacked = cleaning.union_snapshots(
         cleaning.coerce_types(raw.select(*RAW_FARES.names)).withColumn("source", F.lit(name))
         for name, raw in sources.items()

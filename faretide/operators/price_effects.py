@@ -36,7 +36,11 @@ def _named(tests: DataFrame, a: str, b: str) -> DataFrame:
     """Give the cohorts' columns their names, and put the strongest evidence first."""
     names = {}
     for side, name in (("a", a), ("b", b)):
-        names |= {f"n_{side}": f"n_{name}", f"mean_{side}": f"{name}_mean", f"var_{side}": f"{name}_var"}
+        names |= {
+            f"n_{side}": f"n_{name}",
+            f"mean_{side}": f"{name}_mean",
+            f"var_{side}": f"{name}_var",
+        }
     return tests.withColumnsRenamed(names).orderBy(F.asc_nulls_last("welch_p"), "route")
 
 

@@ -91,13 +91,14 @@ def infer_column_types(
         "n_number": text.parse_price(value).isNotNull(),
         "n_date": text.parse_date(value).isNotNull(),
     }
+    tallies = [F.sum(F.when(ok, F.col("count")).otherwise(0)).alias(n) for n, ok in tests.items()]
     # Values repeat a great deal, so they are counted first and each is parsed once.
     counts = (
-        df.unpivot(list(by), list(columns), "column_name", "value")
+        df.unpivot(list(by), [schemas.column(name) for name in columns], "column_name", "value")
         .groupBy(*by, "column_name", "value")
         .count()
         .groupBy(*by, "column_name")
-        .agg(*[F.sum(F.when(fits, F.col("count")).otherwise(0)).alias(n) for n, fits in tests.items()])
+        .agg(*tallies)
     )
     fitting = [
         F.when((F.col("n_values") > 0) & (F.col(f"n_{kind}") == F.col("n_values")), kind)
@@ -123,7 +124,9 @@ def duplicate_report(df: DataFrame) -> DataFrame:
     before, after = F.zeroifnull(F.sum("count")), F.count("*")
     copies = df.groupBy(*FARE_KEY).count()
     return copies.agg(
-        before.alias("rows_before"), after.alias("rows_after"), (before - after).alias("rows_removed")
+        before.alias("rows_before"),
+        after.alias("rows_after"),
+        (before - after).alias("rows_removed"),
     )
 
 

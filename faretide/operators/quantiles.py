@@ -25,7 +25,9 @@ def exact_quantiles(
 
     def in_one_task(rows: DataFrame) -> DataFrame:
         groups = rows.groupBy(*keys).agg(F.sort_array(F.collect_list(value)).alias("_sorted"))
-        return groups.select(*keys, *[_quantile_in_array(q).alias(name) for name, q in shares.items()])
+        return groups.select(
+            *keys, *[_quantile_in_array(q).alias(name) for name, q in shares.items()]
+        )
 
     def by_rank(rows: DataFrame) -> DataFrame:
         counts = rows.groupBy(*keys, value).agg(F.count("*").alias("n"))

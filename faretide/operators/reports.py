@@ -78,7 +78,11 @@ def _cheapest_lead_time(fact: DataFrame) -> DataFrame:
     by_lead = fact.groupBy("route", F.col("lead_time_days").alias("best_lead_time_days")).agg(
         F.avg("price").alias("best_avg_price"), F.count("*").alias("n")
     )
-    order = [F.asc_nulls_last("best_avg_price"), F.desc("n"), F.asc_nulls_last("best_lead_time_days")]
+    order = [
+        F.asc_nulls_last("best_avg_price"),
+        F.desc("n"),
+        F.asc_nulls_last("best_lead_time_days"),
+    ]
     return first_per_group(by_lead, ["route"], order)
 
 

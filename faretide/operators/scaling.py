@@ -22,7 +22,7 @@ class TrainingStats:
 
     @classmethod
     def of(cls, train: DataFrame, cols: Sequence[str] = FEATURES) -> TrainingStats:
-        """Measure in one pass. The scale is the population deviation, or 1 for a constant column."""
+        """Measure in one pass. A scale is the population deviation, or 1 for a constant."""
         scales = [F.when(F.min(c) < F.max(c), F.stddev_pop(c)).otherwise(1.0) for c in cols]
         row = train.agg(
             F.count_if(F.col(LABEL) == 0).alias("n_buy"),

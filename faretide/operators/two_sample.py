@@ -37,7 +37,7 @@ def _large_enough(groups: DataFrame, min_n: int) -> DataFrame:
 def cohort_moments(
     df: DataFrame, keys: Sequence[str], value: str = "price", min_n: int = MIN_COHORT_ROWS
 ) -> DataFrame:
-    """Count `n_`, `mean_` and sample variance `var_` of both cohorts, where each has `min_n` rows."""
+    """Count `n_`, `mean_` and sample variance `var_` of both cohorts, given `min_n` rows each."""
     measures = []
     for side in _COHORTS:
         x = F.when(F.col("cohort") == side, F.col(value))
@@ -59,7 +59,9 @@ def welch_t_test(moments: DataFrame) -> DataFrame:
     n_a, n_b = F.col("n_a"), F.col("n_b")
     part_a, part_b = F.col("var_a") / n_a, F.col("var_b") / n_b
     variance = F.nullifzero(part_a + part_b)
-    freedom = 1 / (F.pow(part_a / variance, 2) / (n_a - 1) + F.pow(part_b / variance, 2) / (n_b - 1))
+    freedom = 1 / (
+        F.pow(part_a / variance, 2) / (n_a - 1) + F.pow(part_b / variance, 2) / (n_b - 1)
+    )
     return (
         moments.withColumns(
             {
@@ -86,7 +88,7 @@ def welch_interval(tested: DataFrame, alpha: float = ALPHA) -> DataFrame:
 
 
 def cohens_d(moments: DataFrame) -> DataFrame:
-    """Add `cohen_d`: the difference of the means in pooled deviations; null if there is no spread."""
+    """Add `cohen_d`: the difference of the means in pooled deviations; null without spread."""
     n_a, n_b = F.col("n_a"), F.col("n_b")
     pooled = F.try_divide((n_a - 1) * F.col("var_a") + (n_b - 1) * F.col("var_b"), n_a + n_b - 2)
     effect = F.try_divide(F.col("mean_a") - F.col("mean_b"), F.sqrt(pooled))
@@ -147,7 +149,8 @@ def fdr_adjust(
         members = Window.partitionBy(*family)
         scaled = p * (F.count(p).over(members) / F.count(p).over(members.orderBy(p)))
         adjusted = F.min(out_col).over(members.orderBy(p.desc_nulls_first()))
-        return tests.withColumn(out_col, F.when(p.isNotNull(), scaled)).withColumn(out_col, adjusted)
+        ranked = tests.withColumn(out_col, F.when(p.isNotNull(), scaled))
+        return ranked.withColumn(out_col, adjusted)
 
     def by_rank(tests: DataFrame) -> DataFrame:
         counts = tests.where(p.isNotNull()).groupBy(*family, p).agg(F.count("*").alias("n"))

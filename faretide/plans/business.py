@@ -10,8 +10,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from faretide.jobs import reporting
 from faretide.operators import advice, reports, sql_reports
-from faretide.plans.data import fact, load, location
+from faretide.plans.data import fact, location
+from faretide.schemas import ADVICE_REQUESTS
 from faretide.scratch import scratch_path
+from faretide.sources.tables import read_typed
 
 # The route and range of departures whose lead-time curve is reported.
 FEATURED_CURVE = ("QVA-ZUM", date(2025, 6, 1), date(2025, 12, 31))
@@ -39,7 +41,7 @@ def lead_time_curve(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def buy_wait_rule(spark: SparkSession, data_dir: str) -> DataFrame:
-    """BUY for each itinerary whose latest fare is 10% or more below its 30-day median, else WAIT."""
+    """BUY where an itinerary's latest fare is 10% or more below its 30-day median, else WAIT."""
     return advice.buy_wait_rule(fact(spark, data_dir))
 
 
@@ -108,7 +110,8 @@ def price_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def answer_advice_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """The answer to each traveller's question, from the fares known on the day it was asked."""
-    return advice.answer_requests(load(spark, data_dir, "advice_requests"), fact(spark, data_dir))
+    requests = read_typed(spark, location(data_dir, "advice_requests"), ADVICE_REQUESTS)
+    return advice.answer_requests(requests, fact(spark, data_dir))
 
 
 def buy_wait_rule_backtest(spark: SparkSession, data_dir: str) -> DataFrame:

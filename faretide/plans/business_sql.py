@@ -30,7 +30,8 @@ BEST_BOOKING_WINDOW_SQL = f"""
 SELECT route, lead_time_days AS best_lead_time_days, {cents("avg(price)")} AS best_avg_price,
        count(*) AS n
 FROM fares_fact GROUP BY route, lead_time_days
-QUALIFY row_number() OVER (PARTITION BY route ORDER BY avg(price), count(*) DESC, lead_time_days) = 1
+QUALIFY row_number() OVER (
+    PARTITION BY route ORDER BY avg(price), count(*) DESC, lead_time_days) = 1
 ORDER BY route"""
 
 SQL_ROUTE_VOLATILITY_SQL = ROUTE_VOLATILITY_SQL
@@ -49,7 +50,8 @@ SELECT route, depart_date, snapshot_date, price FROM fares_fact
 WHERE COLUMNS(['route', 'depart_date', 'snapshot_date']) IS NOT NULL"""
 
 LATEST_FARE_SQL = f"""{_DATED}
-QUALIFY row_number() OVER (PARTITION BY route, depart_date ORDER BY snapshot_date DESC, price) = 1"""
+QUALIFY row_number() OVER (
+    PARTITION BY route, depart_date ORDER BY snapshot_date DESC, price) = 1"""
 
 TRAILING_HISTORY_SQL = f"""
 SELECT *, max(snapshot_date) OVER (PARTITION BY route, depart_date) AS latest_snapshot

@@ -7,7 +7,16 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from faretide.plans import business, classifiers, effects, forecasts, ingest, labels, profiles, streams
+from faretide.plans import (
+    business,
+    classifiers,
+    effects,
+    forecasts,
+    ingest,
+    labels,
+    profiles,
+    streams,
+)
 
 Query = Callable[[SparkSession, str], DataFrame]
 

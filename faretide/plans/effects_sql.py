@@ -30,7 +30,8 @@ def _with_critical_value(tests: str) -> str:
     WITH RECURSIVE newton AS (
         SELECT *, 0 AS step, 1.95::DOUBLE AS critical FROM {tests}
         UNION ALL
-        SELECT * REPLACE (step + 1 AS step, critical + ({tail} - 0.05) / 2 / exp({density}) AS critical)
+        SELECT * REPLACE (
+            step + 1 AS step, critical + ({tail} - 0.05) / 2 / exp({density}) AS critical)
         FROM newton WHERE step < 6)
     SELECT * FROM newton WHERE step = 6"""
 
@@ -43,9 +44,11 @@ def _welch(tagged: str) -> str:
                var_samp(price) FILTER (in_a) AS va, var_samp(price) FILTER (NOT in_a) AS vb
         FROM ({tagged}) GROUP BY k HAVING least(na, nb) >= 10),
     scored AS (
-        SELECT *, ma - mb AS diff_mean, nullif(sqrt(va / na + vb / nb), 0) AS se, diff_mean / se AS t,
+        SELECT *, ma - mb AS diff_mean, nullif(sqrt(va / na + vb / nb), 0) AS se,
+               diff_mean / se AS t,
                pow(se, 4) / (pow(va / na, 2) / (na - 1) + pow(vb / nb, 2) / (nb - 1)) AS welch_df,
-               diff_mean / nullif(sqrt((va * (na - 1) + vb * (nb - 1)) / (na + nb - 2)), 0) AS cohen_d
+               diff_mean / nullif(sqrt((va * (na - 1) + vb * (nb - 1)) / (na + nb - 2)), 0)
+                   AS cohen_d
         FROM moments),
     tested AS (
         SELECT *, if(t IS NULL, NULL, {_twice_the_tail(_T_LOG_DENSITY, "abs(t)")}) AS welch_p

@@ -35,7 +35,8 @@ def _backtest(series: str) -> str:
     SELECT *, if(count(*) OVER w >= 7, median(actual) OVER w, NULL) AS median_30d,
            if(count(*) OVER w >= 7, median(abs_error) OVER w, NULL) AS median_abs_err_30d,
            coalesce(abs_error <= median_abs_err_30d, false) AS win_flag
-    FROM (SELECT route, date, price AS actual, fcst_baseline, abs(price - fcst_baseline) AS abs_error
+    FROM (SELECT route, date, price AS actual, fcst_baseline,
+                 abs(price - fcst_baseline) AS abs_error
           FROM ({_baseline(series)}) WHERE fcst_baseline IS NOT NULL)
     WINDOW w AS (PARTITION BY route ORDER BY date RANGE INTERVAL 29 DAYS PRECEDING)"""
 
@@ -50,7 +51,8 @@ _PERIOD = "count(*) AS n_obs, min(date) AS start_date, max(date) AS end_date"
 DAILY_MEDIAN_SERIES_SQL = _series("route")
 
 SNAPSHOT_GAPS_SQL = f"""
-SELECT route, date + 1 AS gap_start, lead(date) OVER (PARTITION BY route ORDER BY date) - 1 AS gap_end,
+SELECT route, date + 1 AS gap_start,
+       lead(date) OVER (PARTITION BY route ORDER BY date) - 1 AS gap_end,
        (gap_end - date)::INT AS missing_days
 FROM ({DAILY_MEDIAN_SERIES_SQL}) QUALIFY missing_days > 0"""
 

@@ -1,6 +1,14 @@
 """The expected results of the queries in `ingest`, in DuckDB SQL."""
 
-from faretide.plans.shared_sql import FARE_KEY, advice_of, as_date, code, fact_from, same_fare, typed
+from faretide.plans.shared_sql import (
+    FARE_KEY,
+    advice_of,
+    as_date,
+    code,
+    fact_from,
+    same_fare,
+    typed,
+)
 
 ROUTE_PAIRS_SQL = """
 WITH watched AS (SELECT DISTINCT code FROM cities WHERE watched)
@@ -37,7 +45,8 @@ FLATTEN_PRICE_RESPONSES_SQL = _fares_of(_RESPONSES)
 
 COLLECT_DAILY_SNAPSHOTS_SQL = _fares_of(f"""{_RESPONSES}
 QUALIFY row_number() OVER (
-    PARTITION BY origin, destination, search_date ORDER BY fetched_at DESC, response_id DESC) = 1""")
+    PARTITION BY origin, destination, search_date
+    ORDER BY fetched_at DESC, response_id DESC) = 1""")
 
 COLLECTION_COVERAGE_SQL = f"""
 SELECT origin, destination, coalesce(days_asked, 0) AS days_asked,
@@ -70,18 +79,22 @@ WITH split AS (
     FROM snapshot_files),
 headed AS (SELECT *, {_fields("coalesce(lines[1], '')")} AS names FROM split),
 checked AS (
-    SELECT *, [c for c in {_SNAPSHOT_COLUMNS} if NOT list_contains(names, c)] AS missing FROM headed)
+    SELECT *, [c for c in {_SNAPSHOT_COLUMNS} if NOT list_contains(names, c)] AS missing
+    FROM headed)
 SELECT *, CASE WHEN NOT file_name GLOB 'flight_prices_*.csv' THEN 'ignored'
                WHEN age > 1 THEN 'superseded' WHEN len(missing) > 0 THEN 'rejected'
                ELSE 'accepted' END AS status
 FROM checked"""
 
 SNAPSHOT_FILE_AUDIT_SQL = f"""
-SELECT file_id, status, if(status = 'rejected', array_to_string(missing, ','), NULL) AS missing_columns,
+SELECT file_id, status,
+       if(status = 'rejected', array_to_string(missing, ','), NULL) AS missing_columns,
        if(status = 'accepted', len(lines) - 1, 0)::BIGINT AS n_rows
 FROM ({_FILES})"""
 
-_PICKED = ", ".join(f"nullif(cells[list_position(names, '{c}')], '') AS {c}" for c in _SNAPSHOT_COLUMNS)
+_PICKED = ", ".join(
+    f"nullif(cells[list_position(names, '{c}')], '') AS {c}" for c in _SNAPSHOT_COLUMNS
+)
 
 LANDED_FARES = f"""
 SELECT collector_id, {_PICKED}, file_name AS source_name
@@ -168,7 +181,8 @@ FROM (
     FROM quotes q LEFT JOIN rates r
       ON r.currency = q.currency AND r.currency <> 'USD' AND rate_date <= search_date
     QUALIFY row_number() OVER (
-        PARTITION BY quote_id ORDER BY rate_date DESC, published_at DESC, r.usd_per_unit DESC) = 1)"""
+        PARTITION BY quote_id
+        ORDER BY rate_date DESC, published_at DESC, r.usd_per_unit DESC) = 1)"""
 
 CALENDAR_FLAGS_SQL = """
 SELECT route, depart_date, snapshot_date, price,

@@ -16,9 +16,11 @@ _FARES = f"""
 SELECT * FROM (SELECT route AS route_id, depart_date, snapshot_date, price FROM fares_fact)
 WHERE {_USABLE}"""
 
+_ALONG_ITINERARY = "PARTITION BY route_id, depart_date ORDER BY snapshot_date"
+
 
 def _low(frame: str) -> str:
-    return f"min(price) OVER (PARTITION BY route_id, depart_date ORDER BY snapshot_date RANGE {frame})"
+    return f"min(price) OVER ({_ALONG_ITINERARY} RANGE {frame})"
 
 
 def _future_low(days: int) -> str:
@@ -33,7 +35,7 @@ def _history(fares: str) -> str:
            if(count(*) OVER w >= 3, stddev_samp(price) OVER w, NULL) AS rolling_std_7d,
            (price - rolling_mean_7d) / rolling_mean_7d AS pct_change_7d
     FROM ({fares})
-    WINDOW w AS (PARTITION BY route_id, depart_date ORDER BY snapshot_date, price ROWS 6 PRECEDING)"""
+    WINDOW w AS ({_ALONG_ITINERARY}, price ROWS 6 PRECEDING)"""
 
 
 _FARE = "route_id, depart_date, snapshot_date, price"

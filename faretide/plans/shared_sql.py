@@ -7,6 +7,7 @@ FARE_KEY = "origin, destination, search_date, depart_date, snapshot_date, price"
 LEAD_BAND = """['00–07', '08–14', '15–21', '22–28', '29–42', '43–60', '61+'][
     1 + len([d for d in [7, 14, 21, 28, 42, 60] if coalesce(lead_time_days, 61) > d])]"""
 
+_NUMBER = r"[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?"
 _SPACE = r"[\t-\r\x{85}\p{Z}]+"
 
 
@@ -25,7 +26,7 @@ def as_date(text: str) -> str:
 
 def as_price(text: str) -> str:
     number = f"try_cast({stripped(text)} AS DOUBLE)"
-    return rf"""CASE WHEN regexp_full_match({stripped(text)}, '[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?')
+    return f"""CASE WHEN regexp_full_match({stripped(text)}, '{_NUMBER}')
         AND isfinite({number}) THEN {number} END"""
 
 
@@ -55,7 +56,9 @@ def fact_from(raw: str) -> str:
 
 
 def same_fare(left: str, right: str) -> str:
-    return " AND ".join(f"{left}.{c} IS NOT DISTINCT FROM {right}.{c}" for c in FARE_KEY.split(", "))
+    return " AND ".join(
+        f"{left}.{c} IS NOT DISTINCT FROM {right}.{c}" for c in FARE_KEY.split(", ")
+    )
 
 
 def volatility_of(fact: str) -> str:
@@ -79,5 +82,6 @@ def advice_on(days: str, fact: str) -> str:
 
 
 def advice_of(fact: str) -> str:
-    latest = f"(SELECT route, depart_date, max(snapshot_date) AS latest_snapshot FROM {fact} GROUP BY ALL)"
+    latest = f"""(
+    SELECT route, depart_date, max(snapshot_date) AS latest_snapshot FROM {fact} GROUP BY ALL)"""
     return advice_on(latest, fact)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -47,6 +47,11 @@ class SchemaError(ValueError):
     """An input does not have the columns that a job needs."""
 
 
+def column(name: str) -> Column:
+    """The column of exactly this name, even if a CSV header gave it dots or backticks."""
+    return F.col("`" + name.replace("`", "``") + "`")
+
+
 def require_columns(df: DataFrame, names: Iterable[str]) -> DataFrame:
     """Return `df`, or raise `SchemaError` naming every column that it lacks."""
     present = df.columns
@@ -67,4 +72,5 @@ def require_schema(df: DataFrame, schema: T.StructType) -> DataFrame:
 
 def empty_table(spark: SparkSession, schema: T.StructType) -> DataFrame:
     """A table without rows, which the optimizer can remove from joins and unions."""
-    return spark.range(0).select(*[F.lit(None).cast(f.dataType).alias(f.name) for f in schema]).limit(0)
+    columns = [F.lit(None).cast(field.dataType).alias(field.name) for field in schema]
+    return spark.range(0).select(*columns).limit(0)

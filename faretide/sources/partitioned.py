@@ -41,7 +41,8 @@ class PartitionedTable:
         # Naming the folders spares Spark from listing the files of all the others.
         folders = [f"{self.path}/{self.partition_by}={day or _NULL_PARTITION}" for day in wanted]
         reader = self.spark.read.schema(self.schema).option("basePath", self.path)
-        return reader.parquet(*([self.path] if wanted == held else folders)).select(*self.schema.names)
+        rows = reader.parquet(self.path) if wanted == held else reader.parquet(*folders)
+        return rows.select(*self.schema.names)
 
     def partitions(self) -> list[date | None]:
         """The partitions that the table holds, from the names of its folders."""
@@ -56,18 +57,20 @@ class PartitionedTable:
 
     def overwrite(self, df: DataFrame) -> None:
         """Replace the whole table."""
-        self._writer(df).mode("overwrite").option("partitionOverwriteMode", "static").save(self.path)
+        self._writer(df).save(self.path, mode="overwrite", partitionOverwriteMode="static")
 
     def replace_partitions(self, df: DataFrame) -> None:
         """Replace the partitions that occur in `df`, which must not be read from this table."""
         self.recover()
         self._swap_in(df)
 
-    def insert(self, batch: DataFrame, missing: Callable[[DataFrame, DataFrame], DataFrame]) -> None:
+    def insert(
+        self, batch: DataFrame, missing: Callable[[DataFrame, DataFrame], DataFrame]
+    ) -> None:
         """Append `missing(stored, batch)`, which picks the rows that the table lacks."""
         self.recover()
         new_rows = missing(self.read(self.partitions_of(batch)), batch)
-        # Hadoop's committer would also publish what a killed job left under the same attempt number.
+        # Under the default attempt number, Hadoop would also commit what a killed job left behind.
         attempt = {"mapreduce.job.application.attempt.id": secrets.randbits(30) + 1}
         self._writer(new_rows).mode("append").options(**attempt).save(self.path)
 
@@ -76,6 +79,8 @@ class PartitionedTable:
     ) -> DataFrame:
         """Replace the partitions that `batch` touches by `combine(stored, batch)`.
 
+        A partition for which `combine` gives no rows stays as it is.
+
         Spark swaps a partition by deleting and renaming, and a stop in between would lose its old
         rows. The new contents are therefore staged first, and the next update finishes a swap that
         was cut short. Returns the staged rows, with any further columns that `combine` added.
@@ -102,7 +107,7 @@ class PartitionedTable:
         return f"{self.path}/_merge/pending"
 
     def _swap_in(self, df: DataFrame) -> None:
-        self._writer(df).mode("overwrite").option("partitionOverwriteMode", "dynamic").save(self.path)
+        self._writer(df).save(self.path, mode="overwrite", partitionOverwriteMode="dynamic")
 
     def _writer(self, df: DataFrame) -> DataFrameWriter:
         # Rebalancing gives a small partition one file, and spreads a large one over many tasks.
@@ -113,7 +118,7 @@ class PartitionedTable:
 
 
 def fact_table(spark: SparkSession, path: str) -> PartitionedTable:
-    """The stored fact table: a partition per snapshot day, sorted so that route filters skip pages."""
+    """The stored fact table: a partition per snapshot, sorted so that route filters skip data."""
     return PartitionedTable(spark, path, schemas.FACT, "snapshot_date", schemas.ITINERARY)
 
 

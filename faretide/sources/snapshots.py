@@ -86,10 +86,14 @@ def merge_snapshot_files(
         )
     )
     large = materialize(_layouts_of_large_files(spark, path, wanted & is_large))
-    fares = landed_files.explode_lines(small).unionByName(_read_large_files(large, path, wanted & is_large))
+    fares = landed_files.explode_lines(small).unionByName(
+        _read_large_files(large, path, wanted & is_large)
+    )
 
     # Spark lists a file of no bytes but never scans it, so only the listing can reveal it.
-    listed = spark.createDataFrame(pa.table({"file": pa.array(whole_files.inputFiles(), pa.string())}))
+    listed = spark.createDataFrame(
+        pa.table({"file": pa.array(whole_files.inputFiles(), pa.string())})
+    )
     checked = small.select("file", "missing_columns").union(large.select("file", "missing_columns"))
     rejected = (
         listed.select(_canonical(F.col("file")).alias("file"))
@@ -129,10 +133,12 @@ def _layouts_of_large_files(spark: SparkSession, path: Paths, which: Column) ->
 
 
 def _read_large_files(layouts: DataFrame, path: Paths, which: Column) -> DataFrame:
-    """Scan files by position and reorder their fields. Tasks share a file unless values span lines."""
+    """Scan by position and reorder the fields. Tasks share a file unless values span lines."""
     spark = layouts.sparkSession
     accepted = layouts.where(F.isnull("missing_columns"))
-    width, multiline = accepted.agg(F.max(F.array_max("positions")), F.bool_or("has_open_quote")).first()
+    width, multiline = accepted.agg(
+        F.max(F.array_max("positions")), F.bool_or("has_open_quote")
+    ).first()
     if width is None:
         return schemas.empty_table(spark, schemas.RAW_FARES)
 

@@ -36,7 +36,7 @@ def read_table(
 
 
 def read_dataset(spark: SparkSession, location: str) -> DataFrame:
-    """Read `table:NAME` from the catalog, a path ending in `.csv` as text, and others as Parquet."""
+    """Read `table:NAME` from the catalog, a `.csv` path as text, and any other as Parquet."""
     if location.startswith(TABLE_PREFIX):
         return read_table(spark, location.removeprefix(TABLE_PREFIX))
     if location.rstrip("/").endswith(".csv"):

@@ -35,11 +35,17 @@ RULE_ADVICE = table_of(
 )
 MODEL_HISTORY = table_of(schemas.MODEL_INPUT, batch_id=LONG)
 MODEL_ADVICE = table_of(
-    schemas.MODEL_INPUT, pct_change_7d=DOUBLE, rolling_std_7d=DOUBLE, proba_wait=DOUBLE, decision=TEXT
+    schemas.MODEL_INPUT,
+    pct_change_7d=DOUBLE,
+    rolling_std_7d=DOUBLE,
+    proba_wait=DOUBLE,
+    decision=TEXT,
 )
 
 
-def _upsert(table: PartitionedTable, batch: DataFrame, rows: DataFrame, keys: Sequence[str]) -> None:
+def _upsert(
+    table: PartitionedTable, batch: DataFrame, rows: DataFrame, keys: Sequence[str]
+) -> None:
     """Replace the stored rows that share their keys with `batch` by `rows`."""
 
     def combine(stored: DataFrame, changed: DataFrame) -> DataFrame:

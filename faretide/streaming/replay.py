@@ -16,7 +16,7 @@ class Replay(NamedTuple):
 
 
 def replay(df: DataFrame, batches: int = 3) -> Replay:
-    """Land the rows of `df` unchanged in a new folder, in enough files for about `batches` batches."""
+    """Land the rows of `df` unchanged in a new folder, to be read in about `batches` batches."""
     spark = df.sparkSession
     source = scratch_path(spark, "landing")
     wanted_files = max(batches, spark.sparkContext.defaultParallelism)

@@ -32,7 +32,7 @@ def read_arrivals(
 
 
 def read_arriving_paths(spark: SparkSession, source: str, files_per_batch: int) -> DataFrame:
-    """A stream with the `path` of each file that lands below a folder, escaped for Spark's readers."""
+    """A stream with the `path` of each file that lands below a folder, its wildcards escaped."""
     listing = "path string, modificationTime timestamp, length bigint, content binary"
     files = _reader(spark, files_per_batch).format("binaryFile").schema(listing)
     escaped = F.regexp_replace("path", r"[\\*?\[\]{}]", r"\\$0")

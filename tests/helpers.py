@@ -36,7 +36,9 @@ def frame(spark: SparkSession, rows, schema: StructType | str) -> DataFrame:
     return spark.createDataFrame(arrow_table(rows, schema), schema)
 
 
-def fare(seen: int | None, price: float | None, route: str | None = "AAA-BBB", departs: int | None = 200):
+def fare(
+    seen: int | None, price: float | None, route: str | None = "AAA-BBB", departs: int | None = 200
+):
     """A row of the fact table; days are offsets from `MONDAY`."""
     origin, destination = route.split("-") if route else (None, None)
     lead = None if None in (seen, departs) else departs - seen

@@ -1,4 +1,4 @@
-"""Small tables full of awkward rows. All of it, the corrupted text included, is made up for tests."""
+"""Small tables of awkward rows. All of it, the corrupted text included, is made up for tests."""
 
 from __future__ import annotations
 
@@ -24,13 +24,29 @@ SCHEMAS = {
     "fare_checks": schemas.FARE_CHECKS,
     "advice_requests": schemas.ADVICE_REQUESTS,
     "local_fares": table_of(quote_id=LONG, search_date=DATE, price=DOUBLE, currency=TEXT),
-    "fx_rates": table_of(currency=TEXT, rate_date=DATE, usd_per_unit=DOUBLE, published_at=TIMESTAMP),
+    "fx_rates": table_of(
+        currency=TEXT, rate_date=DATE, usd_per_unit=DOUBLE, published_at=TIMESTAMP
+    ),
     "cities": table_of(code=TEXT, watched=BooleanType()),
     "holidays": table_of(holiday_date=DATE, holiday_name=TEXT),
 }
 
 _CODES = ["QVA"] * 6 + ["qva", "\tQVA", "QVA\N{NO-BREAK SPACE}", "ÄÖÜ", "#A,", " ", "", None]
-_PRICES = ["400", "404", "400.000", " 4e2 ", "+.5", "0", "-0", "-1", "NaN", "inf", "1e999", "4d", "4,5"]
+_PRICES = [
+    "400",
+    "404",
+    "400.000",
+    " 4e2 ",
+    "+.5",
+    "0",
+    "-0",
+    "-1",
+    "NaN",
+    "inf",
+    "1e999",
+    "4d",
+    "4,5",
+]
 _PRICES += ['no "fare", sorry', "", None]
 _BAD_DATES = ["2025-02-30", "0000-01-01", "2025-1-7", "2025", "07/01/2025", " ", "", None]
 
@@ -41,11 +57,15 @@ def moment(minutes: int) -> datetime:
 
 def _fares(rng: random.Random) -> list[tuple]:
     def price() -> float | None:
-        return rng.choice([None, 0.0, -1.0]) if rng.random() < 0.06 else rng.randrange(1200, 2000) / 4
+        if rng.random() < 0.06:
+            return rng.choice([None, 0.0, -1.0])
+        return rng.randrange(1200, 2000) / 4
 
     seen_on = [d for d in range(112) if d not in (40, 70, 71, 72)]
     fares = [fare(d, price(), "QVA-ZUM", rng.choice([150, 151, 160])) for d in seen_on * 3]
-    fares += [fare(d, price(), "ZUM-QVA", rng.choice([10, 20, 35])) for d in range(30) for _ in range(4)]
+    fares += [
+        fare(d, price(), "ZUM-QVA", rng.choice([10, 20, 35])) for d in range(30) for _ in range(4)
+    ]
     fares += [fare(d, 250.0, "CON-STA", departs) for d in range(28) for departs in (20, 35)]
     fares += [fare(d, price(), "SPA-RSE", 150) for d in range(0, 100, 11)]
     fares += [fare(3, 99.0, "ONE-DAY"), fare(3, None, "NOP-RIC"), fare(4, None, "NOP-RIC")]
@@ -65,8 +85,15 @@ def _raw_line(rng: random.Random) -> tuple:
 
 
 def _file_name(rng: random.Random) -> str:
-    dated = [f"flight_prices_{day(d)}{end}" for d in (1, 113) for end in (".csv", ".csv", " (1).csv")]
-    stray = ["flight_prices_2025-13-01.csv", "flight_prices_.csv", "Flight_prices_1.csv", "x.csv.bak"]
+    dated = [
+        f"flight_prices_{day(d)}{end}" for d in (1, 113) for end in (".csv", ".csv", " (1).csv")
+    ]
+    stray = [
+        "flight_prices_2025-13-01.csv",
+        "flight_prices_.csv",
+        "Flight_prices_1.csv",
+        "x.csv.bak",
+    ]
     return rng.choice(dated * 2 + stray)
 
 
@@ -74,7 +101,9 @@ def _file_content(rng: random.Random) -> str:
     names = rng.sample([*schemas.SNAPSHOT.names, "remark"], rng.choice([6, 6, 6, 5]))
     buffer = io.StringIO()
     quoting = rng.choice([csv.QUOTE_MINIMAL, csv.QUOTE_ALL])
-    writer = csv.writer(buffer, quoting=quoting, lineterminator=rng.choice(["\n", "\r\n", "\r\n\r\n"]))
+    writer = csv.writer(
+        buffer, quoting=quoting, lineterminator=rng.choice(["\n", "\r\n", "\r\n\r\n"])
+    )
     writer.writerow(names)
     for _ in range(rng.choice([0, 6, 6])):
         values = dict(zip(schemas.SNAPSHOT.names, _raw_line(rng)), remark='a, "b"')
@@ -86,7 +115,9 @@ def _file_content(rng: random.Random) -> str:
 def _body(rng: random.Random) -> str | None:
     def item() -> object:
         departs = str(day(rng.choice([-3, 150, 151, 152])))
-        written = rng.choice([departs] * 5 + [departs + end for end in ("T23:40:00-08:00", " 06:30", "x")])
+        written = rng.choice(
+            [departs] * 5 + [departs + end for end in ("T23:40:00-08:00", " 06:30", "x")]
+        )
         value = rng.choice([400, 404.25, 380, 0, None, "400", True, [1]])
         good = {"depart_date": written, "value": value, "stops": 1}
         return rng.choice([good] * 8 + [{"depart_date": departs}, {"value": 1}, None, 7, "text"])
@@ -110,7 +141,12 @@ def odd_rows(seed: int = 7) -> dict[str, list[tuple]]:
         for i in range(160)
     ]
     requests = [
-        (i, pick(routes), day(pick([150, 150, 20, None])), day(rng.randrange(-3, 120))) for i in range(80)
+        (
+            i,
+            pick(routes),
+            day(pick([150, 150, 20, None])),
+            day(rng.randrange(-3, 120)),
+        ) for i in range(80)
     ]
     checks = [
         (pick(routes), _date_text(rng, range(9)), _date_text(rng, [30]), price)
@@ -131,12 +167,22 @@ def odd_rows(seed: int = 7) -> dict[str, list[tuple]]:
             for i in range(80)
         ],
         "fx_rates": [
-            (pick(currencies[:5]), day(pick([2, 3, 6])), pick([1.5, 1.25, 0.0, None]), moment(pick([0, 1])))
+            (
+                pick(currencies[:5]),
+                day(pick([2, 3, 6])),
+                pick([1.5, 1.25, 0.0, None]),
+                moment(pick([0, 1])),
+            )
             for _ in range(40)
         ],
         "cities": [("QVA", True), ("QVA", None), ("ZUM", False), ("ZUM", True), ("qva", True)]
         + [("XYZ", True), ("XYZ", True), ("ABC", None)],
-        "holidays": [(day(20), "Spring"), (day(20), None), (day(150), "Summer"), (day(150), "Summer")],
+        "holidays": [
+            (day(20), "Spring"),
+            (day(20), None),
+            (day(150), "Summer"),
+            (day(150), "Summer"),
+        ],
     }
 
 

@@ -14,8 +14,15 @@ def usable(spark, prices):
 
 
 def test_the_history_reaches_back_exactly_thirty_days(spark):
-    fares = [fare(0, 100.0, "A-B"), fare(30, 90.0, "A-B"), fare(0, 100.0, "C-D"), fare(31, 90.0, "C-D")]
-    calls = advice.buy_wait_rule(fact_of(spark, fares)).select("route", "median_30d", "recommendation")
+    fares = [
+        fare(0, 100.0, "A-B"),
+        fare(30, 90.0, "A-B"),
+        fare(0, 100.0, "C-D"),
+        fare(31, 90.0, "C-D"),
+    ]
+    calls = advice.buy_wait_rule(fact_of(spark, fares)).select(
+        "route", "median_30d", "recommendation"
+    )
     assert_rows(calls, [("A-B", 100.0, "BUY"), ("C-D", None, "WAIT")])
 
 
@@ -36,13 +43,19 @@ def test_a_label_looks_ahead_exactly_seven_days(spark):
 
 def test_rolling_statistics_need_three_fares(spark):
     rolled = features.rolling_price_stats(usable(spark, {0: 10.0, 1: 20.0, 50: 30.0}))
-    shown = features.with_pct_change(rolled).select("rolling_mean_7d", "rolling_std_7d", "pct_change_7d")
+    shown = features.with_pct_change(rolled).select(
+        "rolling_mean_7d", "rolling_std_7d", "pct_change_7d"
+    )
     assert_rows(shown, [(None,) * 3, (None,) * 3, (20.0, 10.0, 0.5)])
 
 
 @pytest.mark.parametrize(
     ("dates", "embargo_days", "expected"),
-    [(10, 0, {"train": 9, "test": 1}), (5, 0, {"train": 5}), (10, 7, {"train": 2, "embargo": 7, "test": 1})],
+    [
+        (10, 0, {"train": 9, "test": 1}),
+        (5, 0, {"train": 5}),
+        (10, 7, {"train": 2, "embargo": 7, "test": 1}),
+    ],
 )
 def test_the_cutoff_date_belongs_to_training(spark, dates, embargo_days, expected):
     rows = frame(spark, [(day(d),) for d in range(dates)], "snapshot_date date")
@@ -69,7 +82,9 @@ def scored(spark):
 
 
 def test_tied_scores_count_half(scored):
-    assert_rows(evaluation.roc_auc(scored, by=["model"]), [("m", 2, 2, 0.875), ("one label", 1, 0, None)])
+    assert_rows(
+        evaluation.roc_auc(scored, by=["model"]), [("m", 2, 2, 0.875), ("one label", 1, 0, None)]
+    )
 
 
 def test_the_grid_holds_the_best_rate_reached_so_far(scored):

@@ -14,7 +14,12 @@ from faretide.models import classifiers, inspection, scoring
 from faretide.operators.features import FEATURES
 from faretide.plans import classifiers as queries
 from faretide.plans import streams
-from faretide.plans.labels_sql import PREPARE_MODEL_INPUT_SQL, SPLIT_ROWS, TIME_SERIES_FOLDS_SQL, model_rows
+from faretide.plans.labels_sql import (
+    PREPARE_MODEL_INPUT_SQL,
+    SPLIT_ROWS,
+    TIME_SERIES_FOLDS_SQL,
+    model_rows,
+)
 from tests.exact_models import ExactLogistic, pairwise_auc
 from tests.helpers import column, fare, frame, to_pandas
 from tests.odd_tables import write_tables
@@ -66,7 +71,9 @@ def test_each_fold_is_fitted_on_its_own_past(spark, mixed_dir, rows):
         valid = rows[rows.snapshot_date.between(fold.valid_start, fold.valid_end)]
         area = pairwise_auc(valid.label_wait, model.probability(valid))
         expected.append((fold.fold, fold.n_train, fold.n_valid, pytest.approx(area, abs=1e-4)))
-    assert [tuple(row) for row in queries.cross_validate_logistic(spark, mixed_dir).collect()] == expected
+    assert [
+        tuple(row) for row in queries.cross_validate_logistic(spark, mixed_dir).collect()
+    ] == expected
 
 
 def test_training_saves_models_that_beat_always_buying(
@@ -80,16 +87,22 @@ def test_training_saves_models_that_beat_always_buying(
     probability, waits = exact.probability(held_out), held_out.label_wait == 1
     assert list(report.support.xs("Wait", level="label")) == [waits.sum()] * 3
     assert report.roc_auc["always_buy", "Buy"] == 0.5 and report.roc_auc["forest", "Buy"] > 0.6
-    assert report.roc_auc["logistic", "Buy"] == pytest.approx(pairwise_auc(waits, probability), abs=1e-4)
+    assert report.roc_auc["logistic", "Buy"] == pytest.approx(
+        pairwise_auc(waits, probability), abs=1e-4
+    )
     assert report.recall["logistic", "Wait"] == pytest.approx(np.mean(probability[waits] >= 0.5))
 
     source = f"{mixed_dir}/fare_checks.parquet"
-    scored = classifier.score_fares(spark, str(tmp_path / "logistic"), source, str(tmp_path / "out"))
-    assert np.allclose(np.sort(column(scored, "proba_wait")), np.sort(exact.probability(checks)), atol=1e-4)
+    scored = classifier.score_fares(
+        spark, str(tmp_path / "logistic"), source, str(tmp_path / "out")
+    )
+    assert np.allclose(
+        np.sort(column(scored, "proba_wait")), np.sort(exact.probability(checks)), atol=1e-4
+    )
 
 
 def test_the_forest_ranks_later_checks(spark, mixed_dir, checks):
-    scored = queries.score_buy_wait(spark, mixed_dir).toPandas().sort_values(FARE, ignore_index=True)
+    scored = queries.score_buy_wait(spark, mixed_dir).orderBy(*FARE).toPandas()
     assert scored[FARE].equals(checks[FARE])
     assert pairwise_auc(checks.label_wait, scored.proba_wait) > 0.6
 
@@ -109,19 +122,25 @@ def test_the_stream_advises_on_each_itinerarys_last_check(spark, mixed_dir, exac
     clean = to_pandas(PREPARE_MODEL_INPUT_SQL, mixed_dir).sort_values(FARE)
     recent = clean.groupby(FARE[:2]).tail(7).groupby(FARE[:2]).price
     newest = checks.groupby(FARE[:2]).tail(1).set_index(FARE[:2])
-    newest = newest.assign(pct_change_7d=newest.price / recent.mean() - 1, rolling_std_7d=recent.std())
+    newest = newest.assign(
+        pct_change_7d=newest.price / recent.mean() - 1, rolling_std_7d=recent.std()
+    )
     newest = newest.reset_index()
 
     found = in_order(streams.stream_score_buy_wait(spark, mixed_dir).toPandas())
     assert found[FARE].equals(newest[FARE])
-    assert np.allclose(found[["pct_change_7d", "rolling_std_7d"]], newest[["pct_change_7d", "rolling_std_7d"]])
+    assert np.allclose(
+        found[["pct_change_7d", "rolling_std_7d"]], newest[["pct_change_7d", "rolling_std_7d"]]
+    )
     assert np.allclose(found.proba_wait, exact.probability(newest), atol=1e-4)
 
 
 @pytest.fixture(scope="module")
 def planted(spark):
     """Rows whose label follows `pct_change_7d` alone; `month` is constant."""
-    noise = [f"pmod(hash(id, '{name}'), 100) / 100 AS {name}" for name in FEATURES if name != "month"]
+    noise = [
+        f"pmod(hash(id, '{name}'), 100) / 100 AS {name}" for name in FEATURES if name != "month"
+    ]
     label = "int(pct_change_7d > 0.8) AS label_wait"
     return spark.range(2000).selectExpr(*noise, "6 AS month", label)
 
@@ -139,7 +158,10 @@ def test_the_forest_finds_a_planted_signal_and_survives_saving(spark, planted, t
 
 
 def test_the_forest_relies_on_the_price_change_more_than_on_the_weekday(spark, mixed_dir):
-    shares = {row.feature: row.importance for row in queries.forest_importances(spark, mixed_dir).collect()}
+    shares = {
+        row.feature: row.importance
+        for row in queries.forest_importances(spark, mixed_dir).collect()
+    }
     assert shares["pct_change_7d"] > max(shares["dow"], shares["is_weekend"])
 
 
@@ -156,6 +178,10 @@ def test_an_even_chance_means_wait(spark):
 
 def test_without_both_labels_nothing_is_fitted(spark, tmp_path):
     folder = write_tables(tmp_path, {"fares_fact": [fare(d, 100.0 + d) for d in range(20)]})
-    for query in (queries.logistic_coefficients, queries.logistic_test_scores, queries.model_roc_comparison):
+    for query in (
+        queries.logistic_coefficients,
+        queries.logistic_test_scores,
+        queries.model_roc_comparison,
+    ):
         assert query(spark, folder).isEmpty()
     assert column(queries.cross_validate_logistic(spark, folder), "auc") == [None] * 5

@@ -24,7 +24,15 @@ def responses(spark, *answers, origin="AAA"):
 
 
 def test_a_bad_item_drops_only_itself(spark):
-    items = [item(1), "junk", {"value": 2}, {"depart_date": "2025-02-05"}, item("3"), item(None), item(1)]
+    items = [
+        item(1),
+        "junk",
+        {"value": 2},
+        {"depart_date": "2025-02-05"},
+        item("3"),
+        item(None),
+        item(1),
+    ]
     fares = collection.flatten_price_responses(responses(spark, (0, body(*items))))
     assert column(fares, "price") == [1.0, None, None, 1.0]
 
@@ -37,7 +45,9 @@ def test_the_written_date_counts_whatever_its_zone(spark):
 
 def test_the_horizon_is_inclusive_and_has_no_lower_bound(spark):
     answer = body(item(1, -1), item(2, 150), item(3, 151))
-    assert column(collection.flatten_price_responses(responses(spark, (0, answer))), "price") == [1, 2]
+    assert column(
+        collection.flatten_price_responses(responses(spark, (0, answer))), "price"
+    ) == [1, 2]
     fares = fact_of(spark, [fare(0, 1.0, departs=d) for d in (-1, 150, 151)])
     assert column(collection.within_horizon(fares), "lead_time_days") == [-1, 150]
 
@@ -66,7 +76,9 @@ def test_a_rerun_replaces_its_days_and_no_others(spark, tmp_path):
     for part in (tmp_path / "snapshots").glob("*/*.csv"):
         assert part.read_text().splitlines()[0] == ",".join(schemas.SNAPSHOT.names)
     merged = merge_snapshot_files(spark, output).fares.select("source_name", "price")
-    assert_rows(merged, [(f"flight_prices_{day(0)}.csv", "20.0"), (f"flight_prices_{day(2)}.csv", "10.0")])
+    assert_rows(
+        merged, [(f"flight_prices_{day(0)}.csv", "20.0"), (f"flight_prices_{day(2)}.csv", "10.0")]
+    )
 
 
 def test_codes_survive_the_snapshot_files_unchanged(spark, tmp_path):

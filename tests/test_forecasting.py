@@ -25,7 +25,9 @@ def noisy_weeks(days, seed=1):
 
 
 def test_of_two_equally_near_days_the_earlier_wins(spark):
-    nearest = forecasting.seasonal_naive_nearest(series_of(spark, a={0: 100, 2: 102, 8: 108, 9: 109}))
+    nearest = forecasting.seasonal_naive_nearest(
+        series_of(spark, a={0: 100, 2: 102, 8: 108, 9: 109})
+    )
     assert column(nearest, "baseline_7d_nn", "date") == [None, None, 100, 102]
 
 
@@ -35,7 +37,11 @@ def test_windows_agree_with_pandas(spark, prices, tolerance):
     series = pd.Series({pd.Timestamp(day(d)): float(p) for d, p in prices.items()}).sort_index()
     medians = series.rolling("30D", min_periods=7).median()
     nearest = [
-        min((e for e in prices if abs(d - 7 - e) <= tolerance), key=lambda e: (abs(d - 7 - e), e), default=None)
+        min(
+            (e for e in prices if abs(d - 7 - e) <= tolerance),
+            key=lambda e: (abs(d - 7 - e), e),
+            default=None,
+        )
         for d in sorted(prices)
     ]
     ts = forecasting.seasonal_naive_nearest(series_of(spark, a=prices), tolerance_days=tolerance)
@@ -45,7 +51,12 @@ def test_windows_agree_with_pandas(spark, prices, tolerance):
 
 
 def test_percentage_errors_skip_prices_of_zero(spark):
-    rows = [("a", day(0), 100, 110), ("a", day(1), 0, 10), ("a", day(2), 200, 180), ("a", day(3), 1, None)]
+    rows = [
+        ("a", day(0), 100, 110),
+        ("a", day(1), 0, 10),
+        ("a", day(2), 200, 180),
+        ("a", day(3), 1, None),
+    ]
     bt = frame(spark, rows, "route string, date date, actual double, fcst_baseline double")
     assert_rows(backtesting.kpis_by_route(bt), [("a", 40 / 3, 10.0, 3, day(0), day(2))])
 
@@ -67,7 +78,9 @@ def test_weekday_means_equal_a_fourier_regression(spark):
 
 
 def test_an_unseen_weekday_gets_the_overall_mean(spark):
-    found = forecasting.weekly_walkforward(series_of(spark, a={0: 10, 1: 20, 7: 99, 9: 99}), min_history=2)
+    found = forecasting.weekly_walkforward(
+        series_of(spark, a={0: 10, 1: 20, 7: 99, 9: 99}), min_history=2
+    )
     assert column(found, "fcst_weekly", "date") == [None, None, 10, 15]
 
 
@@ -81,7 +94,9 @@ def test_the_closed_form_equals_a_bayesian_regression(spark, prior):
     noise = np.roots([1 / 0.5**2, 100, -residual]).max()
     covariance = np.linalg.inv(x.T @ x / noise + np.diag([5.0**-2] + [prior**-2] * 6))
     mean = ahead @ covariance @ x.T @ y / noise * scale
-    margin = NormalDist().inv_cdf(0.9) * np.sqrt(np.diag(ahead @ covariance @ ahead.T) + noise) * scale
+    margin = NormalDist().inv_cdf(0.9) * np.sqrt(
+        np.diag(ahead @ covariance @ ahead.T) + noise
+    ) * scale
 
     found = bayesian_weekly_walkforward(series_of(spark, a=prices), seasonality_prior=prior)
     expected = [(None,) * 3] * 100 + np.column_stack([mean, mean - margin, mean + margin]).tolist()
@@ -94,7 +109,9 @@ def test_the_closed_form_equals_a_bayesian_regression(spark, prior):
     [(bayesian_weekly_walkforward, "fcst_bayes"), (seasonal_arima_walkforward, "fcst_arima")],
 )
 def test_constant_series_are_forecast_exactly(spark, method, name):
-    series = series_of(spark, flat=dict.fromkeys(range(110), 250), free=dict.fromkeys(range(110), 0))
+    series = series_of(
+        spark, flat=dict.fromkeys(range(110), 250), free=dict.fromkeys(range(110), 0)
+    )
     found = method(series).where(F.isnotnull(name))
     assert_rows(found.select("route", name), [("flat", 250.0)] * 10 + [("free", 0.0)] * 10)
 

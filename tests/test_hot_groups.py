@@ -60,7 +60,9 @@ def test_running_sums_and_minima(spark, either_plan):
 
 def test_quantiles(spark, either_plan):
     rng = random.Random(2)
-    groups = {str(size): [rng.randint(-5, 30) / 10 for _ in range(size)] for size in (1, 2, 3, 4, 90)}
+    groups = {
+        str(size): [rng.randint(-5, 30) / 10 for _ in range(size)] for size in (1, 2, 3, 4, 90)
+    }
     groups |= {None: [0.1] * 7 + [0.7]}
     rows = [(key, v) for key, values in groups.items() for v in [*values, None]] + [("none", None)]
     shares = {"low": 0.0, "p10": 0.1, "p50": 0.5, "high": 1.0}
@@ -79,13 +81,18 @@ def test_trailing_medians(spark, spread):
         history = [v for k, seen, v in rows if k == key and 1 <= (today - seen).days <= 4]
         expected += [(key, today, statistics.median(history))] if history else []
     wanted = values.select("key", "seen").distinct()
-    assert_rows(trailing_medians(values, wanted, ["key"], "seen", "v", 4), expected, tolerance=1e-13)
+    assert_rows(
+        trailing_medians(values, wanted, ["key"], "seen", "v", 4), expected, tolerance=1e-13
+    )
 
 
 def random_itineraries(seed, sizes):
     rng = random.Random(seed)
     return {
-        f"R-{i}": [(rng.choice([0, 1, 2, 8, 9, 31, 40]), rng.choice([90.0, 95.0, 100.0, 100.1])) for _ in range(n)]
+        f"R-{i}": [
+            (rng.choice([0, 1, 2, 8, 9, 31, 40]), rng.choice([90.0, 95.0, 100.0, 100.1]))
+            for _ in range(n)
+        ]
         for i, n in enumerate(sizes)
     }
 
@@ -100,9 +107,25 @@ def test_features_and_labels(spark, either_plan, sizes):
         for i, (d, price) in list(enumerate(ordered))[2:]:
             recent = [p for _, p in ordered[max(0, i - 6) : i + 1]]
             waits = any(0 < later - d <= 7 and p <= price * 0.95 for later, p in quotes)
-            expected.append((route, day(d), price, statistics.mean(recent), statistics.stdev(recent), int(waits)))
+            expected.append(
+                (
+                    route,
+                    day(d),
+                    price,
+                    statistics.mean(recent),
+                    statistics.stdev(recent),
+                    int(waits),
+                )
+            )
     table = features.model_table(fact_of(spark, fares))
-    shown = ("route_id", "snapshot_date", "price", "rolling_mean_7d", "rolling_std_7d", "label_wait")
+    shown = (
+        "route_id",
+        "snapshot_date",
+        "price",
+        "rolling_mean_7d",
+        "rolling_std_7d",
+        "label_wait",
+    )
     assert_rows(table.select(*shown), expected)
 
 

@@ -17,7 +17,9 @@ from tests.helpers import assert_matches_sql, column, day, to_pandas
 
 
 def read_export(folder):
-    return pd.concat([pd.read_csv(part) for part in sorted(folder.glob("*.csv"))], ignore_index=True)
+    return pd.concat(
+        [pd.read_csv(part) for part in sorted(folder.glob("*.csv"))], ignore_index=True
+    )
 
 
 @pytest.fixture
@@ -39,7 +41,9 @@ def on_early_days(sql):
     return f"WITH fares_fact AS ({early}) SELECT * FROM ({sql})"
 
 
-def test_the_fact_table_is_saved_three_ways_and_its_quality_logged(spark, raw, odd_dir, tmp_path, caplog):
+def test_the_fact_table_is_saved_three_ways_and_its_quality_logged(
+    spark, raw, odd_dir, tmp_path, caplog
+):
     with caplog.at_level(logging.INFO, "faretide"):
         for _ in range(2):
             build_fact_table(spark, raw, str(tmp_path), table="built")
@@ -66,7 +70,9 @@ def test_merging_again_inserts_nothing(spark, raw, stored, odd_dir):
 def test_replacing_days_again_leaves_the_same_fares(spark, raw, stored, odd_dir, tmp_path):
     for _ in range(2):
         days = maintenance.replace_snapshot_days(spark, raw, stored, str(tmp_path / "undated"))
-    expected = on_early_days(f"SELECT * EXCLUDE (action) FROM ({ingest_sql.REPLACE_SNAPSHOT_DAYS_SQL})")
+    expected = on_early_days(
+        f"SELECT * EXCLUDE (action) FROM ({ingest_sql.REPLACE_SNAPSHOT_DAYS_SQL})"
+    )
     assert_matches_sql(days.drop("action"), expected, odd_dir)
     undated = f"SELECT * FROM ({ingest_sql.BUILD_FACT_TABLE_SQL}) WHERE snapshot_date IS NULL"
     assert_matches_sql(read_fact(spark, str(tmp_path / "undated")), undated, odd_dir)
@@ -82,7 +88,12 @@ def test_upserting_again_keeps_every_fare(spark, raw, odd_dir, tmp_path):
 
 
 def test_days_can_be_refreshed_in_any_order_and_repeatedly(spark, stored, odd_dir, tmp_path):
-    places = (f"{odd_dir}/price_responses.parquet", f"{tmp_path}/snapshots", stored, f"{tmp_path}/advice")
+    places = (
+        f"{odd_dir}/price_responses.parquet",
+        f"{tmp_path}/snapshots",
+        stored,
+        f"{tmp_path}/advice",
+    )
     for days in ([day(113), day(2)], [day(2), day(1)]):
         advice = refresh.daily_refresh(spark, *places, days=days)
     assert_matches_sql(advice, on_early_days(ingest_sql.DAILY_REFRESH_SQL), odd_dir)
@@ -91,8 +102,9 @@ def test_days_can_be_refreshed_in_any_order_and_repeatedly(spark, stored, odd_di
 def test_one_run_exports_all_five_reports(spark, odd_dir, tmp_path):
     source = f"{odd_dir}/snapshot_files.parquet"
     reporting.files_to_reports(spark, source, str(tmp_path), "QVA-ZUM", day(0), day(200), "landed")
-    reports = "route_volatility lead_time_curve buy_wait_rule price_by_departure_weekday best_booking_window"
-    assert all(len(read_export(tmp_path / f"{name}.csv")) for name in reports.split())
+    reports = ["route_volatility", "lead_time_curve", "buy_wait_rule"]
+    reports += ["price_by_departure_weekday", "best_booking_window"]
+    assert all(len(read_export(tmp_path / f"{name}.csv")) for name in reports)
 
 
 def test_exports_are_sorted(spark, mixed_dir, tmp_path):
@@ -111,8 +123,12 @@ def test_exports_are_sorted(spark, mixed_dir, tmp_path):
 
 def test_unreadable_checks_are_quarantined_or_stop_the_job(spark, odd_dir, tmp_path):
     with pytest.raises(ValueError, match="unreadable date"):
-        classifier.clean_model_input(spark, f"{odd_dir}/fare_checks.parquet", str(tmp_path), strict=True)
-    assert "2025-02-30" in column(spark.read.parquet(f"{tmp_path}/unreadable.parquet"), "snapshot_date")
+        classifier.clean_model_input(
+            spark, f"{odd_dir}/fare_checks.parquet", str(tmp_path), strict=True
+        )
+    assert "2025-02-30" in column(
+        spark.read.parquet(f"{tmp_path}/unreadable.parquet"), "snapshot_date"
+    )
     assert not (tmp_path / "model_input.parquet").exists()
 
 
@@ -135,10 +151,14 @@ def test_the_profile_exports_a_table_per_chart(spark, odd_dir, tmp_path):
 
 
 def test_the_command_line_chains_jobs(spark, odd_dir, tmp_path):
-    cli.main(f"collect --source {odd_dir}/price_responses.parquet --output {tmp_path}/days --days {day(1)}".split())
-    cli.main(f"merge-files --source {tmp_path}/days --output {tmp_path} --strict".split())
-    cli.main(f"build-fact --source {tmp_path}/fares_raw.csv --output {tmp_path} --table chained".split())
-    cli.main(f"query --name top_routes --data-dir {tmp_path} --output {tmp_path}/top.csv".split())
+    responses = f"{odd_dir}/price_responses.parquet"
+    for command in (
+        f"collect --source {responses} --output {tmp_path}/days --days {day(1)}",
+        f"merge-files --source {tmp_path}/days --output {tmp_path} --strict",
+        f"build-fact --source {tmp_path}/fares_raw.csv --output {tmp_path} --table chained",
+        f"query --name top_routes --data-dir {tmp_path} --output {tmp_path}/top.csv",
+    ):
+        cli.main(command.split())
     assert set(column(spark.table("chained"), "snapshot_date")) == {day(1)}
     assert read_export(tmp_path / "top.csv").n.is_monotonic_decreasing
 

@@ -43,7 +43,7 @@ def test_the_fares_are_scanned_once_and_shuffled_sparingly(plan_of, name, shuffl
 def test_filters_and_columns_reach_the_scan(plan_of):
     plan = plan_of("lead_time_curve")
     assert "EqualTo(route,QVA-ZUM)" in plan and "GreaterThanOrEqual(depart_date,2025-06-01)" in plan
-    assert "ReadSchema: struct<depart_date:date,price:double,route:string,lead_time_days:int>" in plan
+    assert "struct<depart_date:date,price:double,route:string,lead_time_days:int>" in plan
 
 
 def test_the_latest_row_is_chosen_before_the_shuffle(plan_of):

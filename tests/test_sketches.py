@@ -17,12 +17,18 @@ def fact(spark):
         "snapshot_date AS search_date",
         "date_add(DATE '2025-01-06', pmod(hash(id, 1), 4000)) AS depart_date",
     )
-    odd = [fare(None, None, None, None), fare(5, 1.0, "", None), fare(5, -1.0), fare(6, None, "N-P")]
+    odd = [
+        fare(None, None, None, None),
+        fare(5, 1.0, "", None),
+        fare(5, -1.0),
+        fare(6, None, "N-P"),
+    ]
     return many.unionByName(fact_of(spark, odd).select(*many.columns))
 
 
 def assert_near_rank(estimate, prices, share):
-    assert np.mean(prices < estimate) <= share + 0.01 and np.mean(prices <= estimate) >= share - 0.01
+    assert np.mean(prices < estimate) <= share + 0.01
+    assert np.mean(prices <= estimate) >= share - 0.01
 
 
 def test_quartiles(fact):
@@ -50,9 +56,13 @@ def test_distinct_counts(fact):
     exact = fact.groupBy("snapshot_date").agg(
         F.count("*"), F.count_distinct("route"), F.count_distinct("route", "depart_date")
     )
-    estimates = {row.snapshot_date: row for row in profiling.approx_snapshot_summary(fact).collect()}
+    estimates = {
+        row.snapshot_date: row for row in profiling.approx_snapshot_summary(fact).collect()
+    }
     for snapshot, n, routes, itineraries in exact.collect():
         estimate = estimates.pop(snapshot)
         assert estimate.n == n
-        assert (estimate.routes, estimate.itineraries) == pytest.approx((routes, itineraries), rel=0.05)
+        assert (estimate.routes, estimate.itineraries) == pytest.approx(
+            (routes, itineraries), rel=0.05
+        )
     assert not estimates

@@ -70,7 +70,9 @@ def test_a_large_file_is_shared_among_tasks_where_that_is_safe(spark, tmp_path,
 
 
 def test_rejected_files_are_reported_or_stop_the_job(spark, tmp_path):
-    source = land(tmp_path / "in", [f"{HEADER}\nA,B,s,d,1\n", "origin,price,depart_date\nA,1,d\n", ""])
+    source = land(
+        tmp_path / "in", [f"{HEADER}\nA,B,s,d,1\n", "origin,price,depart_date\nA,1,d\n", ""]
+    )
     assert merge_files(spark, source, str(tmp_path / "out")).count() == 1
     report = read_csv_text(spark, str(tmp_path / "out" / "rejected_files.csv"))
     assert_rows(report.select("missing_columns"), [("destination,search_date",), (HEADER,)])

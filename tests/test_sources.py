@@ -42,7 +42,9 @@ def test_parts_of_a_sorted_export_follow_each_other(spark, tmp_path):
 
 
 def test_types_are_inferred_from_every_value(spark, tmp_path):
-    (tmp_path / "in.csv").write_text("a,b,c,d,e\n1,1,2025-01-06,1,\n-2,2.5, 2025-01-07,12d,\n")
+    (tmp_path / "in.csv").write_text(
+        "a,b,Search.Date,d,e\n1,1,2025-01-06,1,\n-2,2.5, 2025-01-07,12d,\n"
+    )
     typed = files.read_fares_csv(spark, str(tmp_path / "in.csv"))
     assert [kind for _, kind in typed.dtypes] == ["bigint", "double", "date", "string", "string"]
     assert_rows(typed, [(1, 1.0, day(0), "1", None), (-2, 2.5, day(1), "12d", None)])
@@ -61,7 +63,9 @@ def test_a_large_export_is_shared_among_tasks_where_that_is_safe(spark, tmp_path
 def test_a_catalog_table_is_replaced_whatever_it_held(spark, tmp_path):
     tables.replace_table(spark.range(3), "replaced")
     for _ in range(2):
-        tables.replace_table(fact_of(spark, FARES), "replaced", options={"path": str(tmp_path / "t")})
+        tables.replace_table(
+            fact_of(spark, FARES), "replaced", options={"path": str(tmp_path / "t")}
+        )
         assert_rows(tables.read_dataset(spark, "table:replaced"), FARES)
 
 
@@ -71,7 +75,12 @@ def test_a_database_table_is_replaced_whatever_it_held(spark, tmp_path):
     url = "jdbc:derby:memory:fares;create=true"
     tables.replace_table(spark.range(3), "fares", url)
     tables.replace_table(fact_of(spark, FARES), "fares", url)
-    bounds = {"partitionColumn": "price", "lowerBound": "0", "upperBound": "9", "numPartitions": "3"}
+    bounds = {
+        "partitionColumn": "price",
+        "lowerBound": "0",
+        "upperBound": "9",
+        "numPartitions": "3",
+    }
     assert_rows(tables.read_table(spark, "fares", url, bounds), FARES)
 
 

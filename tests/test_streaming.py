@@ -32,7 +32,7 @@ def places(tmp_path):
 
 @pytest.fixture
 def run_with_a_stop(spark, places, monkeypatch):
-    """Feed a table in two shuffled halves; the first is applied, but the job stops before noting it."""
+    """Feed a table in shuffled halves. The job applies the first, but stops before noting that."""
 
     def stop_after_applying(stream, progress, handle):
         def handle_and_stop(batch, batch_id):
@@ -85,11 +85,14 @@ def test_model_advice_and_quarantine_survive_a_stop(spark, run_with_a_stop, odd_
     model = train_logistic(features.model_table(checks), max_iter=2)
     saved, quarantine = str(tmp_path / "model"), str(tmp_path / "quarantine")
     model.save(saved)
-    found = run_with_a_stop(advice.stream_model_advice, "fare_checks", model=saved, quarantine=quarantine)
+    found = run_with_a_stop(
+        advice.stream_model_advice, "fare_checks", model=saved, quarantine=quarantine
+    )
 
     expected = score_buy_wait(features.latest_features(cleaning.prepare_model_input(checks)), model)
     assert_rows(found, expected.select(*found.columns))
-    assert spark.read.parquet(quarantine).count() == cleaning.unreadable_model_input(checks).count() > 0
+    unreadable = cleaning.unreadable_model_input(checks)
+    assert spark.read.parquet(quarantine).count() == unreadable.count() > 0
 
 
 def test_late_fares_count_and_old_history_is_let_go(spark, places):

@@ -15,7 +15,11 @@ from tests.helpers import assert_rows, column, fact_of, fare, frame
 
 def samples(spark, a, b):
     rows = [("k", "a", float(x)) for x in a] + [("k", "b", float(x)) for x in b]
-    return frame(spark, [*rows, ("k", None, 1.0), ("k", "a", None)], "key string, cohort string, price double")
+    return frame(
+        spark,
+        [*rows, ("k", None, 1.0), ("k", "a", None)],
+        "key string, cohort string, price double",
+    )
 
 
 def test_t_probabilities_match_known_values(spark):
@@ -34,15 +38,20 @@ def test_t_probabilities_match_known_values(spark):
 
 def test_t_probabilities_do_not_jump_where_the_method_changes(spark):
     sides = [distributions.t_two_sided(F.col("t"), F.lit(df)) for df in (1e6 - 1e-3, 1e6)]
-    for below, above in frame(spark, [(0.5,), (2.0,), (30.0,)], "t double").select(*sides).collect():
+    values = frame(spark, [(0.5,), (2.0,), (30.0,)], "t double")
+    for below, above in values.select(*sides).collect():
         assert below == pytest.approx(above, rel=1e-8, abs=0)
 
 
 @pytest.mark.parametrize("alpha", [0.05, 0.001])
 def test_the_interval_ends_where_the_test_reaches_alpha(spark, alpha):
     rows = [(0.0, 1.0, df) for df in (1.0, 2.5, 9.0, 901.5157836260487, 1000.0, 1e9)]
-    bounds = two_sample.welch_interval(frame(spark, rows, "diff_mean double, diff_se double, welch_df double"), alpha)
-    tails = bounds.withColumn("p", distributions.t_two_sided(F.col("diff_ci_hi"), F.col("welch_df")))
+    bounds = two_sample.welch_interval(
+        frame(spark, rows, "diff_mean double, diff_se double, welch_df double"), alpha
+    )
+    tails = bounds.withColumn(
+        "p", distributions.t_two_sided(F.col("diff_ci_hi"), F.col("welch_df"))
+    )
     assert column(tails, "p") == pytest.approx([alpha] * len(rows), rel=1e-9)
 
 
@@ -65,14 +74,22 @@ def test_rank_statistics_equal_counting_pairs(spark, a, b):
     greater = sum(x > y for x in a for y in b)
     less = sum(x < y for x in a for y in b)
     pairs = len(a) * len(b)
-    ranked = two_sample.cliffs_delta(two_sample.mann_whitney(samples(spark, a, b), ["key"], min_n=1))
+    ranked = two_sample.cliffs_delta(
+        two_sample.mann_whitney(samples(spark, a, b), ["key"], min_n=1)
+    )
     expected = ((pairs + greater - less) / 2, (greater - less) / pairs)
     assert_rows(ranked.select("mw_u", "cliffs_delta"), [expected])
 
 
 def test_false_discovery_control(spark, either_plan):
     adjusted = [("x", 0.01, 0.04), ("x", 0.04, 0.16 / 3), ("x", 0.03, 0.16 / 3), ("x", 0.2, 0.2)]
-    adjusted += [("x", None, None), ("y", 0.1, 0.15), ("y", 0.1, 0.15), ("y", 0.9, 0.9), ("z", None, None)]
+    adjusted += [
+        ("x", None, None),
+        ("y", 0.1, 0.15),
+        ("y", 0.1, 0.15),
+        ("y", 0.9, 0.9),
+        ("z", None, None),
+    ]
     tests = frame(spark, [row[:2] for row in adjusted], "family string, welch_p double")
     assert_rows(two_sample.fdr_adjust(tests, family=["family"]), adjusted)
 
@@ -85,11 +102,15 @@ def weeks(route, weekday_prices, weekend_prices):
 def test_thin_routes_are_left_out_and_constant_ones_are_untested(spark):
     fares = weeks("THI-NNN", range(20), range(9)) + weeks("CON-STA", [0.1] * 23, [0.1] * 11)
     report = price_effects.weekend_vs_weekday(fact_of(spark, fares).repartition(5))
-    shown = report.select("route", "welch_t", "welch_q", "diff_ci_lo", "cohen_d", "mw_p", "cliffs_delta")
+    shown = report.select(
+        "route", "welch_t", "welch_q", "diff_ci_lo", "cohen_d", "mw_p", "cliffs_delta"
+    )
     assert_rows(shown, [("CON-STA", None, None, None, None, 1.0, 0.0)])
 
 
-@pytest.mark.parametrize("report", [price_effects.weekend_vs_weekday, price_effects.short_vs_long_lead])
+@pytest.mark.parametrize(
+    "report", [price_effects.weekend_vs_weekday, price_effects.short_vs_long_lead]
+)
 def test_aligned_signs_follow_the_difference(spark, report):
     row = report(fact_of(spark, weeks("A-B", range(12), range(20, 32))), align_signs=True).first()
     assert statistics.mean([row.diff_ci_lo, row.diff_ci_hi]) == pytest.approx(row.diff_mean)
