@@ -14,7 +14,7 @@ from faretide.operators.features import DROP, HORIZON_DAYS, has_dropped
 from faretide.operators.joins import asof_join, first_per_group
 from faretide.operators.quantiles import trailing_medians
 from faretide.operators.reports import route_volatility
-from faretide.operators.skew import by_group_size
+from faretide.operators.skew import Plan, by_group_size
 from faretide.schemas import ITINERARY
 from faretide.scratch import materialize
 
@@ -38,17 +38,13 @@ def latest_fare(fact: DataFrame) -> DataFrame:
     return first_per_group(dated_fares(fact), ITINERARY, order)
 
 
-def with_latest_snapshot(fares: DataFrame) -> DataFrame:
-    """Add each itinerary's `latest_snapshot`, and the `age` of every row in days before it."""
+def trailing_history(fact: DataFrame, days: int = HISTORY_DAYS) -> DataFrame:
+    """The fares seen 1 to `days` days before each itinerary's `latest_snapshot`."""
+    fares = dated_fares(fact)
     latest = fares.groupBy(*ITINERARY).agg(F.max("snapshot_date").alias("latest_snapshot"))
     # Spark expects an aggregate to be as large as its input, and might broadcast the fares instead.
     joined = fares.join(latest.hint("shuffle_hash"), list(ITINERARY))
-    return joined.withColumn("age", F.datediff("latest_snapshot", "snapshot_date"))
-
-
-def trailing_history(fact: DataFrame, days: int = HISTORY_DAYS) -> DataFrame:
-    """The fares seen 1 to `days` days before each itinerary's latest snapshot."""
-    return with_latest_snapshot(dated_fares(fact)).where(F.col("age").between(1, days)).drop("age")
+    return joined.where(F.datediff("latest_snapshot", "snapshot_date").between(1, days))
 
 
 def buy_wait_rule(
@@ -57,11 +53,12 @@ def buy_wait_rule(
     depart: date | None = None,
     days: int = HISTORY_DAYS,
     ratio: float = BUY_RATIO,
+    among: DataFrame | None = None,
 ) -> DataFrame:
     """Advise BUY where the latest fare is at most `ratio` times the median of the `days` before.
 
-    Every itinerary is covered, unless `route` or `depart` narrows them down. Without a latest
-    price or a history the advice is WAIT.
+    Every itinerary is covered, unless `route`, `depart` or the itineraries of the table `among`
+    narrow them down. Without a latest price or a history the advice is WAIT.
     """
     fares = dated_fares(fact)
     if route is not None:
@@ -81,10 +78,15 @@ def buy_wait_rule(
     def by_rank(rows: DataFrame) -> DataFrame:
         return _with_ranked_median(latest_fare(rows), rows, days)
 
-    return _recommend(by_group_size(fares, ITINERARY, in_one_task, by_rank), ratio)
+    return _recommend(_per_itinerary(fares, among, in_one_task, by_rank), ratio)
 
 
-def daily_advice(fact: DataFrame, days: int = HISTORY_DAYS, ratio: float = BUY_RATIO) -> DataFrame:
+def daily_advice(
+    fact: DataFrame,
+    days: int = HISTORY_DAYS,
+    ratio: float = BUY_RATIO,
+    among: DataFrame | None = None,
+) -> DataFrame:
     """What `buy_wait_rule` would have said on each day on which an itinerary was seen."""
     lowest = F.min("price").alias("price")
 
@@ -103,7 +105,22 @@ def daily_advice(fact: DataFrame, days: int = HISTORY_DAYS, ratio: float = BUY_R
         lows = rows.groupBy(*_ITINERARY_DAY).agg(lowest)
         return _with_ranked_median(lows, rows, days)
 
-    return _recommend(by_group_size(dated_fares(fact), ITINERARY, in_one_task, by_rank), ratio)
+    return _recommend(_per_itinerary(dated_fares(fact), among, in_one_task, by_rank), ratio)
+
+
+def _per_itinerary(
+    fares: DataFrame, among: DataFrame | None, whole: Plan, split: Plan
+) -> DataFrame:
+    """Itineraries are selected inside both plans, so that measuring their sizes needs no join."""
+
+    def selected(rows: DataFrame) -> DataFrame:
+        if among is None:
+            return rows
+        return rows.join(among.select(*ITINERARY).distinct(), list(ITINERARY), "semi")
+
+    return by_group_size(
+        fares, ITINERARY, lambda rows: whole(selected(rows)), lambda rows: split(selected(rows))
+    )
 
 
 def _with_ranked_median(lows: DataFrame, fares: DataFrame, days: int) -> DataFrame:
@@ -145,7 +162,7 @@ def answer_requests(requests: DataFrame, fact: DataFrame) -> DataFrame:
     """
     typed = requests.withColumn("route", normalize_code(F.col("route")))
     asked = typed.select("request_id", "asked_on", *ITINERARY)
-    advice = daily_advice(fact.join(asked.select(*ITINERARY).distinct(), list(ITINERARY), "semi"))
+    advice = daily_advice(fact, among=asked)
     answers = asof_join(asked.distinct(), advice, ITINERARY, "asked_on", "latest_snapshot", "inner")
     return answers.select("request_id", "asked_on", *ADVICE_COLUMNS)
 

@@ -18,13 +18,18 @@ _SETTINGS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # The batches of a stream repeat more generated classes than the default cache holds.
+    "spark.sql.codegen.cache.maxEntries": "1000",
     # Recording the Python call site of every expression multiplies the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
-# On a local disk, opening and listing files is far cheaper than Spark assumes.
 _LOCAL_SETTINGS = {
+    "spark.driver.defaultJavaOptions": "-XX:+UseParallelGC",
+    "spark.driver.memory": "4g",
     "spark.sql.shuffle.partitions": "8",
+    # On one machine, tasks and files cost far less than Spark assumes, so small inputs can use all
+    # cores and folders need no job to be listed.
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
     "spark.sql.files.openCostInBytes": "128k",
     "spark.sql.sources.parallelPartitionDiscovery.threshold": "2048",

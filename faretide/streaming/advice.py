@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
@@ -22,9 +22,6 @@ from faretide.streaming.runner import process_available, read_arrivals
 
 log = logging.getLogger(__name__)
 
-RULE_HISTORY = table_of(
-    route=TEXT, depart_date=DATE, snapshot_date=DATE, price=DOUBLE, batch_id=LONG
-)
 RULE_ADVICE = table_of(
     route=TEXT,
     depart_date=DATE,
@@ -55,26 +52,6 @@ def _upsert(
     table.merge(batch, combine)
 
 
-def _remember(
-    history: PartitionedTable,
-    batch: DataFrame,
-    batch_id: int,
-    keys: Sequence[str],
-    still_needed: Callable[[DataFrame], DataFrame],
-) -> DataFrame:
-    """Add a batch to a history, trim that, and return what it holds for the batch's keys.
-
-    Rows carry the number of their batch, so a repeated batch replaces its own and is not counted
-    twice.
-    """
-
-    def combine(stored: DataFrame, new: DataFrame) -> DataFrame:
-        numbered = new.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
-        return still_needed(stored.where(F.col("batch_id") != batch_id).unionByName(numbered))
-
-    return history.merge(batch, combine).join(batch.select(*keys).distinct(), list(keys), "semi")
-
-
 def stream_route_prices(
     spark: SparkSession, source: str, target: str, progress: str, files_per_batch: int | None = None
 ) -> DataFrame:
@@ -105,19 +82,26 @@ def stream_rule_advice(
 ) -> DataFrame:
     """Keep the rule's BUY or WAIT current for every itinerary, from arriving fact rows.
 
-    The fares of each itinerary's last `days` days are kept with the progress. Older ones
-    can never matter again, because the latest snapshot only moves forward. Returns all advice.
+    Prices are logged with the progress, in a folder per batch that a repeated batch overwrites.
+    Advice looks back at most `days` days from the oldest fare of a batch, so older parts of the log
+    are not read. Returns all advice.
     """
-    history = monthly_table(spark, f"{progress}/history", RULE_HISTORY)
+    history = f"{progress}/history"
     table = monthly_table(spark, target, RULE_ADVICE)
 
-    def recent(fares: DataFrame) -> DataFrame:
-        return advice.with_latest_snapshot(fares).where(F.col("age") <= days).select(*fares.columns)
-
     def advise(batch: DataFrame, batch_id: int) -> None:
-        known = _remember(history, batch, batch_id, ITINERARY, recent)
-        renewed = advice.buy_wait_rule(known, days=days, ratio=ratio)
-        _upsert(table, batch, with_month(renewed, "depart_date"), ITINERARY)
+        (oldest,) = batch.agg(F.min("snapshot_date")).first()
+        if oldest is None:
+            return
+        logged = with_month(batch, "snapshot_date")
+        logged.write.mode("overwrite").partitionBy(MONTH).parquet(f"{history}/batch_id={batch_id}")
+
+        since = F.date_sub(F.lit(oldest), days)
+        is_recent = (F.col(MONTH) >= F.trunc(since, "month")) & (F.col("snapshot_date") >= since)
+        recent = spark.read.schema(logged.schema).parquet(history).where(is_recent)
+        renewed = advice.buy_wait_rule(recent, days=days, ratio=ratio, among=batch)
+        by_departure = [with_month(rows, "depart_date") for rows in (batch, renewed)]
+        _upsert(table, *by_departure, ITINERARY)
 
     fares = advice.dated_fares(read_arrivals(spark, source, schemas.FACT, files_per_batch))
     process_available(with_month(fares, "depart_date"), f"{progress}/stream", advise)
@@ -147,7 +131,15 @@ def stream_model_advice(
         if n_unreadable := write_parquet(unreadable_model_input(checks), set_aside).count():
             log.warning("%d checks have an unreadable date; see %s", n_unreadable, set_aside)
         fares = with_month(prepare_model_input(checks), "depart_date")
-        known = _remember(history, fares, batch_id, MODEL_ITINERARY, features.last_fares)
+
+        def remember(stored: DataFrame, new: DataFrame) -> DataFrame:
+            # A repeated batch replaces its own rows, and so is not counted twice.
+            others = stored.where(F.col("batch_id") != batch_id)
+            numbered = new.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
+            return features.last_fares(others.unionByName(numbered))
+
+        changed = fares.select(*MODEL_ITINERARY).distinct()
+        known = history.merge(fares, remember).join(changed, list(MODEL_ITINERARY), "semi")
         scored = score_buy_wait(features.latest_features(known), fitted).select(*MODEL_ADVICE.names)
         _upsert(table, fares, with_month(scored, "depart_date"), MODEL_ITINERARY)
 

@@ -14,7 +14,7 @@ from faretide.operators import cleaning, features
 from faretide.plans import streams, streams_sql
 from faretide.plans.ingest_sql import BUILD_FACT_TABLE_SQL
 from faretide.streaming import advice, ingest, runner
-from tests.helpers import arrow_table, assert_matches_sql, assert_rows, column, day, fare
+from tests.helpers import arrow_table, assert_matches_sql, assert_rows, day, fare
 from tests.odd_tables import SCHEMAS, odd_rows
 
 FACT_WITHOUT_FILE_NAMES = f"SELECT * EXCLUDE (source_name) FROM ({BUILD_FACT_TABLE_SQL})"
@@ -95,15 +95,16 @@ def test_model_advice_and_quarantine_survive_a_stop(spark, run_with_a_stop, odd_
     assert spark.read.parquet(quarantine).count() == unreadable.count() > 0
 
 
-def test_late_fares_count_and_old_history_is_let_go(spark, places):
+def test_late_fares_count_within_the_moving_history(spark, places):
     def arrive(*fares):
         land(Path(places["source"]), fares, schemas.FACT)
         return tuple(advice.stream_rule_advice(spark, **places).first())[2:]
 
     assert arrive(fare(0, 500.0), fare(20, 100.0)) == (day(20), 100.0, 500.0, "BUY")
     assert arrive(fare(40, 95.0), fare(15, 120.0)) == (day(40), 95.0, 110.0, "BUY")
-    history = spark.read.parquet(f"{places['progress']}/history")
-    assert sorted(column(history, "price")) == [95.0, 100.0, 120.0]
+    assert arrive(fare(9, 1.0)) == (day(40), 95.0, 110.0, "BUY")
+    assert arrive(fare(10, 1.0), fare(40, 94.0)) == (day(40), 94.0, 100.0, "WAIT")
+    assert arrive(fare(70, 80.0)) == (day(70), 80.0, 94.5, "BUY")
 
 
 def test_daily_csv_files_are_ingested_as_they_land(spark, places):
