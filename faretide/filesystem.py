@@ -10,6 +10,12 @@ def _resolve(spark: SparkSession, path: str):
     return location.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), location
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """The full URI of a path."""
+    store, location = _resolve(spark, path)
+    return store.makeQualified(location).toString()
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     store, location = _resolve(spark, path)
     return store.exists(location)
@@ -29,7 +35,7 @@ def make_temporary_folder(spark: SparkSession, path: str) -> str:
         raise FileExistsError(path)
     store.mkdirs(location)
     store.deleteOnExit(location)
-    return store.makeQualified(location).toString()
+    return qualified(spark, path)
 
 
 def set_flag(spark: SparkSession, path: str, raised: bool) -> None:

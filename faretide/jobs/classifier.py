@@ -8,6 +8,7 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 
 from faretide.models import classifiers
+from faretide.models.inspection import forest_importances, logistic_coefficients
 from faretide.models.scoring import WAIT_THRESHOLD, score_buy_wait
 from faretide.models.validation import compare_models
 from faretide.operators import features
@@ -16,7 +17,7 @@ from faretide.operators.features import DROP, HORIZON_DAYS
 from faretide.operators.splits import TRAIN_FRACTION, split_summary, time_split, train_and_test
 from faretide.schemas import MODEL_INPUT
 from faretide.scratch import materialize
-from faretide.sources.files import export_csv, write_parquet
+from faretide.sources.files import export_csv, write_csv, write_parquet
 from faretide.sources.tables import read_dataset
 
 log = logging.getLogger(__name__)
@@ -78,12 +79,15 @@ def train_models(
     embargo_days: int = 0,
     trees: int = classifiers.TREES,
     max_depth: int = classifiers.MAX_DEPTH,
+    strict: bool = False,
 ) -> DataFrame:
     """Fit both classifiers on earlier dates, and compare them with always buying on later ones.
 
-    The models are saved as `logistic` and `forest` under `output`. Returns the comparison.
+    The models are saved as `logistic` and `forest` under `output`, beside exports of their
+    coefficients and importances. With `strict`, an unreadable date stops the job. Returns the
+    comparison.
     """
-    fares = read_dataset(spark, source)
+    fares = prepare_model_input(read_dataset(spark, source), strict)
     split = split_model_table(fares, horizon_days, drop, train_fraction, embargo_days)
     for row in sorted(features.label_distribution(split, ["split"]).collect()):
         log.info("%s: label %d on %d rows, a share of %.3f", *row)
@@ -96,6 +100,8 @@ def train_models(
     }
     for name, model in models.items():
         model.write().overwrite().save(f"{output}/{name}")
+    write_csv(logistic_coefficients(spark, models["logistic"]), f"{output}/coefficients.csv")
+    write_csv(forest_importances(spark, models["forest"]), f"{output}/importances.csv")
     return export_csv(compare_models(test, models), f"{output}/model_comparison.csv")
 
 

@@ -8,7 +8,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from faretide import schemas
+from faretide import filesystem, schemas
 from faretide.operators import merging
 from faretide.operators.cleaning import build_fact
 from faretide.operators.collection import flatten_price_responses, latest_responses
@@ -46,9 +46,12 @@ def publish(
     options: Mapping[str, str] | None = None,
 ) -> DataFrame:
     """Replace the named table by `fact` and read it back. A catalog table lives under `output`."""
-    options = options if url else {"path": f"{output}/published", **(options or {})}
+    spark = fact.sparkSession
+    if not url:
+        # The catalog would resolve a relative path against its warehouse.
+        options = {"path": filesystem.qualified(spark, f"{output}/published"), **(options or {})}
     replace_table(fact, table, url, options)
-    return read_table(fact.sparkSession, table, url, options)
+    return read_table(spark, table, url, options)
 
 
 def build_fact_table(

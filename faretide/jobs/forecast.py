@@ -15,10 +15,9 @@ from faretide.operators.forecasting import (
     MIN_HISTORY,
     REFIT_EVERY,
     baseline_forecast,
-    coverage_measures,
     weekly_walkforward,
 )
-from faretide.operators.profiling import range_measures
+from faretide.operators.profiling import dataset_summary
 from faretide.operators.series import daily_median_series
 from faretide.scratch import materialize
 from faretide.sources.files import export_csv
@@ -41,14 +40,13 @@ def backtest_forecasts(
 ) -> ForecastExports:
     """Backtest the seasonal-naive and weekly forecasts, and export the detail and the summary."""
     fact = read_fact(spark, source)
-    series = daily_median_series(fact)
-    forecasts = materialize(baseline_forecast(weekly_walkforward(series, min_history, refit_every)))
-    extent = forecasts.agg(*coverage_measures(), *range_measures(["date"])).first()
-    log.info(
-        "%d fares gave %d route-days from %s to %s; baseline coverage %s",
-        *(fact.count(), extent.n_rows, extent.min_date, extent.max_date, extent.coverage),
-    )
-    scored = backtesting.backtest(forecasts)
+    series = materialize(daily_median_series(fact))
+    forecasts = baseline_forecast(weekly_walkforward(series, min_history, refit_every))
+    scored = materialize(backtesting.backtest(forecasts))
+
+    extent = dataset_summary(series, "date").first()
+    log.info("%d fares gave %d days on %d routes, from %s to %s", fact.count(), *extent)
+    log.info("%.1f%% of those days have a baseline", 100 * scored.count() / max(extent.n, 1))
     return ForecastExports(
         export_csv(backtesting.forecast_detail(scored), f"{output}/forecast_detail.csv"),
         export_csv(backtesting.forecast_summary(scored), f"{output}/forecast_summary.csv"),

@@ -14,7 +14,7 @@ from faretide.operators.features import DROP, HORIZON_DAYS, has_dropped
 from faretide.operators.joins import asof_join, first_per_group
 from faretide.operators.quantiles import trailing_medians
 from faretide.operators.reports import route_volatility
-from faretide.operators.skew import Plan, by_group_size
+from faretide.operators.skew import by_group_size
 from faretide.schemas import ITINERARY
 from faretide.scratch import materialize
 
@@ -69,16 +69,16 @@ def buy_wait_rule(
     def in_one_task(rows: DataFrame) -> DataFrame:
         latest = F.max("snapshot_date").over(Window.partitionBy(*ITINERARY))
         age, price = F.datediff("latest_snapshot", "snapshot_date"), F.col("price")
-        recent = rows.withColumn("latest_snapshot", latest).where(age <= days)
+        recent = _only(among, rows).withColumn("latest_snapshot", latest).where(age <= days)
         return recent.groupBy(*ITINERARY, "latest_snapshot").agg(
             F.min(F.when(age == 0, price)).alias("latest_price"),
             F.median(F.when(age > 0, price)).alias("median"),
         )
 
     def by_rank(rows: DataFrame) -> DataFrame:
-        return _with_ranked_median(latest_fare(rows), rows, days)
+        return _with_ranked_median(_only(among, latest_fare(rows)), rows, days)
 
-    return _recommend(_per_itinerary(fares, among, in_one_task, by_rank), ratio)
+    return _recommend(by_group_size(fares, ITINERARY, in_one_task, by_rank), ratio)
 
 
 def daily_advice(
@@ -91,7 +91,7 @@ def daily_advice(
     lowest = F.min("price").alias("price")
 
     def in_one_task(rows: DataFrame) -> DataFrame:
-        grouped = rows.repartition(*ITINERARY).groupBy(*_ITINERARY_DAY)
+        grouped = _only(among, rows).repartition(*ITINERARY).groupBy(*_ITINERARY_DAY)
         per_day = grouped.agg(lowest, F.collect_list("price").alias("prices"))
         before = Window.partitionBy(*ITINERARY).orderBy(F.unix_date("snapshot_date"))
         history = F.flatten(F.collect_list("prices").over(before.rangeBetween(-days, -1)))
@@ -103,24 +103,15 @@ def daily_advice(
 
     def by_rank(rows: DataFrame) -> DataFrame:
         lows = rows.groupBy(*_ITINERARY_DAY).agg(lowest)
-        return _with_ranked_median(lows, rows, days)
+        return _with_ranked_median(_only(among, lows), rows, days)
 
-    return _recommend(_per_itinerary(dated_fares(fact), among, in_one_task, by_rank), ratio)
+    return _recommend(by_group_size(dated_fares(fact), ITINERARY, in_one_task, by_rank), ratio)
 
 
-def _per_itinerary(
-    fares: DataFrame, among: DataFrame | None, whole: Plan, split: Plan
-) -> DataFrame:
-    """Itineraries are selected inside both plans, so that measuring their sizes needs no join."""
-
-    def selected(rows: DataFrame) -> DataFrame:
-        if among is None:
-            return rows
-        return rows.join(among.select(*ITINERARY).distinct(), list(ITINERARY), "semi")
-
-    return by_group_size(
-        fares, ITINERARY, lambda rows: whole(selected(rows)), lambda rows: split(selected(rows))
-    )
+def _only(among: DataFrame | None, rows: DataFrame) -> DataFrame:
+    if among is None:
+        return rows
+    return rows.join(among.select(*ITINERARY).distinct(), list(ITINERARY), "semi")
 
 
 def _with_ranked_median(lows: DataFrame, fares: DataFrame, days: int) -> DataFrame:

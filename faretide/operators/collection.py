@@ -22,8 +22,8 @@ _STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false
 def route_pairs(cities: DataFrame) -> DataFrame:
     """Every directed route between two watched cities.
 
-    The watch list fits in one array, because there are only so many three-letter codes. Origins
-    are spread over tasks before each is given its destinations.
+    The result has the square of the watch list's size, so any list that is of use at all
+    fits in one array. Origins are spread over tasks before each is given its destinations.
     """
     watched = cities.where("watched").agg(F.collect_set("code").alias("codes"))
     origins = watched.select(F.explode("codes").alias("origin"), "codes").repartition("origin")

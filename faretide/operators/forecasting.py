@@ -47,20 +47,15 @@ def baseline_forecast(ts: DataFrame, keys: Sequence[str] = ROUTE) -> DataFrame:
     return both.withColumn("fcst_baseline", F.coalesce("baseline_7d_nn", "baseline_7d"))
 
 
-def coverage_measures() -> list[Column]:
-    """The aggregates of `forecast_coverage`, for observing a table while it is written."""
+def forecast_coverage(ts: DataFrame) -> DataFrame:
+    """One row that says how much of a `baseline_forecast` has a value, and from which source."""
     nearest, covered = F.count("baseline_7d_nn"), F.count("fcst_baseline")
-    return [
+    return ts.agg(
         F.count("*").alias("n_rows"),
         nearest.alias("n_nearest"),
         (covered - nearest).alias("n_fallback"),
         F.try_divide(covered, F.count("*")).alias("coverage"),
-    ]
-
-
-def forecast_coverage(ts: DataFrame) -> DataFrame:
-    """One row that says how much of a `baseline_forecast` has a value, and from which source."""
-    return ts.agg(*coverage_measures())
+    )
 
 
 def moving_average_forecast(ts: DataFrame, days: int = 7, keys: Sequence[str] = ROUTE) -> DataFrame:

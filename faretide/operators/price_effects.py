@@ -28,8 +28,14 @@ def _welch(tagged: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 
 def _all_tests(tagged: DataFrame) -> DataFrame:
-    ranks = two_sample.cliffs_delta(two_sample.mann_whitney(tagged, ["route"])).drop("n_a", "n_b")
-    return fdr_adjust(welch_interval(_welch(tagged, ["route"])).join(ranks, "route"))
+    return (
+        two_sample.mann_whitney(tagged, ["route"])
+        .transform(two_sample.cliffs_delta)
+        .transform(two_sample.cohens_d)
+        .transform(two_sample.welch_t_test)
+        .transform(welch_interval)
+        .transform(fdr_adjust)
+    )
 
 
 def _named(tests: DataFrame, a: str, b: str) -> DataFrame:
@@ -119,7 +125,8 @@ def _tagged_for_each(fact: DataFrame, comparisons: Mapping[str, Column]) -> Data
 def market_wide_rank_tests(fact: DataFrame, cutoff: int = SHORT_LEAD_DAYS) -> DataFrame:
     """Both rank tests over all fares together. Cohort `a` is the weekend or the short lead."""
     tagged = _tagged_for_each(fact, _comparisons(cutoff))
-    return two_sample.cliffs_delta(two_sample.mann_whitney(tagged, ["comparison"]))
+    ranks = two_sample.cliffs_delta(two_sample.mann_whitney(tagged, ["comparison"]))
+    return ranks.select("comparison", "n_a", "n_b", "mw_u", "mw_p", "cliffs_delta")
 
 
 def route_effect_summary(

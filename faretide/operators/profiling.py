@@ -109,7 +109,7 @@ def infer_column_types(
 
 
 def range_measures(columns: Sequence[str] = RANGE_COLUMNS) -> list[Column]:
-    """The aggregates of `range_profile`, for observing a table while it is written."""
+    """The aggregates of `range_profile`, for combining with others in one pass."""
     extremes = {"min": F.min, "max": F.max}
     return [f(name).alias(f"{end}_{name}") for name in columns for end, f in extremes.items()]
 

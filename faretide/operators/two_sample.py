@@ -41,16 +41,24 @@ def cohort_moments(
     measures = []
     for side in _COHORTS:
         x = F.when(F.col("cohort") == side, F.col(value))
-        # Merging partial variances can leave a tiny remainder where all values are the same.
-        variance = F.var_samp(x) * (F.min(x) < F.max(x)).cast("int")
-        measures += [
-            F.count(x).alias(f"n_{side}"),
-            F.avg(x).alias(f"mean_{side}"),
-            variance.alias(f"var_{side}"),
-        ]
+        measures += _moments(side, x, F.count(x), F.avg(x), F.var_samp(x))
     return _large_enough(df.groupBy(*keys).agg(*measures), min_n)
 
 
+def _moments(side: str, x: Column, n: Column, mean: Column, variance: Column) -> list[Column]:
+    # Where all values are the same, an inexact mean can leave a tiny variance behind.
+    varies = (F.min(x) < F.max(x)).cast("int")
+    named = {"n": n, "mean": mean, "var": variance * varies}
+    return [measure.alias(f"{name}_{side}") for name, measure in named.items()]
+
+
+def _moments_of_counts(side: str, value: str) -> list[Column]:
+    count, x = F.col(side), F.when(F.col(side) > 0, F.col(value))
+    mean = F.try_divide(f"total_sum_{side}", f"total_{side}")
+    variance = F.try_divide(F.sum(count * (x - mean) * (x - mean)), F.sum(count) - 1)
+    return _moments(side, x, F.sum(count), F.max(mean), variance)
+
+
 def welch_t_test(moments: DataFrame) -> DataFrame:
     """Add `diff_mean`, its standard error `diff_se`, `welch_t`, `welch_df` and two-sided `welch_p`.
 
@@ -98,23 +106,25 @@ def cohens_d(moments: DataFrame) -> DataFrame:
 def mann_whitney(
     df: DataFrame, keys: Sequence[str], value: str = "price", min_n: int = MIN_COHORT_ROWS
 ) -> DataFrame:
-    """Per group `n_a`, `n_b`, `mw_u` (the pairs in which `a` is greater, ties half) and `mw_p`.
+    """`cohort_moments` with `mw_u` (the pairs in which `a` is greater, ties half) and `mw_p`.
 
-    The probability is the two-sided normal approximation with tie and continuity corrections.
+    The probability is the two-sided normal approximation with tie and continuity corrections. The
+    moments come from the same counts, so that all tests together need one pass over `df`.
     """
     counts = (
         df.where(F.isnotnull(value))
         .groupBy(*keys, value)
         .agg(*[F.count_if(F.col("cohort") == side).alias(side) for side in _COHORTS])
+        .withColumns({f"sum_{side}": F.col(side) * F.col(value) for side in _COHORTS})
     )
     a, b = F.col("a"), F.col("b")
     tied = (a + b).cast("double")
     ranks = (
-        with_running(counts, keys, F.asc(value), sums=["b"])
+        with_running(counts, keys, F.asc(value), sums=["a", "b", "sum_a", "sum_b"])
         .groupBy(*keys)
         .agg(
-            F.sum(a).alias("n_a"),
-            F.sum(b).alias("n_b"),
+            *_moments_of_counts("a", value),
+            *_moments_of_counts("b", value),
             F.sum(a * (F.col("cum_b") - b / 2)).alias("mw_u"),
             F.sum((tied - 1) * tied * (tied + 1)).alias("_ties"),
         )

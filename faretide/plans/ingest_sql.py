@@ -121,7 +121,7 @@ WHERE COLUMNS(['price', 'search_date', 'depart_date', 'snapshot_date']) IS NOT N
 
 READ_FARES_CSV_SQL = """
 SELECT * REPLACE (nullif(origin, '') AS origin, nullif(destination, '') AS destination,
-                  lead_time_days::BIGINT AS lead_time_days)
+                  nullif(route, '') AS route, lead_time_days::BIGINT AS lead_time_days)
 FROM fares_fact"""
 
 _COLLECTED_AS_TEXT = f"""

@@ -164,11 +164,13 @@ SELECT row_number() OVER w - 1 AS point_no, threshold, (sum(wait) OVER w)::BIGIN
        n_true_pos / nullif(n_true_pos + n_false_pos, 0) AS "precision"
 FROM steps WINDOW w AS (ORDER BY threshold DESC NULLS FIRST)"""
 
-ROC_AUC_SQL = f"""
-SELECT route_id, sum(label_wait)::BIGINT AS n_wait, count(*) - n_wait AS n_buy,
-       (sum(midrank * label_wait) - n_wait * (n_wait + 1) / 2) / nullif(n_wait * n_buy, 0) AS auc
-FROM (
-    SELECT *, (rank() OVER w + count(*) OVER w) / 2 AS midrank
-    FROM (SELECT unnest([route_id, NULL]) AS route_id, label_wait, score FROM ({_TEST}))
-    WINDOW w AS (PARTITION BY route_id ORDER BY score))
-GROUP BY route_id"""
+ROC_AUC_SQL = f"WITH test AS MATERIALIZED ({_TEST}) " + " UNION ALL ".join(
+    f"""
+    SELECT {route} AS route_id, count(*) FILTER (label_wait = 1) AS n_wait,
+           count(*) - n_wait AS n_buy,
+           (sum(place * label_wait) - n_wait * (n_wait + 1) / 2) / nullif(n_wait * n_buy, 0) AS auc
+    FROM (SELECT *, (rank() OVER w + count(*) OVER w) / 2 AS place
+          FROM test WINDOW w AS (PARTITION BY {route} ORDER BY score))
+    {grouping}"""
+    for route, grouping in (("route_id", "GROUP BY route_id"), ("NULL::TEXT", ""))
+)

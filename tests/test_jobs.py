@@ -5,6 +5,7 @@ import logging
 import pandas as pd
 import pytest
 from py4j.protocol import Py4JJavaError
+from pyspark.errors import SparkRuntimeException
 
 from faretide import cli
 from faretide.jobs import classifier, effects, forecast, maintenance, quality, refresh, reporting
@@ -132,6 +133,11 @@ def test_unreadable_checks_are_quarantined_or_stop_the_job(spark, odd_dir, tmp_p
     assert not (tmp_path / "model_input.parquet").exists()
 
 
+def test_strict_training_stops_on_an_unreadable_date(spark, odd_dir, tmp_path):
+    with pytest.raises(SparkRuntimeException, match="unreadable date"):
+        classifier.train_models(spark, f"{odd_dir}/fare_checks.parquet", str(tmp_path), strict=True)
+
+
 def test_the_split_delivers_its_rows(spark, odd_dir, tmp_path):
     summary = classifier.export_time_split(spark, f"{odd_dir}/fares_fact.parquet", str(tmp_path))
     for part in summary.collect():
