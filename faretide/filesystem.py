@@ -16,6 +16,11 @@ def qualified(spark: SparkSession, path: str) -> str:
     return store.makeQualified(location).toString()
 
 
+def lies_within(spark: SparkSession, path: str, folder: str) -> bool:
+    """Whether `path` is `folder` or lies below it."""
+    return f"{qualified(spark, path)}/".startswith(f"{qualified(spark, folder)}/")
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     store, location = _resolve(spark, path)
     return store.exists(location)

@@ -21,17 +21,19 @@ WHITE_SPACE = "".join(map(chr, _WHITE_SPACE_POINTS))
 ISO_DATE = r"\d{4}-\d{2}-\d{2}"
 
 # A failing cast costs an exception per row, so the pattern leaves it only leap days to judge.
-_REAL_DATE = (
-    r"(?!0000)\d{4}-(?!02-3|0[469]-31|11-31)(?:0[1-9]|1[0-2])-(?:0[1-9]|[12]\d|3[01])"
-)
+_REAL_DATE = r"(?!0000)\d{4}-(?!02-3|0[469]-31|11-31)(?:0[1-9]|1[0-2])-(?:0[1-9]|[12]\d|3[01])"
 _INTEGER = r"[+-]?\d++"
 _DECIMAL = r"[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?"
 
 
+def _trim(text: Column) -> Column:
+    return F.btrim(text, F.lit(WHITE_SPACE))
+
+
 def strip(text: Column) -> Column:
     """Remove outer Unicode white space; `trim` alone would leave tabs and no-break spaces."""
     has_plain_ends = text.between("!", "~") & F.substring(text, -1, 1).between("!", "~")
-    return F.when(has_plain_ends, text).otherwise(F.btrim(text, F.lit(WHITE_SPACE)))
+    return F.when(has_plain_ends, text).otherwise(_trim(text))
 
 
 def empty_to_null(text: Column) -> Column:
@@ -55,7 +57,8 @@ def _captured(text: Column, pattern: str) -> Column:
 
 def _stripped_if(text: Column, pattern: str) -> Column:
     padding = r"\p{IsWhite_Space}*+"
-    return F.when(text.rlike(rf"\A{padding}{pattern}{padding}\z"), strip(text))
+    bare, padded = rf"\A{pattern}\z", rf"\A{padding}{pattern}{padding}\z"
+    return F.when(text.rlike(bare), text).when(text.rlike(padded), _trim(text))
 
 
 def is_integer(text: Column) -> Column:

@@ -18,7 +18,7 @@ from faretide.operators.splits import TRAIN_FRACTION, split_summary, time_split,
 from faretide.schemas import MODEL_INPUT
 from faretide.scratch import materialize
 from faretide.sources.files import export_csv, write_csv, write_parquet
-from faretide.sources.tables import read_dataset
+from faretide.sources.tables import protect_source, read_dataset
 
 log = logging.getLogger(__name__)
 
@@ -31,13 +31,15 @@ def clean_model_input(
     Rows with an unreadable date go to a quarantine table. With `strict` they also stop the job.
     """
     fares = read_dataset(spark, source)
-    quarantine = f"{output}/unreadable.parquet"
+    quarantine, export = f"{output}/unreadable.parquet", f"{output}/model_input.parquet"
+    for overwritten in (quarantine, export):
+        protect_source(spark, source, overwritten)
     if n_unreadable := write_parquet(unreadable_model_input(fares), quarantine).count():
         complaint = f"{n_unreadable} rows have an unreadable date; they are kept in {quarantine}"
         if strict:
             raise ValueError(complaint)
         log.warning(complaint)
-    clean = write_parquet(prepare_model_input(fares), f"{output}/model_input.parquet")
+    clean = write_parquet(prepare_model_input(fares), export)
     log.info("%d rows are left after cleaning", clean.count())
     return clean
 

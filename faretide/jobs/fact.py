@@ -16,7 +16,14 @@ from faretide.operators.landed_files import daily_file_name, merge_landed_files
 from faretide.operators.profiling import range_measures, snapshot_totals
 from faretide.scratch import materialize
 from faretide.sources.files import write_csv, write_parquet
-from faretide.sources.tables import read_dataset, read_fact, read_table, read_typed, replace_table
+from faretide.sources.tables import (
+    protect_source,
+    read_dataset,
+    read_fact,
+    read_table,
+    read_typed,
+    replace_table,
+)
 
 log = logging.getLogger(__name__)
 
@@ -66,6 +73,7 @@ def build_fact_table(
 
     The table goes to the catalog, or to the database at the JDBC `url`. Returns it, read by name.
     """
+    protect_source(spark, source, f"{output}/{PARQUET_EXPORT}")
     raw = read_dataset(spark, source)
     fact = save_fact(raw, output)
     _log_quality(raw, fact)
@@ -85,7 +93,9 @@ def publish_fact_table(
 
     Returns the control totals of the published table, for reconciling the load.
     """
-    copy = write_parquet(read_fact(spark, source), f"{output}/{PARQUET_EXPORT}")
+    export = f"{output}/{PARQUET_EXPORT}"
+    protect_source(spark, source, export)
+    copy = write_parquet(read_fact(spark, source), export)
     return snapshot_totals(publish(copy, output, table, url, options))
 
 

@@ -20,7 +20,7 @@ from faretide.sources.partitioned import (
     monthly_table,
     with_month,
 )
-from faretide.sources.tables import read_dataset, read_fact
+from faretide.sources.tables import protect_source, read_dataset, read_fact
 
 LATEST_FARES = table_of(route=TEXT, depart_date=DATE, snapshot_date=DATE, price=DOUBLE)
 
@@ -31,6 +31,7 @@ def _untouched(table: PartitionedTable, batch: DataFrame) -> DataFrame:
 
 def store_fact_table(spark: SparkSession, source: str, target: str) -> None:
     """Copy a fact table into the layout that the updating jobs need: a partition per snapshot."""
+    protect_source(spark, source, target)
     fact_table(spark, target).overwrite(read_fact(spark, source))
 
 
@@ -68,6 +69,7 @@ def replace_snapshot_days(
 
 def store_latest_fares(spark: SparkSession, source: str, target: str) -> None:
     """Start a table of each itinerary's latest fare from a fact table."""
+    protect_source(spark, source, target)
     latest = with_month(latest_fare(read_fact(spark, source)), "depart_date")
     monthly_table(spark, target, LATEST_FARES).overwrite(latest)
 

@@ -39,7 +39,7 @@ class PartitionedTable:
         if not wanted:
             return schemas.empty_table(self.spark, self.schema)
         # Naming the folders spares Spark from listing the files of all the others.
-        folders = [f"{self.path}/{self.partition_by}={day or _NULL_PARTITION}" for day in wanted]
+        folders = [self._folder_of(day) for day in wanted]
         reader = self.spark.read.schema(self.schema).option("basePath", self.path)
         rows = reader.parquet(self.path) if wanted == held else reader.parquet(*folders)
         return rows.select(*self.schema.names)
@@ -47,8 +47,10 @@ class PartitionedTable:
     def partitions(self) -> list[date | None]:
         """The partitions that the table holds, from the names of its folders."""
         prefix = f"{self.partition_by}="
-        names = filesystem.list_names(self.spark, self.path)
-        values = [name.removeprefix(prefix) for name in names if name.startswith(prefix)]
+        names = [n for n in filesystem.list_names(self.spark, self.path) if n[0] not in "._"]
+        if not all(name.startswith(prefix) for name in names):
+            raise schemas.SchemaError(f"{self.path} is not partitioned by {self.partition_by}")
+        values = [name.removeprefix(prefix) for name in names]
         return [None if value == _NULL_PARTITION else date.fromisoformat(value) for value in values]
 
     def partitions_of(self, df: DataFrame) -> list[date | None]:
@@ -61,14 +63,14 @@ class PartitionedTable:
 
     def replace_partitions(self, df: DataFrame) -> None:
         """Replace the partitions that occur in `df`, which must not be read from this table."""
-        self.recover()
+        self._begin_update()
         self._swap_in(df)
 
     def insert(
         self, batch: DataFrame, missing: Callable[[DataFrame, DataFrame], DataFrame]
     ) -> None:
         """Append `missing(stored, batch)`, which picks the rows that the table lacks."""
-        self.recover()
+        self._begin_update()
         new_rows = missing(self.read(self.partitions_of(batch)), batch)
         # Under the default attempt number, Hadoop would also commit what a killed job left behind.
         attempt = {"mapreduce.job.application.attempt.id": secrets.randbits(30) + 1}
@@ -85,7 +87,7 @@ class PartitionedTable:
         rows. The new contents are therefore staged first, and the next update finishes a swap that
         was cut short. Returns the staged rows, with any further columns that `combine` added.
         """
-        self.recover()
+        self._begin_update()
         merged = combine(self.read(self.partitions_of(batch)), batch)
         schemas.require_schema(merged, self.schema).write.mode("overwrite").parquet(self._staged)
         filesystem.set_flag(self.spark, self._swap_pending, True)
@@ -106,6 +108,18 @@ class PartitionedTable:
     def _swap_pending(self) -> str:
         return f"{self.path}/_merge/pending"
 
+    def _folder_of(self, day: date | None) -> str:
+        return f"{self.path}/{self.partition_by}={day or _NULL_PARTITION}"
+
+    def _begin_update(self) -> None:
+        """Recover, and refuse a table with other columns, which a rewrite would silently lose."""
+        self.recover()
+        if held := self.partitions():
+            stored = self.spark.read.parquet(self._folder_of(held[0])).dtypes
+            declared = [(f.name, f.dataType.simpleString()) for f in self.schema]
+            if differing := {*stored, (self.partition_by, "date")} ^ set(declared):
+                raise schemas.SchemaError(f"{self.path} differs in the columns {sorted(differing)}")
+
     def _swap_in(self, df: DataFrame) -> None:
         self._writer(df).save(self.path, mode="overwrite", partitionOverwriteMode="dynamic")
 

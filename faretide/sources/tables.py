@@ -7,7 +7,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from faretide import schemas
+from faretide import filesystem, schemas
 from faretide.operators.cleaning import parse_as
 from faretide.sources.files import read_csv_text
 
@@ -44,6 +44,12 @@ def read_dataset(spark: SparkSession, location: str) -> DataFrame:
     return spark.read.parquet(location)
 
 
+def protect_source(spark: SparkSession, source: str, overwritten: str) -> None:
+    """Refuse to overwrite a job's own input; Spark would delete it before reading it."""
+    if not source.startswith(TABLE_PREFIX) and filesystem.lies_within(spark, source, overwritten):
+        raise ValueError(f"writing {overwritten} would destroy the input; choose another output")
+
+
 def read_typed(spark: SparkSession, location: str, schema: StructType) -> DataFrame:
     """The columns of `schema` from a dataset. One that is typed already is passed on untouched."""
     df = schemas.require_columns(read_dataset(spark, location), schema.names).select(*schema.names)

@@ -9,7 +9,7 @@ from pyspark.errors import SparkRuntimeException
 
 from faretide import cli
 from faretide.jobs import classifier, effects, forecast, maintenance, quality, refresh, reporting
-from faretide.jobs.fact import build_fact_table
+from faretide.jobs.fact import build_fact_table, publish_fact_table
 from faretide.plans import ingest_sql
 from faretide.plans.profiles_sql import DUPLICATE_REPORT_SQL
 from faretide.sources.partitioned import fact_table
@@ -61,6 +61,20 @@ def test_a_failed_write_fails_the_job(spark, raw, tmp_path):
     assert not spark.catalog.tableExists("never_built")
 
 
+def test_no_job_overwrites_its_own_input(spark, stored, tmp_path):
+    export = f"{tmp_path}/fares_fact.parquet"
+    maintenance.store_fact_table(spark, stored, export)
+    for job, output in (
+        (build_fact_table, f"{tmp_path}/"),
+        (publish_fact_table, f"file:{tmp_path}"),
+        (maintenance.store_fact_table, export),
+        (maintenance.store_latest_fares, str(tmp_path)),
+    ):
+        with pytest.raises(ValueError, match="destroy the input"):
+            job(spark, export, output)
+    assert read_fact(spark, export).count() == read_fact(spark, stored).count()
+
+
 def test_merging_again_inserts_nothing(spark, raw, stored, odd_dir):
     assert any(column(maintenance.merge_new_fares(spark, raw, stored), "is_new"))
     assert not any(column(maintenance.merge_new_fares(spark, raw, stored), "is_new"))

@@ -133,6 +133,18 @@ def test_rows_of_other_types_are_refused(spark, table):
     assert_rows(table.read(), FARES)
 
 
+@pytest.mark.parametrize(
+    ("partition_by", "complaint"), [([], "not partitioned"), (["snapshot_date"], "carrier")]
+)
+def test_a_target_of_another_shape_is_left_alone(spark, tmp_path, partition_by, complaint):
+    path = str(tmp_path / "other")
+    other = fact_of(spark, FARES).withColumn("carrier", F.lit("x"))
+    other.write.parquet(path, partitionBy=partition_by)
+    with pytest.raises(schemas.SchemaError, match=complaint):
+        fact_table(spark, path).merge(fact_of(spark, [fare(0, 5.0)]), merge_fares)
+    assert_rows(spark.read.parquet(path).select(*other.columns), other)
+
+
 def test_intermediate_tables_go_to_the_shared_folder(spark):
     stored = scratch.materialize(frame(spark, [(1,)], "id int"))
     assert column(stored, "id") == [1]

@@ -1,6 +1,8 @@
 """Streaming jobs must reach the batch result whatever the order of arrival, across restarts."""
 
+import os
 import random
+import time
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -107,6 +109,18 @@ def test_late_fares_count_within_the_moving_history(spark, places):
     assert arrive(fare(70, 80.0)) == (day(70), 80.0, 94.5, "BUY")
 
 
+def test_merged_exports_are_ingested_however_old_their_files(spark, places, tmp_path):
+    source = tmp_path / "exports.csv"
+    source.mkdir()
+    for age_in_days, price in ((0, 1.0), (30, 2.0)):
+        export = source / f"{price}.csv"
+        lines = [schemas.RAW_FARES.names, map(str, fare(0, price)[:6])]
+        export.write_text("\n".join(map(",".join, lines)))
+        os.utime(export, (time.time() - age_in_days * 86_400,) * 2)
+        fact = ingest.ingest_incremental(spark, **places | {"source": str(source)})
+    assert_rows(fact, [fare(0, 1.0), fare(0, 2.0)])
+
+
 def test_daily_csv_files_are_ingested_as_they_land(spark, places):
     source = Path(places["source"])
     source.mkdir()
