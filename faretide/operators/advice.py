@@ -38,13 +38,20 @@ def latest_fare(fact: DataFrame) -> DataFrame:
     return first_per_group(dated_fares(fact), ITINERARY, order)
 
 
+def _with_latest_in_task(fares: DataFrame) -> DataFrame:
+    latest = F.max("snapshot_date").over(Window.partitionBy(*ITINERARY))
+    return fares.withColumn("latest_snapshot", latest)
+
+
+def _with_latest_joined(fares: DataFrame) -> DataFrame:
+    latest = fares.groupBy(*ITINERARY).agg(F.max("snapshot_date").alias("latest_snapshot"))
+    return fares.join(materialize(latest), list(ITINERARY))
+
+
 def trailing_history(fact: DataFrame, days: int = HISTORY_DAYS) -> DataFrame:
     """The fares seen 1 to `days` days before each itinerary's `latest_snapshot`."""
-    fares = dated_fares(fact)
-    latest = fares.groupBy(*ITINERARY).agg(F.max("snapshot_date").alias("latest_snapshot"))
-    # Spark expects an aggregate to be as large as its input, and might broadcast the fares instead.
-    joined = fares.join(latest.hint("shuffle_hash"), list(ITINERARY))
-    return joined.where(F.datediff("latest_snapshot", "snapshot_date").between(1, days))
+    fares = by_group_size(dated_fares(fact), ITINERARY, _with_latest_in_task, _with_latest_joined)
+    return fares.where(F.datediff("latest_snapshot", "snapshot_date").between(1, days))
 
 
 def buy_wait_rule(
@@ -67,9 +74,8 @@ def buy_wait_rule(
         fares = fares.where(F.col("depart_date") == depart)
 
     def in_one_task(rows: DataFrame) -> DataFrame:
-        latest = F.max("snapshot_date").over(Window.partitionBy(*ITINERARY))
         age, price = F.datediff("latest_snapshot", "snapshot_date"), F.col("price")
-        recent = _only(among, rows).withColumn("latest_snapshot", latest).where(age <= days)
+        recent = _with_latest_in_task(_only(among, rows)).where(age <= days)
         return recent.groupBy(*ITINERARY, "latest_snapshot").agg(
             F.min(F.when(age == 0, price)).alias("latest_price"),
             F.median(F.when(age > 0, price)).alias("median"),

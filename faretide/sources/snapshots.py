@@ -86,23 +86,25 @@ def merge_snapshot_files(
         )
     )
     large = materialize(_layouts_of_large_files(spark, path, wanted & is_large))
-    fares = landed_files.explode_lines(small).unionByName(
-        _read_large_files(large, path, wanted & is_large)
+    large_fares = _read_large_files(large, path, wanted & is_large)
+    checked = small.select("file", "missing_columns").union(large.select("file", "missing_columns"))
+    return MergedFiles(
+        fares=landed_files.explode_lines(small).unionByName(large_fares),
+        rejected=_rejected(checked, whole_files.inputFiles(), glob),
     )
 
-    # Spark lists a file of no bytes but never scans it, so only the listing can reveal it.
-    listed = spark.createDataFrame(
-        pa.table({"file": pa.array(whole_files.inputFiles(), pa.string())})
-    )
-    checked = small.select("file", "missing_columns").union(large.select("file", "missing_columns"))
-    rejected = (
-        listed.select(_canonical(F.col("file")).alias("file"))
+
+def _rejected(checked: DataFrame, listing: list[str], glob: str) -> DataFrame:
+    """Files with an incomplete header, and those of no bytes, which Spark lists but never scans."""
+    listed = (
+        checked.sparkSession.createDataFrame(pa.table({"uri": pa.array(listing, pa.string())}))
+        .select(_canonical(F.col("uri")).alias("file"))
         .where(matches_glob(_source_name(F.col("file")), glob))
-        .join(checked.fillna({"missing_columns": ""}), "file", "left")
-        .fillna({"missing_columns": ",".join(schemas.SNAPSHOT.names)})
-        .where(F.col("missing_columns") != "")
     )
-    return MergedFiles(fares, rejected)
+    files = listed.join(checked.withColumn("scanned", F.lit(True)), "file", "left")
+    all_columns = ",".join(schemas.SNAPSHOT.names)
+    missing = F.when(F.col("scanned"), F.col("missing_columns")).otherwise(all_columns)
+    return files.select("file", missing.alias("missing_columns")).dropna()
 
 
 def _canonical(uri: Column) -> Column:

@@ -139,6 +139,17 @@ def test_copies_of_one_fare_are_spread_over_tasks(spark):
     assert sum(n for _, n in shares) == 3998 and len(shares) > 2
 
 
+def test_sliced_results_survive_the_loss_of_all_shuffle_files(spark):
+    fares = [fare(d, price) for d, price in random_itineraries(5, [200])["R-0"]]
+    with setting(spark, skew.MAX_GROUP_ROWS, 10):
+        table = features.model_table(fact_of(spark, fares).repartition(5))
+    before = table.collect()
+    environment = spark._jsc.sc().env()
+    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+    assert len(before) == 198
+    assert_rows(table, before, tolerance=0)
+
+
 def test_advice_on_every_day(spark, either_plan):
     itineraries = random_itineraries(4, (60, 2, 7))
     fares = [fare(d, price, route) for route, quotes in itineraries.items() for d, price in quotes]

@@ -49,6 +49,7 @@ WITH_A_PLAN_FOR_HOT_GROUPS = [
     "describe_numeric",
     "route_overview",
     "buy_wait_rule",
+    "trailing_history",
     "answer_advice_requests",
     "buy_wait_rule_backtest",
     "short_vs_long_lead",

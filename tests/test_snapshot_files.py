@@ -69,6 +69,12 @@ def test_a_large_file_is_shared_among_tasks_where_that_is_safe(spark, tmp_path,
         assert (fares.selectExpr("spark_partition_id()").distinct().count() > 1) == (not last_line)
 
 
+def test_an_empty_folder_gives_an_empty_export(spark, tmp_path):
+    (tmp_path / "in").mkdir()
+    merged = merge_files(spark, str(tmp_path / "in"), str(tmp_path / "out"), strict=True)
+    assert merged.columns == schemas.RAW_FARES.names and merged.isEmpty()
+
+
 def test_rejected_files_are_reported_or_stop_the_job(spark, tmp_path):
     source = land(
         tmp_path / "in", [f"{HEADER}\nA,B,s,d,1\n", "origin,price,depart_date\nA,1,d\n", ""]
