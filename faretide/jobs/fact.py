@@ -58,7 +58,11 @@ def publish(
         # The catalog would resolve a relative path against its warehouse.
         options = {"path": filesystem.qualified(spark, f"{output}/published"), **(options or {})}
     replace_table(fact, table, url, options)
-    return read_table(spark, table, url, options)
+    published = read_table(spark, table, url, options)
+    # Each task commits to a database on its own, so one that is repeated can load its rows twice.
+    if url and (surplus := published.count() - fact.count()):
+        raise RuntimeError(f"{table} is off by {surplus} rows after loading; publish it again")
+    return published
 
 
 def build_fact_table(

@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from faretide import schemas, scratch
+from faretide.jobs import fact as fact_jobs
 from faretide.operators.merging import merge_fares, unseen_fares
 from faretide.sources import files, tables
 from faretide.sources.partitioned import PartitionedTable, fact_table
@@ -69,10 +70,26 @@ def test_a_catalog_table_is_replaced_whatever_it_held(spark, tmp_path):
         assert_rows(tables.read_dataset(spark, "table:replaced"), FARES)
 
 
-def test_a_database_table_is_replaced_whatever_it_held(spark, tmp_path):
+@pytest.fixture
+def url(spark, tmp_path):
     """Spark ships Derby, which here runs in memory inside the test's own process."""
     spark._jvm.System.setProperty("derby.stream.error.file", str(tmp_path / "derby.log"))
-    url = "jdbc:derby:memory:fares;create=true"
+    return "jdbc:derby:memory:fares;create=true"
+
+
+def test_a_database_load_is_reconciled(spark, url, tmp_path, monkeypatch):
+    fact = fact_of(spark, FARES)
+    assert_rows(fact_jobs.publish(fact, str(tmp_path), "published", url), FARES)
+
+    def load_twice(df, *arguments):
+        tables.replace_table(df.union(df), *arguments)
+
+    monkeypatch.setattr(fact_jobs, "replace_table", load_twice)
+    with pytest.raises(RuntimeError, match="off by 4 rows"):
+        fact_jobs.publish(fact, str(tmp_path), "published", url)
+
+
+def test_a_database_table_is_replaced_whatever_it_held(spark, url):
     tables.replace_table(spark.range(3), "fares", url)
     tables.replace_table(fact_of(spark, FARES), "fares", url)
     bounds = {
