@@ -3,6 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
+from faretide import schemas
 from faretide.operators import advice, evaluation, features, splits, sql_reports
 from faretide.operators.cleaning import prepare_model_input
 from faretide.operators.scaling import standardize
@@ -36,6 +37,13 @@ def test_the_rule_can_be_narrowed_to_one_itinerary(spark, route, depart, rows):
     assert sql_reports.buy_wait_rule(spark, "few_fares", route, depart).count() == rows
 
 
+def test_later_snapshots_never_change_an_answer(spark, either_plan):
+    known = [fare(0, 100.0), fare(1, 120.0), fare(3, 95.0)]
+    requests = frame(spark, [(1, " aaa-bbb", day(200), day(4))] * 2, schemas.ADVICE_REQUESTS)
+    answers = advice.answer_requests(requests, fact_of(spark, [*known, fare(5, 1.0)]))
+    assert_rows(answers, [(1, day(4), "AAA-BBB", day(200), day(3), 95.0, 110.0, "BUY")])
+
+
 def test_a_label_looks_ahead_exactly_seven_days(spark):
     labelled = features.label_buy_wait(usable(spark, {0: 100.0, 7: 95.0, 15: 50.0}))
     assert column(labelled, "label_wait", "snapshot_date") == [1, 0, 0]

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from faretide import schemas
 from faretide.jobs import classifier
 from faretide.models import classifiers, inspection, scoring
-from faretide.operators.features import FEATURES
+from faretide.operators.features import FEATURES, feature_table
 from faretide.plans import classifiers as queries
 from faretide.plans import streams
 from faretide.plans.labels_sql import (
@@ -21,7 +21,7 @@ from faretide.plans.labels_sql import (
     model_rows,
 )
 from tests.exact_models import ExactLogistic, pairwise_auc
-from tests.helpers import column, fare, frame, to_pandas
+from tests.helpers import column, day, fare, frame, to_pandas
 from tests.odd_tables import write_tables
 
 FARE = schemas.MODEL_INPUT.names
@@ -171,6 +171,13 @@ def test_a_model_scores_in_a_session_that_observes_metrics(planted):
     assert set(column(scored, "decision")) == {"Buy", "Wait"}
 
 
+def test_an_absurd_price_does_not_stop_scoring(spark, planted):
+    fares = [("A-B", day(9), day(d), price) for d, price in enumerate([1.0, 2.0, np.inf, 3.0])]
+    rows = feature_table(frame(spark, fares, schemas.MODEL_INPUT))
+    scored = scoring.score_buy_wait(rows, classifiers.train_forest(planted, trees=3))
+    assert [0 <= chance <= 1 for chance in column(scored, "proba_wait")] == [True, True]
+
+
 def test_an_even_chance_means_wait(spark):
     chances = frame(spark, [(0.4999,), (0.5,)], "proba_wait double")
     assert column(scoring.with_decision(chances), "decision") == ["Buy", "Wait"]
