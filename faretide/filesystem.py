@@ -43,6 +43,12 @@ def make_temporary_folder(spark: SparkSession, path: str) -> str:
     return qualified(spark, path)
 
 
+def remove(spark: SparkSession, path: str) -> None:
+    """Delete a folder. Only for those that this application has made for itself."""
+    store, location = _resolve(spark, path)
+    store.delete(location, True)
+
+
 def set_flag(spark: SparkSession, path: str, raised: bool) -> None:
     """Store one bit as a file that is empty or not, so that a torn write reads as lowered."""
     store, location = _resolve(spark, path)

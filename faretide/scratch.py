@@ -2,27 +2,39 @@
 
 from __future__ import annotations
 
-import tempfile
+import functools
 import uuid
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
+from typing import ParamSpec
 
 from pyspark.sql import DataFrame, SparkSession
 
 from faretide import filesystem
+from faretide.session import setting
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 _run_folders: dict[tuple[str, str], str] = {}
+_scope_tables: ContextVar[list[tuple[SparkSession, str]] | None] = ContextVar(
+    "scope_tables", default=None
+)
+
+P = ParamSpec("P")
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The folder that the cluster names for checkpoints. Only local mode can do without one."""
+    """The folder that the cluster names for checkpoints. Local mode falls back on the warehouse."""
     context = spark.sparkContext
     folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
     if folder:
         return folder
-    if not context.master.startswith("local"):
+    if context.master.split("[")[0] != "local":
         raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors can reach")
-    return f"file:{tempfile.gettempdir()}"
+    return spark.conf.get("spark.sql.warehouse.dir")
 
 
 def scratch_path(spark: SparkSession, label: str) -> str:
@@ -39,9 +51,40 @@ def materialize(df: DataFrame) -> DataFrame:
     """Compute `df` once and return a scan of the stored rows.
 
     Unlike a cache, the table survives the loss of executors, and later steps get column pruning,
-    filter pushdown and a true size for choosing joins.
+    filter pushdown and a true size for choosing joins. The shuffle files behind it are freed at
+    once, and the table itself at the end of the innermost `scope`.
     """
     spark = df.sparkSession
     path = scratch_path(spark, "table")
-    df.write.parquet(path)
+    if (tables := _scope_tables.get()) is not None:
+        tables.append((spark, path))
+    with setting(spark, _FREE_SHUFFLES, "true"):
+        df.write.parquet(path)
     return spark.read.schema(df.schema).parquet(path)
+
+
+@contextmanager
+def scope() -> Iterator[None]:
+    """Remove the tables that `materialize` writes in a block, or in a function it decorates."""
+    tables: list[tuple[SparkSession, str]] = []
+    outer = _scope_tables.set(tables)
+    try:
+        yield
+    finally:
+        _scope_tables.reset(outer)
+        for spark, path in tables:
+            filesystem.remove(spark, path)
+
+
+def stores_result(operator: Callable[P, DataFrame]) -> Callable[P, DataFrame]:
+    """Make an operator run at once and leave only its result behind, not its steps."""
+
+    @functools.wraps(operator)
+    def run(*args: P.args, **kwargs: P.kwargs) -> DataFrame:
+        callers_tables = _scope_tables.get()
+        with scope():
+            result = operator(*args, **kwargs)
+            _scope_tables.set(callers_tables)
+            return materialize(result)
+
+    return run

@@ -8,8 +8,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from faretide.operators.skew import MAX_GROUP_ROWS
-from faretide.session import build_session
-from tests.helpers import setting
+from faretide.session import build_session, setting
 from tests.odd_tables import odd_rows, write_tables
 
 

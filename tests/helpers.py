@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import math
-from contextlib import contextmanager
 from datetime import date, timedelta
 from importlib import import_module
 from pathlib import Path
@@ -59,16 +58,6 @@ def column(df: DataFrame, name: str, order_by: str | None = None) -> list:
     return [row[name] for row in (df.orderBy(order_by) if order_by else df).collect()]
 
 
-@contextmanager
-def setting(spark: SparkSession, key: str, value: object):
-    before = spark.conf.get(key, None)
-    spark.conf.set(key, str(value))
-    try:
-        yield
-    finally:
-        spark.conf.unset(key) if before is None else spark.conf.set(key, before)
-
-
 def _sort_key(row):
     """Exact columns first, so that noise in the last digits cannot change the order."""
     exact = [(v is None, str(v)) for v in row if not isinstance(v, float)]

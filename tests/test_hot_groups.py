@@ -12,7 +12,8 @@ from faretide import schemas
 from faretide.operators import advice, features, skew
 from faretide.operators.quantiles import exact_quantiles, trailing_medians
 from faretide.operators.running import with_running
-from tests.helpers import assert_rows, day, fact_of, fare, frame, setting
+from faretide.session import setting
+from tests.helpers import assert_rows, day, fact_of, fare, frame
 
 
 def tagged(plan):

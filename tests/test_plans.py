@@ -5,7 +5,7 @@ import re
 import pytest
 
 from faretide.plans.catalog import all_queries
-from tests.helpers import setting
+from faretide.session import setting
 
 
 @pytest.fixture

@@ -4,7 +4,8 @@ import pytest
 
 from faretide.operators.skew import MAX_GROUP_ROWS
 from faretide.plans.catalog import all_queries
-from tests.helpers import assert_matches_sql, expected_sql, setting
+from faretide.session import setting
+from tests.helpers import assert_matches_sql, expected_sql
 
 QUERIES = {name: query for name, query in all_queries().items() if expected_sql(query)}
 

@@ -9,9 +9,10 @@ import pytest
 from faretide import schemas
 from faretide.jobs.merge_files import merge_files
 from faretide.operators.landed_files import merge_landed_files
+from faretide.session import setting
 from faretide.sources.files import read_csv_text
 from faretide.sources.snapshots import merge_snapshot_files
-from tests.helpers import assert_rows, frame, setting
+from tests.helpers import assert_rows, frame
 from tests.odd_tables import moment, odd_rows
 
 HEADER = ",".join(schemas.SNAPSHOT.names)

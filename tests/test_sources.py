@@ -9,9 +9,10 @@ from pyspark.sql import functions as F
 from faretide import schemas, scratch
 from faretide.jobs import fact as fact_jobs
 from faretide.operators.merging import merge_fares, unseen_fares
+from faretide.session import setting
 from faretide.sources import files, tables
 from faretide.sources.partitioned import PartitionedTable, fact_table
-from tests.helpers import assert_rows, column, day, fact_of, fare, frame, setting
+from tests.helpers import assert_rows, column, day, fact_of, fare, frame
 
 FARES = [
     fare(0, 0.1 + 0.2),
