@@ -14,7 +14,7 @@ from collections.abc import Iterator, Mapping, Sequence
 import ahocorasick
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from faretide.llm.arrays import blocks, strings_of
@@ -44,9 +44,10 @@ EXCEPTIONS = (
 MAX_TRAINING_ROWS = 50_000
 MAX_CANDIDATES = 100_000
 
-_STEM_LENGTHS = (4, 5, 6)
-_MIN_TOXIC_DOCS = 3
-_MIN_PRECISION = 0.8
+_STEM_LENGTHS = range(4, 9)
+_MIN_TOXIC_DOCS = 2
+_MIN_RATE_RATIO = 8
+_LEADING_SHARE = 0.4
 # Every text counts as this many words longer, so that one word does not decide a very short one.
 _EXTRA_WORDS = 10
 _BLOCK_BYTES = 8 << 20
@@ -134,9 +135,9 @@ def fit_lexicon(
     """Learn terms, weights and a threshold from `labels` (`doc_id`, `label`; 1 is toxic).
 
     At most `max_training_rows` labelled documents are used. Candidates are the words and word
-    beginnings that occur in several toxic documents and few others, and weigh their smoothed
-    precision. One stays only if it is among the best explanations of several toxic documents. That
-    leaves out the ordinary words of a toxic text that was copied many times.
+    beginnings that are many times as common in toxic documents as in others, and weigh the
+    logarithm of that ratio. One stays only if it is among the best explanations of several toxic
+    documents. That leaves out the ordinary words of a toxic text that was copied many times.
 
     The terms and exceptions of `known` are kept. Without both labels, nothing is added to it.
     """
@@ -145,9 +146,8 @@ def fit_lexicon(
     if sample.select("label").distinct().count() < 2:
         return known
     candidates = _candidates(sample)
-    evidence = {term: toxic * weight for term, toxic, weight in candidates}
-    leading = _leading_terms(sample.where(F.col("label") == 1), evidence)
-    learned = {term: weight for term, _, weight in candidates if term in leading}
+    leading = _leading_terms(sample.where(F.col("label") == 1), candidates)
+    learned = {term: weight for term, weight in candidates.items() if term in leading}
     lexicon = dataclasses.replace(known, weights=learned | dict(known.weights))
 
     scored = score_toxicity(sample, lexicon).join(sample.select("doc_id", "label"), "doc_id")
@@ -165,49 +165,70 @@ def _spellings(folded: str) -> Iterator[str]:
         yield first + "".join(letter + part for letter, part in zip(letters, rest))
 
 
-def _terms(folder: Folder, text: str) -> set[str]:
-    words = set(folder.words(text))
-    return words | {f"{word[:n]}*" for n in _STEM_LENGTHS for word in words if len(word) >= n}
+def _candidates(sample: DataFrame) -> dict[str, float]:
+    """The weights of the `MAX_CANDIDATES` best attested terms. A word counts once per document."""
 
-
-def _candidates(sample: DataFrame) -> list[tuple[str, int, float]]:
-    """Term, number of toxic documents and weight of the `MAX_CANDIDATES` best attested terms."""
-
-    def count_terms(batches: Batches) -> Batches:
+    def count_words(batches: Batches) -> Batches:
         folder = Folder()
         for block in blocks(batches, _BLOCK_BYTES):
-            in_all, in_toxic = Counter(), Counter()
+            by_label = Counter(), Counter()
             for text, label in zip(strings_of(block["text"]), block["label"].to_pylist()):
-                terms = _terms(folder, text)
-                in_all.update(terms)
-                in_toxic.update(terms if label else ())
-            if in_all:
-                toxic = [in_toxic.get(term, 0) for term in in_all]
-                yield pa.record_batch({"term": [*in_all], "docs": [*in_all.values()], "toxic": toxic})
-
-    return (
-        sample.mapInArrow(count_terms, "term string, docs long, toxic long")
+                by_label[label].update(set(folder.words(text)))
+            for label, counts in enumerate(by_label):
+                if counts:
+                    labels = np.full(len(counts), label)
+                    yield pa.record_batch(
+                        {"word": [*counts], "label": labels, "n": [*counts.values()]}
+                    )
+
+    toxic, clean, word = F.col("toxic"), F.col("clean"), F.col("word")
+    n_toxic = F.sum(F.col("n") * F.col("label"))
+    words = materialize(
+        sample.mapInArrow(count_words, "word string, label long, n long")
+        .groupBy(word)
+        .agg(n_toxic.alias("toxic"), (F.sum("n") - n_toxic).alias("clean"))
+    )
+    (odds,) = words.agg(F.try_divide(F.sum(toxic), F.sum(clean))).first()
+    stems = [
+        F.when(F.length(word) >= n, F.concat(word.substr(1, n), F.lit("*"))) for n in _STEM_LENGTHS
+    ]
+    ratio = F.try_divide(toxic, (clean + 1) * odds)
+    return dict(
+        words.withColumn("term", F.explode(F.array_compact(F.array(word, *stems))))
         .groupBy("term")
-        .agg(F.sum("docs").alias("docs"), F.sum("toxic").alias("toxic"))
-        .where(F.col("toxic") >= F.greatest(F.lit(_MIN_TOXIC_DOCS), _MIN_PRECISION * F.col("docs")))
-        .select("term", "toxic", F.col("toxic") / (F.col("docs") + _MIN_TOXIC_DOCS))
-        .orderBy(F.desc("toxic"), "term")
-        .take(MAX_CANDIDATES)
+        .agg(F.sum(toxic).alias("toxic"), F.sum(clean).alias("clean"))
+        .where((toxic >= _MIN_TOXIC_DOCS) & (ratio >= _MIN_RATE_RATIO))
+        .orderBy(toxic.desc(), "term")
+        .limit(MAX_CANDIDATES)
+        .select("term", F.log(ratio))
+        .collect()
     )
 
 
-def _leading_terms(toxic: DataFrame, evidence: Mapping[str, float]) -> set[str]:
-    """The terms that have at least half the best evidence in several of the toxic documents."""
+def _leading_terms(toxic: DataFrame, weights: Mapping[str, float]) -> set[str]:
+    """The terms whose evidence comes near to the best one in several of the toxic documents."""
 
-    def leaders(batches: Batches) -> Batches:
+    def find_terms(batches: Batches) -> Batches:
         folder = Folder()
         for block in blocks(batches, _BLOCK_BYTES):
-            leading = []
-            for text in strings_of(block["text"]):
-                present = {term: evidence[term] for term in _terms(folder, text) if term in evidence}
-                best = max(present.values(), default=0)
-                leading += [term for term, value in present.items() if 2 * value >= best]
-            yield pa.record_batch({"term": pa.array(leading, pa.string())})
-
-    votes = toxic.mapInArrow(leaders, "term string").groupBy("term").count()
-    return {row.term for row in votes.where(F.col("count") >= _MIN_TOXIC_DOCS).collect()}
+            found = []
+            for doc_id, text in zip(block["doc_id"].to_pylist(), strings_of(block["text"])):
+                words = set(folder.words(text))
+                stems = {f"{word[:n]}*" for n in _STEM_LENGTHS for word in words if len(word) >= n}
+                found += [
+                    (doc_id, term, weights[term]) for term in words | stems if term in weights
+                ]
+            if found:
+                yield pa.record_batch([*map(pa.array, zip(*found))], ["doc_id", "term", "weight"])
+
+    uses = materialize(toxic.mapInArrow(find_terms, "doc_id long, term string, weight double"))
+    # One row for each of the bounded number of candidates.
+    evidence = uses.groupBy("term").agg((F.count("*") * F.max("weight")).alias("evidence"))
+    best = F.max("evidence").over(Window.partitionBy("doc_id"))
+    votes = (
+        uses.join(F.broadcast(evidence), "term")
+        .withColumn("leads", F.col("evidence") >= _LEADING_SHARE * best)
+        .groupBy("term")
+        .agg(F.count_if("leads").alias("votes"))
+    )
+    return {row.term for row in votes.where(F.col("votes") >= _MIN_TOXIC_DOCS).collect()}

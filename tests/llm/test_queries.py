@@ -54,7 +54,7 @@ def test_jaccard_components(spark, data_dir, texts):
     [(queries.toxicity_scores, "toxic", 5, 0), (queries.quality_scores, "quality", 3, 1)],
 )
 def test_held_out_accuracy(spark, data_root, query, label, folds, fold):
-    folder = str(data_root / "sf0.01")
+    folder = str(data_root / "sf0.1")
     scored = by_id(query(spark, folder), "held_out", "predicted")
     assert all(held == (zlib.crc32(b"%d" % i) % folds == fold) for i, (held, _) in scored.items())
     labels = read(folder, "labels", "doc_id", label)
