@@ -21,8 +21,8 @@ def without_byte_order_mark(text: Column) -> Column:
 
 
 def leaves_quote_open(line: Column) -> Column:
-    """Whether a physical line may end inside a quoted value."""
-    return F.regexp_count(line, F.lit('"')) % 2 == 1
+    """Whether a line ends inside a quoted value. A quote opens one only at the start of a field."""
+    return line.contains('"') & line.rlike(rf'\A(?:{_FIELD},)*+"{_QUOTED_TEXT}\z')
 
 
 def records(content: Column) -> Column:
@@ -46,3 +46,8 @@ def unquote(field: Column) -> Column:
     inside = F.replace(F.regexp_extract(field, parts, 1), F.lit('""'), F.lit('"'))
     unquoted = F.concat(inside, F.regexp_extract(field, parts, 2))
     return F.when(field.startswith('"'), unquoted).otherwise(field)
+
+
+def value(field: Column) -> Column:
+    """What a field holds; null if it is empty or absent."""
+    return F.nullif(unquote(field), F.lit(""))

@@ -2,12 +2,19 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 
 from faretide.operators import profiling
-from faretide.sources.files import export_csv, write_csv
+from faretide.scratch import scope
+from faretide.sources.files import export_csv, write_csv, write_parquet
 from faretide.sources.tables import read_dataset, read_fact
 
+log = logging.getLogger(__name__)
+
+SAMPLE_ROWS = 10
+
 PROFILES = {
     "describe_numeric": profiling.describe_numeric,
     "null_profile": profiling.null_profile,
@@ -19,6 +26,7 @@ PROFILES = {
 }
 
 
+@scope()
 def export_profile(spark: SparkSession, source: str, output: str) -> None:
     """Export the sanity checks of a fact table, and the tables behind its exploratory charts."""
     fact = read_fact(spark, source)
@@ -26,6 +34,7 @@ def export_profile(spark: SparkSession, source: str, output: str) -> None:
         write_csv(profile(fact), f"{output}/{name}.csv")
 
 
+@scope()
 def export_column_types(spark: SparkSession, source: str, output: str) -> DataFrame:
     """Export the type that fits each text column of a table or of a CSV file with a header.
 
@@ -35,3 +44,15 @@ def export_column_types(spark: SparkSession, source: str, output: str) -> DataFr
     by = [name for name in rows.columns if name == "source_name"]
     text = [name for name, kind in rows.dtypes if kind == "string" and name not in by]
     return export_csv(profiling.infer_column_types(rows, text, by), f"{output}/column_types.csv")
+
+
+@scope()
+def profile_raw_fares(spark: SparkSession, source: str, output: str) -> DataFrame:
+    """Export a profile of a table or CSV file before any cleaning, whatever columns it has.
+
+    Ten rows are logged and exported as they are written. Returns the profile.
+    """
+    rows = read_dataset(spark, source)
+    for row in export_csv(rows.limit(SAMPLE_ROWS), f"{output}/raw_sample.csv").collect():
+        log.info("%s", row.asDict())
+    return write_parquet(profiling.profile_as_written(rows), f"{output}/raw_profile.parquet")

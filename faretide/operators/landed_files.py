@@ -35,10 +35,14 @@ def with_layout(files: DataFrame, header: Column) -> DataFrame:
     )
 
 
-def picked_fields(fields: Column) -> dict[str, Column]:
-    """The snapshot columns among the fields of a line, by the `positions` of its file."""
-    position = F.col("positions")
-    return {name: F.get(fields, position[i] - 1) for i, name in enumerate(SNAPSHOT.names)}
+def with_fields(lines: DataFrame, line: str) -> DataFrame:
+    """Add the snapshot columns, untrimmed, from a line and the `positions` of its file."""
+    picked = {
+        name: csv_text.value(F.get("_fields", F.col("positions")[i] - 1))
+        for i, name in enumerate(SNAPSHOT.names)
+    }
+    split = lines.withColumn("_fields", csv_text.fields(F.col(line)))
+    return split.withColumns(picked).drop("_fields")
 
 
 def matching_files(files: DataFrame, pattern: str = FILE_PATTERN) -> DataFrame:
@@ -67,12 +71,8 @@ def explode_lines(split: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """One untrimmed raw fare per line of `split_files`, after the columns to `keep`."""
     line = F.explode(F.coalesce("lines", F.array())).alias("line")
     lines = split.select(*keep, "file_name", "positions", line)
-    values = picked_fields(F.col("fields"))
-    return lines.withColumn("fields", csv_text.fields(F.col("line"))).select(
-        *keep,
-        *[F.nullif(csv_text.unquote(v), F.lit("")).alias(name) for name, v in values.items()],
-        F.col("file_name").alias("source_name"),
-    )
+    source_name = F.col("file_name").alias("source_name")
+    return with_fields(lines, "line").select(*keep, *SNAPSHOT.names, source_name)
 
 
 def merge_landed_files(files: DataFrame, pattern: str = FILE_PATTERN) -> DataFrame:

@@ -13,6 +13,7 @@ from faretide.functions import text
 from faretide.operators.cleaning import drop_incomplete, type_fares
 from faretide.operators.quantiles import quantiles_of_counts
 from faretide.schemas import DOUBLE, FARE_KEY, INT, LONG
+from faretide.scratch import materialize
 
 QUARTILES = {"p25": 0.25, "p50": 0.5, "p75": 0.75}
 RANGE_COLUMNS = ("search_date", "depart_date", "price", "lead_time_days")
@@ -80,32 +81,113 @@ def typing_losses(raw: DataFrame) -> DataFrame:
     return _row_per_column(type_fares(raw.withColumns(was_missing)), measures)
 
 
-def infer_column_types(
-    df: DataFrame, columns: Sequence[str], by: Sequence[str] = ("source_name",)
-) -> DataFrame:
-    """The narrowest of integer, number, date and text that fits every value of a text column."""
+def _value_counts(df: DataFrame, columns: Sequence[str], by: Sequence[str]) -> DataFrame:
+    """The number `n` of each `value` of each column. Few are then left to parse."""
+    stacked = df.unpivot(list(by), [schemas.column(c) for c in columns], "column_name", "value")
+    return stacked.groupBy(*by, "column_name", "value").agg(F.count("*").alias("n"))
+
+
+def _how_many(condition: Column) -> Column:
+    return F.sum(F.when(condition, F.col("n")).otherwise(0))
+
+
+def _type_measures() -> dict[str, Column]:
+    """Aggregates of `_value_counts` that say which types the values fit. Blank ones fit any."""
     value = F.col("value")
-    tests = {
-        "n_values": text.strip(value) != "",
-        "n_integer": text.is_integer(value),
-        "n_number": text.parse_price(value).isNotNull(),
-        "n_date": text.parse_date(value).isNotNull(),
+    n_values = _how_many(text.strip(value) != "")
+    is_number, is_date = text.parse_price(value).isNotNull(), text.parse_date(value).isNotNull()
+
+    def first_fitting(otherwise: str, tests: dict[str, Column]) -> Column:
+        fits = [F.when((n_values > 0) & (_how_many(ok) == n_values), k) for k, ok in tests.items()]
+        return F.coalesce(*fits, F.lit(otherwise))
+
+    whole = text.is_integer(value)
+    exact = {
+        t: whole & text.strip(value).try_cast(t).isNotNull() for t in ("bigint", "decimal(38,0)")
     }
-    tallies = [F.sum(F.when(ok, F.col("count")).otherwise(0)).alias(n) for n, ok in tests.items()]
-    # Values repeat a great deal, so they are counted first and each is parsed once.
-    counts = (
-        df.unpivot(list(by), [schemas.column(name) for name in columns], "column_name", "value")
-        .groupBy(*by, "column_name", "value")
-        .count()
-        .groupBy(*by, "column_name")
-        .agg(*tallies)
+    return {
+        "inferred_type": first_fitting(
+            "text", {"integer": whole, "number": is_number, "date": is_date}
+        ),
+        "n_values": n_values,
+        "n_number": _how_many(is_number),
+        "n_date": _how_many(is_date),
+        "storage_type": first_fitting(
+            "string", exact | {"string": whole, "double": is_number, "date": is_date}
+        ),
+    }
+
+
+def infer_column_types(
+    df: DataFrame,
+    columns: Sequence[str],
+    by: Sequence[str] = ("source_name",),
+    with_storage_type: bool = False,
+) -> DataFrame:
+    """The narrowest of integer, number, date and text that fits every value of a text column.
+
+    `with_storage_type` adds the Spark type that holds all those values without loss.
+    """
+    measures = [measure.alias(name) for name, measure in _type_measures().items()]
+    found = _value_counts(df, columns, by).groupBy(*by, "column_name").agg(*measures)
+    return found if with_storage_type else found.drop("storage_type")
+
+
+def profile_as_written(df: DataFrame) -> DataFrame:
+    """For each column, read as text: its type, missing values, commonest value and numbers.
+
+    Values are compared exactly, and empty text is missing. The numeric summary covers whichever
+    values are numbers, so it also describes a column that a few stray values have made text.
+    """
+    names = df.columns
+    written = df.select(
+        *[text.empty_to_null(schemas.column(c).cast("string")).alias(c) for c in names]
     )
-    fitting = [
-        F.when((F.col("n_values") > 0) & (F.col(f"n_{kind}") == F.col("n_values")), kind)
-        for kind in ("integer", "number", "date")
-    ]
-    inferred = F.coalesce(*fitting, F.lit("text")).alias("inferred_type")
-    return counts.select(*by, "column_name", inferred, "n_values", "n_number", "n_date")
+    counted = _value_counts(written, names, by=())
+    counts = materialize(counted.withColumn("number", text.parse_price(F.col("value"))))
+
+    is_filled, types = F.isnotnull("value"), _type_measures()
+    commonest = F.min(F.when(is_filled, F.struct((-F.col("n")).alias("minus_n"), "value")))
+    tallies = counts.groupBy("column_name").agg(
+        types["inferred_type"].alias("inferred_type"),
+        _how_many(is_filled).alias("n_filled"),
+        _how_many(~is_filled).alias("n_null"),
+        F.count("value").alias("n_distinct"),
+        commonest["value"].alias("top_value"),
+        (-commonest["minus_n"]).alias("top_count"),
+        types["n_number"].alias("n_number"),
+    )
+    columns = df.sparkSession.tvf.posexplode(F.lit(names)).toDF("position", "column_name")
+    return (
+        columns.join(tallies, "column_name", "left")
+        .fillna(0)
+        .fillna({"inferred_type": "text"})
+        .join(_describe_counted_numbers(counts), "column_name", "left")
+        .orderBy("position")
+        .drop("position")
+    )
+
+
+def _describe_counted_numbers(counts: DataFrame) -> DataFrame:
+    """The measures of `describe_numeric`, from the count `n` of each `number`."""
+    n, number = F.col("n"), F.col("number")
+    numbers = counts.where(number.isNotNull()).groupBy("column_name", number).agg(
+        F.sum(n).alias("n")
+    )
+    means = numbers.groupBy("column_name").agg((F.sum(n * number) / F.sum(n)).alias("mean"))
+    squares = F.sum(n * F.pow(number - F.col("mean"), 2))
+    moments = (
+        numbers.join(F.broadcast(means), "column_name")
+        .groupBy("column_name", "mean")
+        .agg(
+            F.sqrt(F.try_divide(squares, F.sum(n) - 1)).alias("std"),
+            F.min(number).alias("min_value"),
+            F.max(number).alias("max_value"),
+        )
+    )
+    quartiles = quantiles_of_counts(numbers, ["column_name"], "number", QUARTILES)
+    described = moments.join(quartiles, "column_name")
+    return described.select("column_name", "mean", "std", "min_value", *QUARTILES, "max_value")
 
 
 def range_measures(columns: Sequence[str] = RANGE_COLUMNS) -> list[Column]:

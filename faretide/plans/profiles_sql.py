@@ -21,6 +21,30 @@ FROM (
     FROM ({_VALUES}) GROUP BY ALL)"""
 
 
+def _profile_as_written(name: str) -> str:
+    return rf"""(
+    WITH cells AS (SELECT *, nullif({stripped("v")}, '') AS bare, {as_price("v")} AS x
+                   FROM (SELECT nullif({name}, '') AS v FROM fares_raw)),
+    top AS (SELECT v, count(*) AS n FROM cells WHERE v IS NOT NULL GROUP BY v
+            ORDER BY n DESC, v LIMIT 1)
+    SELECT '{name}' AS column_name,
+           CASE count(bare) WHEN 0 THEN 'text'
+                WHEN count(*) FILTER (regexp_full_match(bare, '[+-]?\d+')) THEN 'integer'
+                WHEN count(x) THEN 'number' WHEN count({as_date("v")}) THEN 'date'
+                ELSE 'text' END AS inferred_type,
+           count(v) AS n_filled, count(*) - count(v) AS n_null, count(DISTINCT v) AS n_distinct,
+           (SELECT v FROM top) AS top_value, coalesce((SELECT n FROM top), 0) AS top_count,
+           count(x) AS n_number, avg(x) AS mean, stddev_samp(x) AS std, min(x) AS min_value,
+           quantile_cont(x, 0.25) AS p25, quantile_cont(x, 0.5) AS p50,
+           quantile_cont(x, 0.75) AS p75, max(x) AS max_value
+    FROM cells)"""
+
+
+PROFILE_RAW_FARES_SQL = " UNION ALL ".join(
+    f"SELECT * FROM {_profile_as_written(name)}" for name in RAW_FARES.names
+)
+
+
 def _null_counts(name: str) -> str:
     return f"""'{name}' AS column_name, '{FACT[name].dataType.simpleString()}' AS data_type,
         count({name}) AS n_filled, count(*) - count({name}) AS n_null"""

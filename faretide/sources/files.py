@@ -2,15 +2,18 @@
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import DataType, StructType
 
 from faretide import schemas
-from faretide.functions.csv_text import leaves_quote_open
+from faretide.functions import csv_text
 from faretide.operators.cleaning import parse_as, with_route
 from faretide.operators.profiling import infer_column_types
 from faretide.operators.series import complete_fares
+from faretide.sources.csv_records import Paths, read_records, scan_lines
 
 # Standard CSV, in parts that one task can read back. By default Spark would trim values and escape
 # quotes with a backslash.
@@ -22,17 +25,19 @@ CSV_OPTIONS = {
     "maxRecordsPerFile": 500_000,
 }
 
-_INFERRED_TYPES = {
-    "integer": schemas.LONG,
-    "number": schemas.DOUBLE,
-    "date": schemas.DATE,
-    "text": schemas.TEXT,
-}
+
+def _decoded(uri: Column) -> Column:
+    return F.url_decode(F.replace(uri, F.lit("+"), F.lit("%2B")))
 
 
 def file_name_of(uri: Column) -> Column:
     """The plain name of a file, from the encoded URI under which Spark scans it."""
-    return F.url_decode(F.replace(F.substring_index(uri, "/", -1), F.lit("+"), F.lit("%2B")))
+    return _decoded(F.substring_index(uri, "/", -1))
+
+
+def literal_path(uri: Column) -> Column:
+    """The path under which a reader finds exactly the file that was scanned under a URI."""
+    return F.regexp_replace(_decoded(uri), r"[\\*?\[\]{}]", r"\\$0")
 
 
 def write_csv(df: DataFrame, path: str) -> None:
@@ -59,24 +64,40 @@ def export_csv(df: DataFrame, path: str) -> DataFrame:
     return read_written_csv(df.sparkSession, path, df.schema)
 
 
-def read_csv_text(spark: SparkSession, path: str, split_above: int = 256 << 20) -> DataFrame:
-    """Read CSV with a header, all values as text. A file with another header fails the read.
+def read_csv_text(spark: SparkSession, path: Paths) -> DataFrame:
+    """Read CSV with a header, all values as text. A file with other column names fails the read.
 
-    Values may span lines only if each file is read by one task. Where a file has more bytes than
-    `split_above`, the input is searched for such values, and shared among tasks if it has none.
+    Lines end in LF or CRLF, and empty ones are skipped. An empty or absent value is null. A column
+    whose name is empty or repeated is called `_c` and its position.
     """
-    lines = spark.read.text(path)
-    all_small = lines.where(F.col("_metadata.file_size") > split_above).isEmpty()
-    multiline = all_small or not lines.where(leaves_quote_open(F.col("value"))).isEmpty()
-    return spark.read.options(**CSV_OPTIONS, multiLine=multiline, enforceSchema=False).csv(path)
+    scan = scan_lines(spark, path)
+    first_line = scan.where(~F.col("value").isin("", "\r")).first()
+    if first_line is None:
+        return schemas.empty_table(spark, StructType())
+    headers, records = read_records(scan, max(re.split('[",\r]', first_line.value), key=len))
+
+    spellings = headers.select(F.transform(csv_text.fields(F.col("header")), csv_text.unquote))
+    (names,), *others = spellings.distinct().take(2)
+    if others:
+        raise schemas.SchemaError(f"the files have different columns: {names} and {others[0][0]}")
+    values = [
+        csv_text.value(F.get("fields", i)).alias(
+            name if name and name not in names[:i] else f"_c{i}"
+        )
+        for i, name in enumerate(names)
+    ]
+    return records.select(csv_text.fields(F.col("record")).alias("fields")).select(*values)
 
 
 def read_fares_csv(spark: SparkSession, path: str) -> DataFrame:
-    """Read CSV without declared types; each column takes the narrowest type that fits all of it."""
+    """Read CSV without declared types; each column takes the narrowest type that fits all of it.
+
+    Integers beyond a bigint become decimals, and those beyond 38 digits stay text.
+    """
     text = read_csv_text(spark, path)
-    found = infer_column_types(text, text.columns, by=()).select("column_name", "inferred_type")
-    kinds = dict(found.collect())
-    types = {name: _INFERRED_TYPES[kinds.get(name, "text")] for name in text.columns}
+    found = infer_column_types(text, text.columns, by=(), with_storage_type=True)
+    kinds = dict(found.select("column_name", "storage_type").collect())
+    types = {name: DataType.fromDDL(kinds.get(name, "string")) for name in text.columns}
     return parse_as(text, schemas.table_of(**types))
 
 

@@ -6,24 +6,17 @@ from collections.abc import Iterable
 from dataclasses import dataclass
 from datetime import date
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from faretide import filesystem, schemas
-from faretide.functions import csv_text
 from faretide.functions.dates import is_one_of
 from faretide.functions.text import ISO_DATE, matches_glob
 from faretide.operators import landed_files
 from faretide.operators.landed_files import FILE_PATTERN, daily_file_name
-from faretide.scratch import materialize
+from faretide.sources.csv_records import Paths, listed_files, read_records, scan_lines, scanned_file
 from faretide.sources.files import CSV_OPTIONS, file_name_of, read_written_csv, write_csv
 
-Paths = str | list[str]
-
-# A file beyond this size is never held in memory whole.
-LARGE_FILE_BYTES = 8 << 20
-
 _STORED_SNAPSHOT = schemas.table_of(schemas.SNAPSHOT, snapshot_date=schemas.DATE)
 
 
@@ -64,89 +57,50 @@ class MergedFiles:
 
 
 def merge_snapshot_files(
-    spark: SparkSession,
-    path: Paths,
-    glob: str = FILE_PATTERN,
-    large_file_bytes: int = LARGE_FILE_BYTES,
+    spark: SparkSession, path: Paths, glob: str = FILE_PATTERN, with_file: bool = False
 ) -> MergedFiles:
     """Read the snapshot files in or below `path` as text, uniting them by column name.
 
     Spark's CSV reader binds columns by position, so files with another column order would swap
     values unnoticed. Here the fields of each file are picked by its own header. Parts from
-    `write_daily_snapshots` count under the file name of their day.
+    `write_daily_snapshots` count under the file name of their day. `with_file` adds each fare's
+    URI.
     """
-    wanted = matches_glob(_source_name(_scanned_file()), glob)
-    is_large = F.col("_metadata.file_size") > large_file_bytes
-    whole_files = spark.read.text(path, wholetext=True, recursiveFileLookup=True)
-    small = landed_files.split_files(
-        whole_files.where(wanted & ~is_large).select(
-            _scanned_file().alias("file"),
-            _source_name(_scanned_file()).alias("file_name"),
-            F.col("value").alias("content"),
-        )
-    )
-    large = materialize(_layouts_of_large_files(spark, path, wanted & is_large))
-    large_fares = _read_large_files(large, path, wanted & is_large)
-    checked = small.select("file", "missing_columns").union(large.select("file", "missing_columns"))
+    scan = scan_lines(spark, path)
+    wanted = scan.where(matches_glob(_source_name(scanned_file()), glob))
+    headers, records = read_records(wanted, "depart_date", describe=_with_layout)
+    fares = landed_files.with_fields(records.where(F.isnull("missing_columns")), "record")
+
+    files = _matching(listed_files(scan), glob).join(headers.drop("source_name"), "file", "left")
+    everything = ",".join(schemas.SNAPSHOT.names)
+    missing = F.when(F.isnull("header"), everything).otherwise(F.col("missing_columns"))
     return MergedFiles(
-        fares=landed_files.explode_lines(small).unionByName(large_fares),
-        rejected=_rejected(checked, whole_files.inputFiles(), glob),
+        fares=fares.select(*schemas.RAW_FARES.names, *(["file"] if with_file else [])),
+        rejected=files.select("file", missing.alias("missing_columns")).dropna(),
     )
 
 
-def _rejected(checked: DataFrame, listing: list[str], glob: str) -> DataFrame:
-    """Files with an incomplete header, and those of no bytes, which Spark lists but never scans."""
-    listed = (
-        checked.sparkSession.createDataFrame(pa.table({"uri": pa.array(listing, pa.string())}))
-        .select(_canonical(F.col("uri")).alias("file"))
-        .where(matches_glob(_source_name(F.col("file")), glob))
-    )
-    files = listed.join(checked.withColumn("scanned", F.lit(True)), "file", "left")
-    all_columns = ",".join(schemas.SNAPSHOT.names)
-    missing = F.when(F.col("scanned"), F.col("missing_columns")).otherwise(all_columns)
-    return files.select("file", missing.alias("missing_columns")).dropna()
+def list_snapshot_files(spark: SparkSession, path: str, glob: str = FILE_PATTERN) -> DataFrame:
+    """`file`, `source_name`, `size` and `modified` of the snapshot files, none of which is opened.
+
+    Spark reports neither size nor time for a file without bytes, so both are null there.
+    """
+    scan = spark.read.format("binaryFile").load(path, recursiveFileLookup=True)
+    details = scan.select(scanned_file(), "length", "modificationTime")
+    files = listed_files(scan).join(details.toDF("file", "size", "modified"), "file", "left")
+    return _matching(files, glob)
 
 
-def _canonical(uri: Column) -> Column:
-    return F.regexp_replace(uri, r"\A(\w+):///", "$1:/")
+def _with_layout(headers: DataFrame) -> DataFrame:
+    named = headers.withColumn("source_name", _source_name(F.col("file")))
+    return landed_files.with_layout(named, F.col("header"))
 
 
-def _scanned_file() -> Column:
-    return _canonical(F.col("_metadata.file_path"))
+def _matching(files: DataFrame, glob: str) -> DataFrame:
+    named = files.withColumn("source_name", _source_name(F.col("file")))
+    return named.where(matches_glob(F.col("source_name"), glob))
 
 
 def _source_name(uri: Column) -> Column:
     day = F.regexp_extract(uri, rf"/snapshot_date=({ISO_DATE})/part-[^/]*\z", 1)
     return F.when(day != "", daily_file_name(day)).otherwise(file_name_of(uri))
-
-
-def _layouts_of_large_files(spark: SparkSession, path: Paths, which: Column) -> DataFrame:
-    """One row per file, with its layout and whether any of its lines leaves a quote open."""
-    lines = spark.read.text(path, recursiveFileLookup=True).where(which).select(
-        _scanned_file().alias("file"),
-        F.struct("_metadata.file_block_start", F.monotonically_increasing_id()).alias("place"),
-        csv_text.without_byte_order_mark(F.col("value")).alias("line"),
-    )
-    files = lines.groupBy("file").agg(
-        F.min_by("line", F.when(F.col("line") != "", F.col("place"))).alias("header"),
-        F.bool_or(csv_text.leaves_quote_open(F.col("line"))).alias("has_open_quote"),
-    )
-    return landed_files.with_layout(files, F.coalesce("header", F.lit(""))).drop("header")
-
-
-def _read_large_files(layouts: DataFrame, path: Paths, which: Column) -> DataFrame:
-    """Scan by position and reorder the fields. Tasks share a file unless values span lines."""
-    spark = layouts.sparkSession
-    accepted = layouts.where(F.isnull("missing_columns"))
-    width, multiline = accepted.agg(
-        F.max(F.array_max("positions")), F.bool_or("has_open_quote")
-    ).first()
-    if width is None:
-        return schemas.empty_table(spark, schemas.RAW_FARES)
-
-    by_position = schemas.table_of(**{f"field_{i}": schemas.TEXT for i in range(width)})
-    reader = spark.read.options(**CSV_OPTIONS, recursiveFileLookup=True, multiLine=multiline)
-    lines = reader.schema(by_position).csv(path).where(which).withColumn("file", _scanned_file())
-    named = lines.join(accepted.withColumn("source_name", _source_name(F.col("file"))), "file")
-    fares = named.withColumns(landed_files.picked_fields(F.array(*by_position.names)))
-    return fares.select(*schemas.RAW_FARES.names)

@@ -3,6 +3,7 @@
 import csv
 import io
 import random
+import re
 
 import pytest
 
@@ -23,12 +24,20 @@ AWKWARD_FILES = [
     f'price,"origin",price,{HEADER}\n1,"say ""hi""",2,x,B,s,d,3,surplus\n',
     f'{HEADER}\nA,B,s,d,1\nA,"cut off',
     f'{HEADER}\n5" tall,B,s,d,1\n{HEADER}\n',
+    f'{HEADER}\r\nA,B,s,d,1\nAAA,B,s,d,2\r\nA,B,s,d,3\nA,B,s,d,"cut\r\n',
+    f'{HEADER}\nA,B,s,d,1\r\nA,B"C,s,d,2\r\n',
+    f"{HEADER}\nA,B,s,d,1\n   \nA,B,s,d,2\n",
+    f"{HEADER}\nA,lone\rCR,s,d,1\nA,B,s,d,2\n",
+    f'{HEADER}\nA,B,s,d,"4"12\n',
+    f'\N{BYTE ORDER MARK}"a\nb",{HEADER}\nx,"\n\n","\n",s,d,"""\n""\n"\nx,"\n',
 ]
 
 
 def parsed_by_python(content):
-    lines = csv.reader(io.StringIO(content.removeprefix("\N{BYTE ORDER MARK}"), newline=""))
-    header, *rows = [line for line in lines if line] or [[]]
+    """What Python's reader finds, except that a CR without an LF does not end a line."""
+    masked = re.sub("\r(?!\n|$)", "\0", content.removeprefix("\N{BYTE ORDER MARK}"))
+    lines = csv.reader(io.StringIO(masked, newline=""))
+    header, *rows = [[v.replace("\0", "\r") for v in line] for line in lines if line] or [[]]
     if not set(schemas.SNAPSHOT.names) <= set(header):
         return []
     places = [header.index(name) for name in schemas.SNAPSHOT.names]
@@ -59,15 +68,33 @@ def test_folders_are_read_like_any_csv(spark, contents, tmp_path):
     assert_rows(merged, [row for content in contents for row in parsed_by_python(content)])
 
 
+def test_where_tasks_cut_a_file_changes_nothing(spark, tmp_path):
+    rng = random.Random(2)
+    pieces = ['"', '"', '""', ",", ",", "\n", "\n", "\r\n", "a", "b c"]
+    noise = [f"{HEADER}\n" + "".join(rng.choices(pieces, k=150)) for _ in range(6)]
+    # This makes blocks of about 30 bytes.
+    with (
+        setting(spark, "spark.sql.files.minPartitionNum", 80),
+        setting(spark, "spark.sql.files.openCostInBytes", 1),
+    ):
+        fares = merge_snapshot_files(spark, land(tmp_path, AWKWARD_FILES + noise)).fares
+        assert_rows(
+            fares, [row for text in AWKWARD_FILES + noise for row in parsed_by_python(text)]
+        )
+
+
 @pytest.mark.parametrize("last_line", ["", '1,d,s,B,"two\nlines"\n'])
-def test_a_large_file_is_shared_among_tasks_where_that_is_safe(spark, tmp_path, last_line):
+def test_a_large_file_is_shared_among_tasks(spark, tmp_path, last_line):
     rng = random.Random(1)
     lines = "".join(f"{rng.random()},d,s,B,A\n" for _ in range(3000))
     content = "price,depart_date,search_date,destination,origin\n" + lines + last_line
-    with setting(spark, "spark.sql.files.maxPartitionBytes", "16k"):
-        fares = merge_snapshot_files(spark, land(tmp_path, [content]), large_file_bytes=1000).fares
+    with (
+        setting(spark, "spark.sql.files.maxPartitionBytes", "16k"),
+        setting(spark, "spark.sql.adaptive.coalescePartitions.enabled", False),
+    ):
+        fares = merge_snapshot_files(spark, land(tmp_path, [content])).fares
         assert_rows(fares, parsed_by_python(content))
-        assert (fares.selectExpr("spark_partition_id()").distinct().count() > 1) == (not last_line)
+        assert fares.selectExpr("spark_partition_id()").distinct().count() > 1
 
 
 def test_an_empty_folder_gives_an_empty_export(spark, tmp_path):
