@@ -12,13 +12,14 @@ from pyspark.sql import functions as F
 from faretide.functions.dates import is_one_of
 from faretide.operators.collection import DAYS_AHEAD, explode_fares, latest_responses, with_fares
 from faretide.schemas import PRICE_RESPONSES
-from faretide.scratch import materialize
+from faretide.scratch import materialize, scope
 from faretide.sources.snapshots import read_daily_snapshots, write_daily_snapshots
 from faretide.sources.tables import read_typed
 
 log = logging.getLogger(__name__)
 
 
+@scope()
 def collect_snapshots(
     spark: SparkSession,
     source: str,
@@ -34,7 +35,7 @@ def collect_snapshots(
     responses = read_typed(spark, source, PRICE_RESPONSES)
     if days is not None:
         responses = responses.where(is_one_of(F.col("search_date"), days))
-    answers = materialize(with_fares(latest_responses(responses), days_ahead))
+    answers = materialize(latest_responses(with_fares(responses, days_ahead)))
 
     outcome = F.col("outcome")
     tallies = answers.groupBy("search_date").agg(

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from faretide.functions.text import finite, written_date
@@ -11,11 +13,12 @@ from faretide.operators.joins import first_per_group
 DAYS_AHEAD = 150
 REQUEST_KEY = ("origin", "destination", "search_date")
 
-# Variants keep the JSON type of a value, which tells `true` from `"true"`, a number from a text
-# and a null member from an absent one. They also confine a badly typed item to itself.
-BODY_SCHEMA = "struct<success: variant, data: variant>"
-ITEMS_SCHEMA = "array<struct<depart_date: string, value: variant>>"
+# Items are first read as their JSON texts, so that a bad one spoils only itself. Variants keep the
+# JSON type of a value, which tells `true` from `"true"`, a number from a text and null from absent.
+BODY_SCHEMA = "struct<success: variant, data: array<string>, _seal: string>"
+ITEM_SCHEMA = "struct<depart_date: string, value: variant>"
 
+_ESCAPED_QUOTE = r'\\(?:[\\"]|u0022)'
 _STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
@@ -31,22 +34,28 @@ def route_pairs(cities: DataFrame) -> DataFrame:
     return origins.select("origin", F.explode(destinations).alias("destination"))
 
 
+def _newest_first() -> list[Column]:
+    return [F.desc("fetched_at"), F.desc("response_id")]
+
+
 def latest_responses(responses: DataFrame) -> DataFrame:
     """The last answer for each route and day, even a failed one: a rerun replaces its original."""
-    return first_per_group(responses, REQUEST_KEY, [F.desc("fetched_at"), F.desc("response_id")])
+    return first_per_group(responses, REQUEST_KEY, _newest_first())
 
 
 def parse_responses(responses: DataFrame) -> DataFrame:
-    """Replace `body` by its `outcome` (`ok`, `no_data` or `error`) and, if ok, its `items`."""
-    # `from_json` accepts what it has read of a cut body and ignores text after a complete one.
-    # In an envelope, the closing member is reached only if all of the body is valid JSON.
-    envelope = F.concat(F.lit('{"values":['), F.col("body"), F.lit('],"complete":true}'))
-    parsed = F.from_json(envelope, f"values array<{BODY_SCHEMA}>, complete boolean", _STANDARD_JSON)
-
-    body = F.get("_parsed.values", 0)
-    readable = F.isnotnull("_parsed.complete") & body.isNotNull() & (F.size("_parsed.values") == 1)
-    succeeded = readable & (F.to_json(body["success"]) == "true")
-    items = F.when(succeeded, F.try_variant_get(body["data"], "$", ITEMS_SCHEMA))
+    """Replace `body` by its `outcome` (`ok`, `no_data` or `error`) and its JSON `items`."""
+    # Without its escaped quotes, an item that is a string cannot pass for an object.
+    text = F.regexp_replace("body", _ESCAPED_QUOTE, "_")
+    # `from_json` accepts what it has read of a cut body and ignores text after a complete one. So
+    # the body is followed by a seal, its own hash, which is reached only after one valid value.
+    seal = F.xxhash64("body").cast("string")
+    envelope = F.concat(F.lit("["), text, F.lit(',{"_seal":"'), seal, F.lit('"}]'))
+    parsed = F.from_json(envelope, f"array<{BODY_SCHEMA}>", _STANDARD_JSON)
+
+    body = F.get("_parsed", 0)
+    readable = F.get("_parsed", 1)["_seal"].eqNullSafe(seal) & body.isNotNull()
+    items = F.when(readable & (F.to_json(body["success"]) == "true"), body["data"])
     outcome = F.when(~readable, "error").when(F.size("items") > 0, "ok").otherwise("no_data")
     return (
         responses.withColumn("_parsed", parsed)
@@ -69,8 +78,9 @@ def with_fares(responses: DataFrame, days_ahead: int = DAYS_AHEAD) -> DataFrame:
     An item needs a `value` member and a readable departure, whose written date counts whatever
     its time zone. A value that is no number gives a fare without a price.
     """
+    items = F.transform("items", lambda item: F.from_json(item, ITEM_SCHEMA, _STANDARD_JSON))
     fares = F.filter(
-        F.transform("items", _fare_of), lambda fare: _in_horizon(fare["depart_date"], days_ahead)
+        F.transform(items, _fare_of), lambda fare: _in_horizon(fare["depart_date"], days_ahead)
     )
     return parse_responses(responses).withColumn("fares", fares).drop("items")
 
@@ -84,9 +94,9 @@ def within_horizon(df: DataFrame, days_ahead: int = DAYS_AHEAD) -> DataFrame:
     return df.where(_in_horizon(F.col("depart_date"), days_ahead))
 
 
-def explode_fares(answers: DataFrame) -> DataFrame:
-    """One snapshot row per element of the `fares` array."""
-    return answers.select(*REQUEST_KEY, F.inline(F.coalesce("fares", F.array())))
+def explode_fares(answers: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """One snapshot row per element of the `fares` array, followed by the columns to `keep`."""
+    return answers.select(*REQUEST_KEY, F.inline(F.coalesce("fares", F.array())), *keep)
 
 
 def flatten_price_responses(responses: DataFrame, days_ahead: int = DAYS_AHEAD) -> DataFrame:
@@ -94,6 +104,18 @@ def flatten_price_responses(responses: DataFrame, days_ahead: int = DAYS_AHEAD)
     return explode_fares(with_fares(responses, days_ahead))
 
 
+def audit_reruns(responses: DataFrame, days_ahead: int = DAYS_AHEAD) -> DataFrame:
+    """The fares of every response, with its id and time and whether a rerun has `superseded` it.
+
+    A response that was delivered twice counts once.
+    """
+    newest_first = Window.partitionBy(*REQUEST_KEY).orderBy(*_newest_first())
+    place, delivery = F.rank().over(newest_first), F.row_number().over(newest_first)
+    flags = {"superseded": place > 1, "_is_first_delivery": delivery == place}
+    answers = with_fares(responses, days_ahead).withColumns(flags).where("_is_first_delivery")
+    return explode_fares(answers, keep=["response_id", "fetched_at", "superseded"])
+
+
 def response_outcomes(responses: DataFrame) -> DataFrame:
     """Requests, routes and items per collection day and outcome.
 

@@ -35,8 +35,8 @@ def collection_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def flatten_price_responses(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The fares of every response, also of those that a rerun has replaced."""
-    return collection.flatten_price_responses(load(spark, data_dir, "price_responses"))
+    """The fares of every response, marked where a rerun has replaced it."""
+    return collection.audit_reruns(load(spark, data_dir, "price_responses"))
 
 
 def collect_daily_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -28,20 +28,29 @@ FROM (SELECT DISTINCT * FROM ({_RESPONSES})) GROUP BY ALL"""
 _WRITTEN_DAY = as_date("regexp_extract(item ->> 'depart_date', '(?s)^(.{10})($|[T ].)', 1)")
 
 
-def _fares_of(responses: str) -> str:
+def _fares_of(responses: str, keep: str = "") -> str:
     return f"""
     WITH items AS (
-        SELECT origin, destination, search_date, unnest(json_extract(doc, '$.data[*]')) AS item
+        SELECT * EXCLUDE (doc), unnest(json_extract(doc, '$.data[*]')) AS item
         FROM ({responses}) WHERE outcome = 'ok')
     SELECT * FROM (
         SELECT origin, destination, search_date, {_WRITTEN_DAY} AS depart_date,
                CASE WHEN json_type(item, '$.value') IN ('BIGINT', 'UBIGINT', 'DOUBLE')
-                    THEN try_cast(item ->> 'value' AS DOUBLE) END AS price
+                    THEN try_cast(item ->> 'value' AS DOUBLE) END AS price, {keep}
         FROM items WHERE json_exists(item, '$.value'))
     WHERE depart_date <= search_date + 150"""
 
 
-FLATTEN_PRICE_RESPONSES_SQL = _fares_of(_RESPONSES)
+FLATTEN_PRICE_RESPONSES_SQL = _fares_of(
+    f"""
+    SELECT DISTINCT *, EXISTS (
+        FROM price_responses later
+        WHERE later.origin = r.origin AND later.destination = r.destination
+          AND later.search_date = r.search_date
+          AND (later.fetched_at, later.response_id) > (r.fetched_at, r.response_id)) AS superseded
+    FROM ({_RESPONSES}) r""",
+    keep="response_id, fetched_at::TIMESTAMP AS fetched_at, superseded",
+)
 
 COLLECT_DAILY_SNAPSHOTS_SQL = _fares_of(f"""{_RESPONSES}
 QUALIFY row_number() OVER (

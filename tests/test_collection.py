@@ -37,6 +37,22 @@ def test_a_bad_item_drops_only_itself(spark):
     assert column(fares, "price") == [1.0, None, None, 1.0]
 
 
+def test_a_repeated_member_or_an_object_in_a_string_spoils_nothing_else(spark):
+    repeats = json.dumps(item(2)).replace("}", ', "gate": "a", "gate": "b"}')
+    text = body(item(1), "REPEATS", json.dumps(item(3)), [item(4)]).replace('"REPEATS"', repeats)
+    answers = collection.with_fares(responses(spark, (0, text)))
+    assert column(answers, "outcome") == ["ok"]
+    assert column(collection.explode_fares(answers), "price") == [1.0, 2.0]
+
+
+def test_the_audit_tells_a_rerun_from_its_original(spark):
+    answers = responses(spark, (0, body(item(1), item(1))), (0, body(item(2))), (1, body(item(3))))
+    audit = collection.audit_reruns(answers.union(answers))
+    assert "fetched_at" in audit.columns
+    wanted = [(0, 1.0, True), (0, 1.0, True), (1, 2.0, False), (2, 3.0, False)]
+    assert_rows(audit.select("response_id", "price", "superseded"), wanted)
+
+
 def test_the_written_date_counts_whatever_its_zone(spark):
     late = {"depart_date": "2025-02-05T23:40:00-08:00", "value": 1}
     fares = collection.flatten_price_responses(responses(spark, (0, body(late))))
@@ -56,7 +72,10 @@ def test_only_one_complete_json_object_is_readable(spark):
     good = body(item(1))
     outcomes = {good: "ok", f"\n{good} ": "ok", body(): "no_data", "{}": "no_data"}
     broken = [good[:-1], good + "}", good + good, f"[{good}]", good.replace('"', "'"), "null", ""]
-    outcomes |= dict.fromkeys([*broken, good + ',"more":1', None], "error")
+    tails = [',"more":1', '],"x":[1', "]", "," + good, ',{"_seal":"0"}]']
+    outcomes |= dict.fromkeys([*broken, *(good + tail for tail in tails), None], "error")
+    misfits = [{"success": True, "data": data} for data in ("[1]", {"a": [1]}, 7)]
+    outcomes |= dict.fromkeys(map(json.dumps, misfits), "no_data")
     parsed = collection.parse_responses(responses(spark, *[(0, text) for text in outcomes]))
     assert column(parsed, "outcome", "response_id") == list(outcomes.values())
 
