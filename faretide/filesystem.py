@@ -49,17 +49,29 @@ def remove(spark: SparkSession, path: str) -> None:
     store.delete(location, True)
 
 
-def set_flag(spark: SparkSession, path: str, raised: bool) -> None:
-    """Store one bit as a file that is empty or not, so that a torn write reads as lowered."""
+def write_text(spark: SparkSession, path: str, text: str) -> None:
     store, location = _resolve(spark, path)
     stream = store.create(location, True)
     try:
-        if raised:
-            stream.writeBytes("raised\n")
+        stream.write(text.encode())
+    finally:
+        stream.close()
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    store, location = _resolve(spark, path)
+    stream = store.open(location)
+    try:
+        return stream.readAllBytes().decode()
     finally:
         stream.close()
 
 
+def set_flag(spark: SparkSession, path: str, raised: bool) -> None:
+    """Store one bit as a file that is empty or not, so that a torn write reads as lowered."""
+    write_text(spark, path, "raised\n" if raised else "")
+
+
 def flag_is_raised(spark: SparkSession, path: str) -> bool:
     store, location = _resolve(spark, path)
     return store.exists(location) and store.getFileStatus(location).getLen() > 0

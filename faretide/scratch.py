@@ -47,12 +47,13 @@ def scratch_path(spark: SparkSession, label: str) -> str:
     return f"{_run_folders[run]}/{uuid.uuid4().hex[:12]}-{label}"
 
 
-def materialize(df: DataFrame) -> DataFrame:
+def materialize(df: DataFrame, read_by: SparkSession | None = None) -> DataFrame:
     """Compute `df` once and return a scan of the stored rows.
 
     Unlike a cache, the table survives the loss of executors, and later steps get column pruning,
     filter pushdown and a true size for choosing joins. The shuffle files behind it are freed at
-    once, and the table itself at the end of the innermost `scope`.
+    once, and the table itself at the end of the innermost `scope`. The scan belongs to the session
+    `read_by`, by default that of `df`.
     """
     spark = df.sparkSession
     path = scratch_path(spark, "table")
@@ -60,7 +61,7 @@ def materialize(df: DataFrame) -> DataFrame:
         tables.append((spark, path))
     with setting(spark, _FREE_SHUFFLES, "true"):
         df.write.parquet(path)
-    return spark.read.schema(df.schema).parquet(path)
+    return (read_by or spark).read.schema(df.schema).parquet(path)
 
 
 @contextmanager

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from faretide import filesystem, schemas
+from faretide.sources.csv_records import listed_files
 
 MONTH = "month_start"
 
@@ -50,8 +51,13 @@ class PartitionedTable:
         names = [n for n in filesystem.list_names(self.spark, self.path) if n[0] not in "._"]
         if not all(name.startswith(prefix) for name in names):
             raise schemas.SchemaError(f"{self.path} is not partitioned by {self.partition_by}")
-        values = [name.removeprefix(prefix) for name in names]
-        return [None if value == _NULL_PARTITION else date.fromisoformat(value) for value in values]
+        return [_day_of(name.removeprefix(prefix)) for name in names]
+
+    def version(self) -> str:
+        """A name for the present contents, which every update changes since it writes new files."""
+        self.recover()
+        (digest,) = listed_files(self.read()).agg(F.hex(F.bit_xor(F.xxhash64("file")))).first()
+        return digest or "empty"
 
     def partitions_of(self, df: DataFrame) -> list[date | None]:
         """The partitions that the rows of `df` belong to; the calendar bounds their number."""
@@ -81,15 +87,16 @@ class PartitionedTable:
     ) -> DataFrame:
         """Replace the partitions that `batch` touches by `combine(stored, batch)`.
 
-        A partition for which `combine` gives no rows stays as it is.
-
         Spark swaps a partition by deleting and renaming, and a stop in between would lose its old
         rows. The new contents are therefore staged first, and the next update finishes a swap that
         was cut short. Returns the staged rows, with any further columns that `combine` added.
         """
         self._begin_update()
-        merged = combine(self.read(self.partitions_of(batch)), batch)
+        touched = self.partitions_of(batch)
+        merged = combine(self.read(touched), batch)
         schemas.require_schema(merged, self.schema).write.mode("overwrite").parquet(self._staged)
+        replaced = set(touched).intersection(self.partitions())
+        filesystem.write_text(self.spark, self._replaced, " ".join(map(_folder_value, replaced)))
         filesystem.set_flag(self.spark, self._swap_pending, True)
         self.recover()
         return self.spark.read.schema(merged.schema).parquet(self._staged)
@@ -97,19 +104,30 @@ class PartitionedTable:
     def recover(self) -> None:
         """Finish the swap of a `merge`, if one is pending."""
         if filesystem.flag_is_raised(self.spark, self._swap_pending):
-            self._swap_in(self.spark.read.schema(self.schema).parquet(self._staged))
+            staged = self.spark.read.schema(self.schema).parquet(self._staged)
+            self._swap_in(staged)
+            if replaced := set(
+                map(_day_of, filesystem.read_text(self.spark, self._replaced).split())
+            ):
+                nothing = schemas.empty_table(self.spark, self.schema).drop(self.partition_by)
+                for emptied in replaced.difference(self.partitions_of(staged)):
+                    nothing.write.mode("overwrite").parquet(self._folder_of(emptied))
             filesystem.set_flag(self.spark, self._swap_pending, False)
 
     @property
     def _staged(self) -> str:
         return f"{self.path}/_merge/rows"
 
+    @property
+    def _replaced(self) -> str:
+        return f"{self.path}/_merge/replaced"
+
     @property
     def _swap_pending(self) -> str:
         return f"{self.path}/_merge/pending"
 
     def _folder_of(self, day: date | None) -> str:
-        return f"{self.path}/{self.partition_by}={day or _NULL_PARTITION}"
+        return f"{self.path}/{self.partition_by}={_folder_value(day)}"
 
     def _begin_update(self) -> None:
         """Recover, and refuse a table with other columns, which a rewrite would silently lose."""
@@ -131,6 +149,14 @@ class PartitionedTable:
         return ordered.write.format("parquet").partitionBy(self.partition_by)
 
 
+def _folder_value(day: date | None) -> str:
+    return str(day or _NULL_PARTITION)
+
+
+def _day_of(folder_value: str) -> date | None:
+    return None if folder_value == _NULL_PARTITION else date.fromisoformat(folder_value)
+
+
 def fact_table(spark: SparkSession, path: str) -> PartitionedTable:
     """The stored fact table: a partition per snapshot, sorted so that route filters skip data."""
     return PartitionedTable(spark, path, schemas.FACT, "snapshot_date", schemas.ITINERARY)

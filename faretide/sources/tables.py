@@ -5,13 +5,14 @@ from __future__ import annotations
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql.types import DateType, NumericType, StructType
 
 from faretide import filesystem, schemas
 from faretide.operators.cleaning import parse_as
 from faretide.sources.files import read_csv_text
 
 TABLE_PREFIX = "table:"
+CONNECTIONS = 8
 
 
 def replace_table(
@@ -31,8 +32,34 @@ def replace_table(
 def read_table(
     spark: SparkSession, name: str, url: str | None = None, options: Mapping[str, str] | None = None
 ) -> DataFrame:
-    """Read a table by name. For a parallel database read, give `partitionColumn` and its bounds."""
-    return spark.read.options(**(options or {})).jdbc(url, name) if url else spark.table(name)
+    """Read a table by name, from the catalog or from the database at the JDBC `url`.
+
+    A database is read over `numPartitions` connections, each for a range of the table's first date
+    or else first numeric column, unless `options` name a `partitionColumn`.
+    """
+    if not url:
+        return spark.table(name)
+    options = {"numPartitions": str(CONNECTIONS), **(options or {})}
+    if "partitionColumn" not in options:
+        options |= _ranges_for_reading(spark, name, url, options)
+    return spark.read.options(**options).jdbc(url, name)
+
+
+def _ranges_for_reading(
+    spark: SparkSession, name: str, url: str, options: Mapping[str, str]
+) -> dict[str, str]:
+    """The options that split a database read; the database itself finds the bounds."""
+    schema = spark.read.options(**options).jdbc(url, name).schema
+    dialect = spark._jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(url)
+    for kind in (DateType, NumericType):
+        for column in (field.name for field in schema if isinstance(field.dataType, kind)):
+            quoted = dialect.quoteIdentifier(column)
+            extremes = f"(SELECT MIN({quoted}) AS low, MAX({quoted}) AS high FROM {name}) extremes"
+            low, high = spark.read.options(**options).jdbc(url, extremes).first()
+            if low != high:
+                bounds = map(str, (low, high) if kind is DateType else (int(low), int(high)))
+                return dict(zip(("partitionColumn", "lowerBound", "upperBound"), (column, *bounds)))
+    return {}
 
 
 def read_dataset(spark: SparkSession, location: str) -> DataFrame:

@@ -6,7 +6,7 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
-from faretide import schemas, scratch
+from faretide import filesystem, schemas, scratch
 from faretide.jobs import fact as fact_jobs
 from faretide.operators.merging import merge_fares, unseen_fares
 from faretide.session import setting
@@ -52,14 +52,34 @@ def test_types_are_inferred_from_every_value(spark, tmp_path):
     assert_rows(typed, [(1, 1.0, day(0), "1", None), (-2, 2.5, day(1), "12d", None)])
 
 
+def test_no_integer_is_lost_for_its_length(spark, tmp_path):
+    values = [2**63 - 1, 2**63, 10**40]
+    (tmp_path / "in.csv").write_text("a,b,c\n1,1,1\n" + ",".join(map(str, values)))
+    typed = files.read_fares_csv(spark, str(tmp_path / "in.csv"))
+    assert [kind for _, kind in typed.dtypes] == ["bigint", "decimal(38,0)", "string"]
+    assert_rows(typed, [(1, 1, "1"), (*values[:2], str(values[2]))])
+
+
 @pytest.mark.parametrize("last_value", ["plain", "two\nlines"])
-def test_a_large_export_is_shared_among_tasks_where_that_is_safe(spark, tmp_path, last_value):
-    (tmp_path / "in.csv").write_text("a,b\n" + "1,x\n" * 9999 + f'1,"{last_value}"\n')
-    with setting(spark, "spark.sql.files.maxPartitionBytes", "8k"):
-        rows = files.read_csv_text(spark, str(tmp_path / "in.csv"), split_above=1000)
+def test_a_large_export_is_shared_among_tasks(spark, tmp_path, last_value):
+    (tmp_path / "in.csv").write_text("one,b\n" + "1,x\n" * 9999 + f'1,"{last_value}"\n')
+    with (
+        setting(spark, "spark.sql.files.maxPartitionBytes", "8k"),
+        setting(spark, "spark.sql.adaptive.coalescePartitions.enabled", False),
+    ):
+        rows = files.read_csv_text(spark, str(tmp_path / "in.csv"))
         assert dict(rows.groupBy("b").count().collect()) == {"x": 9999, last_value: 1}
-        tasks = rows.select(F.spark_partition_id()).distinct().count()
-    assert (tasks > 1) == (last_value == "plain")
+        assert rows.select(F.spark_partition_id()).distinct().count() > 1
+
+
+def test_line_ends_may_be_mixed_but_headers_must_agree(spark, tmp_path):
+    (tmp_path / "1.csv").write_bytes(b"left,right\r\n1,a\n\n2,b\rc\r\n  \n3")
+    (tmp_path / "2.csv").write_bytes(b'\xef\xbb\xbf"left","right"\n4,"d"e,surplus\r\n')
+    wanted = [("1", "a"), ("2", "b\rc"), ("  ", None), ("3", None), ("4", "de")]
+    assert_rows(files.read_csv_text(spark, str(tmp_path)), wanted)
+    (tmp_path / "3.csv").write_text("right,left\n5,f\n")
+    with pytest.raises(schemas.SchemaError, match="different columns"):
+        files.read_csv_text(spark, str(tmp_path))
 
 
 def test_a_catalog_table_is_replaced_whatever_it_held(spark, tmp_path):
@@ -102,6 +122,14 @@ def test_a_database_table_is_replaced_whatever_it_held(spark, url):
     assert_rows(tables.read_table(spark, "fares", url, bounds), FARES)
 
 
+def test_a_database_is_read_over_several_connections_by_default(spark, url):
+    fares = [*FARES, *(fare(d, 1.0) for d in range(40))]
+    tables.replace_table(fact_of(spark, fares), "many_days", url)
+    read = tables.read_table(spark, "many_days", url)
+    assert_rows(read, fares)
+    assert read.select(F.spark_partition_id()).distinct().count() == tables.CONNECTIONS
+
+
 @pytest.fixture
 def table(spark, tmp_path):
     stored = fact_table(spark, str(tmp_path / "fact"))
@@ -169,6 +197,24 @@ def test_intermediate_tables_go_to_the_shared_folder(spark):
     assert all(spark.conf.get("spark.checkpoint.dir") in path for path in stored.inputFiles())
 
 
+def test_a_scope_removes_its_own_tables_and_no_others(spark):
+    def is_stored(df):
+        return filesystem.exists(spark, df.inputFiles()[0])
+
+    steps = []
+
+    @scratch.stores_result
+    def doubled(df):
+        steps.append(scratch.materialize(df))
+        return steps[0].union(steps[0])
+
+    outside = scratch.materialize(spark.range(3))
+    with scratch.scope():
+        result = doubled(outside)
+        assert result.count() == 6 and not is_stored(steps[0])
+    assert is_stored(outside) and not is_stored(result)
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
