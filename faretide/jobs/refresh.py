@@ -2,20 +2,27 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from faretide import filesystem
 from faretide.jobs.collect import collect_snapshots
-from faretide.operators.advice import buy_wait_rule
+from faretide.operators.advice import HISTORY_DAYS, buy_wait_rule, dated_fares
 from faretide.operators.cleaning import build_fact
 from faretide.operators.merging import unseen_fares
-from faretide.scratch import materialize
+from faretide.schemas import ITINERARY
+from faretide.scratch import materialize, scope
 from faretide.sources.files import write_parquet
 from faretide.sources.partitioned import fact_table
 
+log = logging.getLogger(__name__)
 
+
+@scope()
 def daily_refresh(
     spark: SparkSession,
     responses: str,
@@ -26,10 +33,41 @@ def daily_refresh(
 ) -> DataFrame:
     """Collect snapshots, add their new fares to the stored fact table and renew the advice table.
 
-    Each stage overwrites its output or adds only what is missing, so after a stop the job is simply
-    run again, and days can be loaded in any order. Returns the advice.
+    Finished advice is marked with the version of the fact table that it describes. If that is still
+    the table's version, only the itineraries of the loaded days are worked out again; otherwise all
+    are. After a stop the job is thus simply run again, and days can be loaded in any order. Returns
+    the advice.
     """
-    collected = collect_snapshots(spark, responses, snapshots, days)
     table = fact_table(spark, fact)
-    table.insert(materialize(build_fact(collected)), unseen_fares)
-    return write_parquet(buy_wait_rule(table.read()), advice)
+
+    def mark() -> str:
+        return f"{advice}/_describes_{table.version()}"
+
+    batch = materialize(build_fact(collect_snapshots(spark, responses, snapshots, days)))
+    was_current = filesystem.flag_is_raised(spark, mark())
+    table.insert(batch, unseen_fares)
+    if was_current:
+        renewed = materialize(renew_advice(spark.read.parquet(advice), table.read(), batch))
+    else:
+        log.info("there is no advice on the table as it was; working out all of it")
+        renewed = buy_wait_rule(table.read())
+    written = write_parquet(renewed, advice)
+    filesystem.set_flag(spark, mark(), True)
+    return written
+
+
+def renew_advice(earlier: DataFrame, fact: DataFrame, added: DataFrame) -> DataFrame:
+    """Work out the itineraries of `added` again, and carry the `earlier` advice on others over.
+
+    Their latest snapshots are no older than the added fares, which bounds the days to be scanned.
+    """
+    added = dated_fares(added)
+    oldest, first, last = added.agg(
+        F.min("snapshot_date"), F.min("depart_date"), F.max("depart_date")
+    ).first()
+    if oldest is None:
+        return earlier
+    is_recent = F.col("snapshot_date") >= F.date_sub(F.lit(oldest), HISTORY_DAYS)
+    relevant = fact.where(is_recent & F.col("depart_date").between(first, last))
+    untouched = earlier.join(added.select(*ITINERARY).distinct(), list(ITINERARY), "anti")
+    return untouched.unionByName(buy_wait_rule(relevant, among=added))

@@ -48,10 +48,16 @@ def _with_latest_joined(fares: DataFrame) -> DataFrame:
     return fares.join(materialize(latest), list(ITINERARY))
 
 
+def recent_fares(fares: DataFrame, days: int = HISTORY_DAYS) -> DataFrame:
+    """The `dated_fares` seen at most `days` days before their itinerary's `latest_snapshot`."""
+    dated = by_group_size(fares, ITINERARY, _with_latest_in_task, _with_latest_joined)
+    return dated.where(F.datediff("latest_snapshot", "snapshot_date") <= days)
+
+
 def trailing_history(fact: DataFrame, days: int = HISTORY_DAYS) -> DataFrame:
     """The fares seen 1 to `days` days before each itinerary's `latest_snapshot`."""
-    fares = by_group_size(dated_fares(fact), ITINERARY, _with_latest_in_task, _with_latest_joined)
-    return fares.where(F.datediff("latest_snapshot", "snapshot_date").between(1, days))
+    recent = recent_fares(dated_fares(fact), days)
+    return recent.where(F.col("snapshot_date") < F.col("latest_snapshot"))
 
 
 def buy_wait_rule(
@@ -152,15 +158,20 @@ def price_alerts(fact: DataFrame, k: int = 10) -> DataFrame:
     return alerts.withColumn("stdev", stdev_of[F.col("route")])
 
 
+def distinct_requests(requests: DataFrame) -> DataFrame:
+    """Each request once, with its route in the form that the fact table has."""
+    typed = requests.withColumn("route", normalize_code(F.col("route")))
+    return typed.select("request_id", "asked_on", *ITINERARY).distinct()
+
+
 def answer_requests(requests: DataFrame, fact: DataFrame) -> DataFrame:
     """Answer each traveller from the fares that were known on the day of the question.
 
     A request for an itinerary that had not been seen by then gets no row.
     """
-    typed = requests.withColumn("route", normalize_code(F.col("route")))
-    asked = typed.select("request_id", "asked_on", *ITINERARY)
+    asked = distinct_requests(requests)
     advice = daily_advice(fact, among=asked)
-    answers = asof_join(asked.distinct(), advice, ITINERARY, "asked_on", "latest_snapshot", "inner")
+    answers = asof_join(asked, advice, ITINERARY, "asked_on", "latest_snapshot", "inner")
     return answers.select("request_id", "asked_on", *ADVICE_COLUMNS)
 
 

@@ -39,6 +39,19 @@ def merge_fares(stored: DataFrame, batch: DataFrame) -> DataFrame:
     return both.withColumns(merged).select(*FACT.names, F.isnull("old").alias("is_new"))
 
 
+def fare_changes(before: DataFrame, after: DataFrame) -> DataFrame:
+    """Each fare of two versions of a fact table, with its last file and its `change`."""
+    both = join_null_safe(
+        before.select(*FARE_KEY, F.col("source_name").alias("old")),
+        after.select(*FARE_KEY, F.col("source_name").alias("new")),
+        FARE_KEY,
+        "full",
+    )
+    change = F.when(F.isnull("old"), "added").when(F.isnull("new"), "withdrawn").otherwise("kept")
+    source_name = F.coalesce("new", "old").alias("source_name")
+    return both.select(*FARE_KEY, source_name, change.alias("change"))
+
+
 def merge_latest_fares(stored: DataFrame, batch: DataFrame) -> DataFrame:
     """Update a `latest_fare` table by a batch; `action` is `inserted`, `updated` or `kept`."""
     winners = latest_fare(stored.unionByName(dated_fares(batch)))

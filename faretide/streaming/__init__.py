@@ -1,4 +1,4 @@
-"""Incremental jobs on Structured Streaming.
+"""Incremental jobs, most of them on Structured Streaming.
 
 Each job processes the files that have arrived in its source folder since its last run, and then
 stops. There are no watermarks: a fare counts however late it comes. Spark repeats a batch that was

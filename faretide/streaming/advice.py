@@ -1,9 +1,14 @@
-"""Keeping daily averages and Buy/Wait advice current as fares arrive."""
+"""Keeping daily averages and Buy/Wait advice current as fares arrive.
+
+All state lies in tables with a partition per day, and a batch reads and rewrites only the days that
+it has rows for. Stored rows carry the number of their batch, so that a repeated one is not counted
+twice. A target therefore belongs to one progress folder.
+"""
 
 from __future__ import annotations
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
@@ -12,16 +17,26 @@ from pyspark.sql import functions as F
 from faretide import schemas
 from faretide.models.scoring import score_buy_wait
 from faretide.operators import advice, features
-from faretide.operators.cleaning import prepare_model_input, unreadable_model_input
-from faretide.operators.joins import join_null_safe
-from faretide.operators.reports import daily_average_series
-from faretide.schemas import DATE, DOUBLE, ITINERARY, LONG, MODEL_ITINERARY, TEXT, table_of
+from faretide.operators.cleaning import prepare_model_input, rename_aliases, unreadable_model_input
+from faretide.schemas import DATE, DOUBLE, FACT, ITINERARY, LONG, MODEL_ITINERARY, TEXT, table_of
 from faretide.sources.files import write_parquet
-from faretide.sources.partitioned import MONTH, PartitionedTable, monthly_table, with_month
-from faretide.streaming.runner import process_available, read_arrivals
+from faretide.sources.partitioned import PartitionedTable
+from faretide.streaming.runner import process_arrivals
 
 log = logging.getLogger(__name__)
 
+ROUTE_PRICES = table_of(
+    route=TEXT,
+    search_date=DATE,
+    n=LONG,
+    day_avg=DOUBLE,
+    n_priced=LONG,
+    price_sum=DOUBLE,
+    batch_id=LONG,
+)
+RULE_HISTORY = table_of(
+    route=TEXT, depart_date=DATE, snapshot_date=DATE, price=DOUBLE, batch_id=LONG
+)
 RULE_ADVICE = table_of(
     route=TEXT,
     depart_date=DATE,
@@ -40,35 +55,39 @@ MODEL_ADVICE = table_of(
 )
 
 
-def _upsert(
-    table: PartitionedTable, batch: DataFrame, rows: DataFrame, keys: Sequence[str]
-) -> None:
-    """Replace the stored rows that share their keys with `batch` by `rows`."""
-
-    def combine(stored: DataFrame, changed: DataFrame) -> DataFrame:
-        others = join_null_safe(stored, changed.select(*keys).distinct(), keys, "anti")
-        return others.unionByName(rows)
-
-    table.merge(batch, combine)
-
-
 def stream_route_prices(
     spark: SparkSession, source: str, target: str, progress: str, files_per_batch: int | None = None
 ) -> DataFrame:
     """Maintain each route's daily average fare from arriving fact rows.
 
-    Spark keeps one running mean per route and day, and the changed ones are upserted after each
-    batch. Returns the stored table.
+    The table holds the sum and the counts behind each average. Returns the averages.
     """
-    fares = read_arrivals(spark, source, schemas.FACT, files_per_batch)
-    averages = with_month(daily_average_series(fares), "search_date")
-    table = PartitionedTable(spark, target, averages.schema, MONTH)
-
-    def store(changed: DataFrame, _: int) -> None:
-        _upsert(table, changed, changed, ["route", "search_date"])
-
-    process_available(averages, progress, store)
-    return table.read().drop(MONTH)
+    table = PartitionedTable(spark, target, ROUTE_PRICES, "search_date")
+    key = ["route", "search_date"]
+    totals = {"n": F.count("*"), "n_priced": F.count("price"), "price_sum": F.sum("price")}
+
+    def total(fares: DataFrame) -> DataFrame:
+        return fares.groupBy(*key).agg(*[measure.alias(name) for name, measure in totals.items()])
+
+    def add(batch: DataFrame, batch_id: int) -> None:
+        def combine(stored: DataFrame, new: DataFrame) -> DataFrame:
+            is_stored = F.isnotnull("batch_id")
+            is_repeat = F.bool_or(F.col("batch_id") == batch_id)
+            sums = [
+                F.when(
+                    is_repeat, F.sum(F.when(is_stored, F.col(name)))
+                ).otherwise(F.sum(name)).alias(name)
+                for name in totals
+            ]
+            last_batch = F.max(F.coalesce("batch_id", F.lit(batch_id))).alias("batch_id")
+            both = stored.unionByName(new, allowMissingColumns=True)
+            summed = both.groupBy(*key).agg(*sums, last_batch)
+            return summed.withColumn("day_avg", F.try_divide("price_sum", "n_priced"))
+
+        table.merge(batch, combine)
+
+    process_arrivals(spark, source, FACT, progress, files_per_batch, total, add)
+    return table.read().select(*key, "n", "day_avg")
 
 
 def stream_rule_advice(
@@ -82,30 +101,23 @@ def stream_rule_advice(
 ) -> DataFrame:
     """Keep the rule's BUY or WAIT current for every itinerary, from arriving fact rows.
 
-    Prices are logged with the progress, in a folder per batch that a repeated batch overwrites.
-    Advice looks back at most `days` days from the oldest fare of a batch, so older parts of the log
-    are not read. Returns all advice.
+    Only the prices up to `days` days before an itinerary's latest snapshot are kept with the
+    progress; an older one can never count again. Returns all advice.
     """
-    history = f"{progress}/history"
-    table = monthly_table(spark, target, RULE_ADVICE)
+    history = PartitionedTable(spark, f"{progress}/history", RULE_HISTORY, "depart_date")
+    table = PartitionedTable(spark, target, RULE_ADVICE, "depart_date")
 
-    def advise(batch: DataFrame, batch_id: int) -> None:
-        (oldest,) = batch.agg(F.min("snapshot_date")).first()
-        if oldest is None:
-            return
-        logged = with_month(batch, "snapshot_date")
-        logged.write.mode("overwrite").partitionBy(MONTH).parquet(f"{history}/batch_id={batch_id}")
+    def still_needed(fares: DataFrame) -> DataFrame:
+        return advice.recent_fares(fares, days).drop("latest_snapshot")
 
-        since = F.date_sub(F.lit(oldest), days)
-        is_recent = (F.col(MONTH) >= F.trunc(since, "month")) & (F.col("snapshot_date") >= since)
-        recent = spark.read.schema(logged.schema).parquet(history).where(is_recent)
-        renewed = advice.buy_wait_rule(recent, days=days, ratio=ratio, among=batch)
-        by_departure = [with_month(rows, "depart_date") for rows in (batch, renewed)]
-        _upsert(table, *by_departure, ITINERARY)
+    def advise(fares: DataFrame, batch_id: int) -> None:
+        known = _remember(history, fares, batch_id, still_needed)
+        renewed = advice.buy_wait_rule(known, days=days, ratio=ratio, among=fares)
+        _upsert(table, fares, renewed, ITINERARY)
 
-    fares = advice.dated_fares(read_arrivals(spark, source, schemas.FACT, files_per_batch))
-    process_available(with_month(fares, "depart_date"), f"{progress}/stream", advise)
-    return table.read().drop(MONTH)
+    stream = f"{progress}/stream"
+    process_arrivals(spark, source, FACT, stream, files_per_batch, advice.dated_fares, advise)
+    return table.read()
 
 
 def stream_model_advice(
@@ -123,26 +135,47 @@ def stream_model_advice(
     date go to a folder per batch under `quarantine`. Returns all advice.
     """
     fitted = PipelineModel.load(model)
-    history = monthly_table(spark, f"{progress}/history", MODEL_HISTORY)
-    table = monthly_table(spark, target, MODEL_ADVICE)
+    history = PartitionedTable(spark, f"{progress}/history", MODEL_HISTORY, "depart_date")
+    table = PartitionedTable(spark, target, MODEL_ADVICE, "depart_date")
 
     def advise(checks: DataFrame, batch_id: int) -> None:
         set_aside = f"{quarantine}/batch_id={batch_id}"
         if n_unreadable := write_parquet(unreadable_model_input(checks), set_aside).count():
             log.warning("%d checks have an unreadable date; see %s", n_unreadable, set_aside)
-        fares = with_month(prepare_model_input(checks), "depart_date")
+        fares = prepare_model_input(checks)
+        changed = fares.select(*MODEL_ITINERARY).distinct()
+        known = _remember(history, fares, batch_id, features.last_fares)
+        newest = features.latest_features(known.join(changed, list(MODEL_ITINERARY), "semi"))
+        scored = score_buy_wait(newest, fitted).select(*MODEL_ADVICE.names)
+        _upsert(table, fares, scored, MODEL_ITINERARY)
 
-        def remember(stored: DataFrame, new: DataFrame) -> DataFrame:
-            # A repeated batch replaces its own rows, and so is not counted twice.
-            others = stored.where(F.col("batch_id") != batch_id)
-            numbered = new.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
-            return features.last_fares(others.unionByName(numbered))
+    stream, schema = f"{progress}/stream", schemas.FARE_CHECKS
+    process_arrivals(spark, source, schema, stream, files_per_batch, rename_aliases, advise)
+    return table.read()
 
-        changed = fares.select(*MODEL_ITINERARY).distinct()
-        known = history.merge(fares, remember).join(changed, list(MODEL_ITINERARY), "semi")
-        scored = score_buy_wait(features.latest_features(known), fitted).select(*MODEL_ADVICE.names)
-        _upsert(table, fares, with_month(scored, "depart_date"), MODEL_ITINERARY)
 
-    arrivals = read_arrivals(spark, source, schemas.FARE_CHECKS, files_per_batch)
-    process_available(arrivals, f"{progress}/stream", advise)
-    return table.read().drop(MONTH)
+def _remember(
+    history: PartitionedTable,
+    fares: DataFrame,
+    batch_id: int,
+    still_needed: Callable[[DataFrame], DataFrame],
+) -> DataFrame:
+    """Add a batch to a history and trim that. Returns the partitions that the batch touched."""
+
+    def combine(stored: DataFrame, new: DataFrame) -> DataFrame:
+        numbered = new.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
+        return still_needed(stored.where(F.col("batch_id") != batch_id).unionByName(numbered))
+
+    return history.merge(fares, combine)
+
+
+def _upsert(
+    table: PartitionedTable, batch: DataFrame, rows: DataFrame, keys: Sequence[str]
+) -> None:
+    """Replace the stored rows that share their keys with `batch` by `rows`."""
+
+    def combine(stored: DataFrame, changed: DataFrame) -> DataFrame:
+        others = stored.join(changed.select(*keys).distinct(), list(keys), "anti")
+        return others.unionByName(rows)
+
+    table.merge(batch, combine)

@@ -12,10 +12,9 @@ from faretide.functions.text import date_in_name
 from faretide.operators import collection, landed_files
 from faretide.operators.cleaning import dedupe_fares, type_fares
 from faretide.operators.merging import unseen_fares
-from faretide.scratch import materialize
+from faretide.schemas import empty_table
 from faretide.sources.partitioned import PartitionedTable, fact_table
-from faretide.sources.snapshots import merge_snapshot_files
-from faretide.streaming.runner import process_available, read_arrivals, read_arriving_paths
+from faretide.streaming.runner import process_arrivals
 
 log = logging.getLogger(__name__)
 
@@ -33,14 +32,16 @@ def stream_responses(
     The target holds the latest response of each route and day with its fares. Failed responses are
     held too, so that an older one cannot come back. Returns all snapshot rows.
     """
-    arrivals = read_arrivals(spark, source, schemas.PRICE_RESPONSES, files_per_batch)
-    answers = collection.with_fares(arrivals, days_ahead)
-    table = PartitionedTable(spark, target, answers.schema, "search_date")
+    schema = schemas.PRICE_RESPONSES
+
+    def parse(responses: DataFrame) -> DataFrame:
+        return collection.with_fares(responses, days_ahead)
 
     def upsert(batch: DataFrame, _: int) -> None:
         table.merge(batch, lambda stored, new: collection.latest_responses(stored.unionByName(new)))
 
-    process_available(answers, progress, upsert)
+    table = PartitionedTable(spark, target, parse(empty_table(spark, schema)).schema, "search_date")
+    process_arrivals(spark, source, schema, progress, files_per_batch, parse, upsert)
     return collection.explode_fares(table.read())
 
 
@@ -57,16 +58,19 @@ def stream_landed_files(
     The target holds the latest version of each file, partitioned by the date in its name. Rejected
     files stay there with their `missing_columns`. Returns all raw fares.
     """
-    arrivals = read_arrivals(spark, source, schemas.LANDED_FILES, files_per_batch)
-    split = landed_files.split_files(landed_files.matching_files(arrivals, pattern))
-    files = split.withColumn("snapshot_date", date_in_name(F.col("file_name")))
-    table = PartitionedTable(spark, target, files.schema, "snapshot_date")
+    schema = schemas.LANDED_FILES
+
+    def split(files: DataFrame) -> DataFrame:
+        lines = landed_files.split_files(landed_files.matching_files(files, pattern))
+        return lines.withColumn("snapshot_date", date_in_name(F.col("file_name")))
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
         _report_rejected(batch, "file_name", batch_id)
         table.merge(batch, lambda stored, new: landed_files.latest_files(stored.unionByName(new)))
 
-    process_available(files, progress, upsert)
+    stored = split(empty_table(spark, schema)).schema
+    table = PartitionedTable(spark, target, stored, "snapshot_date")
+    process_arrivals(spark, source, schema, progress, files_per_batch, split, upsert)
     return landed_files.explode_lines(table.read(), keep=["collector_id"])
 
 
@@ -78,41 +82,15 @@ def ingest_incremental(
     Each batch is checked against the stored days that it touches. The table itself is thus the
     state, and a late row is backfilled into its own day like any other. Returns the table.
     """
-    fares = type_fares(read_arrivals(spark, source, schemas.RAW_FARES, files_per_batch))
-    table = fact_table(spark, target)
-    process_available(fares, progress, lambda batch, _: _add_new_fares(table, batch))
-    return table.read()
-
-
-def ingest_snapshot_folder(
-    spark: SparkSession,
-    source: str,
-    target: str,
-    progress: str,
-    files_per_batch: int = 10_000,
-    pattern: str = landed_files.FILE_PATTERN,
-) -> DataFrame:
-    """Add the daily CSV files that have newly appeared below a folder to the stored fact table.
-
-    The stream carries only the paths of each batch, which are then merged like any folder. A path
-    is read once, so a correction must come under a new name. Returns the table.
-    """
     table = fact_table(spark, target)
 
-    def append(batch: DataFrame, batch_id: int) -> None:
-        if paths := [row.path for row in batch.collect()]:
-            merged = merge_snapshot_files(spark, paths, pattern)
-            _report_rejected(merged.rejected, "file", batch_id)
-            _add_new_fares(table, materialize(type_fares(merged.fares)))
+    def add(fares: DataFrame, _: int) -> None:
+        table.insert(fares, lambda stored, new: unseen_fares(stored, dedupe_fares(new)))
 
-    process_available(read_arriving_paths(spark, source, files_per_batch), progress, append)
+    process_arrivals(spark, source, schemas.RAW_FARES, progress, files_per_batch, type_fares, add)
     return table.read()
 
 
-def _add_new_fares(table: PartitionedTable, fares: DataFrame) -> None:
-    table.insert(fares, lambda stored, new: unseen_fares(stored, dedupe_fares(new)))
-
-
 def _report_rejected(files: DataFrame, name: str, batch_id: int) -> None:
     example = F.min(F.concat_ws(" lacks ", name, "missing_columns"))
     n, first = files.where(F.isnotnull("missing_columns")).agg(F.count("*"), example).first()

@@ -8,6 +8,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 
 from faretide.scratch import scratch_path
+from faretide.sources.csv_records import listed_files
 
 
 class Replay(NamedTuple):
@@ -21,5 +22,5 @@ def replay(df: DataFrame, batches: int = 3) -> Replay:
     source = scratch_path(spark, "landing")
     wanted_files = max(batches, spark.sparkContext.defaultParallelism)
     df.write.option("maxRecordsPerFile", math.ceil(df.count() / wanted_files)).parquet(source)
-    n_files = len(spark.read.schema(df.schema).parquet(source).inputFiles())
+    n_files = listed_files(spark.read.schema(df.schema).parquet(source)).count()
     return Replay(source, math.ceil(n_files / batches))

@@ -1,56 +1,65 @@
-"""Reading a landing folder as a stream, and running a job over what has arrived."""
+"""Running a job over what has arrived in a landing folder."""
 
 from __future__ import annotations
 
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
-from faretide.scratch import scratch_path
-from faretide.sources.files import CSV_OPTIONS
+from faretide.operators.cleaning import parse_as
+from faretide.schemas import empty_table
+from faretide.scratch import materialize, scope
+from faretide.sources.csv_records import scanned_file
+from faretide.sources.files import literal_path, read_csv_text
 
 BatchHandler = Callable[[DataFrame, int], None]
 
+MAX_CSV_FILES_PER_BATCH = 10_000
 
-def _reader(spark: SparkSession, files_per_batch: int | None) -> DataStreamReader:
-    limit = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {}
-    # By default Spark passes over a file that is dated a week before the newest one it has seen.
-    return spark.readStream.options(maxFileAge="36500d", **limit)
-
-
-def read_arrivals(
-    spark: SparkSession, source: str, schema: StructType, files_per_batch: int | None = None
-) -> DataFrame:
-    """A stream of the rows that land in a folder: CSV if its name ends in `.csv`, else Parquet."""
-    reader = _reader(spark, files_per_batch).schema(schema)
-    if source.rstrip("/").endswith(".csv"):
-        return reader.options(**CSV_OPTIONS, multiLine=True, enforceSchema=False).csv(source)
-    return reader.parquet(source)
-
+_LISTING = "path string, modificationTime timestamp, length bigint, content binary"
 
-def read_arriving_paths(spark: SparkSession, source: str, files_per_batch: int) -> DataFrame:
-    """A stream with the `path` of each file that lands below a folder, its wildcards escaped."""
-    listing = "path string, modificationTime timestamp, length bigint, content binary"
-    files = _reader(spark, files_per_batch).format("binaryFile").schema(listing)
-    escaped = F.regexp_replace("path", r"[\\*?\[\]{}]", r"\\$0")
-    return files.load(source, recursiveFileLookup=True).select(escaped.alias("path"))
 
+def process_arrivals(
+    spark: SparkSession,
+    source: str,
+    schema: StructType,
+    progress: str,
+    files_per_batch: int | None,
+    prepare: Callable[[DataFrame], DataFrame],
+    handle: BatchHandler,
+) -> None:
+    """Pass each new batch of rows and its number to `handle`, until the folder is used up.
 
-def process_available(stream: DataFrame, progress: str, handle: BatchHandler) -> None:
-    """Pass each new batch and its number to `handle`, and return when the input is used up.
-
-    `progress` is the folder in which Spark remembers what it has processed. A batch is stored
-    before it is handed over, so `handle` can read it many times for the price of computing it once.
+    The folder holds CSV if its name ends in `.csv`, and else Parquet. For CSV the stream carries
+    only paths, so that the files are read exactly as a batch job reads them. `progress` is where
+    Spark remembers what it has processed. What `prepare` makes of a batch is stored before it is
+    handed over, and is removed afterwards along with all other intermediate tables of the batch.
     """
-    spark = stream.sparkSession
-    current = scratch_path(spark, "batch")
+    is_csv = source.rstrip("/").endswith(".csv")
+
+    def rows_of(batch: DataFrame) -> DataFrame:
+        if not is_csv:
+            return batch
+        paths = [path for (path,) in batch.collect()]
+        return parse_as(
+            read_csv_text(spark, paths), schema
+        ) if paths else empty_table(spark, schema)
 
+    @scope()
     def store_and_handle(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(current)
-        handle(spark.read.schema(batch.schema).parquet(current), batch_id)
+        handle(materialize(prepare(rows_of(batch)), read_by=spark), batch_id)
 
-    writer = stream.writeStream.outputMode("update").option("checkpointLocation", progress)
+    # By default Spark passes over a file that is dated a week before the newest one it has seen.
+    reader = spark.readStream.option("maxFileAge", "36500d")
+    if is_csv:
+        limit = min(files_per_batch or MAX_CSV_FILES_PER_BATCH, MAX_CSV_FILES_PER_BATCH)
+        listing = reader.format("binaryFile").schema(_LISTING).load(
+            source, maxFilesPerTrigger=limit
+        )
+        stream = listing.select(literal_path(scanned_file()).alias("path"))
+    else:
+        limits = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {}
+        stream = reader.options(**limits).schema(schema).parquet(source)
+    writer = stream.writeStream.option("checkpointLocation", progress)
     writer.foreachBatch(store_and_handle).trigger(availableNow=True).start().awaitTermination()

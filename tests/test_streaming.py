@@ -15,8 +15,9 @@ from faretide.models.scoring import score_buy_wait
 from faretide.operators import cleaning, features
 from faretide.plans import streams, streams_sql
 from faretide.plans.ingest_sql import BUILD_FACT_TABLE_SQL
-from faretide.streaming import advice, ingest, runner
-from tests.helpers import arrow_table, assert_matches_sql, assert_rows, day, fare
+from faretide.sources.partitioned import PartitionedTable
+from faretide.streaming import advice, folders, ingest, runner
+from tests.helpers import arrow_table, assert_matches_sql, assert_rows, column, day, fare
 from tests.odd_tables import SCHEMAS, odd_rows
 
 FACT_WITHOUT_FILE_NAMES = f"SELECT * EXCLUDE (source_name) FROM ({BUILD_FACT_TABLE_SQL})"
@@ -36,12 +37,14 @@ def places(tmp_path):
 def run_with_a_stop(spark, places, monkeypatch):
     """Feed a table in shuffled halves. The job applies the first, but stops before noting that."""
 
-    def stop_after_applying(stream, progress, handle):
+    def stop_after_applying(*arguments):
+        *arguments, handle = arguments
+
         def handle_and_stop(batch, batch_id):
             handle(batch, batch_id)
             raise InterruptedError("stopped by the test")
 
-        runner.process_available(stream, progress, handle_and_stop)
+        runner.process_arrivals(*arguments, handle_and_stop)
 
     def run(job, table, **arguments):
         rows = odd_rows()[table]
@@ -49,7 +52,7 @@ def run_with_a_stop(spark, places, monkeypatch):
         land(Path(places["source"]), rows[::2], SCHEMAS[table])
         with monkeypatch.context() as patch:
             for module in (advice, ingest):
-                patch.setattr(module, "process_available", stop_after_applying)
+                patch.setattr(module, "process_arrivals", stop_after_applying)
             with pytest.raises(StreamingQueryException, match="stopped by the test"):
                 job(spark, **places, **arguments)
         land(Path(places["source"]), rows[1::2], SCHEMAS[table])
@@ -109,6 +112,40 @@ def test_late_fares_count_within_the_moving_history(spark, places):
     assert arrive(fare(70, 80.0)) == (day(70), 80.0, 94.5, "BUY")
 
 
+def parquet_files(folder):
+    return set(Path(folder).glob("*=*/*.parquet"))
+
+
+def test_a_late_fare_touches_only_its_departure_and_old_prices_are_let_go(spark, places):
+    history = f"{places['progress']}/history"
+    fares = [fare(d, 100.0, departs=departs) for d in range(100) for departs in (200, 201)]
+    land(Path(places["source"]), fares, schemas.FACT)
+    advice.stream_rule_advice(spark, **places)
+    assert spark.read.parquet(history).count() == 2 * 31
+
+    # Reading the history of the other departure would now fail.
+    for path in Path(history).glob(f"depart_date={day(201)}/*.parquet"):
+        path.write_bytes(b"PAR1" + bytes(40) + path.read_bytes()[44:])
+        path.with_name(f".{path.name}.crc").write_bytes(b"")
+    before = parquet_files(history) | parquet_files(places["target"])
+    land(Path(places["source"]), [fare(80, 5.0), fare(3, 5.0)], schemas.FACT)
+    advice.stream_rule_advice(spark, **places)
+    changed = before ^ (parquet_files(history) | parquet_files(places["target"]))
+    assert {path.parent.name for path in changed} == {f"depart_date={day(200)}"}
+    assert spark.read.parquet(f"{history}/depart_date={day(200)}").count() == 32
+
+
+def test_a_late_fare_rewrites_only_the_average_of_its_day(spark, places):
+    land(Path(places["source"]), [fare(d, 100.0) for d in range(3)], schemas.FACT)
+    advice.stream_route_prices(spark, **places)
+    before = parquet_files(places["target"])
+    land(Path(places["source"]), [fare(1, 50.0), fare(1, None)], schemas.FACT)
+    averages = advice.stream_route_prices(spark, **places).drop("route")
+    assert_rows(averages, [(day(0), 1, 100.0), (day(1), 3, 75.0), (day(2), 1, 100.0)])
+    changed = before ^ parquet_files(places["target"])
+    assert {path.parent.name for path in changed} == {f"search_date={day(1)}"}
+
+
 def test_merged_exports_are_ingested_however_old_their_files(spark, places, tmp_path):
     source = tmp_path / "exports.csv"
     source.mkdir()
@@ -127,7 +164,7 @@ def test_daily_csv_files_are_ingested_as_they_land(spark, places):
 
     def arrive(name, content):
         (source / name).write_text(content)
-        return ingest.ingest_snapshot_folder(spark, **places)
+        return folders.ingest_snapshot_folder(spark, **places)
 
     header = ",".join(schemas.SNAPSHOT.names)
     first = arrive(f"flight_prices_{day(9)}.csv", f"{header}\nAAA,BBB,{day(9)},{day(200)},1\n")
@@ -136,4 +173,63 @@ def test_daily_csv_files_are_ingested_as_they_land(spark, places):
 
     reordered = f"price,depart_date,search_date,destination,origin\n2,{day(200)},{day(0)},BBB,AAA\n"
     arrive(f"flight_prices_{day(0)}.csv", reordered)
-    assert_rows(arrive(f"flight_prices_{day(0)} [1].csv", reordered), [fare(9, 1.0), fare(0, 2.0)])
+    # As in a full rebuild, the fare takes the name that sorts first, though that file came later.
+    copy = f"flight_prices_{day(0)} [1].csv"
+    renamed = (*fare(0, 2.0)[:5], copy, *fare(0, 2.0)[6:])
+    assert_rows(arrive(copy, reordered), [fare(9, 1.0), renamed])
+
+
+@pytest.fixture
+def write_day(places):
+    def write(collector, seen, *prices, header=",".join(schemas.SNAPSHOT.names)):
+        path = Path(places["source"]) / collector / f"flight_prices_{day(seen)}.csv"
+        path.parent.mkdir(parents=True, exist_ok=True)
+        lines = [f"AAA,BBB,{day(seen)},{day(200)},{price}" for price in prices]
+        path.write_text("\n".join([header, *lines]))
+        return path
+
+    return write
+
+
+def test_a_rewritten_file_replaces_its_fares(spark, places, write_day):
+    write_day("a", 0, 100, 150)
+    write_day("b", 0, 150)
+    write_day("a", 1, 110)
+    write_day("a", 2, 120)
+    untouched = write_day("a", 3, 130)
+    folders.ingest_snapshot_folder(spark, **places)
+
+    write_day("a", 0, 200, 300)
+    write_day("a", 1, header="")
+    write_day("a", 2, 121, header="origin,destination,search_date,depart_date,fare")
+    # With its size and time as before, this change shows only if the file is read again.
+    stamp = untouched.stat().st_mtime_ns
+    os.utime(write_day("a", 3, 999), ns=(stamp, stamp))
+
+    changes = dict(folders.apply_file_reruns(spark, **places).select("price", "change").collect())
+    wanted = {"kept": (130, 150), "added": (200, 300), "withdrawn": (100, 110, 120)}
+    assert changes == {price: change for change, prices in wanted.items() for price in prices}
+    rejected = folders.rejected_files(spark, places["progress"])
+    assert column(rejected, "missing_columns", "file") == [
+        ",".join(schemas.SNAPSHOT.names),
+        "price",
+    ]
+    assert column(folders.apply_file_reruns(spark, **places), "change") == ["kept"] * 4
+
+
+def test_a_version_that_was_half_ingested_is_still_withdrawn(spark, places, write_day, monkeypatch):
+    merge = PartitionedTable.merge
+
+    def stop_before_noting_the_files(table, *arguments):
+        if table.path.endswith("/files"):
+            raise InterruptedError
+        return merge(table, *arguments)
+
+    write_day("a", 0, 100)
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(PartitionedTable, "merge", stop_before_noting_the_files)
+        folders.ingest_snapshot_folder(spark, **places)
+    write_day("a", 0, 200)
+    write_day("b", 0, 300)
+    fact = folders.ingest_snapshot_folder(spark, **places, files_per_batch=1)
+    assert_rows(fact, [fare(0, 200.0), fare(0, 300.0)])
