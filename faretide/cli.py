@@ -13,6 +13,7 @@ from pathlib import Path
 from pyspark.sql import SparkSession
 
 from faretide.jobs import (
+    advise,
     classifier,
     collect,
     effects,
@@ -27,7 +28,7 @@ from faretide.jobs import (
 from faretide.plans.catalog import all_queries
 from faretide.session import build_session
 from faretide.sources.files import write_csv, write_parquet
-from faretide.streaming import advice, ingest
+from faretide.streaming import advice, folders, ingest
 
 
 def run_query(spark: SparkSession, name: str, data_dir: str, output: str | None = None) -> None:
@@ -54,6 +55,7 @@ JOBS: dict[str, Callable[..., object]] = {
     "upsert-latest": maintenance.upsert_latest_fares,
     "refresh": refresh.daily_refresh,
     "column-types": quality.export_column_types,
+    "profile-raw": quality.profile_raw_fares,
     "profile": quality.export_profile,
     "reports": reporting.business_reports,
     "files-to-reports": reporting.files_to_reports,
@@ -68,10 +70,13 @@ JOBS: dict[str, Callable[..., object]] = {
     "split": classifier.export_time_split,
     "train": classifier.train_models,
     "score": classifier.score_fares,
+    "evaluate": classifier.evaluate_saved_models,
+    "advise": advise.advise_travellers,
     "stream-responses": ingest.stream_responses,
     "stream-files": ingest.stream_landed_files,
     "stream-fares": ingest.ingest_incremental,
-    "stream-folder": ingest.ingest_snapshot_folder,
+    "stream-folder": folders.ingest_snapshot_folder,
+    "apply-reruns": folders.apply_file_reruns,
     "stream-route-prices": advice.stream_route_prices,
     "stream-rule": advice.stream_rule_advice,
     "stream-model": advice.stream_model_advice,

@@ -3,20 +3,23 @@
 from __future__ import annotations
 
 import logging
+from functools import partial
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from faretide.models import classifiers
 from faretide.models.inspection import forest_importances, logistic_coefficients
 from faretide.models.scoring import WAIT_THRESHOLD, score_buy_wait
-from faretide.models.validation import compare_models
+from faretide.models.validation import ALWAYS_BUY, full_report
 from faretide.operators import features
-from faretide.operators.cleaning import prepare_model_input, unreadable_model_input
+from faretide.operators.cleaning import prepare_model_input, union_snapshots, unreadable_model_input
+from faretide.operators.evaluation import BUY, WAIT
 from faretide.operators.features import DROP, HORIZON_DAYS
 from faretide.operators.splits import TRAIN_FRACTION, split_summary, time_split, train_and_test
 from faretide.schemas import MODEL_INPUT
-from faretide.scratch import materialize
+from faretide.scratch import materialize, scope, stores_result
 from faretide.sources.files import export_csv, write_csv, write_parquet
 from faretide.sources.tables import protect_source, read_dataset
 
@@ -56,6 +59,7 @@ def split_model_table(
     return time_split(table, train_fraction, embargo_days)
 
 
+@stores_result
 def export_time_split(
     spark: SparkSession,
     source: str,
@@ -71,6 +75,7 @@ def export_time_split(
     return split_summary(split.drop("split"), train_fraction, horizon_days)
 
 
+@scope()
 def train_models(
     spark: SparkSession,
     source: str,
@@ -80,14 +85,15 @@ def train_models(
     train_fraction: float = TRAIN_FRACTION,
     embargo_days: int = 0,
     trees: int = classifiers.TREES,
-    max_depth: int = classifiers.MAX_DEPTH,
+    max_depth: int | None = None,
+    rows_per_tree: int = classifiers.ROWS_PER_TREE,
     strict: bool = False,
 ) -> DataFrame:
     """Fit both classifiers on earlier dates, and compare them with always buying on later ones.
 
     The models are saved as `logistic` and `forest` under `output`, beside exports of their
-    coefficients and importances. With `strict`, an unreadable date stops the job. Returns the
-    comparison.
+    coefficients, importances and comparison. A tree draws at most `rows_per_tree` rows. With
+    `strict`, an unreadable date stops the job. Returns the comparison, without its averages.
     """
     fares = prepare_model_input(read_dataset(spark, source), strict)
     split = split_model_table(fares, horizon_days, drop, train_fraction, embargo_days)
@@ -95,18 +101,56 @@ def train_models(
         log.info("%s: label %d on %d rows, a share of %.3f", *row)
 
     train, test = train_and_test(split)
-    log.info("the forest's %d trees are limited to a depth of %d", trees, max_depth)
+    grow = partial(
+        classifiers.train_forest, trees=trees, max_depth=max_depth, rows_per_tree=rows_per_tree
+    )
     models = {
-        "logistic": classifiers.train_logistic(train),
-        "forest": classifiers.train_forest(train, trees, max_depth=max_depth),
+        "logistic": classifiers.fit_or_constant(classifiers.train_logistic, train),
+        "forest": classifiers.fit_or_constant(grow, train),
     }
     for name, model in models.items():
         model.write().overwrite().save(f"{output}/{name}")
     write_csv(logistic_coefficients(spark, models["logistic"]), f"{output}/coefficients.csv")
     write_csv(forest_importances(spark, models["forest"]), f"{output}/importances.csv")
-    return export_csv(compare_models(test, models), f"{output}/model_comparison.csv")
+    report = export_csv(full_report(test, models), f"{output}/model_comparison.csv")
+    return report.where(F.col("label").isin(BUY, WAIT))
 
 
+@scope()
+def evaluate_saved_models(
+    spark: SparkSession,
+    models: str,
+    source: str,
+    checks: str,
+    output: str,
+    horizon_days: int = HORIZON_DAYS,
+    drop: float = DROP,
+    train_fraction: float = TRAIN_FRACTION,
+) -> DataFrame:
+    """Check whether the saved classifiers hold up on fares that are newer than their training.
+
+    `models` is the output of the training job, whose settings must be given again. The `test`
+    dataset is the held-out end of the fare history, and `checks` are later fares, labelled from
+    themselves. A model that never saw both labels is left out. Returns the exported report.
+    """
+    saved = {name: PipelineModel.load(f"{models}/{name}") for name in ("logistic", "forest")}
+    fitted = {name: model for name, model in saved.items() if classifiers.has_learned(model)}
+    if "forest" in fitted:
+        log.info("the forest reached a depth of %d", classifiers.forest_depth(fitted["forest"]))
+    history = split_model_table(read_dataset(spark, source), horizon_days, drop, train_fraction)
+    datasets = {
+        "test": train_and_test(history)[1],
+        "checks": features.model_table(read_dataset(spark, checks), horizon_days, drop),
+    }
+    report = union_snapshots(
+        full_report(rows, fitted).select(F.lit(name).alias("dataset"), "*")
+        for name, rows in datasets.items()
+    )
+    ordered = report.where(F.col("model") != ALWAYS_BUY).orderBy("dataset", "model", "label")
+    return export_csv(ordered, f"{output}/model_evaluation.csv")
+
+
+@scope()
 def score_fares(
     spark: SparkSession,
     model: str,

@@ -1 +1 @@
-"""The Buy/Wait classifiers, fitted and applied with MLlib."""
+"""The Buy/Wait classifiers, as Spark ML pipelines."""

@@ -1,4 +1,4 @@
-"""What the fitted classifiers have learned, as tables."""
+"""What the fitted classifiers have learned, as tables; no rows for one that learned nothing."""
 
 from __future__ import annotations
 
@@ -8,7 +8,9 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from faretide.models.classifiers import has_learned
 from faretide.operators.features import FEATURES
+from faretide.schemas import DOUBLE, INT, TEXT, empty_table, table_of
 
 
 def _ascending(
@@ -25,6 +27,8 @@ def _ascending(
 
 def logistic_coefficients(spark: SparkSession, model: PipelineModel) -> DataFrame:
     """The intercept and the coefficient of each z-score, ascending. Positive ones favour Wait."""
+    if not has_learned(model):
+        return empty_table(spark, table_of(feature=TEXT, coefficient=DOUBLE, odds_ratio=DOUBLE))
     fitted = model.stages[-1]
     values = [*fitted.coefficients, fitted.intercept]
     table = _ascending(spark, [*FEATURES, "intercept"], values, "coefficient")
@@ -33,6 +37,8 @@ def logistic_coefficients(spark: SparkSession, model: PipelineModel) -> DataFram
 
 def forest_importances(spark: SparkSession, model: PipelineModel) -> DataFrame:
     """Each feature's share of the decrease in Gini impurity, ranked from the least important."""
-    shares = model.stages[-1].featureImportances.toArray()
+    if not has_learned(model):
+        return empty_table(spark, table_of(feature=TEXT, importance=DOUBLE, importance_rank=INT))
+    shares = model.stages[-1].importances
     table = _ascending(spark, FEATURES, shares, "importance")
     return table.withColumnRenamed("rank", "importance_rank")

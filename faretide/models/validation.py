@@ -19,22 +19,22 @@ from faretide.operators.splits import FOLDS, time_series_folds
 from faretide.schemas import DOUBLE, INT, empty_table, table_of
 from faretide.scratch import materialize
 
-_FOLD_SCORES = table_of(fold=INT, label_wait=INT, score=DOUBLE)
+ALWAYS_BUY = "always_buy"
 
+_FOLD_SCORES = table_of(fold=INT, label_wait=INT, score=DOUBLE)
 
-def compare_models(test: DataFrame, models: Mapping[str, PipelineModel]) -> DataFrame:
-    """Per-label measures, accuracy and ROC AUC of each model and of always buying."""
-    scores = materialize(with_probabilities(test, models).select(LABEL, *models))
-    calls = {"always_buy": F.lit(False)} | {name: F.col(name) >= WAIT_THRESHOLD for name in models}
-    report = evaluation.classification_report(scores, calls)
-    per_label = report.where(F.col("label").isin(evaluation.BUY, evaluation.WAIT))
 
-    all_scores = scores.withColumn("always_buy", F.lit(0.0))
-    stacked = all_scores.unpivot(LABEL, list(calls), "model", "score")
+def full_report(rows: DataFrame, models: Mapping[str, PipelineModel]) -> DataFrame:
+    """For each model and for always buying: both labels, their averages, accuracy and ROC AUC."""
+    scores = materialize(with_probabilities(rows, models).select(LABEL, *models))
+    calls = {ALWAYS_BUY: F.lit(False)} | {name: F.col(name) >= WAIT_THRESHOLD for name in models}
+    stacked = scores.withColumn(ALWAYS_BUY, F.lit(0.0)).unpivot(
+        LABEL, list(calls), "model", "score"
+    )
     areas = evaluation.roc_auc(stacked, by=["model"]).withColumnRenamed("auc", "roc_auc")
+    report = evaluation.classification_report(scores, calls).join(areas, "model", "left")
     measures = ("support", "precision", "recall", "f1", "accuracy", "roc_auc")
-    compared = per_label.join(areas, "model", "left").select("model", "label", *measures)
-    return compared.orderBy("model", "label")
+    return report.select("model", "label", *measures).orderBy("model", "label")
 
 
 def compare_roc_curves(test: DataFrame, models: Mapping[str, PipelineModel]) -> DataFrame:

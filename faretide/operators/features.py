@@ -91,6 +91,13 @@ def feature_table(fares: DataFrame) -> DataFrame:
     return _with_features(rolled).select(*FEATURE_TABLE_COLUMNS)
 
 
+def daily_features(fares: DataFrame) -> DataFrame:
+    """The first, and so the cheapest, `feature_table` row of each itinerary and day."""
+    rolled = with_itinerary_windows(fares, {}, ROLLING_ROWS, mark_day_openers=True)
+    is_first = F.col("opens_day") | (F.col("rolling_n") == MIN_ROLLING_ROWS)
+    return _with_features(rolled.where(is_first)).select(*FEATURE_TABLE_COLUMNS)
+
+
 def model_table(
     fact: DataFrame,
     horizon_days: int = HORIZON_DAYS,

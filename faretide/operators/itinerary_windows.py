@@ -16,14 +16,18 @@ _FARE_ORDER = (_DAY, "price")
 
 
 def with_itinerary_windows(
-    fares: DataFrame, lows: Mapping[str, tuple[int, int]], rolling_rows: int | None = None
+    fares: DataFrame,
+    lows: Mapping[str, tuple[int, int]],
+    rolling_rows: int | None = None,
+    mark_day_openers: bool = False,
 ) -> DataFrame:
     """Add measures of each fare's neighbours in time, with a single shuffle for all of them.
 
     `lows` maps a new column to a first and last day, counted from the fare's snapshot; it receives
     the itinerary's lowest price in that span. With `rolling_rows`, the columns `rolling_n`,
     `rolling_mean` and `rolling_std` describe that many fares up to and including this one, in
-    order of day and price. The itinerary and snapshot columns must not be null.
+    order of day and price, and `mark_day_openers` adds whether a fare `opens_day` in that order.
+    The itinerary and snapshot columns must not be null.
     """
 
     def whole(rows: DataFrame) -> DataFrame:
@@ -38,7 +42,8 @@ def with_itinerary_windows(
         return (_join_daily_lows(rolled, numbered, lows) if lows else rolled).drop("_copy")
 
     dated = fares.withColumn(_DAY, F.unix_date("snapshot_date"))
-    return by_group_size(dated, MODEL_ITINERARY, whole, split).drop(_DAY)
+    measured = by_group_size(dated, MODEL_ITINERARY, whole, split).drop(_DAY)
+    return measured if mark_day_openers else measured.drop("opens_day")
 
 
 def _with_rolling(
@@ -61,7 +66,8 @@ def _with_rolling(
         "rolling_mean": sum(map(F.zeroifnull, earlier), price) / n,
         "rolling_std": F.sqrt(F.try_divide(n * squares - shift * shift, n * (n - 1))),
     }
-    return fares.withColumns(lags).withColumns(stats).drop(*lags)
+    opens_day = {"opens_day": ~F.lag(_DAY).over(ordered).eqNullSafe(F.col(_DAY))}
+    return fares.withColumns(lags | opens_day).withColumns(stats).drop(*lags)
 
 
 def _lows(lows: Mapping[str, tuple[int, int]]) -> dict[str, Column]:

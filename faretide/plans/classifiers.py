@@ -4,16 +4,20 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from faretide.jobs import classifier
+from faretide.jobs import advise, classifier
 from faretide.models import inspection, scoring, validation
-from faretide.models.classifiers import UntrainableError, train_forest, train_logistic
+from faretide.models.classifiers import (
+    UntrainableError,
+    fit_or_constant,
+    train_forest,
+    train_logistic,
+)
 from faretide.operators.features import model_table
 from faretide.operators.splits import train_and_test
-from faretide.plans.data import fact, location
+from faretide.plans.data import fact, location, saved_models
 from faretide.schemas import DOUBLE, INT, MODEL_INPUT, TEXT, empty_table, table_of
 from faretide.scratch import materialize, scratch_path
 
-_COEFFICIENTS = table_of(feature=TEXT, coefficient=DOUBLE, odds_ratio=DOUBLE)
 _TEST_SCORES = table_of(
     MODEL_INPUT, pct_change_7d=DOUBLE, label_wait=INT, proba_wait=DOUBLE, decision=TEXT
 )
@@ -32,20 +36,33 @@ def train_buy_wait_models(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def score_buy_wait(spark: SparkSession, data_dir: str) -> DataFrame:
     """The advice on the fare checks of a forest that was trained on the fact table and saved."""
-    train, _ = _train_and_test(spark, data_dir)
-    model = scratch_path(spark, "forest")
-    train_forest(train).save(model)
+    model = f"{saved_models(spark, data_dir, forest=train_forest)}/forest"
     checks = location(data_dir, "fare_checks")
     return classifier.score_fares(spark, model, checks, scratch_path(spark, "scores"))
 
 
+def evaluate_saved_models(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Full reports on both saved models, for the test period and for the later fare checks."""
+    models = saved_models(spark, data_dir, logistic=train_logistic, forest=train_forest)
+    sources = [location(data_dir, table) for table in ("fares_fact", "fare_checks")]
+    return classifier.evaluate_saved_models(spark, models, *sources, scratch_path(spark, "report"))
+
+
+def advise_travellers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every traveller's question, answered by the median rule and by a saved forest."""
+    return advise.advise_travellers(
+        spark,
+        source=location(data_dir, "fares_fact"),
+        model=f"{saved_models(spark, data_dir, forest=train_forest)}/forest",
+        output=scratch_path(spark, "answers"),
+        requests=location(data_dir, "advice_requests"),
+    )
+
+
 def logistic_coefficients(spark: SparkSession, data_dir: str) -> DataFrame:
     """How each feature moves the odds of Wait; no rows if training lacks a label."""
     train, _ = _train_and_test(spark, data_dir)
-    try:
-        return inspection.logistic_coefficients(spark, train_logistic(train))
-    except UntrainableError:
-        return empty_table(spark, _COEFFICIENTS)
+    return inspection.logistic_coefficients(spark, fit_or_constant(train_logistic, train))
 
 
 def logistic_test_scores(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -58,9 +75,9 @@ def logistic_test_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def forest_importances(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The features ranked by how much the forest relies on them."""
+    """The features ranked by how much the forest relies on them; no rows without both labels."""
     train, _ = _train_and_test(spark, data_dir)
-    return inspection.forest_importances(spark, train_forest(train))
+    return inspection.forest_importances(spark, fit_or_constant(train_forest, train))
 
 
 def model_roc_comparison(spark: SparkSession, data_dir: str) -> DataFrame:

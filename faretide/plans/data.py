@@ -1,9 +1,16 @@
-"""Finding the tables of a data folder."""
+"""Finding the tables of a data folder, and fitting models on them."""
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 
+from faretide.jobs.classifier import split_model_table
+from faretide.models.classifiers import fit_or_constant
+from faretide.operators.splits import train_and_test
+from faretide.scratch import scope, scratch_path
 from faretide.sources.tables import read_fact
 
 
@@ -17,3 +24,15 @@ def load(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
 
 def fact(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_fact(spark, location(data_dir, "fares_fact"))
+
+
+@scope()
+def saved_models(
+    spark: SparkSession, data_dir: str, **fits: Callable[[DataFrame], PipelineModel]
+) -> str:
+    """A new folder with each named model, fitted on the training period of the fact table."""
+    folder = scratch_path(spark, "models")
+    train, _ = train_and_test(split_model_table(fact(spark, data_dir)))
+    for name, fit in fits.items():
+        fit_or_constant(fit, train).save(f"{folder}/{name}")
+    return folder

@@ -6,10 +6,8 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from faretide.jobs.classifier import split_model_table
 from faretide.models.classifiers import train_logistic
-from faretide.operators.splits import train_and_test
-from faretide.plans.data import fact, load
+from faretide.plans.data import fact, load, saved_models
 from faretide.scratch import scratch_path
 from faretide.streaming import advice, ingest
 from faretide.streaming.replay import replay
@@ -55,8 +53,6 @@ def stream_buy_wait_rule(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_score_buy_wait(spark: SparkSession, data_dir: str) -> DataFrame:
     """The advice of a saved logistic model after all fare checks have arrived as a stream."""
-    train, _ = train_and_test(split_model_table(fact(spark, data_dir)))
-    model, quarantine = scratch_path(spark, "logistic"), scratch_path(spark, "unreadable")
-    train_logistic(train).save(model)
-    checks = load(spark, data_dir, "fare_checks")
+    model = f"{saved_models(spark, data_dir, logistic=train_logistic)}/logistic"
+    checks, quarantine = load(spark, data_dir, "fare_checks"), scratch_path(spark, "unreadable")
     return _replayed(advice.stream_model_advice, checks, model=model, quarantine=quarantine)

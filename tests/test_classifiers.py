@@ -1,6 +1,7 @@
 """The fitted Buy/Wait models: the logistic one against its exact optimum, the forest held out."""
 
 import logging
+from functools import partial
 
 import numpy as np
 import pytest
@@ -9,19 +10,22 @@ from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from faretide import schemas
-from faretide.jobs import classifier
-from faretide.models import classifiers, inspection, scoring
+from faretide.jobs import advise, classifier
+from faretide.models import classifiers, inspection, scoring, trees
 from faretide.operators.features import FEATURES, feature_table
 from faretide.plans import classifiers as queries
 from faretide.plans import streams
+from faretide.plans.business_sql import ANSWER_ADVICE_REQUESTS_SQL
+from faretide.plans.data import saved_models
 from faretide.plans.labels_sql import (
     PREPARE_MODEL_INPUT_SQL,
     SPLIT_ROWS,
     TIME_SERIES_FOLDS_SQL,
     model_rows,
 )
+from faretide.session import setting
 from tests.exact_models import ExactLogistic, pairwise_auc
-from tests.helpers import column, day, fare, frame, to_pandas
+from tests.helpers import assert_matches_sql, assert_rows, column, day, fare, frame, to_pandas
 from tests.odd_tables import write_tables
 
 FARE = schemas.MODEL_INPUT.names
@@ -81,7 +85,7 @@ def test_training_saves_models_that_beat_always_buying(
 ):
     with caplog.at_level(logging.INFO, "faretide"):
         result = classifier.train_models(spark, f"{mixed_dir}/fares_fact.parquet", str(tmp_path))
-    assert "limited to a depth" in caplog.text and "train: label 1" in caplog.text
+    assert "without a limit" in caplog.text and "train: label 1" in caplog.text
 
     report = result.toPandas().set_index(["model", "label"])
     probability, waits = exact.probability(held_out), held_out.label_wait == 1
@@ -183,12 +187,122 @@ def test_an_even_chance_means_wait(spark):
     assert column(scoring.with_decision(chances), "decision") == ["Buy", "Wait"]
 
 
+def test_trees_grow_deep_on_a_bounded_sample_whatever_the_partitioning(spark, planted, caplog):
+    noisy = planted.withColumn("label_wait", F.expr("int(price + dow * rolling_std_7d > 0.9)"))
+
+    def grown(partitions):
+        with setting(spark, "spark.sql.shuffle.partitions", partitions):
+            return classifiers.train_forest(
+                noisy.repartition(partitions), trees=4, rows_per_tree=1500
+            )
+
+    with caplog.at_level(logging.INFO, "faretide"):
+        few, many = grown(2), grown(13)
+    assert "about 1500 of the 2000 training rows" in caplog.text
+    assert classifiers.forest_depth(few) > 6
+    assert few.stages[-1].trees == many.stages[-1].trees
+    assert classifiers.forest_depth(classifiers.train_forest(noisy, trees=2, max_depth=3)) == 3
+
+
+def test_a_tree_takes_the_best_split_until_its_leaves_are_pure_or_small():
+    rng = np.random.default_rng(0)
+    x, weights = rng.integers(0, 150, 400) / 4, rng.uniform(0.5, 2, 400)
+    y = (rng.random(400) < 0.5 + 0.4 * np.sin(x)).astype(int)
+
+    def impurity(rows):
+        share = np.average(y[rows], weights=weights[rows])
+        return 2 * weights[rows].sum() * share * (1 - share)
+
+    def leaves(rows):
+        halves = [(rows[x[rows] <= cut], rows[x[rows] > cut]) for cut in np.unique(x[rows])]
+        halves = [pair for pair in halves if min(map(len, pair)) >= 5]
+        if not halves or not impurity(rows):
+            return [rows]
+        left, right = min(halves, key=lambda pair: sum(map(impurity, pair)))
+        return leaves(left) + leaves(right)
+
+    everything = np.arange(400)
+    tree = trees.grow_tree(x[None], y, weights, seed=0, min_leaf=5, max_depth=None)
+    found, wanted = trees.apply_tree(tree.nodes, x[None]), leaves(everything)
+    assert len(tree.nodes) == 2 * len(wanted) - 1
+    assert all(np.allclose(found[r], np.average(y[r], weights=weights[r])) for r in wanted)
+    assert tree.gains[0] == pytest.approx(impurity(everything) - sum(map(impurity, wanted)))
+
+
+@pytest.fixture(scope="module")
+def saved(spark, mixed_dir):
+    small_forest = partial(classifiers.train_forest, trees=20)
+    return saved_models(spark, mixed_dir, logistic=classifiers.train_logistic, forest=small_forest)
+
+
+def test_saved_models_are_evaluated_on_both_datasets(
+    spark, mixed_dir, tmp_path, saved, exact, held_out, checks
+):
+    sources = [f"{mixed_dir}/{table}.parquet" for table in ("fares_fact", "fare_checks")]
+    result = classifier.evaluate_saved_models(spark, saved, *sources, str(tmp_path))
+    report = result.toPandas().set_index(["dataset", "model", "label"]).sort_index()
+    assert len(report) == 16 and (report.roc_auc > 0.6).all()
+    for name, data in (("test", held_out), ("checks", checks)):
+        lines, chance = report.loc[name, "logistic"], exact.probability(data)
+        right = (chance >= 0.5) == data.label_wait
+        assert lines.support["macro avg"] == len(data)
+        assert lines.recall["weighted avg"] == pytest.approx(right.mean())
+        assert lines.recall["macro avg"] == pytest.approx(
+            right.groupby(data.label_wait).mean().mean()
+        )
+        assert lines.roc_auc["Buy"] == pytest.approx(
+            pairwise_auc(data.label_wait, chance), abs=1e-4
+        )
+
+
+def test_every_traveller_gets_a_row_with_what_was_known(
+    spark, mixed_dir, tmp_path, saved, exact, rows
+):
+    fares, requests = (f"{mixed_dir}/{name}.parquet" for name in ("fares_fact", "advice_requests"))
+    answers = advise.advise_travellers(
+        spark, fares, f"{saved}/logistic", f"{tmp_path}/all", requests
+    )
+    assert answers.count() == spark.read.parquet(requests).distinct().count()
+    by_rule = f"SELECT * EXCLUDE (latest_snapshot) FROM ({ANSWER_ADVICE_REQUESTS_SQL})"
+    answered = answers.where("recommendation IS NOT NULL").select(answers.columns[:7])
+    assert_matches_sql(answered, by_rule, mixed_dir)
+
+    for answer in answers.collect():
+        own = rows[(rows.route_id == answer.route) & (rows.depart_date == answer.depart_date)]
+        known = own[own.snapshot_date <= answer.asked_on]
+        if known.empty:
+            assert answer[7:] == (None,) * 5
+            continue
+        latest = known[known.snapshot_date == known.snapshot_date.max()]
+        assert answer[7:9] == (known.snapshot_date.max(), latest.price.min())
+        chances = exact.probability(latest[latest.price == latest.price.min()])
+        assert np.isclose(chances, answer.proba_wait, atol=1e-4).any()
+
+    one = answers.where("proba_wait IS NOT NULL").first()
+    question = {"route": one.route.lower(), "depart": one.depart_date, "asked_on": one.asked_on}
+    alone = advise.advise_travellers(spark, fares, f"{saved}/logistic", f"{tmp_path}/1", **question)
+    assert_rows(alone.drop("request_id"), [one[1:]])
+
+
 def test_without_both_labels_nothing_is_fitted(spark, tmp_path):
-    folder = write_tables(tmp_path, {"fares_fact": [fare(d, 100.0 + d) for d in range(20)]})
+    tables = {
+        "fares_fact": [fare(d, 100.0 + d) for d in range(20)],
+        "fare_checks": [("A-B", str(day(d)), str(day(9)), 5.0) for d in range(3)],
+        "advice_requests": [(1, "AAA-BBB", day(200), day(5))],
+    }
+    folder = write_tables(tmp_path, tables)
     for query in (
         queries.logistic_coefficients,
         queries.logistic_test_scores,
         queries.model_roc_comparison,
+        queries.forest_importances,
+        queries.evaluate_saved_models,
     ):
         assert query(spark, folder).isEmpty()
     assert column(queries.cross_validate_logistic(spark, folder), "auc") == [None] * 5
+
+    assert column(queries.train_buy_wait_models(spark, folder), "roc_auc") == [None] * 6
+    for query in (queries.score_buy_wait, streams.stream_score_buy_wait):
+        assert_rows(query(spark, folder).select("proba_wait", "decision"), [(0.0, "Buy")])
+    answers = queries.advise_travellers(spark, folder)
+    assert_rows(answers.select("scored_price", "proba_wait", "decision"), [(105.0, None, None)])
