@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from faretide.functions.numeric import median_of_sorted
-from faretide.operators.cleaning import drop_incomplete
+from faretide.operators.cleaning import DATE_COLUMNS, drop_incomplete
 from faretide.operators.enrichment import with_lead_band
 from faretide.operators.forecasting import baseline_forecast
 from faretide.operators.series import ROUTE, along_days, daily_median_series
@@ -48,6 +48,39 @@ def backtest(ts: DataFrame, keys: Sequence[str] = ROUTE) -> DataFrame:
     return with_win_flag(rolling_median(scored, "actual", "median_30d", keys=keys), keys)
 
 
+def stage_summary(fact: DataFrame) -> DataFrame:
+    """Rows, routes and the span of dates of all fares, the complete ones, the series and backtest.
+
+    Whether a day has a baseline depends only on which days exist, so one count per route and day
+    serves all four stages, and no median is needed.
+    """
+    is_complete = F.least(*[F.isnotnull(name) for name in ("price", *DATE_COLUMNS)])
+    days = fact.groupBy("route", F.col("snapshot_date").alias("date")).agg(
+        F.count("*").alias("fact"), F.count_if(is_complete).alias("complete")
+    )
+    in_series = F.isnotnull("route") & (F.col("complete") > 0)
+    marked = days.withColumn("price", F.when(in_series, F.lit(1).cast("bigint")))
+    forecast = baseline_forecast(marked, keys=["route", "price"])
+    rows = {"fact": "fact", "complete": "complete", "series": "price", "backtest": "fcst_baseline"}
+
+    def extent(stage: str, n: str) -> Column:
+        date = F.when(F.col(n) > 0, F.col("date"))
+        measures = (F.sum(n).alias("n"), F.min(date).alias("first"), F.max(date).alias("last"))
+        return F.struct(*measures).alias(stage)
+
+    def total(stage: str) -> Column:
+        return F.struct(
+            F.lit(stage).alias("stage"),
+            F.zeroifnull(F.sum(f"{stage}.n")).alias("n"),
+            F.count_if(F.isnotnull("route") & (F.col(f"{stage}.n") > 0)).alias("routes"),
+            F.min(f"{stage}.first").alias("first_date"),
+            F.max(f"{stage}.last").alias("last_date"),
+        )
+
+    routes = forecast.groupBy("route").agg(*[extent(stage, n) for stage, n in rows.items()])
+    return routes.agg(F.array(*map(total, rows)).alias("stages")).select(F.inline("stages"))
+
+
 def _error_measures(actual: str, pred: str, suffix: str = "") -> list[Column]:
     error = F.abs(F.col(actual) - F.col(pred))
     relative = F.when(F.col(actual) > 0, error / F.col(actual))
@@ -69,10 +102,11 @@ def kpis_by_route(
     win_flag: str | None = None,
     keys: Sequence[str] = ROUTE,
 ) -> DataFrame:
-    """MAE, MAPE and the period scored. MAPE is a percentage and covers positive prices only."""
+    """MAE, MAPE and the period scored, best first. MAPE is a percentage of positive prices only."""
     win_rate = [F.avg(F.col(win_flag).cast("int")).alias("win_rate")] if win_flag else []
     scored = drop_incomplete(bt, [actual, pred]).groupBy(*keys)
-    return scored.agg(*_error_measures(actual, pred), *_period_measures(), *win_rate)
+    kpis = scored.agg(*_error_measures(actual, pred), *_period_measures(), *win_rate)
+    return kpis.orderBy(F.asc_nulls_last("mape"), *keys)
 
 
 def attach_forecast(bt: DataFrame, forecast: DataFrame, keys: Sequence[str] = ROUTE) -> DataFrame:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from faretide.functions.dates import weekday_name
@@ -93,41 +93,49 @@ def best_booking_window(fact: DataFrame) -> DataFrame:
 
 
 def route_overview(fact: DataFrame) -> DataFrame:
-    """One dashboard row per route: volume, price level, volatility and when to book and fly."""
+    """One dashboard row per route: volume, price level, volatility and when to book and fly.
+
+    One pass sums each route's fares by departure, by search day and by lead time. All measures but
+    the median follow from those cells, whose number the calendar bounds.
+    """
     fares = drop_incomplete(fact, ["route"])
-    by_weekday = fares.groupBy("route", F.weekday("depart_date").alias("weekday")).agg(
+    grains = ("depart_date", "search_date", "lead_time_days")
+    cells = fares.groupingSets([("route", grain) for grain in grains], "route", *grains).agg(
+        *[(F.grouping(grain) == 0).alias(f"by_{grain}") for grain in grains],
         F.count("*").alias("n"),
-        F.count_distinct("depart_date").alias("departures"),
+        F.count("price").alias("n_priced"),
+        F.sum("price").alias("price_sum"),
         F.min("snapshot_date").alias("first_snapshot"),
         F.max("snapshot_date").alias("last_snapshot"),
-        F.sum("price").alias("price_sum"),
-        F.count("price").alias("n_priced"),
     )
-    mean = F.try_divide("price_sum", "n_priced")
-    cheapness = F.when(mean.isNotNull() & F.isnotnull("weekday"), F.struct(mean, "weekday"))
-    volume = by_weekday.groupBy("route").agg(
-        F.sum("n").alias("n"),
-        F.sum("departures").alias("departures"),
+    weekday = F.weekday("depart_date")
+    on_weekday = [
+        F.sum(c).over(Window.partitionBy("route", weekday)) for c in ("price_sum", "n_priced")
+    ]
+    cells = cells.repartition("route").withColumn("weekday_mean", F.try_divide(*on_weekday))
+
+    def of(grain: str, value: Column) -> Column:
+        return F.when(F.col(f"by_{grain}"), value)
+
+    def total(name: str) -> Column:
+        return F.sum(of("depart_date", F.col(name)))
+
+    mean, lead = F.try_divide("price_sum", "n_priced"), F.col("lead_time_days")
+    lead_order = F.struct(mean.isNull(), mean, -F.col("n"), lead.isNull(), lead)
+    is_priced_weekday = weekday.isNotNull() & F.isnotnull("weekday_mean")
+    weekday_order = F.when(is_priced_weekday, F.struct("weekday_mean", weekday))
+    overview = cells.groupBy("route").agg(
+        total("n").alias("n"),
+        F.count("depart_date").alias("departures"),
         F.min("first_snapshot").alias("first_snapshot"),
         F.max("last_snapshot").alias("last_snapshot"),
-        F.try_divide(F.sum("price_sum"), F.sum("n_priced")).alias("avg_price"),
-        weekday_name(F.min_by("weekday", cheapness)).alias("cheapest_depart_dow"),
+        F.try_divide(total("price_sum"), total("n_priced")).alias("avg_price"),
+        F.stddev_samp(of("search_date", mean)).alias("stdev"),
+        F.min_by(lead, of("lead_time_days", lead_order)).alias("best_lead_time_days"),
+        weekday_name(F.min_by(weekday, weekday_order)).alias("cheapest_depart_dow"),
     )
     medians = exact_quantiles(fares, ["route"], "price", {"median_price": 0.5})
-    return (
-        volume.join(medians, "route", "left")
-        .join(_spread_of_daily_averages(fares).select("route", "stdev"), "route")
-        .join(_cheapest_lead_time(fares).select("route", "best_lead_time_days"), "route")
-        .select(
-            "route",
-            "n",
-            "departures",
-            "first_snapshot",
-            "last_snapshot",
-            "avg_price",
-            "median_price",
-            "stdev",
-            "best_lead_time_days",
-            "cheapest_depart_dow",
-        )
+    return overview.join(medians, "route", "left").select(
+        *("route", "n", "departures", "first_snapshot", "last_snapshot"),
+        *("avg_price", "median_price", "stdev", "best_lead_time_days", "cheapest_depart_dow"),
     )

@@ -1,31 +1,37 @@
 -- BUY where the latest fare is at most :ratio times the median of the :days days before it.
 -- A null :route or :depart selects all.
 --
--- The salt spreads a hot itinerary over :salts tasks, which count its fares per distinct price.
--- The median is then located by rank, so the window sees each price once and holds none in memory.
-WITH fares AS (
-  SELECT route, depart_date, snapshot_date, price, pmod(hash(price), :salts) AS salt
+-- No task receives all fares or all prices of an itinerary. Prices are counted in buckets that are
+-- 0.2% wide, running counts over the buckets find those that hold the middle of the history, and
+-- only those are opened.
+WITH counts AS (
   FROM IDENTIFIER(:fares)
-  WHERE route = coalesce(:route, route)
-    AND depart_date = coalesce(:depart, depart_date)
-    AND snapshot_date IS NOT NULL
+  |> WHERE route = coalesce(:route, route)
+       AND depart_date = coalesce(:depart, depart_date)
+       AND snapshot_date IS NOT NULL
+  |> AGGREGATE count(price) AS n GROUP BY route, depart_date, snapshot_date, price
+  |> EXTEND coalesce(floor(signum(price) * log1p(abs(price)) / 0.002), 0) AS bucket
 ),
-newest AS (
-  FROM fares
-  |> AGGREGATE max(snapshot_date) AS latest_snapshot GROUP BY route, depart_date
-  |> SELECT *, explode(sequence(0, :salts - 1)) AS salt
+middle_buckets AS (
+  FROM counts
+  |> AGGREGATE sum(n) AS n, min(price) AS lowest GROUP BY route, depart_date, snapshot_date, bucket
+  |> EXTEND max(snapshot_date) OVER (PARTITION BY route, depart_date) AS latest_snapshot
+  |> EXTEND datediff(latest_snapshot, snapshot_date) AS age
+  |> WHERE age <= :days
+  |> AGGREGATE sum(if(age > 0, n, 0)) AS in_bucket, min(lowest) FILTER (WHERE age = 0) AS offer
+     GROUP BY route, depart_date, latest_snapshot, bucket
+  |> EXTEND sum(in_bucket) OVER (PARTITION BY route, depart_date ORDER BY bucket) AS up_to,
+            sum(in_bucket) OVER (PARTITION BY route, depart_date) AS total,
+            min(offer) OVER (PARTITION BY route, depart_date) AS latest_price
+  |> WHERE total / 2 BETWEEN up_to - in_bucket AND up_to
 )
-SELECT /*+ SHUFFLE_HASH(newest) */ *, datediff(latest_snapshot, snapshot_date) AS age
-FROM fares JOIN newest USING (route, depart_date, salt)
-|> WHERE age <= :days
-|> AGGREGATE bool_or(age = 0) AS on_offer, count_if(age > 0 AND price IS NOT NULL) AS n
-   GROUP BY route, depart_date, salt, latest_snapshot, price
-|> EXTEND sum(n) OVER (PARTITION BY route, depart_date ORDER BY price) AS so_far,
-          sum(n) OVER (PARTITION BY route, depart_date) AS total
-|> AGGREGATE min(price) FILTER (WHERE on_offer) AS latest_price,
-             (min(price) FILTER (WHERE n > 0 AND 2 * so_far >= total)
+FROM middle_buckets JOIN counts USING (route, depart_date, bucket)
+|> SET n = if(datediff(latest_snapshot, snapshot_date) BETWEEN 1 AND :days, n, 0)
+|> EXTEND up_to - in_bucket
+          + sum(n) OVER (PARTITION BY route, depart_date, bucket ORDER BY price) AS so_far
+|> AGGREGATE (min(price) FILTER (WHERE n > 0 AND 2 * so_far >= total)
               + min(price) FILTER (WHERE 2 * so_far > total)) / 2 AS middle
-   GROUP BY route, depart_date, latest_snapshot
+   GROUP BY route, depart_date, latest_snapshot, latest_price
 |> EXTEND round(round(middle, 9), 2) AS median_30d,
           if(latest_price <= :ratio * middle, 'BUY', 'WAIT') AS recommendation
 |> DROP middle

@@ -1,8 +1,14 @@
--- The average fare of one route and departure range, by booking band.
--- :band_ends holds the last lead day of each band but the open one, and :band_labels all labels.
+-- The average fare of one route and departure range, by booking band, shortest lead first.
+SELECT CASE WHEN lead_time_days <= 7 THEN '00–07'
+            WHEN lead_time_days <= 14 THEN '08–14'
+            WHEN lead_time_days <= 21 THEN '15–21'
+            WHEN lead_time_days <= 28 THEN '22–28'
+            WHEN lead_time_days <= 42 THEN '29–42'
+            WHEN lead_time_days <= 60 THEN '43–60'
+            ELSE '61+' END AS lead_band,
+       count(*) AS n,
+       round(round(avg(price), 9), 2) AS avg_price
 FROM IDENTIFIER(:fares)
-|> WHERE route = :route AND depart_date BETWEEN :depart_from AND :depart_to
-|> EXTEND size(filter(:band_ends, last_day -> (lead_time_days <= last_day) IS NOT TRUE)) AS band
-|> AGGREGATE count(*) AS n, round(round(avg(price), 9), 2) AS avg_price GROUP BY band
-|> ORDER BY band
-|> SELECT get(:band_labels, band) AS lead_band, n, avg_price
+WHERE route = :route AND depart_date BETWEEN :depart_from AND :depart_to
+GROUP BY lead_band
+ORDER BY lead_band

@@ -11,7 +11,6 @@ from importlib import resources
 
 from pyspark.sql import DataFrame, SparkSession
 
-from faretide.functions.dates import LAST_LEAD_BAND, LEAD_BANDS
 from faretide.operators.advice import BUY_RATIO, HISTORY_DAYS
 
 
@@ -27,17 +26,8 @@ def route_volatility(spark: SparkSession, table: str, k: int = 10) -> DataFrame:
 def lead_time_curve(
     spark: SparkSession, table: str, route: str, depart_from: date, depart_to: date
 ) -> DataFrame:
-    ends, labels = zip(*LEAD_BANDS)
-    return _run(
-        spark,
-        "lead_time_curve",
-        table,
-        route=route,
-        depart_from=depart_from,
-        depart_to=depart_to,
-        band_ends=list(ends),
-        band_labels=[*labels, LAST_LEAD_BAND],
-    )
+    selection = {"route": route, "depart_from": depart_from, "depart_to": depart_to}
+    return _run(spark, "lead_time_curve", table, **selection)
 
 
 def buy_wait_rule(
@@ -47,10 +37,9 @@ def buy_wait_rule(
     depart: date | None = None,
     days: int = HISTORY_DAYS,
     ratio: float = BUY_RATIO,
-    salts: int = 8,
 ) -> DataFrame:
     selection = {"route": route, "depart": depart}
-    return _run(spark, "buy_wait_rule", table, **selection, days=days, ratio=ratio, salts=salts)
+    return _run(spark, "buy_wait_rule", table, **selection, days=days, ratio=ratio)
 
 
 def price_by_departure_weekday(spark: SparkSession, table: str) -> DataFrame:

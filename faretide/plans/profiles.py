@@ -3,13 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from faretide.jobs import quality
-from faretide.operators import cleaning, profiling
-from faretide.operators.backtesting import backtest
-from faretide.operators.forecasting import baseline_forecast
-from faretide.operators.series import complete_fares, daily_median_series
+from faretide.operators import backtesting, cleaning, profiling
 from faretide.plans.data import fact, load, location
 from faretide.scratch import scratch_path
 
@@ -20,6 +16,12 @@ def infer_column_types(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.export_column_types(spark, source, scratch_path(spark, "profile"))
 
 
+def profile_raw_fares(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each raw column's type, missing values, commonest value and numbers, before any cleaning."""
+    source = location(data_dir, "fares_raw")
+    return quality.profile_raw_fares(spark, source, scratch_path(spark, "profile"))
+
+
 def null_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Missing values per column before and after the raw fares are typed."""
     return profiling.typing_losses(load(spark, data_dir, "fares_raw"))
@@ -47,18 +49,7 @@ def range_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dataset_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows, routes and the span of dates at each stage from the fact table to the backtest."""
-    fares = fact(spark, data_dir)
-    series = daily_median_series(fares)
-    stages = {
-        "fact": (fares, "snapshot_date"),
-        "complete": (complete_fares(fares), "snapshot_date"),
-        "series": (series, "date"),
-        "backtest": (backtest(baseline_forecast(series)), "date"),
-    }
-    return cleaning.union_snapshots(
-        profiling.dataset_summary(rows, date_col).select(F.lit(stage).alias("stage"), "*")
-        for stage, (rows, date_col) in stages.items()
-    )
+    return backtesting.stage_summary(fact(spark, data_dir))
 
 
 def price_histogram(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+from faretide.functions.dates import LAST_LEAD_BAND, LEAD_BANDS
+
 FARE_KEY = "origin, destination, search_date, depart_date, snapshot_date, price"
 
-LEAD_BAND = """['00–07', '08–14', '15–21', '22–28', '29–42', '43–60', '61+'][
-    1 + len([d for d in [7, 14, 21, 28, 42, 60] if coalesce(lead_time_days, 61) > d])]"""
+_BAND_CASES = " ".join(f"WHEN lead_time_days <= {end} THEN '{label}'" for end, label in LEAD_BANDS)
+LEAD_BAND = f"CASE {_BAND_CASES} ELSE '{LAST_LEAD_BAND}' END"
 
 _NUMBER = r"[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?"
 _SPACE = r"[\t-\r\x{85}\p{Z}]+"

@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from faretide import schemas
-from faretide.operators import advice, features, skew
+from faretide.operators import advice, features, skew, sql_reports
 from faretide.operators.quantiles import exact_quantiles, trailing_medians
 from faretide.operators.running import with_running
 from faretide.session import setting
@@ -165,3 +165,25 @@ def test_advice_on_every_day(spark, either_plan):
     fact = fact_of(spark, fares)
     assert_rows(advice.daily_advice(fact), [row for rows in by_route.values() for row in rows])
     assert_rows(advice.buy_wait_rule(fact), [rows[-1] for rows in by_route.values()])
+
+
+def test_the_sql_rule_on_a_hot_itinerary(spark):
+    rng = random.Random(7)
+    shapes = {"A-B": (6000, 300), "C-D": (3001, 0.01), "E-F": (9, 50), "G-H": (2, 50)}
+    fares, expected = [], []
+    for route, (count, spread) in shapes.items():
+        quotes = [(rng.randrange(10, 40), rng.gauss(100, spread)) for _ in range(count)]
+        others = [(40, 80.0), (40, None), (40, 100.0), (39, None), (9, 100.0)]
+        fares += [fare(d, price, route) for d, price in quotes + others]
+        median = statistics.median(price for _, price in quotes)
+        call = "BUY" if 80 <= 0.9 * median else "WAIT"
+        expected.append((route, day(200), day(40), 80.0, round(median, 2), call))
+    fact_of(spark, fares).createOrReplaceTempView("hot_fares")
+    assert_rows(sql_reports.buy_wait_rule(spark, "hot_fares"), expected)
+
+
+def test_the_first_fare_with_features_of_each_day(spark, either_plan):
+    quotes = [(0, 9.0), (0, 9.0), (0, 12.0), (0, 13.0), (1, 5.0), (1, 5.0), (1, 6.0), (4, 7.0)]
+    fares = frame(spark, [("A-B", day(9), day(d), p) for d, p in quotes], schemas.MODEL_INPUT)
+    firsts = features.daily_features(fares).select("snapshot_date", "price", "rolling_mean_7d")
+    assert_rows(firsts, [(day(0), 12.0, 10.0), (day(1), 5.0, 48 / 5), (day(4), 7.0, 57 / 7)])

@@ -4,8 +4,13 @@ import re
 
 import pytest
 
+from faretide.jobs.refresh import renew_advice
+from faretide.operators import advice, reports
 from faretide.plans.catalog import all_queries
+from faretide.plans.data import fact
 from faretide.session import setting
+from faretide.sources.partitioned import fact_table
+from tests.helpers import day, fact_of, fare
 
 
 @pytest.fixture
@@ -31,6 +36,7 @@ def plan_of(spark, data_dir, capsys):
         ("bayesian_weekly_walkforward", 2),
         ("forecast_next_week", 2),
         ("preview_fares", 0),
+        ("dataset_summary", 4),
     ],
 )
 def test_the_fares_are_scanned_once_and_shuffled_sparingly(plan_of, name, shuffles):
@@ -48,3 +54,25 @@ def test_filters_and_columns_reach_the_scan(plan_of):
 
 def test_the_latest_row_is_chosen_before_the_shuffle(plan_of):
     assert re.search(r"Exchange.*WindowGroupLimit.*Partial", plan_of("latest_fare"), re.DOTALL)
+
+
+def test_the_overview_takes_one_pass_beside_the_median(spark, data_dir, capsys):
+    reports.route_overview(fact(spark, data_dir)).explain()
+    assert capsys.readouterr().out.count("FileScan") == 2
+
+
+def test_the_sql_rule_orders_prices_only_within_a_bucket(plan_of):
+    plan = plan_of("sql_buy_wait_rule")
+    by_price = re.findall(r"windowspecdefinition\(([^()]*), price#\d+ ASC", plan)
+    assert by_price and all("bucket" in partition for partition in by_price)
+    assert "ShuffledHashJoin" not in plan
+
+
+def test_renewing_advice_scans_only_the_days_and_departures_concerned(spark, tmp_path, capsys):
+    table, added = fact_table(spark, str(tmp_path)), fact_of(spark, [fare(50, 1.0)])
+    table.overwrite(added)
+    with setting(spark, "spark.sql.maxMetadataStringLength", 1000):
+        renew_advice(advice.buy_wait_rule(added), table.read(), added).explain()
+    plan = capsys.readouterr().out
+    assert re.search(rf"PartitionFilters: \[[^\]]*snapshot_date#\d+ >= {day(20)}", plan)
+    assert f"LessThanOrEqual(depart_date,{day(200)})" in plan

@@ -28,6 +28,7 @@ SENSITIVE_TO_EMPTY_INPUT = [
     "replace_snapshot_days",
     "daily_refresh",
     "null_profile",
+    "profile_raw_fares",
     "duplicate_report",
     "describe_numeric",
     "dataset_summary",
