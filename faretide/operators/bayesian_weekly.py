@@ -24,7 +24,7 @@ from faretide.operators.forecasting import (
     training_rows,
     with_refit_schedule,
 )
-from faretide.operators.series import ROUTE
+from faretide.operators.series import ROUTE, along_days
 
 # Prior standard deviations, in units of the largest training price.
 LEVEL_PRIOR = 5.0
@@ -73,6 +73,25 @@ def bayesian_weekly_walkforward(
     return fitted.withColumns(forecast).drop(*working)
 
 
+def widen_by_past_errors(
+    forecast: DataFrame, interval: float = 0.8, days: int = 14, keys: Sequence[str] = ROUTE
+) -> DataFrame:
+    """Widen the interval until it would have held that share of the last `days` days' prices.
+
+    The model's own interval assumes that the level is flat, and is too narrow where it drifts. The
+    margin is a conformal quantile of the walk-forward errors before each day, never of its own.
+    """
+    error = F.abs(F.col("price") - F.col("fcst_bayes"))
+    earlier = F.sort_array(F.collect_list(error).over(along_days(keys).rangeBetween(-days, -1)))
+    n = F.size("_errors")
+    margin = F.get("_errors", (F.least(F.ceil((n + 1) * interval), n) - 1).cast("int"))
+    widened = {
+        "fcst_lower": F.least("fcst_lower", F.col("fcst_bayes") - margin),
+        "fcst_upper": F.greatest("fcst_upper", F.col("fcst_bayes") + margin),
+    }
+    return forecast.withColumn("_errors", earlier).withColumns(widened).drop("_errors")
+
+
 def _noise_variance() -> Column:
     """The most probable noise variance, given what the weekday means leave unexplained."""
     counts, sums, n = F.col("_counts"), F.col("_sums"), F.col("n_train").cast("double")

@@ -64,8 +64,9 @@ def weekly_walkforward(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def bayesian_weekly_walkforward(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The Bayesian form of the weekly forecast, with an 80% predictive interval."""
-    return _against_actual(bayesian_weekly.bayesian_weekly_walkforward, spark, data_dir)
+    """The Bayesian form of the weekly forecast, with an 80% interval checked on past errors."""
+    forecast = bayesian_weekly.bayesian_weekly_walkforward(daily_median_series(spark, data_dir))
+    return bayesian_weekly.widen_by_past_errors(forecast).withColumnRenamed("price", "actual")
 
 
 def seasonal_arima_backtest(spark: SparkSession, data_dir: str) -> DataFrame:

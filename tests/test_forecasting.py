@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from faretide.jobs.forecast import backtest_arima
 from faretide.operators import backtesting, forecasting
 from faretide.operators.arima import seasonal_arima_walkforward
-from faretide.operators.bayesian_weekly import bayesian_weekly_walkforward
+from faretide.operators.bayesian_weekly import bayesian_weekly_walkforward, widen_by_past_errors
 from faretide.plans import forecasts
 from faretide.sources.files import read_csv_text
 from tests.helpers import assert_rows, column, day, fact_of, fare, frame, series_of
@@ -163,3 +163,13 @@ def test_arima_beats_the_baseline_on_the_given_fares(spark, data_dir):
     assert summary.mae_arima @ summary.n_obs == pytest.approx(arima_error)
     assert 0 < arima_error < summary.mae_baseline @ summary.n_obs
     assert summary.mae_bayes.notna().all()
+
+
+def test_past_errors_restore_the_coverage_of_a_drifting_level(spark):
+    rng = np.random.default_rng(0)
+    walks = 300 + rng.normal(0, 2, (40, 220)).cumsum(axis=1) + rng.normal(0, 8, (40, 220))
+    series = series_of(spark, **{f"r{i}": dict(enumerate(w.tolist())) for i, w in enumerate(walks)})
+    covered = F.avg(F.col("price").between(F.col("fcst_lower"), F.col("fcst_upper")).cast("int"))
+    forecast = bayesian_weekly_walkforward(series)
+    assert forecast.agg(covered).first()[0] < 0.7
+    assert widen_by_past_errors(forecast).agg(covered).first()[0] == pytest.approx(0.8, abs=0.05)
