@@ -6,10 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from faretide.operators import price_effects
 from faretide.operators.price_effects import SHORT_LEAD_DAYS
+from faretide.scratch import scope
 from faretide.sources.files import export_csv
 from faretide.sources.tables import read_fact
 
 
+@scope()
 def export_weekend_test(
     spark: SparkSession, source: str, output: str, align_signs: bool = False
 ) -> DataFrame:
@@ -18,6 +20,7 @@ def export_weekend_test(
     return export_csv(report, f"{output}/weekend_vs_weekday.csv")
 
 
+@scope()
 def export_lead_time_test(
     spark: SparkSession,
     source: str,

@@ -14,7 +14,7 @@ from faretide.operators.cleaning import build_fact
 from faretide.operators.collection import flatten_price_responses, latest_responses
 from faretide.operators.landed_files import daily_file_name, merge_landed_files
 from faretide.operators.profiling import range_measures, snapshot_totals
-from faretide.scratch import materialize
+from faretide.scratch import materialize, scope, stores_result
 from faretide.sources.files import write_csv, write_parquet
 from faretide.sources.tables import (
     protect_source,
@@ -65,6 +65,7 @@ def publish(
     return published
 
 
+@scope()
 def build_fact_table(
     spark: SparkSession,
     source: str,
@@ -85,6 +86,7 @@ def build_fact_table(
     return publish(fact, output, table, url, options)
 
 
+@scope()
 def publish_fact_table(
     spark: SparkSession,
     source: str,
@@ -103,6 +105,7 @@ def publish_fact_table(
     return snapshot_totals(publish(copy, output, table, url, options))
 
 
+@stores_result
 def combine_fare_sources(
     spark: SparkSession, responses: str, files: str, raw: str, output: str
 ) -> DataFrame:

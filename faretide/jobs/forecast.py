@@ -19,7 +19,7 @@ from faretide.operators.forecasting import (
 )
 from faretide.operators.profiling import dataset_summary
 from faretide.operators.series import daily_median_series
-from faretide.scratch import materialize
+from faretide.scratch import materialize, scope
 from faretide.sources.files import export_csv
 from faretide.sources.tables import read_fact
 
@@ -31,6 +31,7 @@ class ForecastExports(NamedTuple):
     summary: DataFrame
 
 
+@scope()
 def backtest_forecasts(
     spark: SparkSession,
     source: str,
@@ -53,6 +54,7 @@ def backtest_forecasts(
     )
 
 
+@scope()
 def backtest_arima(
     spark: SparkSession,
     source: str,
@@ -74,6 +76,7 @@ def backtest_arima(
     return detail.drop("fit_failed")
 
 
+@scope()
 def compare_fitted_forecasts(
     spark: SparkSession,
     source: str,
@@ -93,4 +96,5 @@ def compare_fitted_forecasts(
     for model in ("bayes", "arima"):
         errors = backtesting.kpis_by_route(days, "price", f"fcst_{model}")
         summary = backtesting.attach_model_kpis(summary, errors, model)
-    return export_csv(summary, f"{output}/fitted_forecast_summary.csv")
+    best_first = summary.orderBy(F.asc_nulls_last("mape_baseline"), "route")
+    return export_csv(best_first, f"{output}/fitted_forecast_summary.csv")

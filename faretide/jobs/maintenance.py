@@ -11,7 +11,7 @@ from faretide.operators.cleaning import build_fact, type_fares
 from faretide.operators.merging import merge_fares, merge_latest_fares
 from faretide.operators.profiling import snapshot_totals
 from faretide.schemas import DATE, DOUBLE, TEXT, table_of
-from faretide.scratch import materialize
+from faretide.scratch import materialize, scope
 from faretide.sources.files import write_parquet
 from faretide.sources.partitioned import (
     MONTH,
@@ -35,6 +35,7 @@ def store_fact_table(spark: SparkSession, source: str, target: str) -> None:
     fact_table(spark, target).overwrite(read_fact(spark, source))
 
 
+@scope()
 def merge_new_fares(spark: SparkSession, source: str, target: str) -> DataFrame:
     """Merge raw fares into the stored fact table without doubling those that it holds.
 
@@ -46,6 +47,7 @@ def merge_new_fares(spark: SparkSession, source: str, target: str) -> DataFrame:
     return merged.unionByName(_untouched(table, batch).withColumn("is_new", F.lit(False)))
 
 
+@scope()
 def replace_snapshot_days(
     spark: SparkSession, source: str, target: str, quarantine: str
 ) -> DataFrame:
@@ -74,6 +76,7 @@ def store_latest_fares(spark: SparkSession, source: str, target: str) -> None:
     monthly_table(spark, target, LATEST_FARES).overwrite(latest)
 
 
+@scope()
 def upsert_latest_fares(spark: SparkSession, source: str, target: str) -> DataFrame:
     """Update the table of latest fares from raw fares; a late batch never replaces a newer fare.
 

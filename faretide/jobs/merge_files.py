@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from faretide.operators.landed_files import FILE_PATTERN, merge_landed_files, rejected_files
 from faretide.schemas import LANDED_FILES, SchemaError
+from faretide.scratch import scope
 from faretide.sources.files import export_csv
 from faretide.sources.snapshots import MergedFiles, merge_snapshot_files
 from faretide.sources.tables import TABLE_PREFIX, read_typed
@@ -40,6 +41,7 @@ def read_validated_files(
     return merged.fares
 
 
+@scope()
 def merge_files(
     spark: SparkSession, source: str, output: str, pattern: str = FILE_PATTERN, strict: bool = False
 ) -> DataFrame:

@@ -10,10 +10,12 @@ from faretide.jobs.fact import FACT_TABLE, publish, save_fact
 from faretide.jobs.merge_files import read_validated_files
 from faretide.operators import advice, reports
 from faretide.operators.landed_files import FILE_PATTERN
+from faretide.scratch import scope
 from faretide.sources.files import export_csv, write_csv
 from faretide.sources.tables import TABLE_PREFIX, read_fact
 
 
+@scope()
 def business_reports(
     spark: SparkSession, source: str, output: str, route: str, depart_from: date, depart_to: date
 ) -> None:
@@ -30,6 +32,7 @@ def business_reports(
         write_csv(result, f"{output}/{name}.csv")
 
 
+@scope()
 def files_to_reports(
     spark: SparkSession,
     source: str,
@@ -51,6 +54,7 @@ def files_to_reports(
     return reports.route_volatility(published, k=None)
 
 
+@scope()
 def export_route_overview(spark: SparkSession, source: str, output: str) -> DataFrame:
     """Export the dashboard's overview of routes."""
     overview = reports.route_overview(read_fact(spark, source))
@@ -63,6 +67,7 @@ def export_lead_time_curves(spark: SparkSession, source: str, output: str) -> Da
     return export_csv(curves, f"{output}/lead_time_curves.csv")
 
 
+@scope()
 def export_price_alerts(spark: SparkSession, source: str, output: str, k: int = 10) -> DataFrame:
     """Export the itineraries to buy now on the most volatile routes."""
     alerts = advice.price_alerts(read_fact(spark, source), k)

@@ -10,11 +10,13 @@ from pyspark.errors import SparkRuntimeException
 from faretide import cli
 from faretide.jobs import classifier, effects, forecast, maintenance, quality, refresh, reporting
 from faretide.jobs.fact import build_fact_table, publish_fact_table
+from faretide.operators.advice import buy_wait_rule
 from faretide.plans import ingest_sql
-from faretide.plans.profiles_sql import DUPLICATE_REPORT_SQL
+from faretide.plans.profiles_sql import DUPLICATE_REPORT_SQL, PROFILE_RAW_FARES_SQL
+from faretide.sources.files import write_csv
 from faretide.sources.partitioned import fact_table
 from faretide.sources.tables import read_fact
-from tests.helpers import assert_matches_sql, column, day, to_pandas
+from tests.helpers import assert_matches_sql, assert_rows, column, day, fact_of, fare, to_pandas
 
 
 def read_export(folder):
@@ -114,6 +116,39 @@ def test_days_can_be_refreshed_in_any_order_and_repeatedly(spark, stored, odd_di
     assert_matches_sql(advice, on_early_days(ingest_sql.DAILY_REFRESH_SQL), odd_dir)
 
 
+def test_advice_is_carried_over_only_while_it_describes_the_table(
+    spark, stored, odd_dir, tmp_path, caplog
+):
+    def starts_afresh():
+        caplog.clear()
+        responses = f"{odd_dir}/price_responses.parquet"
+        with caplog.at_level(logging.INFO, "faretide"):
+            found = refresh.daily_refresh(
+                spark, responses, f"{tmp_path}/s", stored, f"{tmp_path}/a"
+            )
+        assert_rows(found, buy_wait_rule(read_fact(spark, stored)))
+        return "all of it" in caplog.text
+
+    assert starts_afresh() and not starts_afresh()
+    fact_table(spark, stored).replace_partitions(fact_of(spark, [fare(90, 1.0, "NEW-ONE", 999)]))
+    assert starts_afresh()
+
+
+def test_raw_fares_have_the_same_profile_as_csv(spark, raw, odd_dir, tmp_path):
+    write_csv(spark.read.parquet(raw), f"{tmp_path}/raw.csv")
+    profile = quality.profile_raw_fares(spark, f"{tmp_path}/raw.csv", str(tmp_path))
+    assert_matches_sql(profile, PROFILE_RAW_FARES_SQL, odd_dir)
+    assert len(read_export(tmp_path / "raw_sample.csv")) == 10
+
+
+def test_any_columns_can_be_profiled(spark, tmp_path):
+    (tmp_path / "in.csv").write_text("value,n.b\n1,\n3,\n3,\nx,\n1,\n")
+    profile = quality.profile_raw_fares(spark, str(tmp_path / "in.csv"), str(tmp_path))
+    numbers = (4, 2.0, (4 / 3) ** 0.5, 1.0, 1.0, 2.0, 3.0, 3.0)
+    unfilled = ("n.b", "text", 0, 5, 0, None, 0, 0, *[None] * 7)
+    assert_rows(profile, [("value", "text", 5, 0, 3, "1", 2, *numbers), unfilled])
+
+
 def test_one_run_exports_all_five_reports(spark, odd_dir, tmp_path):
     source = f"{odd_dir}/snapshot_files.parquet"
     reporting.files_to_reports(spark, source, str(tmp_path), "QVA-ZUM", day(0), day(200), "landed")
