@@ -78,8 +78,8 @@ class Codes:
         offset += 8 + 16 * depth
         self._levels = []
         for width, count in header:
-            bitmap = offset + _aligned(-(-width * count // 8))
-            directory = bitmap + _aligned(-(-count // 8))
+            bitmap = offset + _aligned(_bytes(width * count))
+            directory = bitmap + _aligned(_bytes(count))
             self._levels.append(_Level(width, count, offset, bitmap, directory))
             offset = directory + _aligned(4 * -(-count // _RANK_BITS))
 
@@ -109,10 +109,10 @@ class Codes:
             return np.zeros(0, np.uint32)
         level = self._levels[depth]
         byte, skip = divmod(start, 8)
-        packed = self._read(-(-(skip + count) * level.width // 8), level.chunks + byte * level.width)
+        packed = self._read(_bytes((skip + count) * level.width), level.chunks + byte * level.width)
         values = _unpack(packed, level.width, skip + count)[skip:]
         if depth + 1 < len(self._levels):
-            bitmap = np.frombuffer(self._read(-(-(skip + count) // 8), level.bitmap + byte), np.uint8)
+            bitmap = np.frombuffer(self._read(_bytes(skip + count), level.bitmap + byte), np.uint8)
             flags = np.unpackbits(bitmap, bitorder="little")[skip : skip + count]
             longer = np.flatnonzero(flags.view(bool))
             if len(longer):
@@ -128,12 +128,16 @@ class Codes:
 
     def _bits(self, section: int, first: int, count: int) -> int:
         byte, skip = divmod(first, 8)
-        return self._number(-(-(skip + count) // 8), section + byte) >> skip & (1 << count) - 1
+        return self._number(_bytes(skip + count), section + byte) >> skip & (1 << count) - 1
 
     def _number(self, n_bytes: int, offset: int) -> int:
         return int.from_bytes(self._read(n_bytes, offset), "little")
 
 
+def _bytes(n_bits: int) -> int:
+    return -(-n_bits // 8)
+
+
 def _aligned(n_bytes: int) -> int:
     return -(-n_bytes // 8) * 8
 
@@ -145,7 +149,7 @@ def _rank_directory(bitmap: np.ndarray) -> np.ndarray:
 
 
 def _lanes(groups: np.ndarray, width: int) -> Iterator[tuple[np.ndarray, int]]:
-    """Eight chunks fill `width` bytes. For each: the word it starts in, in all groups, and where."""
+    """Eight chunks fill `width` bytes. For each: its word in all groups, and its shift."""
     for lane in range(8):
         byte, shift = divmod(lane * width, 8)
         yield groups[:, byte : byte + 8].view("<u8")[:, 0], shift
@@ -158,7 +162,7 @@ def _pack(values: np.ndarray, width: int) -> Iterator[bytes]:
         groups = np.zeros((len(chunks), width + 8), np.uint8)
         for lane, (words, shift) in enumerate(_lanes(groups, width)):
             words |= chunks[:, lane].astype(np.uint64) << shift
-        yield groups[:, :width].tobytes()[: -(-len(part) * width // 8)]
+        yield groups[:, :width].tobytes()[: _bytes(len(part) * width)]
 
 
 def _unpack(packed: bytes, width: int, count: int) -> np.ndarray:

@@ -1,8 +1,8 @@
 """Minimizers: a hash for every window of a text that equal windows share, and neighbours mostly do.
 
 The *anchor* of a window is the substring of a given length inside it that has the lowest hash
-(Schleimer, Wilkerson and Aiken, 2003). Hashes only decide what is compared, so a collision costs time
-and never changes a result.
+(Schleimer, Wilkerson and Aiken, 2003). Hashes only decide what is compared, so a collision costs
+time and never changes a result.
 """
 
 from __future__ import annotations
@@ -19,8 +19,9 @@ _CHUNK = 1 << 15
 def anchor_runs(texts: pa.Array, window: int, anchor: int) -> dict[str, np.ndarray]:
     """Divide the windows of each text into runs with one anchor.
 
-    A run has the text's `row`, the anchor's `key`, and the `start` and `stop` of the positions where
-    its windows begin. A window that repeats, even within its own text, makes a key occur twice.
+    A run has the text's `row`, the anchor's `key`, and the `start` and `stop` of the positions
+    where its windows begin. A window that repeats, even within its own text, makes a key occur
+    twice.
     """
     data, offsets = byte_view(texts)
     padded = np.concatenate([data, np.zeros(window + 8, np.uint8)])

@@ -40,11 +40,12 @@ def _large_star(edges: DataFrame) -> DataFrame:
 
 def _small_star(edges: DataFrame) -> DataFrame:
     """Link each node and its smaller neighbours to its lowest."""
-    moved = F.when(F.col("neighbour") == F.col("lowest"), F.col("node")).otherwise(F.col("neighbour"))
+    neighbour = F.col("neighbour")
+    moved = F.when(neighbour == F.col("lowest"), F.col("node")).otherwise(neighbour)
     return _with_lowest(edges).select(moved, "lowest").toDF("node", "neighbour").distinct()
 
 
 def _only_stars(edges: DataFrame) -> bool:
     """Whether every node with a smaller neighbour has no other."""
-    nodes = _both_ways(edges).groupBy("node").agg(F.min("neighbour").alias("lowest"), F.count("*").alias("degree"))
-    return not nodes.where((F.col("lowest") < F.col("node")) & (F.col("degree") > 1)).count()
+    is_inner = (F.min("neighbour") < F.col("node")) & (F.count("*") > 1)
+    return not _both_ways(edges).groupBy("node").agg(is_inner.alias("inner")).where("inner").count()

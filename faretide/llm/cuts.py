@@ -8,7 +8,8 @@ import numpy as np
 def best_cut(candidates: np.ndarray, values: np.ndarray, labels: np.ndarray) -> float:
     """The candidate at which `value >= cut` agrees with the most 0/1 labels.
 
-    Among equally good ones it is the one nearest to the middle, which leaves a margin on both sides.
+    Among equally good ones it is the one nearest to the middle, which leaves a margin on both
+    sides.
     """
     positives, negatives = np.sort(values[labels == 1]), np.sort(values[labels == 0])
     errors = positives.searchsorted(candidates) - negatives.searchsorted(candidates)

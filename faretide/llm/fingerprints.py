@@ -29,11 +29,11 @@ def sketch(text: Column, k: int = SKETCH_SIZE, width: int = SHINGLE_WORDS) -> Co
     """
 
     def of_words(hashes: Column) -> Column:
+        def shingle(first: Column, at: Column) -> Column:
+            return F.xxhash64(first, *[F.get(hashes, at + step) for step in range(1, width)])
+
         starts = F.slice(hashes, 1, F.greatest(F.size(hashes) - width + 1, F.lit(1)))
-        shingles = F.transform(
-            starts, lambda first, i: F.xxhash64(first, *[F.get(hashes, i + j) for j in range(1, width)])
-        )
-        return _bottom(F.array_distinct(shingles), k)
+        return _bottom(F.array_distinct(F.transform(starts, shingle)), k)
 
     words = F.array_remove(F.split(F.lower(F.coalesce(text, F.lit(""))), r"\s+"), "")
     return _let(F.transform(words, lambda word: F.xxhash64(word)), of_words)

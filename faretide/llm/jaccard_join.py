@@ -4,8 +4,9 @@
 2. Each representative offers the blocks of its parity sketch (see `parity_sketches`), and keeps the
    `d + 1` that are rarest in the corpus. Similar sets must share one of those, while blocks made of
    boilerplate go unused.
-3. The sets that share a block are gathered under the smallest id among them, their leader. All blocks
-   with one leader make a neighbourhood, so a pair is not looked at again for each block it shares.
+3. The sets that share a block are gathered under the smallest id among them, their leader. All
+   blocks with one leader make a neighbourhood, so a pair is not looked at again for each block it
+   shares.
 4. Neighbourhoods are cut into tiles of bounded size. There, Hamming distances rule out most pairs,
    and the rest are verified on their shingles.
 
@@ -50,9 +51,9 @@ def similar_groups(
     """`doc_id`, `n_shingles`, `component_id` and `set_id` of every document.
 
     Documents are linked if the similarity of their sets of `width`-word shingles is at least
-    `threshold`. `component_id` is the smallest id that links lead to, and `set_id` the smallest with
-    the very same set. Pairs that are already connected are not compared, so a large group of near
-    copies costs about as much as its size.
+    `threshold`. `component_id` is the smallest id that links lead to, and `set_id` the smallest
+    with the very same set. Pairs that are already connected are not compared, so a large group of
+    near copies costs about as much as its size.
 
     A text with fewer than `width` words has one shingle. A null or blank text has none, and is
     linked with nothing. Rows that share an id are one document, with the greatest of their texts.
@@ -170,7 +171,9 @@ class _Join:
             lower, higher = np.sort(ids[links[:, :2].astype(int)]).T
             return pa.table({"set_id": lower, "other_set_id": higher, "similarity": links[:, 2]})
 
-        return self._in_each(cells, compare_cell, "set_id long, other_set_id long, similarity double")
+        return self._in_each(
+            cells, compare_cell, "set_id long, other_set_id long, similarity double"
+        )
 
     def _in_each(self, cells: DataFrame, function, schema: str) -> DataFrame:
         loaded = cells.join(self._sets, "doc_id")
@@ -243,7 +246,9 @@ def _equal_sets(docs: DataFrame, width: int) -> DataFrame:
                 {"doc_id": block["doc_id"], "n_shingles": sets.sizes, "digest": digests}
             )
 
-    summaries = materialize(docs.mapInArrow(summarize, "doc_id long, n_shingles long, digest binary"))
+    summaries = materialize(
+        docs.mapInArrow(summarize, "doc_id long, n_shingles long, digest binary")
+    )
     shared = (
         summaries.where(F.col("n_shingles") > 0)
         .groupBy("digest")
@@ -270,7 +275,9 @@ def _neighbourhoods(docs: DataFrame, membership: DataFrame, width: int, bands: B
 
     commonest_first = Window.partitionBy("doc_id", "band").orderBy(F.desc("holders"), "key")
     ranked = shared.withColumn("place", F.row_number().over(commonest_first))
-    probes = materialize(ranked.where(F.col("place") > F.col("spare")).select("key", "band", "doc_id"))
+    probes = materialize(
+        ranked.where(F.col("place") > F.col("spare")).select("key", "band", "doc_id")
+    )
     leaders = probes.groupBy("key").agg(F.min("doc_id").alias("leader"), F.count("*").alias("size"))
     led = probes.join(materialize(leaders.where(F.col("size") > 1)), "key")
     return led.select(*_NEIGHBOURHOOD, "doc_id").distinct()

@@ -66,9 +66,9 @@ def mix_sources(
     """Draw `total_tokens` tokens, by default `corpus_share` times as many as the corpus has.
 
     One row per use of a document: `doc_id`, its value at each level, `epoch` (from 0), `n_tokens`,
-    and `n_taken`. That is less than `n_tokens` only for the last document of a leaf, so that it adds
-    up to exactly the leaf's budget. Sorting by `epoch` and `shuffle_key` gives the reading order.
-    If the whole corpus cannot supply the budget, all that it can supply is drawn.
+    and `n_taken`. That is less than `n_tokens` only for the last document of a leaf, so that it
+    adds up to exactly the leaf's budget. Sorting by `epoch` and `shuffle_key` gives the reading
+    order. If the whole corpus cannot supply the budget, all that it can supply is drawn.
 
     Documents without an id or without tokens are never drawn. Rows that share an id are one
     document. Null values of a level form a node of their own. The draw depends only on the rows and
@@ -87,11 +87,14 @@ def mix_sources(
     def shuffle_key(epoch: str) -> Column:
         return F.xxhash64(F.lit(seed), F.col(epoch).cast("int"), "doc_id")
 
-    planned = sized.join(plan_budgets(leaves, levels, total_tokens, max_epochs), "path").withColumns(
-        {"whole_epochs": F.expr("budget div available"), "rest": F.col("budget") % F.col("available")}
+    budgets = plan_budgets(leaves, levels, total_tokens, max_epochs)
+    planned = sized.join(budgets, "path").selectExpr(
+        *sized.columns, "budget div available AS whole_epochs", "budget % available AS rest"
     )
     order = ["path", shuffle_key("whole_epochs"), "doc_id"]
-    lined_up = materialize(with_prefix_sums(materialize(planned), order, {"start": F.col("n_tokens")}))
+    lined_up = materialize(
+        with_prefix_sums(materialize(planned), order, {"start": F.col("n_tokens")})
+    )
     leaf_starts = lined_up.groupBy("path").agg(F.min("start").alias("leaf_start"))
 
     room = F.col("rest") - (F.col("start") - F.col("leaf_start"))
@@ -154,7 +157,8 @@ def _share_among_siblings(children: DataFrame) -> DataFrame:
     order = F.struct(F.col("capacity") / F.col("weight"), "path")
     ranked = with_running(children, ["parent"], order, sums=["capacity", "weight"])
     remaining = F.col("offer") - (F.col("cum_capacity") - F.col("capacity"))
-    open_weight = F.greatest(F.col("total_weight") - F.col("cum_weight"), F.lit(0)) + F.col("weight")
+    later_weight = F.greatest(F.col("total_weight") - F.col("cum_weight"), F.lit(0))
+    open_weight = later_weight + F.col("weight")
     rates = ranked.groupBy("parent").agg(F.max(remaining / open_weight).alias("rate"))
     share = F.least("capacity", F.col("rate") * F.col("weight"))
     return ranked.join(rates, "parent").select("path", share.alias("budget"))

@@ -112,8 +112,9 @@ class Bands:
     def block_keys(self, sets: ShingleSets) -> dict[str, np.ndarray]:
         """The `key` of each block of each `row`, in every `band` where it can have a partner.
 
-        A key is the XOR of the whole hashes in a block, so that blocks do not agree by accident. Any
-        `spare` keys of a row and band may be ignored, if all rows choose them by the same order.
+        A key is the XOR of the whole hashes in a block, so that blocks do not agree by accident.
+        Any `spare` keys of a row and band may be ignored, if all rows choose them by the same
+        order.
         """
         sizes = sets.sizes
         lowest = self.tops.searchsorted(sizes)
@@ -132,7 +133,7 @@ class Bands:
         largest_partner = np.minimum(self.tops[bands], sets.sizes * self._whole // self._shared)
         spare = np.diff(bounds) - self.max_difference(sets.sizes, largest_partner) - 1
 
-        # Empty blocks agree between unrelated sets, so they count only where the others are too few.
+        # Empty blocks agree between unrelated sets, so they only make up for too few others.
         empty = [
             np.setdiff1d(np.arange(*firsts[row : row + 2]), filled[slice(*bounds[row : row + 2])])[
                 : -spare[row]

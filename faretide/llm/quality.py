@@ -43,7 +43,9 @@ def document_features(docs: DataFrame) -> DataFrame:
             yield pa.record_batch({"doc_id": block["doc_id"], "features": features})
 
     described = texts(docs).mapInArrow(describe, "doc_id long, features array<double>")
-    return described.withColumn("features", F.when(~F.isnan(F.get("features", 0)), F.col("features")))
+    return described.withColumn(
+        "features", F.when(~F.isnan(F.get("features", 0)), F.col("features"))
+    )
 
 
 def fit_preferences(

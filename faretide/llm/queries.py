@@ -111,7 +111,9 @@ def addressable_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
 def suffix_array_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Remove every 100-byte string that occurred before, and report what each document lost."""
     cut = suffix_dedup.remove_repeats(load(spark, data_dir, "documents"), min_bytes=100)
-    removed = F.aggregate("spans", F.lit(0), lambda total, span: total + span["stop"] - span["start"])
+    removed = F.aggregate(
+        "spans", F.lit(0), lambda total, span: total + span["stop"] - span["start"]
+    )
     return cut.select(
         "doc_id",
         "n_bytes",

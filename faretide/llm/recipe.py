@@ -25,7 +25,9 @@ OTHER_LANGUAGE_WEIGHT = 0.02
 
 def mixture() -> list[Level]:
     """Domains, languages within each, and equally weighted sources within each of those."""
-    curated = [F.when(F.col("source").isin(*names), kind) for kind, names in CURATED_SOURCES.items()]
+    curated = [
+        F.when(F.col("source").isin(*names), kind) for kind, names in CURATED_SOURCES.items()
+    ]
     return [
         Level("domain", DOMAIN_WEIGHTS, value=F.coalesce(*curated, F.lit("web"))),
         Level("lang", LANGUAGE_WEIGHTS, default=OTHER_LANGUAGE_WEIGHT),

@@ -1,14 +1,15 @@
 """Removing every long byte string that occurred before, with suffix arrays.
 
 A *window* is a string of exactly the minimum length. One suffix array over the corpus would have to
-be built in one place, so the windows are first dealt into shards such that equal ones stay together:
+be built in one place, so the windows are first dealt into shards such that equal ones stay
+together:
 
 1. A window whose anchor (see `anchors`) is unique in the corpus cannot repeat, and is left alone.
 2. The others are grouped by the first document that has their anchor. A copied passage thus stays
    in one piece, and meets its original. Identical passages are sorted only once.
 3. A group that is too large is dealt again by the anchors themselves, then by longer ones.
-4. Each shard's suffixes are sorted (see `induced_sorting`). Neighbours whose common prefix is as long
-   as a window begin with the same one, and all but the earliest of them are repeats.
+4. Each shard's suffixes are sorted (see `induced_sorting`). Neighbours whose common prefix is as
+   long as a window begin with the same one, and all but the earliest of them are repeats.
 """
 
 from __future__ import annotations
@@ -39,6 +40,7 @@ _BLOCK_ROWS = 1 << 15
 _PASSAGE_WINDOWS = 4096
 # Bytes are shifted up to make room for the end of a shard and the end of a passage.
 _END, _SEPARATOR, _FIRST_BYTE = 0, 1, 2
+_ALPHABET = _FIRST_BYTE + 256
 
 Batches = Iterator[pa.RecordBatch]
 
@@ -46,9 +48,9 @@ Batches = Iterator[pa.RecordBatch]
 def remove_repeats(docs: DataFrame, min_bytes: int = MIN_BYTES, **limits: int) -> DataFrame:
     """For every document: `doc_id`, `n_bytes`, the removed `spans`, and the `kept` bytes.
 
-    A span can begin or end inside a character; `deduplicate` gives valid text. Rows that share an id
-    are one document, with the greatest of their texts. Rows without an id are kept whole and cause
-    no removal. See `repeated_spans` for what is removed, and for the `limits`.
+    A span can begin or end inside a character; `deduplicate` gives valid text. Rows that share an
+    id are one document, with the greatest of their texts. Rows without an id are kept whole and
+    cause no removal. See `repeated_spans` for what is removed, and for the `limits`.
     """
     docs = one_row_per_id(texts(docs))
     data = F.col("text").cast("binary")
@@ -252,7 +254,7 @@ class _Shard:
     def _later_occurrences(self, window: int) -> Iterator[np.ndarray]:
         """In each run of suffixes that begin with the same window, all but the lowest position."""
         earliest = np.zeros(0, np.int64)
-        for position, _, common in sort_suffixes(self._text, _FIRST_BYTE + 256, window, self._space):
+        for position, _, common in sort_suffixes(self._text, _ALPHABET, window, self._space):
             # A run may go on from the last block, so its lowest position takes part again.
             position = np.append(earliest, position)
             firsts = np.flatnonzero(np.append(np.zeros_like(earliest), common) < window)
@@ -295,4 +297,6 @@ def _whole_characters(data: Column, span: Column) -> Column:
         return F.coalesce(*[F.when(begins_character(at), at) for at in tries], position)
 
     start = aligned(span["start"], 1)
-    return F.struct(start.alias("start"), F.greatest(start, aligned(span["stop"], -1)).alias("stop"))
+    return F.struct(
+        start.alias("start"), F.greatest(start, aligned(span["stop"], -1)).alias("stop")
+    )

@@ -1,8 +1,8 @@
 """A tokenised corpus as binary files in which every token can be read directly.
 
 A store is a folder with `data/*.dac` and a Parquet `manifest`. The manifest lists the files in
-`doc_id` order, with the position of each file's first token in the corpus. It is committed last, and
-only listed files count, so whatever a failed task attempt left behind is never read.
+`doc_id` order, with the position of each file's first token in the corpus. It is committed last,
+and only listed files count, so whatever a failed task attempt left behind is never read.
 
 A file holds, little-endian:
 
@@ -77,7 +77,8 @@ def write_ids(
     ordered by content. A file holds whole documents, about `file_tokens` tokens of them.
     """
     ids = F.coalesce(F.array_compact("ids"), F.array()).cast("array<int>")
-    _write(encoded.select(F.col("doc_id").cast("long"), ids.alias("ids")), iter, path, end_id, file_tokens)
+    rows = encoded.select(F.col("doc_id").cast("long"), ids.alias("ids"))
+    _write(rows, iter, path, end_id, file_tokens)
 
 
 def read_documents(spark: SparkSession, path: str, raw: bool = False) -> DataFrame:
@@ -89,20 +90,7 @@ def read_documents(spark: SparkSession, path: str, raw: bool = False) -> DataFra
     def read_files(batches: Batches) -> Batches:
         for entry in itertools.chain.from_iterable(batch.to_pylist() for batch in batches):
             with TokenFile(entry["uri"]) as file:
-                doc_ids, offsets = file.documents()
-                marks = offsets.searchsorted(np.arange(0, offsets[-1], _READ_TOKENS))
-                for first, last in itertools.pairwise(sorted({0, *marks.tolist(), len(doc_ids)})):
-                    cuts = offsets[first : last + 1]
-                    tokens = file.tokens.slice(int(cuts[0]), int(cuts[-1])).view(np.int32)
-                    rows = cuts - cuts[0]
-                    yield pa.record_batch(
-                        {
-                            "doc_id": doc_ids[first:last],
-                            "start": entry["start"] + cuts[:-1],
-                            "n_tokens": np.diff(cuts),
-                            "ids": binary_array(tokens, 4 * rows) if raw else list_array(tokens, rows),
-                        }
-                    )
+                yield from _document_batches(file, entry["start"], raw)
 
     files = _manifest(spark, path)
     tasks = shuffle_partitions(files)
@@ -193,7 +181,10 @@ def _write(
     written = (
         rows.repartitionByRange(shuffle_partitions(rows), "doc_id")
         .sortWithinPartitions(*rows.columns)
-        .mapInArrow(write_partition, "partition long, sequence long, file string, n_docs long, n_tokens long")
+        .mapInArrow(
+            write_partition,
+            "partition long, sequence long, file string, n_docs long, n_tokens long",
+        )
     )
     sums = {"number": F.lit(1), "start": F.col("n_tokens")}
     manifest = with_prefix_sums(materialize(written), ["partition", "sequence"], sums)
@@ -218,6 +209,23 @@ def _write_file(uri: str, block: pa.RecordBatch, end_id: int | None) -> int:
     return len(tokens)
 
 
+def _document_batches(file: TokenFile, start: int, raw: bool) -> Batches:
+    doc_ids, offsets = file.documents()
+    marks = offsets.searchsorted(np.arange(0, offsets[-1], _READ_TOKENS))
+    for first, last in itertools.pairwise(sorted({0, *marks.tolist(), len(doc_ids)})):
+        cuts = offsets[first : last + 1]
+        tokens = file.tokens.slice(int(cuts[0]), int(cuts[-1])).view(np.int32)
+        rows = cuts - cuts[0]
+        yield pa.record_batch(
+            {
+                "doc_id": doc_ids[first:last],
+                "start": start + cuts[:-1],
+                "n_tokens": np.diff(cuts),
+                "ids": binary_array(tokens, 4 * rows) if raw else list_array(tokens, rows),
+            }
+        )
+
+
 def _manifest(spark: SparkSession, path: str) -> DataFrame:
     folder = filesystem.qualified(spark, path)
     uri = F.concat(F.lit(f"{folder}/data/"), "file")

@@ -1,9 +1,9 @@
-"""Exact search for the largest inner products, by buckets of like norm (LEMP; Teflioudi et al., 2015).
+"""Exact search for the largest inner products, by norm buckets (LEMP; Teflioudi et al., 2015).
 
 The longest vectors give every query a first k-th best score, its threshold. The candidates are
 sorted by norm into slabs, and a slab meets a block of queries only if it is long enough for one of
-them. Within a slab, the threshold turns into the cosine that a bucket's vectors must reach. Above 1,
-the bucket is skipped. A high cosine lets a few coordinates rule vectors out; with a low one only
+them. Within a slab, the threshold turns into the cosine that a bucket's vectors must reach. Above
+1, the bucket is skipped. A high cosine lets a few coordinates rule vectors out; with a low one only
 length does. What survives is multiplied out, and raises the thresholds for the next bucket.
 """
 
@@ -71,7 +71,7 @@ def top_k(
     """`query_id`, `rank` (from 1), `vec_id` and `score` of each query's `k` best candidates.
 
     Both tables have `vec_id` and `vector`. Integer vectors give exact long scores, others doubles.
-    Ties go to the smaller `vec_id`, and `exclude_self` leaves out the candidate with the query's id.
+    Ties go to the smaller `vec_id`, and `exclude_self` leaves out the query's own id.
 
     A row takes no part if its id or vector is null, a component is null or not finite, or its
     product with itself overflows. A shorter vector counts as padded with zeros. Of rows that share
@@ -129,7 +129,7 @@ class Search:
         self.queries, self.thresholds = queries, thresholds.copy()
         self.k, self.exclude_self = k, exclude_self
         self.verified = 0
-        self._best = [np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, queries.values.dtype)]
+        self._best = [np.zeros(0, kind) for kind in (np.int64, np.int64, queries.values.dtype)]
 
     def needed_norms(self) -> np.ndarray:
         """For each query, the length below which no vector can reach its threshold."""

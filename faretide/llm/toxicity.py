@@ -100,9 +100,7 @@ class Matcher:
                 excused_until |= dict.fromkeys(range(end - length, end), end)
             else:
                 found.append((weight, end - length, end))
-        hits = {
-            start: weight for weight, start, end in sorted(found) if excused_until.get(start, -1) < end
-        }
+        hits = {at: weight for weight, at, end in sorted(found) if excused_until.get(at, -1) < end}
         return len(words), len(hits), sum(hits.values()) / (len(words) + _EXTRA_WORDS)
 
 

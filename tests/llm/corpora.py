@@ -21,7 +21,7 @@ ODD_TEXTS = [
     " \t\r\n\x0b\x0c",
     "one",
     "It's 2024:  two  spaces,\n\n tabs\t\tand trailing ones  ",
-    "naïve café   no-break em \u0085 日本語のテキスト。😀 👩‍👩‍👧 done",
+    "naïve café \u00a0 no-break\u2003em \u0085 日本語のテキスト。😀 👩\u200d👩\u200d👧 done",
     "we've <|endoftext|> they'll 'tis don't ... \x00\x1c\x7f",
     "a" * 3000,
     "ab " * 700,

@@ -16,7 +16,9 @@ def vocabulary() -> bpe.Vocabulary:
 
 
 def library(ranks) -> tiktoken.Encoding:
-    return tiktoken.Encoding("test", pat_str=bpe.SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    return tiktoken.Encoding(
+        "test", pat_str=bpe.SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={}
+    )
 
 
 @pytest.mark.parametrize("block_bytes", [500, bpe.BLOCK_BYTES])
@@ -49,4 +51,4 @@ def test_every_row_is_encoded_whatever_its_id(spark, vocabulary):
 def test_unknown_ids_decode_to_the_replacement_character(spark, vocabulary):
     rows = [(1, [vocabulary.ranks[b"a"], None, -1, 10**6]), (2, None)]
     decoded = bpe.decode(frame(spark, rows, "doc_id long, ids array<int>"), vocabulary)
-    assert by_id(decoded, "decoded") == {1: ("a" + "�" * 3).encode(), 2: b""}
+    assert by_id(decoded, "decoded") == {1: ("a" + "\ufffd" * 3).encode(), 2: b""}

@@ -13,8 +13,12 @@ from tests.llm.corpora import ODD_TEXTS, by_id, docs_of, words
 
 def compare(spark, pairs):
     a, b = F.col("a"), F.col("b")
-    sketches = frame(spark, pairs, "a string, b string").withColumns({"a": fp.sketch(a), "b": fp.sketch(b)})
-    return sketches.select(fp.resemblance(a, b), fp.containment(a, b), fp.distinct_count(a)).collect()
+    sketches = frame(spark, pairs, "a string, b string").withColumns(
+        {"a": fp.sketch(a), "b": fp.sketch(b)}
+    )
+    return sketches.select(
+        fp.resemblance(a, b), fp.containment(a, b), fp.distinct_count(a)
+    ).collect()
 
 
 def truth(a: str, b: str) -> tuple[float, float, int]:

@@ -51,7 +51,14 @@ def fibonacci_word(length: int) -> list[int]:
 
 @pytest.mark.parametrize(
     "symbols",
-    [[], [7] * 600, [1, 2] * 300, [*range(1, 400)] * 2, [*range(400, 0, -1)] * 2, fibonacci_word(900)],
+    [
+        [],
+        [7] * 600,
+        [1, 2] * 300,
+        [*range(1, 400)] * 2,
+        [*range(400, 0, -1)] * 2,
+        fibonacci_word(900),
+    ],
     ids=["empty", "run", "periodic", "rising", "falling", "fibonacci"],
 )
 def test_hard_texts_with_everything_on_disk(folder, symbols):

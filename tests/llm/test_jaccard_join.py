@@ -35,7 +35,9 @@ def test_groups_equal_brute_force(spark, width, threshold, tile_rows):
     sets = {i: brute_force.shingles(text, width) for i, text in texts.items()}
     roots = brute_force.components(sets, brute_force.links(sets, threshold))
     groups = similar_groups(docs_of(spark, texts.items()), width, float(threshold), tile_rows)
-    assert by_id(groups, "n_shingles", "component_id") == {i: (len(sets[i]), roots[i]) for i in sets}
+    assert by_id(groups, "n_shingles", "component_id") == {
+        i: (len(sets[i]), roots[i]) for i in sets
+    }
 
 
 def test_no_link_between_different_sets_is_lost(spark):

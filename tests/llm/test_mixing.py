@@ -19,7 +19,13 @@ def budgets(spark, available: dict[str, int], total: int) -> dict[str, int]:
 
 
 def test_siblings_make_up_a_shortage_before_ancestors_do(spark):
-    available = {"web/en/a": 50, "web/en/b": 400, "web/de/a": 300, "web/xx/a": 999, "law/en/a": 2000}
+    available = {
+        "web/en/a": 50,
+        "web/en/b": 400,
+        "web/de/a": 300,
+        "web/xx/a": 999,
+        "law/en/a": 2000,
+    }
     assert list(map(budgets(spark, available, 800).get, available)) == [50, 250, 100, 0, 400]
     assert list(map(budgets(spark, available, 1400).get, available)) == [50, 400, 250, 0, 700]
     assert list(map(budgets(spark, available, 2000).get, available)) == [50, 400, 300, 0, 1250]

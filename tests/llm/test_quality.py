@@ -20,7 +20,9 @@ def text_of(n: int) -> str:
 
 @pytest.fixture(scope="module")
 def corpus(spark):
-    labels = frame(spark, [(n, int(n % 4 > 0)) for n in range(150)] + [(200, None), (None, 0)], LABELS)
+    labels = frame(
+        spark, [(n, int(n % 4 > 0)) for n in range(150)] + [(200, None), (None, 0)], LABELS
+    )
     return docs_of(spark, [(n, text_of(n)) for n in range(400)]), labels
 
 

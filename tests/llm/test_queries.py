@@ -21,7 +21,9 @@ from tests.llm.test_token_files import library_ids
 
 
 def read(folder, table: str, *columns: str) -> dict:
-    return dict(zip(*pq.read_table(f"{folder}/{table}.parquet", columns=[*columns]).to_pydict().values()))
+    return dict(
+        zip(*pq.read_table(f"{folder}/{table}.parquet", columns=[*columns]).to_pydict().values())
+    )
 
 
 def sha256(data: bytes) -> str:
@@ -112,8 +114,12 @@ def test_every_stage_of_the_pipeline_takes_effect(spark, data_dir):
     labels = read(data_dir, "labels", "doc_id", "quality")
     assert sum((i in good) == label for i, label in labels.items()) >= 0.97 * len(labels)
     sets = {i: brute_force.shingles(text, 5) for i, text in good.items()}
-    assert set(distinct) == set(brute_force.components(sets, brute_force.links(sets, "0.8")).values())
-    remains = {i: kept for i, (_, kept) in brute_force.without_repeats(distinct, 100).items() if kept}
+    assert set(distinct) == set(
+        brute_force.components(sets, brute_force.links(sets, "0.8")).values()
+    )
+    remains = {
+        i: kept for i, (_, kept) in brute_force.without_repeats(distinct, 100).items() if kept
+    }
     assert set(cut) == set(remains) and cut != distinct
     assert all(0 <= len(cut[i].encode()) - len(remains[i]) < 10 for i in cut)
     assert mixed.items() < cut.items()

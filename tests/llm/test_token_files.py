@@ -62,7 +62,7 @@ def test_codes_are_small_and_one_value_costs_a_few_bytes():
 @pytest.mark.parametrize("name", [recipe.TOKENIZER_FILE, "word_bpe_49k.json"])
 def test_encoding_each_word_once_changes_no_id(name):
     rng = random.Random(0)
-    bits = [*"  \n\t\r.,'!s1é日 \u0085 ", "'ll", "the", " of", "<|endoftext|>"]
+    bits = [*"  \n\t\r.,'!s1é日\u00a0\u0085\u2003", "'ll", "the", " of", "<|endoftext|>"]
     texts = [text or "" for text in ODD_TEXTS]
     texts += ["".join(rng.choices(bits, k=rng.randint(0, 12))) for _ in range(3000)]
     with open(recipe.tokenizer_path(name), encoding="utf-8") as file:
@@ -93,7 +93,13 @@ def test_odd_rows_and_leftovers_of_a_failed_attempt(spark, tmp_path):
     rows = [(2, [7, None, 70_000]), (None, [5]), (2, [1]), (1, None), (3, [])]
     encoded = frame(spark, rows, "doc_id long, ids array<long>")
     token_files.write_ids(encoded, str(tmp_path))
-    wanted = [(None, 0, 1, [5]), (1, 1, 0, []), (2, 1, 1, [1]), (2, 2, 2, [7, 70_000]), (3, 4, 0, [])]
+    wanted = [
+        (None, 0, 1, [5]),
+        (1, 1, 0, []),
+        (2, 1, 1, [1]),
+        (2, 2, 2, [7, 70_000]),
+        (3, 4, 0, []),
+    ]
     assert_rows(token_files.read_documents(spark, str(tmp_path)), wanted)
     with pytest.raises(FileExistsError):
         token_files.write_ids(encoded, str(tmp_path))

@@ -14,7 +14,9 @@ def table(spark, rows, kind="long"):
     return frame(spark, [(*row, 0) for row in rows], f"vec_id long, vector array<{kind}>, norm int")
 
 
-@pytest.mark.parametrize("scale, width", [(1, 3), (100, 20), (10**7, 12)], ids=["ties", "plain", "huge"])
+@pytest.mark.parametrize(
+    "scale, width", [(1, 3), (100, 20), (10**7, 12)], ids=["ties", "plain", "huge"]
+)
 def test_integer_vectors_equal_brute_force(spark, scale, width):
     rng = np.random.default_rng(width)
     values = rng.normal(size=(2500, width)) * rng.lognormal(0, 0.4, (2500, 1)) * scale
@@ -28,11 +30,15 @@ def test_float_vectors_with_only_negative_scores(spark):
     rng = np.random.default_rng(0)
     vectors = dict(enumerate(rng.uniform(0.1, 1, (1500, 6)).tolist()))
     queries = dict(enumerate(rng.uniform(-1, -0.1, (9, 6)).tolist()))
-    result = top_k(table(spark, queries.items(), "double"), table(spark, vectors.items(), "double"), 3)
+    result = top_k(
+        table(spark, queries.items(), "double"), table(spark, vectors.items(), "double"), 3
+    )
     assert_rows(result, top_products(queries, vectors, 3, False))
 
 
-@pytest.mark.parametrize("spread, width", [(1.0, 40), (0.0, 6)], ids=["by length", "by coordinates"])
+@pytest.mark.parametrize(
+    "spread, width", [(1.0, 40), (0.0, 6)], ids=["by length", "by coordinates"]
+)
 def test_most_products_are_never_computed(spread, width):
     rng = np.random.default_rng(0)
     values = rng.normal(size=(20_000, width))

@@ -14,13 +14,26 @@ LABELS = "doc_id long, label int"
 
 @pytest.mark.parametrize(
     "text",
-    ["IDIOT!!", "1d10t", "іdіоt", "ｉｄｉｏｔ", "ídíöt", "id​iot", "id!ot", "10s3r", "$tupidity", "tr@$h"],
+    [
+        "IDIOT!!",
+        "1d10t",
+        "іdіоt",
+        "ｉｄｉｏｔ",
+        "ídíöt",
+        "id\u200biot",
+        "id!ot",
+        "10s3r",
+        "$tupidity",
+        "tr@$h",
+    ],
 )
 def test_disguises_are_seen_through(text):
     assert Matcher(LEXICON).measure(f"what an {text}, really")[:2] == (4, 1)
 
 
-@pytest.mark.parametrize("text", ["come closer", "idiotypes", "the Trash  can", "idiot-proof", "!diot"])
+@pytest.mark.parametrize(
+    "text", ["come closer", "idiotypes", "the Trash  can", "idiot-proof", "!diot"]
+)
 def test_harmless_uses_do_not_count(text):
     assert Matcher(LEXICON).measure(text)[1] == 0
 
