@@ -8,12 +8,12 @@ the standard error of a resemblance is at most 0.5 / sqrt(k). Sketches that meet
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from faretide.llm.documents import texts
+from faretide.llm.documents import let, texts
 from faretide.operators.joins import first_per_group
 
 SKETCH_SIZE = 128
@@ -36,7 +36,7 @@ def sketch(text: Column, k: int = SKETCH_SIZE, width: int = SHINGLE_WORDS) -> Co
         return _bottom(F.array_distinct(F.transform(starts, shingle)), k)
 
     words = F.array_remove(F.split(F.lower(F.coalesce(text, F.lit(""))), r"\s+"), "")
-    return _let(F.transform(words, lambda word: F.xxhash64(word)), of_words)
+    return let(F.transform(words, lambda word: F.xxhash64(word)), of_words)
 
 
 def merge(a: Column, b: Column, k: int = SKETCH_SIZE) -> Column:
@@ -102,11 +102,6 @@ def merge_by(parts: DataFrame, keys: Sequence[str], k: int = SKETCH_SIZE) -> Dat
     return merged.select("key.*", "sketch")
 
 
-def _let(value: Column, body: Callable[[Column], Column]) -> Column:
-    """Evaluate `value` once; a lambda that named it directly would do so for every element."""
-    return F.transform(F.array(value), body)[0]
-
-
 def _bottom(hashes: Column, k: int) -> Column:
     return F.slice(F.sort_array(hashes), 1, k)
 
@@ -117,4 +112,4 @@ def _horizon(a: Column, k: int) -> Column:
 
 
 def _count_up_to(hashes: Column, horizon: Column) -> Column:
-    return _let(horizon, lambda limit: F.size(F.filter(hashes, lambda value: value <= limit)))
+    return let(horizon, lambda limit: F.size(F.filter(hashes, lambda value: value <= limit)))

@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from faretide.llm.anchors import anchor_runs
 from faretide.llm.arrays import binary_array, blocks, byte_view, changes, offsets_of, ranges
-from faretide.llm.documents import one_row_per_id, shuffle_partitions, text_bytes, texts
+from faretide.llm.documents import let, one_row_per_id, shuffle_partitions, text_bytes, texts
 from faretide.llm.induced_sorting import sort_suffixes
 from faretide.llm.repeated_keys import repeated_entries
 from faretide.llm.spilling import PriorityQueue, Tape, Workspace
@@ -53,14 +53,13 @@ def remove_repeats(docs: DataFrame, min_bytes: int = MIN_BYTES, **limits: int) -
     cause no removal. See `repeated_spans` for what is removed, and for the `limits`.
     """
     docs = one_row_per_id(texts(docs))
-    data = F.col("text").cast("binary")
-    spans = F.coalesce("spans", F.array())
+    columns = {"data": F.col("text").cast("binary"), "spans": F.coalesce("spans", F.array())}
     marked = docs.join(repeated_spans(docs, min_bytes, **limits), "doc_id", "left")
-    return marked.select("doc_id", data.alias("data"), spans.alias("spans")).select(
+    return marked.withColumns(columns).select(
         "doc_id",
         F.length("data").cast("long").alias("n_bytes"),
         "spans",
-        _outside(F.col("data"), F.col("spans")).cast("binary").alias("kept"),
+        let(F.col("data"), lambda data: _outside(data, F.col("spans"))).alias("kept"),
     )
 
 
@@ -73,14 +72,15 @@ def deduplicate(docs: DataFrame, min_bytes: int = MIN_BYTES, **limits: int) -> D
     docs = one_row_per_id(docs)
     rows = docs.select("doc_id", F.struct("*").alias("row"))
     marked = rows.join(repeated_spans(docs, min_bytes, **limits), "doc_id", "left")
-    data = F.col("data")
-    spans = F.transform("spans", lambda span: _whole_characters(data, span))
-    marked = marked.withColumn("data", F.col("row.text").cast("binary")).withColumn("spans", spans)
-    text = F.when(F.isnull("spans"), F.col("row.text")).otherwise(_outside(data, F.col("spans")))
-    first = F.get("spans", 0)
-    emptied = (first["start"] == 0) & (first["stop"] == F.length(data))
-    kept = marked.where(~F.coalesce(emptied, F.lit(False)))
-    return kept.select(F.col("row").withField("text", text).alias("row")).select("row.*")
+
+    def shorten(data: Column) -> Column:
+        return _outside(data, F.transform("spans", lambda span: _whole_characters(data, span)))
+
+    text, first = F.col("row.text"), F.get("spans", 0)
+    shortened = let(text.cast("binary"), shorten).cast("string")
+    row = F.col("row").withField("text", F.when(F.isnull("spans"), text).otherwise(shortened))
+    emptied = (first["start"] == 0) & (first["stop"] == F.octet_length(text))
+    return marked.where(~F.coalesce(emptied, F.lit(False))).select(row.alias("row")).select("row.*")
 
 
 @stores_result
@@ -141,12 +141,13 @@ def _candidate_passages(docs: DataFrame, window: int, anchor: int) -> DataFrame:
         .agg(F.collect_list(F.struct("group", "start", size.alias("size"))).alias("places"))
     )
 
-    def with_text(place: Column) -> Column:
-        return place.withField("text", F.substring("data", place["start"] + 1, place["size"]))
+    def with_texts(data: Column) -> Column:
+        return F.transform(
+            "places", lambda p: p.withField("text", F.substring(data, p["start"] + 1, p["size"]))
+        )
 
-    data = docs.select("doc_id", F.col("text").cast("binary").alias("data"))
-    located = data.join(materialize(places), "doc_id")
-    return located.select("doc_id", F.inline(F.transform("places", with_text)))
+    located = docs.join(materialize(places), "doc_id")
+    return located.select("doc_id", F.inline(let(F.col("text").cast("binary"), with_texts)))
 
 
 def _collapse(passages: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -279,11 +280,11 @@ def _merge_intervals(intervals: DataFrame, *keys: str) -> DataFrame:
 
 
 def _outside(data: Column, spans: Column) -> Column:
-    """The bytes around the spans, as a string that is not checked to be UTF-8."""
+    """The bytes around the spans, joined as strings, which Spark does not check for UTF-8."""
     starts = F.array_prepend(spans["stop"], 0)
     stops = F.array_append(spans["start"], F.length(data))
     pieces = F.zip_with(starts, stops, lambda a, b: F.substring(data, a + 1, b - a).cast("string"))
-    return F.array_join(pieces, "")
+    return F.array_join(pieces, "").cast("binary")
 
 
 def _whole_characters(data: Column, span: Column) -> Column:

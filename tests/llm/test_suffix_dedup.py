@@ -56,3 +56,11 @@ def test_texts_stay_valid_and_ids_may_be_odd(spark):
 
 def test_an_empty_table_has_no_repeats(spark):
     assert remove_repeats(docs_of(spark, [])).count() == 0
+
+
+def test_a_very_long_text_with_very_many_repeats(spark):
+    rng, refrain = random.Random(0), "<the same line again>"
+    verses = [f"{n}{rng.randbytes(60).hex()}{n}" for n in range(30_000)]
+    text = refrain.join(verses)
+    (shortened,) = by_id(deduplicate(docs_of(spark, [(1, text)]), len(refrain)), "text").values()
+    assert shortened.encode() == brute_force.without_repeats({1: text}, len(refrain))[1][1]
