@@ -8,7 +8,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from faretide import filesystem, schemas
+from faretide import schemas
 from faretide.operators import merging
 from faretide.operators.cleaning import build_fact
 from faretide.operators.collection import flatten_price_responses, latest_responses
@@ -17,6 +17,7 @@ from faretide.operators.profiling import range_measures, snapshot_totals
 from faretide.scratch import materialize, scope, stores_result
 from faretide.sources.files import write_csv, write_parquet
 from faretide.sources.tables import (
+    name_parquet_folder,
     protect_source,
     read_dataset,
     read_fact,
@@ -52,12 +53,15 @@ def publish(
     url: str | None = None,
     options: Mapping[str, str] | None = None,
 ) -> DataFrame:
-    """Replace the named table by `fact` and read it back. A catalog table lives under `output`."""
+    """Replace the named table by `fact`, the Parquet export under `output`, and read it back.
+
+    A catalog table reads that export in place, and a database gets a copy.
+    """
     spark = fact.sparkSession
-    if not url:
-        # The catalog would resolve a relative path against its warehouse.
-        options = {"path": filesystem.qualified(spark, f"{output}/published"), **(options or {})}
-    replace_table(fact, table, url, options)
+    if url:
+        replace_table(fact, table, url, options)
+    else:
+        name_parquet_folder(spark, table, f"{output}/{PARQUET_EXPORT}")
     published = read_table(spark, table, url, options)
     # Each task commits to a database on its own, so one that is repeated can load its rows twice.
     if url and (surplus := published.count() - fact.count()):

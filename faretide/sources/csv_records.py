@@ -67,13 +67,13 @@ def read_records(
         F.col("value").alias("line"),
     )
     numbered = lines.withColumn("number", F.monotonically_increasing_id())
-    survey = materialize(describe(_survey(numbered, header_text).dropna()))
+    files = materialize(describe(_per_file(numbered, header_text).dropna()))
 
-    plain = survey.where("is_plain").drop("is_plain", "ends_with_lf")
+    plain = files.where("is_plain").drop("is_plain", "ends_with_lf")
     records = lines.select("file", _without_cr(F.col("line")).alias("record")).join(plain, "file")
     found = CsvFiles(plain, records.where(~F.col("record").isin(F.lit(""), F.col("header"))))
 
-    others = survey.where("NOT is_plain").select("file", "ends_with_lf")
+    others = files.where("NOT is_plain").select("file", "ends_with_lf")
     if others.isEmpty():
         return found
     rejoined = _split_off_headers(_rejoin(materialize(numbered.join(others, "file"))), describe)
@@ -92,7 +92,7 @@ def _place() -> Column:
     return F.struct("block", "number")
 
 
-def _survey(lines: DataFrame, header_text: str) -> DataFrame:
+def _per_file(lines: DataFrame, header_text: str) -> DataFrame:
     """For each file its first non-empty line, and whether each line is a record of its own."""
     line = F.col("line")
     uncounted = F.max("file_size") - F.sum(F.octet_length(line) + 1)

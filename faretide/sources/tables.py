@@ -29,6 +29,13 @@ def replace_table(
         writer.format("parquet").saveAsTable(name)
 
 
+def name_parquet_folder(spark: SparkSession, name: str, path: str) -> None:
+    """Replace a catalog table by one that reads an existing Parquet folder, without copying it."""
+    spark.sql("DROP TABLE IF EXISTS IDENTIFIER(:name)", args={"name": name})
+    # The catalog would resolve a relative path against its warehouse.
+    spark.catalog.createTable(name, filesystem.qualified(spark, path), "parquet")
+
+
 def read_table(
     spark: SparkSession, name: str, url: str | None = None, options: Mapping[str, str] | None = None
 ) -> DataFrame:

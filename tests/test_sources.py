@@ -91,6 +91,15 @@ def test_a_catalog_table_is_replaced_whatever_it_held(spark, tmp_path):
         assert_rows(tables.read_dataset(spark, "table:replaced"), FARES)
 
 
+def test_publishing_shows_the_new_export_without_copying_it(spark, tmp_path):
+    tables.replace_table(spark.range(3), "exported")
+    for fares in (FARES, FARES[:1]):
+        export = files.write_parquet(fact_of(spark, fares), f"{tmp_path}/fares_fact.parquet")
+        published = fact_jobs.publish(export, str(tmp_path), "exported")
+        assert_rows(published, fares)
+        assert sorted(published.inputFiles()) == sorted(export.inputFiles())
+
+
 @pytest.fixture
 def url(spark, tmp_path):
     """Spark ships Derby, which here runs in memory inside the test's own process."""
