@@ -12,7 +12,7 @@ import base64
 import heapq
 import itertools
 from collections import defaultdict
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from faretide.llm.arrays import (
+    Batches,
     binary_array,
     blocks,
     byte_view,
@@ -31,13 +32,14 @@ from faretide.llm.arrays import (
     stable_order,
     strings_of,
 )
-from faretide.llm.documents import texts
+from faretide.llm.documents import BatchFunction, map_batches, texts
 
 # The pre-tokenisation pattern of the GPT-2 family of vocabularies.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 BLOCK_BYTES = 12 << 20
 
+_DECODED = "doc_id long, ids array<int>, decoded binary"
 _OUTPUT_ITEMS = 1 << 20
 _NONE = -1
 
@@ -88,17 +90,45 @@ def encode(
     Each match of `pattern` is encoded separately, and no token is special. A null or empty text has
     no ids. `block_bytes` of text share one replay: more repeat less work, and need more memory.
     """
+    encoder = _encoder(vocabulary, pattern, block_bytes)
+    return map_batches(texts(docs), encoder, "doc_id long, ids array<int>")
+
+
+def decode(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+    """`doc_id`, `ids` and the bytes that they stand for, `decoded`, of every row.
+
+    A null list decodes to no bytes. A null or unknown id decodes to the replacement character.
+    """
+    rows = encoded.select(F.col("doc_id").cast("long"), F.col("ids").cast("array<int>"))
+    return map_batches(rows, _decoder(vocabulary), _DECODED)
+
+
+def round_trip(docs: DataFrame, vocabulary: Vocabulary, pattern: str = SPLIT_PATTERN) -> DataFrame:
+    """`decode(encode(docs))`, with one Python worker per task instead of two."""
+    encoder, decoder = _encoder(vocabulary, pattern, BLOCK_BYTES), _decoder(vocabulary)
+    return map_batches(texts(docs), lambda batches: decoder(encoder(batches)), _DECODED)
+
+
+def replay_merges(vocabulary: Vocabulary, words: Sequence[bytes]) -> pa.ListArray:
+    """The token ids of each word. A word that is a token itself stays whole."""
+    chain = _TokenChain(vocabulary, words)
+    while chain.index:
+        chain.merge(*chain.index.pop())
+    return chain.words()
+
+
+def _encoder(vocabulary: Vocabulary, pattern: str, block_bytes: int) -> BatchFunction:
     splitter = regex.compile(pattern)
     if splitter.groups:
         raise ValueError("the split pattern must not have capturing groups")
 
-    def encode_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def encode_partition(batches: Batches) -> Batches:
         size = min(block_bytes, _OUTPUT_ITEMS)
         parts = blocks(batches, size)
         while True:
             numbers: dict[str, int] = defaultdict(itertools.count().__next__)
             block = [
-                (part["doc_id"], *_number_words(part["text"], splitter, numbers))
+                (part["doc_id"].to_pylist(), *_number_words(part["text"], splitter, numbers))
                 for part in itertools.islice(parts, block_bytes // size)
             ]
             if not block:
@@ -108,21 +138,17 @@ def encode(
             encoded = replay_merges(vocabulary, words)
             for doc_ids, picks, offsets in block:
                 ids = concatenate_lists(encoded, picks, offsets)
-                yield pa.record_batch({"doc_id": doc_ids, "ids": ids})
+                yield pa.record_batch({"doc_id": pa.array(doc_ids, pa.int64()), "ids": ids})
 
-    return texts(docs).mapInArrow(encode_partition, "doc_id long, ids array<int>")
+    return encode_partition
 
 
-def decode(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
-    """`doc_id`, `ids` and the bytes that they stand for, `decoded`, of every row.
-
-    A null list decodes to no bytes. A null or unknown id decodes to the replacement character.
-    """
+def _decoder(vocabulary: Vocabulary) -> BatchFunction:
     replacement = "\N{REPLACEMENT CHARACTER}".encode()
     spellings = [token or replacement for token in vocabulary.tokens()] + [replacement]
     unknown = len(spellings) - 1
 
-    def decode_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def decode_partition(batches: Batches) -> Batches:
         table = pa.array(spellings, pa.large_binary())
         for block in blocks(batches, _OUTPUT_ITEMS, "ids"):
             ids = block["ids"].flatten().fill_null(unknown).to_numpy()
@@ -130,16 +156,7 @@ def decode(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
             rows = offsets_of(block["ids"].value_lengths().fill_null(0).to_numpy())
             yield block.append_column("decoded", binary_array(data, starts[rows]))
 
-    rows = encoded.select(F.col("doc_id").cast("long"), F.col("ids").cast("array<int>"))
-    return rows.mapInArrow(decode_partition, "doc_id long, ids array<int>, decoded binary")
-
-
-def replay_merges(vocabulary: Vocabulary, words: Sequence[bytes]) -> pa.ListArray:
-    """The token ids of each word. A word that is a token itself stays whole."""
-    chain = _TokenChain(vocabulary, words)
-    while chain.index:
-        chain.merge(*chain.index.pop())
-    return chain.words()
+    return decode_partition
 
 
 def _number_words(strings: pa.Array, splitter, numbers: dict[str, int]):

@@ -7,10 +7,15 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from faretide.llm.arrays import Batches
 from faretide.scratch import materialize
 
 MAX_BROADCAST_IDS = 1_000_000
 
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+BatchFunction = Callable[[Batches], Batches]
+
 
 def text_or_empty() -> Column:
     return F.coalesce(F.col("text").cast("string"), F.lit(""))
@@ -26,6 +31,18 @@ def texts(docs: DataFrame) -> DataFrame:
     return docs.select(F.col("doc_id").cast("long").alias("doc_id"), text_or_empty().alias("text"))
 
 
+def map_batches(df: DataFrame, function: BatchFunction, schema: str) -> DataFrame:
+    """`mapInArrow` for rows as wide as documents.
+
+    Spark's default batch of 64 MB is held several times over, off the heap and in Python. Unless
+    the session sets a size of its own, it is lowered for the session.
+    """
+    settings = df.sparkSession.conf
+    if settings.get(_BATCH_BYTES_SETTING, None) is None:
+        settings.set(_BATCH_BYTES_SETTING, "4m")
+    return df.mapInArrow(function, schema)
+
+
 def shuffle_partitions(df: DataFrame) -> int:
     return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 

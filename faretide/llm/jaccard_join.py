@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from faretide.llm.arrays import binary_array, blocks, byte_view
 from faretide.llm.components import connected_components
-from faretide.llm.documents import join_by_id, one_row_per_id, texts
+from faretide.llm.documents import join_by_id, map_batches, one_row_per_id, texts
 from faretide.llm.parity_sketches import Bands, ShingleSets, shingle_sets
 from faretide.llm.repeated_keys import repeated_entries
 from faretide.scratch import materialize, stores_result
@@ -231,7 +231,7 @@ def _shingles(docs: DataFrame, width: int) -> DataFrame:
             shingles = binary_array(sets.hashes, 8 * sets.offsets)
             yield pa.record_batch({"doc_id": block["doc_id"], "shingles": shingles})
 
-    return docs.mapInArrow(shingle, "doc_id long, shingles binary")
+    return map_batches(docs, shingle, "doc_id long, shingles binary")
 
 
 @stores_result
@@ -247,7 +247,7 @@ def _equal_sets(docs: DataFrame, width: int) -> DataFrame:
             )
 
     summaries = materialize(
-        docs.mapInArrow(summarize, "doc_id long, n_shingles long, digest binary")
+        map_batches(docs, summarize, "doc_id long, n_shingles long, digest binary")
     )
     shared = (
         summaries.where(F.col("n_shingles") > 0)

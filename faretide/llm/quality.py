@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from faretide.llm.arrays import blocks, list_array, strings_of
 from faretide.llm.cuts import best_cut, midpoints
-from faretide.llm.documents import join_by_id, one_row_per_id, texts, usable_labels
+from faretide.llm.documents import join_by_id, map_batches, one_row_per_id, texts, usable_labels
 from faretide.llm.text_statistics import FEATURES, TextStatistics
 from faretide.scratch import materialize, stores_result
 
@@ -42,7 +42,7 @@ def document_features(docs: DataFrame) -> DataFrame:
             features = list_array(values.ravel(), np.arange(len(block) + 1) * len(FEATURES))
             yield pa.record_batch({"doc_id": block["doc_id"], "features": features})
 
-    described = texts(docs).mapInArrow(describe, "doc_id long, features array<double>")
+    described = map_batches(texts(docs), describe, "doc_id long, features array<double>")
     return described.withColumn(
         "features", F.when(~F.isnan(F.get("features", 0)), F.col("features"))
     )

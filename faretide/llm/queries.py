@@ -35,7 +35,7 @@ def round_trip_tokens(docs: DataFrame, tokenizer_dir: str | None = None) -> Data
     """The token `ids` of each document, their number, and SHA-256 of them and of their decoding."""
     vocabulary = bpe.Vocabulary.from_file(recipe.tokenizer_path(recipe.RANK_FILE, tokenizer_dir))
     listed = F.array_join(F.col("ids").cast("array<string>"), ",")
-    return bpe.decode(bpe.encode(docs, vocabulary), vocabulary).select(
+    return bpe.round_trip(docs, vocabulary).select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(listed, 256).alias("ids_sha256"),

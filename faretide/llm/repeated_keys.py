@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from faretide.llm.arrays import binary_array, blocks, byte_view, changes, mix, stable_order
-from faretide.llm.documents import shuffle_partitions
+from faretide.llm.documents import map_batches, shuffle_partitions
 from faretide.scratch import materialize
 
 _TEXT_BYTES = 1 << 20
@@ -52,7 +52,7 @@ def repeated_entries(
         return pa.table({name: np.ascontiguousarray(kept[name]) for name, _ in columns})
 
     schema = ", ".join(["key long", "doc_id long", *[f"{name} int" for name in fields]])
-    packs = docs.mapInArrow(send, "bucket long, entries binary")
+    packs = map_batches(docs, send, "bucket long, entries binary")
     sifted = materialize(packs.groupBy("bucket").applyInArrow(sift, schema))
     keys = sifted.groupBy("key").agg(
         F.count("*").alias("holders"), F.min("doc_id").alias("first_doc")

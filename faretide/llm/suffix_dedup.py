@@ -25,7 +25,14 @@ from pyspark.sql import functions as F
 
 from faretide.llm.anchors import anchor_runs
 from faretide.llm.arrays import binary_array, blocks, byte_view, changes, offsets_of, ranges
-from faretide.llm.documents import let, one_row_per_id, shuffle_partitions, text_bytes, texts
+from faretide.llm.documents import (
+    let,
+    map_batches,
+    one_row_per_id,
+    shuffle_partitions,
+    text_bytes,
+    texts,
+)
 from faretide.llm.induced_sorting import sort_suffixes
 from faretide.llm.repeated_keys import repeated_entries
 from faretide.llm.spilling import PriorityQueue, Tape, Workspace
@@ -179,7 +186,7 @@ def _recut(passages: DataFrame, window: int, anchor: int) -> DataFrame:
             )
 
     schema = "group long, doc_id long, start int, size int, text binary"
-    return materialize(passages.mapInArrow(recut, schema))
+    return materialize(map_batches(passages, recut, schema))
 
 
 def _with_company(passages: DataFrame) -> DataFrame:

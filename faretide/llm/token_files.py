@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 from faretide import filesystem
 from faretide.llm.addressable_codes import Codes, encode
 from faretide.llm.arrays import binary_array, blocks, list_array, offsets_of
-from faretide.llm.documents import shuffle_partitions, texts
+from faretide.llm.documents import map_batches, shuffle_partitions, texts
 from faretide.llm.prefix_sums import with_prefix_sums
 from faretide.llm.stores import resolve
 from faretide.llm.tokenizing import CorpusTokenizer
@@ -178,14 +178,9 @@ def _write(
             entry = {"partition": partition, "sequence": sequence, "file": name}
             yield pa.RecordBatch.from_pylist([entry | {"n_docs": len(block), "n_tokens": n_tokens}])
 
-    written = (
-        rows.repartitionByRange(shuffle_partitions(rows), "doc_id")
-        .sortWithinPartitions(*rows.columns)
-        .mapInArrow(
-            write_partition,
-            "partition long, sequence long, file string, n_docs long, n_tokens long",
-        )
-    )
+    ranged = rows.repartitionByRange(shuffle_partitions(rows), "doc_id")
+    schema = "partition long, sequence long, file string, n_docs long, n_tokens long"
+    written = map_batches(ranged.sortWithinPartitions(*rows.columns), write_partition, schema)
     sums = {"number": F.lit(1), "start": F.col("n_tokens")}
     manifest = with_prefix_sums(materialize(written), ["partition", "sequence"], sums)
     manifest.drop("partition", "sequence").hint("rebalance").write.parquet(f"{folder}/manifest")

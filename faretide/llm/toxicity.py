@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from faretide.llm.arrays import blocks, strings_of
 from faretide.llm.cuts import best_cut, midpoints
-from faretide.llm.documents import labelled_sample, texts
+from faretide.llm.documents import labelled_sample, map_batches, texts
 from faretide.llm.folding import Folder
 from faretide.scratch import materialize, scope
 
@@ -119,7 +119,7 @@ def score_toxicity(docs: DataFrame, lexicon: Lexicon) -> DataFrame:
 
     schema = "doc_id long, n_words long, n_hits long, density double"
     score = F.col("density") / (F.col("density") + lexicon.threshold)
-    return texts(docs).mapInArrow(measure, schema).withColumn("score", score)
+    return map_batches(texts(docs), measure, schema).withColumn("score", score)
 
 
 @scope()
@@ -182,7 +182,7 @@ def _candidates(sample: DataFrame) -> dict[str, float]:
     toxic, clean, word = F.col("toxic"), F.col("clean"), F.col("word")
     n_toxic = F.sum(F.col("n") * F.col("label"))
     words = materialize(
-        sample.mapInArrow(count_words, "word string, label long, n long")
+        map_batches(sample, count_words, "word string, label long, n long")
         .groupBy(word)
         .agg(n_toxic.alias("toxic"), (F.sum("n") - n_toxic).alias("clean"))
     )
@@ -219,7 +219,7 @@ def _leading_terms(toxic: DataFrame, weights: Mapping[str, float]) -> set[str]:
             if found:
                 yield pa.record_batch([*map(pa.array, zip(*found))], ["doc_id", "term", "weight"])
 
-    uses = materialize(toxic.mapInArrow(find_terms, "doc_id long, term string, weight double"))
+    uses = materialize(map_batches(toxic, find_terms, "doc_id long, term string, weight double"))
     # One row for each of the bounded number of candidates.
     evidence = uses.groupBy("term").agg((F.count("*") * F.max("weight")).alias("evidence"))
     best = F.max("evidence").over(Window.partitionBy("doc_id"))
