@@ -23,7 +23,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from faretide.llm.arrays import binary_array, blocks, byte_view
+from faretide.llm.arrays import Batches, binary_array, blocks, byte_view
 from faretide.llm.components import connected_components
 from faretide.llm.documents import join_by_id, map_batches, one_row_per_id, texts
 from faretide.llm.parity_sketches import Bands, ShingleSets, shingle_sets
@@ -38,8 +38,6 @@ _TILE_SHINGLES = 1 << 20
 _TEXT_BYTES = 2 << 20
 _NEIGHBOURHOOD = ["band", "leader"]
 
-Batches = Iterator[pa.RecordBatch]
-
 
 @stores_result
 def similar_groups(

@@ -8,14 +8,14 @@ good enough is decided by a quantile of the ratings of the whole corpus.
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Mapping
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from faretide.llm.arrays import blocks, list_array, strings_of
+from faretide.llm.arrays import Batches, blocks, list_array, strings_of
 from faretide.llm.cuts import best_cut, midpoints
 from faretide.llm.documents import join_by_id, map_batches, one_row_per_id, texts, usable_labels
 from faretide.llm.text_statistics import FEATURES, TextStatistics
@@ -35,7 +35,7 @@ Weights = Mapping[str, float]
 def document_features(docs: DataFrame) -> DataFrame:
     """`doc_id` and the `features` of every row; null for a text without words."""
 
-    def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def describe(batches: Batches) -> Batches:
         statistics = TextStatistics()
         for block in blocks(batches, 4 << 20):
             values = np.array([statistics(text) for text in strings_of(block["text"])])
@@ -129,7 +129,7 @@ def drop_low_quality(docs: DataFrame, labels: DataFrame, **options) -> DataFrame
     """The documents that `score_quality` keeps, with all their columns.
 
     Rows that share an id are one document, with the greatest of their texts. Rows without an id
-    cannot be named in a verdict, and stay.
+    cannot be matched with a score, and stay.
     """
     docs = one_row_per_id(docs)
     rejected = score_quality(docs, labels, **options).where(~F.col("keep"))

@@ -3,14 +3,14 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from faretide.llm.arrays import binary_array, blocks, byte_view, changes, mix, stable_order
+from faretide.llm.arrays import Batches, binary_array, blocks, byte_view, changes, mix, stable_order
 from faretide.llm.documents import map_batches, shuffle_partitions
 from faretide.scratch import materialize
 
@@ -36,7 +36,7 @@ def repeated_entries(
     record = np.dtype([*columns, ("repeats", "?")])
     buckets = max(4 * shuffle_partitions(docs), math.ceil(expected_entries / _BUCKET_ENTRIES))
 
-    def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def send(batches: Batches) -> Batches:
         held = []
         for block in blocks(batches, _TEXT_BYTES):
             held.append(extract(block))

@@ -24,7 +24,15 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from faretide.llm.anchors import anchor_runs
-from faretide.llm.arrays import binary_array, blocks, byte_view, changes, offsets_of, ranges
+from faretide.llm.arrays import (
+    Batches,
+    binary_array,
+    blocks,
+    byte_view,
+    changes,
+    offsets_of,
+    ranges,
+)
 from faretide.llm.documents import (
     let,
     map_batches,
@@ -49,8 +57,6 @@ _PASSAGE_WINDOWS = 4096
 _END, _SEPARATOR, _FIRST_BYTE = 0, 1, 2
 _ALPHABET = _FIRST_BYTE + 256
 
-Batches = Iterator[pa.RecordBatch]
-
 
 def remove_repeats(docs: DataFrame, min_bytes: int = MIN_BYTES, **limits: int) -> DataFrame:
     """For every document: `doc_id`, `n_bytes`, the removed `spans`, and the `kept` bytes.

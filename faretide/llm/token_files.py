@@ -18,7 +18,7 @@ from __future__ import annotations
 
 import itertools
 import uuid
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 from pathlib import Path
 
 import numpy as np
@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 
 from faretide import filesystem
 from faretide.llm.addressable_codes import Codes, encode
-from faretide.llm.arrays import binary_array, blocks, list_array, offsets_of
+from faretide.llm.arrays import Batches, binary_array, blocks, list_array, offsets_of
 from faretide.llm.documents import map_batches, shuffle_partitions, texts
 from faretide.llm.prefix_sums import with_prefix_sums
 from faretide.llm.stores import resolve
@@ -43,8 +43,6 @@ _PART_BYTES = 1 << 20
 _PARTS_AT_ONCE = 20
 _READ_TOKENS = 1 << 20
 
-Batches = Iterator[pa.RecordBatch]
-
 
 def write_texts(
     docs: DataFrame,

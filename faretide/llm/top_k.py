@@ -10,7 +10,6 @@ length does. What survives is multiplied out, and raises the thresholds for the
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -19,7 +18,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
-from faretide.llm.arrays import blocks, ranges
+from faretide.llm.arrays import Batches, blocks, ranges
 from faretide.llm.documents import shuffle_partitions
 from faretide.scratch import materialize, stores_result
 
@@ -33,8 +32,6 @@ _COSINE_FOR_COORDINATES = 0.7
 # Bounds are computed in floating point, and widened by this share so that rounding prunes nothing.
 _SLACK = 1e-6
 
-Batches = Iterator[pa.RecordBatch]
-
 
 class Vectors(NamedTuple):
     """Vectors as the rows of a matrix, longest first."""

@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from faretide.llm.arrays import blocks, strings_of
+from faretide.llm.arrays import Batches, blocks, strings_of
 from faretide.llm.cuts import best_cut, midpoints
 from faretide.llm.documents import labelled_sample, map_batches, texts
 from faretide.llm.folding import Folder
@@ -52,8 +52,6 @@ _LEADING_SHARE = 0.4
 _EXTRA_WORDS = 10
 _BLOCK_BYTES = 8 << 20
 
-Batches = Iterator[pa.RecordBatch]
-
 
 @dataclasses.dataclass(frozen=True)
 class Lexicon:

@@ -7,6 +7,21 @@ import re
 from fractions import Fraction
 
 import numpy as np
+import tiktoken
+from tokenizers import Tokenizer
+
+from faretide.llm.bpe import SPLIT_PATTERN
+from faretide.llm.recipe import tokenizer_path
+
+
+def library(ranks) -> tiktoken.Encoding:
+    return tiktoken.Encoding("own", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+
+
+def library_ids(name: str, texts) -> list[list[int]]:
+    tokenizer = Tokenizer.from_file(tokenizer_path(name))
+    tokenizer.encode_special_tokens = True
+    return [tokenizer.encode(text or "", add_special_tokens=False).ids for text in texts]
 
 
 def shingles(text: str | None, width: int) -> frozenset:

@@ -3,10 +3,10 @@
 import random
 
 import pytest
-import tiktoken
 
 from faretide.llm import bpe, recipe
 from tests.helpers import assert_rows, frame
+from tests.llm.brute_force import library
 from tests.llm.corpora import ODD_TEXTS, by_id, docs_of, prose
 
 
@@ -15,12 +15,6 @@ def vocabulary() -> bpe.Vocabulary:
     return bpe.Vocabulary.from_file(recipe.tokenizer_path(recipe.RANK_FILE))
 
 
-def library(ranks) -> tiktoken.Encoding:
-    return tiktoken.Encoding(
-        "test", pat_str=bpe.SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={}
-    )
-
-
 @pytest.mark.parametrize("block_bytes", [500, bpe.BLOCK_BYTES])
 def test_ids_and_round_trip(spark, vocabulary, block_bytes):
     texts = dict(enumerate([*ODD_TEXTS, *(prose(n, 60) for n in range(30)), prose(0, 200_000)]))

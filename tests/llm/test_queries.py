@@ -15,9 +15,8 @@ from faretide.llm import bpe, queries, recipe
 from faretide.scratch import materialize
 from tests.helpers import assert_rows
 from tests.llm import brute_force
+from tests.llm.brute_force import library, library_ids
 from tests.llm.corpora import by_id
-from tests.llm.test_bpe import library
-from tests.llm.test_token_files import library_ids
 
 
 def read(folder, table: str, *columns: str) -> dict:

@@ -46,3 +46,12 @@ def test_written_shards_hold_every_document(spark, tmp_path):
     sharding.write_shards(docs, str(tmp_path / "shards"), 4)
     assert {path.name for path in tmp_path.glob("shards/shard=*")} == {"shard=0", "shard=2"}
     assert_rows(spark.read.parquet(str(tmp_path / "shards")).drop("shard", "slot"), docs)
+
+
+def test_shards_survive_the_loss_of_all_shuffle_files(spark):
+    records = frame(spark, [(n % 50, n % 7) for n in range(500)], RECORDS).repartition(5)
+    placed = sharding.assign_shards(records, 6)
+    before = placed.collect()
+    environment = spark._jsc.sc().env()
+    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+    assert_rows(placed, before)

@@ -9,20 +9,14 @@ import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
-from tokenizers import Tokenizer
 
 from faretide.llm import addressable_codes, recipe, token_files
 from faretide.llm.tokenizing import CorpusTokenizer
 from tests.helpers import assert_rows, frame
+from tests.llm.brute_force import library_ids
 from tests.llm.corpora import ODD_TEXTS, docs_of, prose
 
 
-def library_ids(name: str, texts) -> list[list[int]]:
-    tokenizer = Tokenizer.from_file(recipe.tokenizer_path(name))
-    tokenizer.encode_special_tokens = True
-    return [tokenizer.encode(text or "", add_special_tokens=False).ids for text in texts]
-
-
 class CountingFile(io.BytesIO):
     bytes_read = 0
 
