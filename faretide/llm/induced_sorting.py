@@ -2,13 +2,13 @@
 
 This follows SA-IS (Nong, Zhang and Chan, 2009) in its external form (Bingmann, Fischer and Osipov,
 2013). A text alternates between rising and falling stretches; a *valley* is where a rising one
-starts. Given the order of the valley suffixes, a scan from the smallest suffix up places all falling
-suffixes, because each follows from its successor. A scan back down places the rising ones. The same
-two scans first sort the pieces between valleys, which become the symbols of a text of at most half
-the length. Sorting that text's suffixes gives the order of the valleys.
+starts. Given the order of the valley suffixes, a scan from the smallest suffix up places all
+falling suffixes, because each follows from its successor. A scan back down places the rising ones.
+The same two scans first sort the pieces between valleys, which become the symbols of a text of at
+most half the length. Sorting that text's suffixes gives the order of the valleys.
 
-The scans keep their pending suffixes in a priority queue that spills to files, and so do the texts of
-all levels. They take a block of tuples from the queue at a time, so the work is done on arrays.
+The scans keep their pending suffixes in a priority queue that spills to files, and so do the texts
+of all levels. They take a block of tuples from the queue at a time, so the work is done on arrays.
 """
 
 from __future__ import annotations
@@ -17,7 +17,7 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 
-from faretide.llm.arrays import changes, ranges, stable_order
+from faretide.llm.arrays import changes, offsets_of, stable_order
 from faretide.llm.spilling import PriorityQueue, Tape, Workspace
 
 # A block of suffixes in order: their positions, the numbers of their stretches (even ones rise),
@@ -25,9 +25,9 @@ from faretide.llm.spilling import PriorityQueue, Tape, Workspace
 Suffixes = tuple[np.ndarray, np.ndarray, np.ndarray]
 
 # The columns of a queued tuple. The key is twice the first symbol's place in the scan, plus one for
-# a seed, since seeds end their bucket. A tuple that was induced in another block than the one before
-# it knows only part of the answer: `_COMMON` covers its own block up to it, and the `_TAIL` of its
-# predecessor covers the rest of that one's block.
+# a seed, since seeds end their bucket. A tuple that was induced in another block than the one
+# before it knows only part of the answer: `_COMMON` covers its own block up to it, and the `_TAIL`
+# of its predecessor covers the rest of that one's block.
 _KEY, _POSITION, _STRETCH, _COMMON, _TAIL, _BLOCK = range(6)
 
 _NO_BOUND = np.iinfo(np.int64).max
@@ -42,7 +42,7 @@ def sort_suffixes(text: Tape, alphabet: int, depth: int, space: Workspace) -> It
         yield tuple(np.zeros((3, 1), np.int64))
         return
     level = _Level(text, alphabet, depth, space)
-    reduced = level.name_pieces(level.induce(level.unsorted_valleys()))
+    reduced = level.name_pieces(level.induce(level.unsorted_valleys(), only_pieces=True))
     descending = sort_suffixes(reduced, len(reduced), (depth + 1) // 2, space)
     ascending = _reversed(descending, space)
     reduced.close()
@@ -57,11 +57,19 @@ class _Level:
         self.text, self.alphabet, self.depth, self.space = text, alphabet, depth, space
         self.turns = Tape(space, self._find_turns())
 
-    def induce(self, valleys: Iterable[Suffixes]) -> Iterator[Suffixes]:
-        """From the valleys in ascending order, all suffixes in descending order."""
-        upward = _Scan(self, ascending=True).run(valleys)
-        falling = _only(upward, lambda _, stretch: stretch & 1)
-        yield from _Scan(self, ascending=False).run(_reversed(falling, self.space))
+    def induce(self, valleys: Iterable[Suffixes], only_pieces: bool = False) -> Iterator[Suffixes]:
+        """From the valleys in ascending order, all suffixes in descending order.
+
+        Sorting `only_pieces` needs no common prefixes, and of each falling stretch only its start.
+        """
+
+        def is_seed(position: np.ndarray, stretch: np.ndarray) -> np.ndarray:
+            falls = stretch & 1 == 1
+            return falls & (position == self.turns.take(stretch)) if only_pieces else falls
+
+        upward = _Scan(self, ascending=True, compares=not only_pieces).run(valleys)
+        seeds = _reversed(_only(upward, is_seed), self.space)
+        yield from _Scan(self, ascending=False, compares=not only_pieces).run(seeds)
         # The smallest suffix, the last symbol alone, has no successor to induce it.
         yield np.array([len(self.text) - 1]), np.array([len(self.turns) - 1]), np.zeros(1, np.int64)
 
@@ -70,7 +78,7 @@ class _Level:
         step = 2 * self.space.block_rows
         for start in range(2, len(self.turns), step):
             position = self.turns.read(start, start + step)[::2]
-            yield position, start + 2 * np.arange(len(position)), np.ones_like(position)
+            yield position, start + 2 * np.arange(len(position)), np.zeros_like(position)
 
     def name_pieces(self, by_piece: Iterable[Suffixes]) -> Tape:
         """The next text: for each valley, the rank of the piece that runs to the next valley."""
@@ -80,14 +88,10 @@ class _Level:
 
         in_text_order = PriorityQueue(self.space)
         name, last_position, last_length = len(self.turns) // 2, 0, 0
-        for position, stretch, common in _only(by_piece, is_valley):
+        for position, stretch, _ in _only(by_piece, is_valley):
             length = self.turns.take(np.minimum(stretch + 2, len(self.turns) - 1)) - position + 1
-            alike = (length == _shifted(length, last_length)) & (
-                common >= np.minimum(length, self.depth)
-            )
-            long = np.flatnonzero(alike & (length > self.depth))
-            before = _shifted(position, last_position)[long]
-            alike[long] = self.extend(position[long], before, self.depth, length[long]) == length[long]
+            compared = length * (length == _shifted(length, last_length))
+            alike = self.extend(position, _shifted(position, last_position), 0, compared) == length
             names = name - np.cumsum(~alike)
             in_text_order.push(np.column_stack([stretch, names]))
             name, last_position, last_length = names[-1], position[-1], length[-1]
@@ -105,13 +109,13 @@ class _Level:
             last_position = position[-1]
 
     def extend(self, first: np.ndarray, second: np.ndarray, known, limit) -> np.ndarray:
-        """The common prefixes, up to `limit`, of pairs of suffixes that agree in `known` symbols."""
+        """The common prefixes, up to `limit`, of suffix pairs that agree in `known` symbols."""
         limit = np.minimum(limit, len(self.text) - np.maximum(first, second))
         common = np.minimum(known, limit)
         open_ = np.flatnonzero(common < limit)
         while len(open_):
-            ahead = common[open_]
-            open_ = open_[self.text.take(first[open_] + ahead) == self.text.take(second[open_] + ahead)]
+            ours, theirs = (self.text.take(at[open_] + common[open_]) for at in (first, second))
+            open_ = open_[ours == theirs]
             common[open_] += 1
             open_ = open_[common[open_] < limit[open_]]
         return common
@@ -133,18 +137,18 @@ class _Level:
 class _Scan:
     """One induction: every suffix that is passed places its predecessor in the text.
 
-    A suffix leads a *chain*, the positions before it whose direction this scan places. Chain members
-    that belong among the tuples of the current block are sorted into it. The first one that belongs
-    further on goes into the queue.
+    A suffix leads a *chain*, the positions before it whose direction this scan places. Chain
+    members that belong among the tuples of the current block are sorted into it. The first one that
+    belongs further on goes into the queue.
     """
 
-    def __init__(self, level: _Level, ascending: bool):
-        self.level, self.ascending = level, ascending
+    def __init__(self, level: _Level, ascending: bool, compares: bool):
+        self.level, self.ascending, self.compares = level, ascending, compares
         self.queue = PriorityQueue(level.space)
         self.length_type = np.min_scalar_type(level.depth + 1)
         self.tuple_type = np.int32 if len(level.text) + level.alphabet < 2**30 else np.int64
         self.block_minima: list[int] = []
-        self.last = np.full((1, 6), 0, self.tuple_type)
+        self.last = np.zeros((1, 1 + (_BLOCK if compares else _COMMON)), self.tuple_type)
 
     def run(self, seeds: Iterable[Suffixes]) -> Iterator[Suffixes]:
         """The seeds, which come in the scan's order, merged with all that they induce."""
@@ -158,33 +162,43 @@ class _Scan:
         return 2 * (symbols + 1 if self.ascending else self.level.alphabet - symbols)
 
     def _tuples(self, *columns) -> np.ndarray:
-        rows = np.empty((len(columns[0]), 6), self.tuple_type)
-        for index, column in enumerate([*columns, len(self.block_minima)]):
-            rows[:, index] = column
+        rows = np.empty((len(columns[0]), self.last.shape[1]), self.tuple_type)
+        for target, column in zip(rows.T, [*columns, len(self.block_minima)]):
+            target[:] = column
         return rows
 
     def _next_block(self) -> Suffixes:
         heads, chains, bound = self._pop()
-        leader = np.repeat(np.arange(len(heads)), chains)
-        distance = ranges(1, chains)
-        position = heads[:, _POSITION][leader] - distance
-        stretch = (heads[:, _STRETCH] - (heads[:, _KEY] & 1))[leader]
+        leaders = np.flatnonzero(chains > 0)
+        bounds = offsets_of(chains[leaders])
+        firsts = bounds[:-1]
+        chain = np.zeros(bounds[-1], np.int64)
+        chain[firsts[1:]] = 1
+        chain = chain.cumsum()
+        leading = heads.take(leaders, axis=0)
+        position = (leading[:, _POSITION] - 1 + firsts)[chain] - np.arange(len(chain))
+        stretch = (leading[:, _STRETCH] - (leading[:, _KEY] & 1))[chain]
         key = self._keys(position)
 
         is_inside = key < bound
         inside = np.flatnonzero(is_inside)
-        successor = np.where(distance == 1, leader, len(heads) - 1 + np.cumsum(is_inside) - is_inside)
+        successor = np.zeros(len(chain) + 1, np.int64)
+        successor[inside + 1] = np.arange(len(heads), len(heads) + len(inside))
+        successor[firsts] = leaders
         joining = self._tuples(key[inside], position[inside], stretch[inside], self.level.depth, 0)
         rows = np.concatenate([heads, joining])
-        order, place = _sort_chains(rows[:, _KEY], successor[inside])
+        order, place = _sort_chains(rows[:, _KEY].astype(np.int64), successor[inside])
         rows = rows.take(order, axis=0)
 
-        source = np.zeros(len(rows), np.int64)
-        source[place[len(heads) :]] = place[successor[inside]]
-        common = self._common_prefixes(rows, source)
-
-        leaving = np.flatnonzero(~is_inside & ((distance == 1) | _shifted(is_inside, False)))
-        self._push(key[leaving], position[leaving], stretch[leaving], place[successor[leaving]], common)
+        leaving = np.flatnonzero(~is_inside & (successor[:-1] > 0))
+        leaving = leaving[stable_order(key[leaving] * len(rows) + place[successor[leaving]])]
+        common, carried = np.zeros(len(rows), self.length_type), (0, 0)
+        if self.compares:
+            source = np.zeros(len(rows), np.int64)
+            source[place[len(heads) :]] = place[successor[inside]]
+            common = self._common_prefixes(rows, source)
+            carried = self._carried(key[leaving], place[successor[leaving]], common)
+        self.queue.push(self._tuples(key[leaving], position[leaving], stretch[leaving], *carried))
         self.block_minima.append(common.min())
         self.last = rows[-1:].copy()
         return rows[1:, _POSITION].astype(np.int64), rows[1:, _STRETCH].astype(np.int64), common[1:]
@@ -196,7 +210,7 @@ class _Scan:
         """
         turns, limit = self.level.turns, self.level.space.block_rows
         rows = self.queue.peek(limit + 1)
-        key, position, stretch = rows[:, :3].T.astype(np.int64)
+        key, position, stretch = rows[:, :3].T.astype(np.int64, order="C")
         is_seed = key & 1
         chains = position - turns.take(stretch - is_seed)
         chains *= (is_seed == 0) | (position == turns.take(stretch))
@@ -232,7 +246,9 @@ class _Scan:
         common[across[skips]] = np.minimum(common[across[skips]], between)
 
         seams = np.flatnonzero(key[1:] ^ key[:-1] == 1) + 1
-        common[seams] = level.extend(rows[seams, _POSITION], rows[seams - 1, _POSITION], 1, level.depth)
+        common[seams] = level.extend(
+            rows[seams, _POSITION], rows[seams - 1, _POSITION], 1, level.depth
+        )
 
         # These depend on each other along the chains; each pass settles one more link.
         induced = np.flatnonzero(follows & (source > 0))
@@ -242,14 +258,12 @@ class _Scan:
             common[induced] = values = lowered
         return common
 
-    def _push(self, key, position, stretch, source, common) -> None:
-        order = stable_order(key * len(common) + source)
-        key, source = key[order], source[order]
-        after = np.where(changes(key), 0, _shifted(source, 0))
+    def _carried(self, key, source, common) -> tuple[np.ndarray, np.ndarray]:
+        """`_COMMON` and `_TAIL` of the tuples that leave a block, induced from `source`."""
+        after = _shifted(source, 0) * ~changes(key)
         longer = np.append(np.minimum(common + 1, self.level.depth), common[:1])
         own = _RangeMinima(after + 1, source + 1, len(longer))(longer)
-        tail = np.minimum.accumulate(longer[::-1])[::-1][source + 1]
-        self.queue.push(self._tuples(key, position[order], stretch[order], own, tail))
+        return own, np.minimum.accumulate(longer[::-1])[::-1][source + 1]
 
 
 class _RangeMinima:
@@ -311,7 +325,8 @@ def _only(suffixes: Iterable[Suffixes], wanted) -> Iterator[Suffixes]:
     for position, stretch, common in suffixes:
         kept = np.flatnonzero(wanted(position, stretch))
         closed = np.append(common, common.dtype.type(np.iinfo(common.dtype).max))
-        minima = np.minimum.reduceat(closed, np.append(0, kept + 1))
+        cuts = np.concatenate([[0], kept + 1, [len(closed)]])
+        minima = _RangeMinima(cuts[:-1], cuts[1:], len(closed))(closed)
         if skipped is not None:
             minima[0] = min(minima[0], skipped)
         skipped = minima[-1]
