@@ -19,9 +19,10 @@ from pyspark.sql import functions as F
 
 from faretide.llm.arrays import Batches, blocks, strings_of
 from faretide.llm.cuts import best_cut, midpoints
-from faretide.llm.documents import labelled_sample, map_batches, texts
+from faretide.llm.documents import join_by_id, labelled_sample, map_batches, texts
+from faretide.llm.fingerprints import fingerprint_documents
 from faretide.llm.folding import Folder
-from faretide.scratch import materialize, scope
+from faretide.scratch import materialize, scope, stores_result
 
 # Harmless phrases that contain a common insult.
 EXCEPTIONS = (
@@ -130,15 +131,15 @@ def fit_lexicon(
 ) -> Lexicon:
     """Learn terms, weights and a threshold from `labels` (`doc_id`, `label`; 1 is toxic).
 
-    At most `max_training_rows` labelled documents are used. Candidates are the words and word
-    beginnings that are many times as common in toxic documents as in others, and weigh the
-    logarithm of that ratio. One stays only if it is among the best explanations of several toxic
-    documents. That leaves out the ordinary words of a toxic text that was copied many times.
+    At most `max_training_rows` labelled documents are used, and near copies among them count once.
+    Candidates are the words and word beginnings that are many times as common in toxic documents as
+    in others, and weigh the logarithm of that ratio. One stays only if it is among the best
+    explanations of several toxic documents.
 
     The terms and exceptions of `known` are kept. Without both labels, nothing is added to it.
     """
     known = known or Lexicon({})
-    sample = materialize(labelled_sample(docs, labels, max_training_rows, seed))
+    sample = _without_copies(labelled_sample(docs, labels, max_training_rows, seed))
     if sample.select("label").distinct().count() < 2:
         return known
     candidates = _candidates(sample)
@@ -161,6 +162,21 @@ def _spellings(folded: str) -> Iterator[str]:
         yield first + "".join(letter + part for letter, part in zip(letters, rest))
 
 
+@stores_result
+def _without_copies(sample: DataFrame) -> DataFrame:
+    """Drop the documents most of whose sampled shingles occur in earlier ones.
+
+    Otherwise all the ordinary words of a toxic text with many copies would look toxic.
+    """
+    sample = materialize(sample)
+    sketches = materialize(fingerprint_documents(sample, k=8).select("doc_id", "sketch"))
+    hashes = sketches.select("doc_id", F.explode("sketch").alias("hash"))
+    firsts = materialize(hashes.groupBy("hash").agg(F.min("doc_id").alias("first")))
+    copied = F.avg((F.col("first") < F.col("doc_id")).cast("int")).alias("copied")
+    shares = hashes.join(firsts, "hash").groupBy("doc_id").agg(copied)
+    return join_by_id(sample, shares.where(F.col("copied") > 0.5), "anti")
+
+
 def _candidates(sample: DataFrame) -> dict[str, float]:
     """The weights of the `MAX_CANDIDATES` best attested terms. A word counts once per document."""
 

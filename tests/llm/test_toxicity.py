@@ -59,6 +59,14 @@ def test_a_learned_lexicon_holds_on_unlabelled_documents(spark):
     assert set(insults) <= set(lexicon.weights) and "harmless" not in lexicon.weights
 
 
+def test_many_copies_of_a_toxic_text_do_not_taint_its_other_words(spark):
+    texts = [prose(n, 60) + " zorgle" * (n % 10 == 0) for n in range(200)]
+    texts += [f"{n} weather {prose(999, 80)} zorgle" for n in range(100)]
+    labels = frame(spark, [(n, int("zorgle" in text)) for n, text in enumerate(texts)], LABELS)
+    terms = fit_lexicon(docs_of(spark, enumerate(texts)), labels).weights
+    assert terms and all(term.startswith("zorg") for term in terms)
+
+
 def test_odd_rows_are_all_scored(spark):
     rows = [*enumerate(ODD_TEXTS), (None, "idiot"), (50, "loser"), (50, "loser")]
     scored = score_toxicity(docs_of(spark, [*rows, (60, prose(0, 200_000) + " idiot")]), LEXICON)
