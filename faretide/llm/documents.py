@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from faretide.llm.arrays import Batches
 from faretide.scratch import materialize
 
-MAX_BROADCAST_IDS = 1_000_000
+MAX_BROADCAST_ITEMS = 1_000_000
 
 _BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
@@ -64,15 +64,15 @@ def one_row_per_id(docs: DataFrame) -> DataFrame:
     return chosen.select("row.*").union(docs.where(F.isnull("doc_id")))
 
 
-def join_by_id(docs: DataFrame, narrow: DataFrame, how: str) -> DataFrame:
-    """Join documents with a table of ids and a few numbers.
+def join_by_id(docs: DataFrame, narrow: DataFrame, how: str, items: str | None = None) -> DataFrame:
+    """Join documents with a table of ids and a few numbers, or an array of such `items` per id.
 
-    The table is stored and counted. Up to `MAX_BROADCAST_IDS` rows are broadcast, so that no text
-    moves; more are joined by a shuffle.
+    The table is stored and counted. Up to `MAX_BROADCAST_ITEMS` rows or items are broadcast, so
+    that no text moves; more are joined by a shuffle.
     """
     narrow = materialize(narrow)
-    fits = narrow.count() <= MAX_BROADCAST_IDS
-    return docs.join(F.broadcast(narrow) if fits else narrow, "doc_id", how)
+    (size,) = narrow.agg(F.zeroifnull(F.sum(F.size(items))) if items else F.count("*")).first()
+    return docs.join(F.broadcast(narrow) if size <= MAX_BROADCAST_ITEMS else narrow, "doc_id", how)
 
 
 def usable_labels(labels: DataFrame) -> DataFrame:

@@ -34,6 +34,7 @@ from faretide.llm.arrays import (
     ranges,
 )
 from faretide.llm.documents import (
+    join_by_id,
     let,
     map_batches,
     one_row_per_id,
@@ -67,7 +68,7 @@ def remove_repeats(docs: DataFrame, min_bytes: int = MIN_BYTES, **limits: int) -
     """
     docs = one_row_per_id(texts(docs))
     columns = {"data": F.col("text").cast("binary"), "spans": F.coalesce("spans", F.array())}
-    marked = docs.join(repeated_spans(docs, min_bytes, **limits), "doc_id", "left")
+    marked = join_by_id(docs, repeated_spans(docs, min_bytes, **limits), "left", items="spans")
     return marked.withColumns(columns).select(
         "doc_id",
         F.length("data").cast("long").alias("n_bytes"),
@@ -84,7 +85,7 @@ def deduplicate(docs: DataFrame, min_bytes: int = MIN_BYTES, **limits: int) -> D
     """
     docs = one_row_per_id(docs)
     rows = docs.select("doc_id", F.struct("*").alias("row"))
-    marked = rows.join(repeated_spans(docs, min_bytes, **limits), "doc_id", "left")
+    marked = join_by_id(rows, repeated_spans(docs, min_bytes, **limits), "left", items="spans")
 
     def shorten(data: Column) -> Column:
         return _outside(data, F.transform("spans", lambda span: _whole_characters(data, span)))
