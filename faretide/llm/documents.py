@@ -87,8 +87,19 @@ def usable_labels(labels: DataFrame) -> DataFrame:
     )
 
 
+def lowest_lots(df: DataFrame, lot: Column, max_rows: int) -> DataFrame:
+    """The `max_rows` rows with the lowest `lot`, a 64-bit hash.
+
+    Left alone, every partition would send that many rows to one place. So only the lots are kept
+    that are low enough for about twice as many to remain in all.
+    """
+    share = (2 * max_rows + 100) / max(df.count(), 1)
+    highest = min(int(share * 2**64), 2**64 - 1) - 2**63
+    return df.where(lot <= highest).orderBy(lot).limit(max_rows)
+
+
 def labelled_sample(docs: DataFrame, labels: DataFrame, max_rows: int, seed: int) -> DataFrame:
     """`doc_id`, `text` and `label` of at most `max_rows` documents, chosen by a hash of the id."""
     present = usable_labels(labels).join(docs.select("doc_id"), "doc_id", "semi")
-    chosen = present.orderBy(F.xxhash64(F.lit(seed), "doc_id"), "doc_id").limit(max_rows)
+    chosen = lowest_lots(present, F.xxhash64(F.lit(seed), "doc_id"), max_rows)
     return join_by_id(one_row_per_id(texts(docs)), chosen, "inner")

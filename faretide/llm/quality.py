@@ -17,7 +17,14 @@ from pyspark.sql import functions as F
 
 from faretide.llm.arrays import Batches, blocks, list_array, strings_of
 from faretide.llm.cuts import best_cut, midpoints
-from faretide.llm.documents import join_by_id, map_batches, one_row_per_id, texts, usable_labels
+from faretide.llm.documents import (
+    join_by_id,
+    lowest_lots,
+    map_batches,
+    one_row_per_id,
+    texts,
+    usable_labels,
+)
 from faretide.llm.text_statistics import FEATURES, TextStatistics
 from faretide.scratch import materialize, stores_result
 
@@ -56,7 +63,7 @@ def fit_preferences(
     Pairs with an unknown or empty document are ignored. Without any pair, all weights are 0.
     """
     lot = F.xxhash64(F.lit(seed), "winner_id", "loser_id")
-    chosen = pairs.select("winner_id", "loser_id").orderBy(lot).limit(max_pairs)
+    chosen = lowest_lots(pairs.select("winner_id", "loser_id"), lot, max_pairs)
     known = _by_id(features)
     differences = (
         chosen.join(known.toDF("winner_id", "winner"), "winner_id")
@@ -112,7 +119,7 @@ def score_quality(
     features = materialize(document_features(docs))
     labelled = _by_id(features).join(usable_labels(labels), "doc_id")
     lot = F.xxhash64(F.lit(seed), "doc_id")
-    sample = labelled.orderBy(lot, "doc_id").limit(max_training_rows).toArrow().sort_by("doc_id")
+    sample = materialize(lowest_lots(labelled, lot, max_training_rows)).toArrow().sort_by("doc_id")
     values, label = _matrix(sample["features"]), sample["label"].to_numpy()
     weights = _bradley_terry(_good_minus_bad(values, label, seed))
 

@@ -81,7 +81,9 @@ def top_k(
     dtype = np.int64 if kind == "long" else np.float64
 
     candidates = materialize(_usable(candidates, kind))
-    longest = candidates.orderBy(F.desc("norm"), "vec_id").limit(_SEED_ROWS + k).toArrow()
+    # Storing them has a task merge the longest of all partitions, so only the winners are fetched.
+    by_length = candidates.orderBy(F.desc("norm"), "vec_id")
+    longest = materialize(by_length.limit(_SEED_ROWS + k)).toArrow()
     seeds = _from_arrow(longest["vec_id"].combine_chunks(), longest["vector"].combine_chunks())
 
     def pack_slabs(batches: Batches) -> Batches:

@@ -2,8 +2,10 @@
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from faretide.llm import quality
+from faretide.llm.documents import lowest_lots
 from faretide.llm.text_statistics import FEATURES
 from tests.helpers import assert_rows, column, frame
 from tests.llm.corpora import ODD_TEXTS, by_id, docs_of, prose, words
@@ -59,3 +61,9 @@ def test_without_both_labels_every_text_with_words_is_kept(spark):
     wanted = [(n, 0.5, True) if (text or "").strip() else (n, 0.0, False) for n, text in rows]
     assert_rows(scored.drop("rating"), wanted)
     assert quality.score_quality(docs_of(spark, []), frame(spark, [], LABELS)).count() == 0
+
+
+@pytest.mark.parametrize("max_rows", [40, 6000])
+def test_the_training_sample_is_that_of_a_full_sort(spark, max_rows):
+    rows, lot = spark.range(5000), F.xxhash64("id")
+    assert_rows(lowest_lots(rows, lot, max_rows), rows.orderBy(lot).limit(max_rows))
