@@ -54,14 +54,17 @@ def text_bytes(docs: DataFrame) -> int:
 def one_row_per_id(docs: DataFrame) -> DataFrame:
     """Rows that share an id are one document: the row with the greatest text stands for it.
 
-    Rows without an id all stay. Where no id repeats, only the id column is read to find that out.
+    Among equal texts a hash of the whole row decides, so every run and retry picks the same one.
+    Rows without an id all stay. Repeats are found on the id column, and only their rows are grouped.
     """
-    named = docs.where(F.isnotnull("doc_id"))
-    repeated = named.groupBy("doc_id").count().where(F.col("count") > 1)
+    counts = docs.select("doc_id").dropna().groupBy("doc_id").count()
+    repeated = counts.where(F.col("count") > 1).select("doc_id")
     if not repeated.count():
         return docs
-    chosen = named.groupBy("doc_id").agg(F.max_by(F.struct("*"), text_or_empty()).alias("row"))
-    return chosen.select("row.*").union(docs.where(F.isnull("doc_id")))
+    repeated, row = _join_side(repeated), F.struct("*")
+    greatest = F.max_by(row, F.struct(text_or_empty(), F.xxhash64(F.to_json(row))))
+    chosen = docs.join(repeated, "doc_id", "semi").groupBy("doc_id").agg(greatest.alias("row"))
+    return docs.join(repeated, "doc_id", "anti").union(materialize(chosen.select("row.*")))
 
 
 def join_by_id(docs: DataFrame, narrow: DataFrame, how: str, items: str | None = None) -> DataFrame:
@@ -70,9 +73,13 @@ def join_by_id(docs: DataFrame, narrow: DataFrame, how: str, items: str | None =
     The table is stored and counted. Up to `MAX_BROADCAST_ITEMS` rows or items are broadcast, so
     that no text moves; more are joined by a shuffle.
     """
+    return docs.join(_join_side(narrow, items), "doc_id", how)
+
+
+def _join_side(narrow: DataFrame, items: str | None = None) -> DataFrame:
     narrow = materialize(narrow)
     (size,) = narrow.agg(F.zeroifnull(F.sum(F.size(items))) if items else F.count("*")).first()
-    return docs.join(F.broadcast(narrow) if size <= MAX_BROADCAST_ITEMS else narrow, "doc_id", how)
+    return F.broadcast(narrow) if size <= MAX_BROADCAST_ITEMS else narrow
 
 
 def usable_labels(labels: DataFrame) -> DataFrame:
