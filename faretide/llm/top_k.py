@@ -4,11 +4,13 @@ The longest vectors give every query a first k-th best score, its threshold. The
 sorted by norm into slabs, and a slab meets a block of queries only if it is long enough for one of
 them. Within a slab, the threshold turns into the cosine that a bucket's vectors must reach. Above
 1, the bucket is skipped. A high cosine lets a few coordinates rule vectors out; with a low one only
-length does. What survives is multiplied out, and raises the thresholds for the next bucket.
+length does. What survives is multiplied out, and raises the thresholds for all later buckets and
+slabs of the task, which passes on only its k best for each query.
 """
 
 from __future__ import annotations
 
+import itertools
 import math
 from typing import NamedTuple
 
@@ -48,6 +50,12 @@ class Vectors(NamedTuple):
     def rows(self, chosen) -> Vectors:
         return Vectors(self.ids[chosen], self.values[chosen], self.norms[chosen])
 
+    def first_copies(self, count: int) -> Vectors:
+        """Of equal vectors, those with the `count` smallest ids, to which the others lose any tie."""
+        _, copy_of = np.unique(self.values, axis=0, return_inverse=True)
+        order = np.lexsort((self.ids, copy_of))
+        return self.rows(np.sort(order[ranges(0, np.bincount(copy_of)) < count]))
+
     def widened(self, width: int) -> Vectors:
         missing = max(0, width - self.values.shape[1])
         return self._replace(values=np.pad(self.values, ((0, 0), (0, missing))))
@@ -85,10 +93,12 @@ def top_k(
     by_length = candidates.orderBy(F.desc("norm"), "vec_id")
     longest = materialize(by_length.limit(_SEED_ROWS + k)).toArrow()
     seeds = _from_arrow(longest["vec_id"].combine_chunks(), longest["vector"].combine_chunks())
+    # One copy more than k stays, because one may be the query itself.
+    seeds = seeds.first_copies(k + 1)
 
     def pack_slabs(batches: Batches) -> Batches:
         for block in blocks(batches, slab_values, "vector"):
-            slab = _from_arrow(block["vec_id"], block["vector"])
+            slab = _from_arrow(block["vec_id"], block["vector"]).first_copies(k + 1)
             yield _packed(slab, np.zeros(0), reach=slab.norms[0])
 
     def pack_queries(batches: Batches) -> Batches:
@@ -101,11 +111,13 @@ def top_k(
                 yield _packed(asking, search.thresholds, reach=search.needed_norms().min())
 
     def search_cells(batches: Batches) -> Batches:
-        for batch in batches:
-            for asked, offered in zip(batch["block"], batch["slab"]):
-                search = Search(*_unpacked(asked.as_py(), dtype), k, exclude_self)
-                search.scan(_unpacked(offered.as_py(), dtype)[0], bucket_rows)
-                yield pa.record_batch(search.results())
+        pairs = (pair for batch in batches for pair in zip(batch["block"], batch["slab"]))
+        for asked, meetings in itertools.groupby(pairs, lambda pair: pair[0].as_py()):
+            search = Search(*_unpacked(asked, dtype), k, exclude_self)
+            for _, slab in meetings:
+                if slab["reach"].as_py() >= search.needed_norms().min():
+                    search.scan(_unpacked(slab.as_py(), dtype)[0], bucket_rows)
+            yield pa.record_batch(search.results())
 
     packed = "first long, reach double, ids binary, values binary, thresholds binary"
     slabs = (

@@ -26,6 +26,17 @@ def test_integer_vectors_equal_brute_force(spark, scale, width):
     assert sorted(map(tuple, result.collect())) == top_products(queries, vectors, 5, True)
 
 
+@pytest.mark.parametrize("length", [20, 300], ids=["ordinary", "longest"])
+def test_one_vector_with_a_third_of_all_rows(spark, length):
+    values = np.random.default_rng(1).integers(-40, 40, (3600, 8))
+    values[::3] = length
+    vectors = dict(enumerate(values.tolist()))
+    queries = {i: vectors[i] for i in [*range(20), 3597]}
+    result = top_k(table(spark, queries.items()), table(spark, vectors.items()), 5, True, 16, 1000)
+    assert sorted(map(tuple, result.collect())) == top_products(queries, vectors, 5, True)
+    assert len(Vectors.of(np.arange(3600), values).first_copies(6).ids) == 2406
+
+
 def test_float_vectors_with_only_negative_scores(spark):
     rng = np.random.default_rng(0)
     vectors = dict(enumerate(rng.uniform(0.1, 1, (1500, 6)).tolist()))
