@@ -2,16 +2,19 @@
 
 from __future__ import annotations
 
+import itertools
 import uuid
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
 
-from faretide.llm.arrays import stable_order
+from faretide.llm.arrays import changes, stable_order
 from faretide.llm.stores import resolve
 
 _FENCE_ROWS = 256
+# Reading through a gap of up to this many rows is cheaper than starting another read.
+_GAP_ROWS = 4096
 
 
 class Workspace:
@@ -64,15 +67,21 @@ class Tape:
         return np.frombuffer(stored, self._row)
 
     def take(self, positions: np.ndarray) -> np.ndarray:
-        """The rows at `positions`. From a file, each page that is needed is read once."""
+        """The rows at `positions`.
+
+        A file is read forwards, a page at most at a time, and wide gaps are skipped. What is read
+        is thus bounded by the number of positions, however long the tape is.
+        """
         if self._file is None:
             return self._rows.take(positions, axis=0)
-        page_rows = 16 * self._space.block_rows
-        pages = positions // page_rows
+        order = stable_order(positions)
+        wanted = positions[order]
+        after_gap = np.diff(wanted, prepend=0) > _GAP_ROWS
+        reads = np.flatnonzero(after_gap | changes(wanted // (16 * self._space.block_rows)))
         rows = np.empty(len(positions), self._row)
-        for page in np.flatnonzero(np.bincount(pages)).tolist():
-            here, start = np.flatnonzero(pages == page), page * page_rows
-            rows[here] = self.read(start, start + page_rows)[positions[here] - start]
+        for first, stop in itertools.pairwise([*reads.tolist(), len(wanted)]):
+            near = wanted[first:stop]
+            rows[order[first:stop]] = self.read(int(near[0]), int(near[-1]) + 1)[near - near[0]]
         return rows
 
     def close(self) -> None:

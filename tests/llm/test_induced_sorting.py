@@ -94,3 +94,14 @@ def test_the_queue_is_a_stable_heap(folder):
             queue.discard(500)
             heap = sorted(heap)[500:]
         assert np.concatenate(list(queue.drain())).tolist() == heap
+
+
+def test_scattered_rows_of_a_spilled_tape_are_read_without_the_rest(tmp_path, monkeypatch):
+    values, positions = np.arange(2_000_000), np.array([1_999_999, 5, 700_000, 5, 9, 300_000])
+    with Workspace(str(tmp_path), memory_bytes=0, block_rows=1 << 15) as space:
+        tape, lengths = Tape(space, [values]), []
+        read = tape.read
+        monkeypatch.setattr(tape, "read", lambda a, b: lengths.append(b - a) or read(a, b))
+        assert tape.take(positions).tolist() == positions.tolist()
+        assert lengths == [5, 1, 1, 1]
+        assert not len(tape.take(positions[:0]))
