@@ -1,11 +1,15 @@
 """From raw documents to training tokens: filter, deduplicate twice, mix and encode.
 
 Every stage takes `(spark, docs, sf_dir)`, where `sf_dir` is the data folder, and works on all that
-the stage before it kept. All but the last return the columns of the documents.
+the stage before it kept. All but the last return the columns of the documents, extra ones included,
+and take rows that share an id as one document, with the greatest of their texts. Texts of any length
+are read whole, and an empty table gives an empty one.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable, Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,32 +21,50 @@ from faretide.scratch import stores_result
 # weights take effect without repeating documents that were just deduplicated.
 MIXED_SHARE = 0.8
 
+Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
+
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that a ranking learned from the quality labels rejects."""
+    """Drop the documents that a ranking learned from the quality labels rejects.
+
+    Null and blank texts are rejected, equal ratings share one fate, and rows without an id stay.
+    """
     labels = load(spark, sf_dir, "labels")
     training = recipe.training_labels(labels, "quality", recipe.held_out_for_quality())
     return quality.drop_low_quality(docs, training)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each group linked by 80% similarity of five-word shingles."""
+    """Keep the smallest id of each group linked by 80% similarity of five-word shingles.
+
+    Null and blank texts, and rows without an id, are linked with nothing and stay.
+    """
     return jaccard_join.drop_near_duplicates(docs, width=5, threshold=0.8)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep only the first occurrence of every passage of 100 bytes or more."""
+    """Keep only the first occurrence of every passage of 100 bytes or more, and recount `n_chars`.
+
+    A document that loses all its text goes. Null and empty texts, and rows without an id, stay.
+    """
     shortened = suffix_dedup.deduplicate(docs, min_bytes=100)
     return shortened.withColumn("n_chars", F.length("text").cast("long"))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Sample whole documents towards the target weights of domains, languages and sources."""
+    """Sample whole documents towards the target weights of domains, languages and sources.
+
+    A null source is one more of the open web, and a null language one more unlisted one. Rows
+    without an id or without words are never drawn.
+    """
     return mixing.mixed_documents(docs, recipe.mixture(), corpus_share=MIXED_SHARE, max_epochs=1)
 
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The token ids of each document, with checksums of them and of their decoding."""
+    """The token ids of each document, with checksums of them and of their decoding.
+
+    Every row is encoded, repeated or without an id too. A null or empty text has no tokens.
+    """
     return queries.round_trip_tokens(docs)
 
 
@@ -57,7 +79,12 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to `documents`. Each result is written as Parquet and read by the next."""
-    docs = load(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = stores_result(stage)(spark, docs, sf_dir)
-    return docs
+    return _after(STAGES, spark, sf_dir)
+
+
+@stores_result
+def _after(stages: Sequence[tuple[str, Stage]], spark: SparkSession, sf_dir: str) -> DataFrame:
+    """What the last of `stages` returns. Its stored input is freed once that has been written."""
+    *earlier, (_, stage) = stages
+    docs = _after(earlier, spark, sf_dir) if earlier else load(spark, sf_dir, "documents")
+    return stage(spark, docs, sf_dir)
