@@ -82,6 +82,28 @@ def similar_pairs(
     return join.compare(join.all_tile_pairs()).distinct()
 
 
+@stores_result
+def link_counts(
+    docs: DataFrame,
+    width: int = SHINGLE_WORDS,
+    threshold: float = THRESHOLD,
+    tile_rows: int = TILE_ROWS,
+) -> DataFrame:
+    """`doc_id` and `n_links` of every document: how many others are similar to it, or equal.
+
+    Copies are counted per set and never paired. Odd rows are treated as in `similar_groups`.
+    """
+    join = _Join(docs, width, threshold, tile_rows)
+    copies = materialize(join.membership.groupBy("set_id").agg(F.count("*").alias("copies")))
+    pairs = materialize(join.compare(join.all_tile_pairs()).drop("similarity").distinct())
+    both_ways = pairs.union(pairs.select("other_set_id", "set_id"))
+    nearby = both_ways.join(copies.toDF("other_set_id", "copies"), "other_set_id")
+    others = (F.sum("copies") - 1).alias("n_links")
+    totals = copies.union(nearby.select("set_id", "copies")).groupBy("set_id").agg(others)
+    counted = join.membership.join(materialize(totals), "set_id", "left")
+    return counted.select("doc_id", F.zeroifnull("n_links").alias("n_links"))
+
+
 def drop_near_duplicates(
     docs: DataFrame, width: int = SHINGLE_WORDS, threshold: float = THRESHOLD
 ) -> DataFrame:

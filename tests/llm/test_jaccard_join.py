@@ -2,13 +2,19 @@
 
 import itertools
 import random
+from collections import Counter
 
 import numpy as np
 import pyarrow as pa
 import pytest
 
 from faretide.llm.components import connected_components
-from faretide.llm.jaccard_join import drop_near_duplicates, similar_groups, similar_pairs
+from faretide.llm.jaccard_join import (
+    drop_near_duplicates,
+    link_counts,
+    similar_groups,
+    similar_pairs,
+)
 from faretide.llm.parity_sketches import Bands, shingle_sets
 from tests.helpers import assert_rows, frame
 from tests.llm import brute_force
@@ -48,6 +54,14 @@ def test_no_link_between_different_sets_is_lost(spark):
     assert_rows(pairs, [(*pair, similarity) for pair, similarity in wanted.items()])
 
 
+def test_links_are_counted_with_those_to_copies(spark):
+    texts = families(1)
+    sets = {i: brute_force.shingles(text, 5) for i, text in texts.items()}
+    ends = Counter(itertools.chain.from_iterable(brute_force.links(sets, "0.8")))
+    counts = link_counts(docs_of(spark, [*texts.items(), (None, "one")]), tile_rows=8)
+    assert by_id(counts, "n_links") == {i: ends[i] for i in [*texts, None]}
+
+
 @pytest.mark.parametrize("threshold", ["0.3", "0.5", "0.8", "0.85", "1"])
 def test_similar_sets_share_a_key_even_without_their_spare_ones(threshold):
     rng = random.Random(threshold)
