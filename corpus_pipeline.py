@@ -2,8 +2,8 @@
 
 Every stage takes `(spark, docs, sf_dir)`, where `sf_dir` is the data folder, and works on all that
 the stage before it kept. All but the last return the columns of the documents, extra ones included,
-and take rows that share an id as one document, with the greatest of their texts. Texts of any length
-are read whole, and an empty table gives an empty one.
+and take rows that share an id as one document, with the greatest of their texts. Texts of any
+length are read whole, and an empty table gives an empty one.
 """
 
 from __future__ import annotations
@@ -13,7 +13,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from faretide.llm import jaccard_join, mixing, quality, queries, recipe, suffix_dedup
+from faretide.llm import cli, jaccard_join, mixing, quality, queries, recipe, suffix_dedup
 from faretide.plans.data import load
 from faretide.scratch import stores_result
 
@@ -88,3 +88,7 @@ def _after(stages: Sequence[tuple[str, Stage]], spark: SparkSession, sf_dir: str
     *earlier, (_, stage) = stages
     docs = _after(earlier, spark, sf_dir) if earlier else load(spark, sf_dir, "documents")
     return stage(spark, docs, sf_dir)
+
+
+if __name__ == "__main__":
+    cli.main(offered=[run])

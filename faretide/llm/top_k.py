@@ -51,7 +51,7 @@ class Vectors(NamedTuple):
         return Vectors(self.ids[chosen], self.values[chosen], self.norms[chosen])
 
     def first_copies(self, count: int) -> Vectors:
-        """Of equal vectors, those with the `count` smallest ids, to which the others lose any tie."""
+        """Of equal vectors, those with the `count` smallest ids. The others lose any tie."""
         _, copy_of = np.unique(self.values, axis=0, return_inverse=True)
         order = np.lexsort((self.ids, copy_of))
         return self.rows(np.sort(order[ranges(0, np.bincount(copy_of)) < count]))

@@ -65,5 +65,7 @@ def test_mixing(docs, data_dir):
 
 def test_encoding(spark, docs, data_dir):
     encoded = corpus_pipeline.encode_tokens(spark, docs, data_dir)
-    wanted = [(i, bool(text), hashlib.sha256((text or "").encode()).hexdigest()) for i, text in ROWS]
+    wanted = [
+        (i, bool(text), hashlib.sha256((text or "").encode()).hexdigest()) for i, text in ROWS
+    ]
     assert_rows(encoded.select("doc_id", F.col("n_tokens") > 0, "decoded_sha256"), wanted)
