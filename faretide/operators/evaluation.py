@@ -99,9 +99,13 @@ def _thresholds(scored: DataFrame, score: str, by: Sequence[str]) -> DataFrame:
     counts = scored.groupBy(*by, F.col(score).alias("threshold")).agg(
         F.count_if(F.col(LABEL) == 1).alias("wait"),
         F.count_if(F.col(LABEL) == 0).alias("buy"),
-        F.lit(1).alias("points"),
     )
-    return with_running(counts, by, F.desc("threshold"), sums=["wait", "buy", "points"])
+    return _accumulated(counts, by)
+
+
+def _accumulated(counts: DataFrame, by: Sequence[str]) -> DataFrame:
+    points = counts.withColumn("points", F.lit(1))
+    return with_running(points, by, F.desc("threshold"), sums=["wait", "buy", "points"])
 
 
 def _area() -> Column:
@@ -136,8 +140,20 @@ def roc_curve(scored: DataFrame, score: str = "score", by: Sequence[str] = ()) -
 
 def roc_auc(scored: DataFrame, score: str = "score", by: Sequence[str] = ()) -> DataFrame:
     """The area under the ROC curve of each group; null where one of the labels is absent."""
+    return _areas(_thresholds(scored, score, by), by)
+
+
+def roc_auc_with_overall(scored: DataFrame, by: Sequence[str], score: str = "score") -> DataFrame:
+    """`roc_auc` of each group and, under null keys, of all rows, from one count of the scores."""
+    steps = _thresholds(scored, score, by)
+    pooled = steps.groupBy("threshold").agg(*[F.sum(name).alias(name) for name in ("wait", "buy")])
+    overall = _areas(_accumulated(pooled, by=()), by=())
+    return _areas(steps, by).unionByName(overall, allowMissingColumns=True)
+
+
+def _areas(steps: DataFrame, by: Sequence[str]) -> DataFrame:
     labels = [F.zeroifnull(F.sum(name)).alias(f"n_{name}") for name in ("wait", "buy")]
-    return _thresholds(scored, score, by).groupBy(*by).agg(*labels, _area().alias("auc"))
+    return steps.groupBy(*by).agg(*labels, _area().alias("auc"))
 
 
 def roc_grid(scored: DataFrame, score: str = "score", by: Sequence[str] = ("model",)) -> DataFrame:

@@ -93,6 +93,4 @@ def roc_curve(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def roc_auc(spark: SparkSession, data_dir: str) -> DataFrame:
     """The exact ROC AUC of the seasonal-naive score per route and, under a null route, overall."""
-    rows = _baseline_test_rows(spark, data_dir)
-    per_route, overall = evaluation.roc_auc(rows, by=["route_id"]), evaluation.roc_auc(rows)
-    return per_route.unionByName(overall, allowMissingColumns=True)
+    return evaluation.roc_auc_with_overall(_baseline_test_rows(spark, data_dir), by=["route_id"])

@@ -95,6 +95,11 @@ def test_tied_scores_count_half(scored):
     )
 
 
+def test_the_overall_area_pairs_rows_across_groups(scored):
+    areas = [("m", 2, 2, 0.875), ("one label", 1, 0, None), (None, 3, 2, 5.5 / 6)]
+    assert_rows(evaluation.roc_auc_with_overall(scored, by=["model"]), areas)
+
+
 def test_the_grid_holds_the_best_rate_reached_so_far(scored):
     expected = [("m", pct, 0.5 if pct < 50 else 1.0, 0.875) for pct in range(101)]
     assert_rows(evaluation.roc_grid(scored), expected)
