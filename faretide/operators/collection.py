@@ -137,11 +137,13 @@ def response_outcomes(responses: DataFrame) -> DataFrame:
 def collection_coverage(
     cities: DataFrame, responses: DataFrame, days_ahead: int = DAYS_AHEAD
 ) -> DataFrame:
-    """For every watched route, on how many days it was asked for and on how many it had fares."""
+    """For every watched route, on how many days it was asked for and on how many it had fares.
+
+    Fares are counted before reruns are resolved, so that no body is shuffled.
+    """
     pair = ["origin", "destination"]
-    days = with_fares(latest_responses(responses), days_ahead).select(
-        *REQUEST_KEY, F.array_size("fares").alias("n_fares")
-    )
+    counted = with_fares(responses, days_ahead).withColumn("n_fares", F.array_size("fares"))
+    days = latest_responses(counted.drop("fares"))
     had_fares = F.col("n_fares") > 0
     seen = days.groupBy(*pair).agg(
         F.count("*").alias("days_asked"),
