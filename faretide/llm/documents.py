@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -37,10 +38,17 @@ def map_batches(df: DataFrame, function: BatchFunction, schema: str) -> DataFram
     Spark's default batch of 64 MB is held several times over, off the heap and in Python. Unless
     the session sets a size of its own, it is lowered for the session.
     """
+
+    def run(batches: Batches) -> Batches:
+        # Arrow and NumPy reuse each other's freed memory only if they share an allocator.
+        pa.set_memory_pool(pa.system_memory_pool())
+        yield from function(batches)
+        pa.default_memory_pool().release_unused()
+
     settings = df.sparkSession.conf
     if settings.get(_BATCH_BYTES_SETTING, None) is None:
         settings.set(_BATCH_BYTES_SETTING, "4m")
-    return df.mapInArrow(function, schema)
+    return df.mapInArrow(run, schema)
 
 
 def shuffle_partitions(df: DataFrame) -> int:
@@ -55,7 +63,7 @@ def one_row_per_id(docs: DataFrame) -> DataFrame:
     """Rows that share an id are one document: the row with the greatest text stands for it.
 
     Among equal texts a hash of the whole row decides, so every run and retry picks the same one.
-    Rows without an id all stay. Repeats are found on the id column, and only their rows are grouped.
+    Rows without an id all stay. Repeats are found on the ids alone; only their rows are grouped.
     """
     counts = docs.select("doc_id").dropna().groupBy("doc_id").count()
     repeated = counts.where(F.col("count") > 1).select("doc_id")
