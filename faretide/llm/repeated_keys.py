@@ -30,7 +30,8 @@ def repeated_entries(
     `extract` turns a block of documents into entries: a 64-bit hash `key`, `doc_id` and the 32-bit
     `fields`. They cross the shuffle as packed records, and only those that meet an equal key become
     rows. A key that repeats within a task is sent to its bucket once. Its other entries are known
-    to repeat and are scattered, so a hot key makes no hot bucket.
+    to repeat and are scattered, so a hot key makes no hot bucket. Up to there, keys with the same
+    prefix pass for equal; the rows are then counted by their whole keys.
     """
     columns = [("key", "<i8"), ("doc_id", "<i8"), *[(name, "<i4") for name in fields]]
     record = np.dtype([*columns, ("repeats", "?")])
@@ -60,9 +61,14 @@ def repeated_entries(
     return sifted.join(materialize(keys.where(F.col("holders") > 1)), "key")
 
 
+def _prefixes(keys: np.ndarray) -> np.ndarray:
+    """The high 40 bits of each key."""
+    return keys.view(np.uint64) >> 24
+
+
 def _twins(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """A mask of the keys whose high 40 bits repeat, and the positions of all but each first."""
-    prefixes = keys.view(np.uint64) >> 24
+    """A mask of the keys whose prefix repeats, and the positions of all but each first."""
+    prefixes = _prefixes(keys)
     order = stable_order(prefixes)
     later = np.flatnonzero(~changes(prefixes[order]))
     repeats = np.zeros(len(keys), bool)
@@ -76,7 +82,8 @@ def _packs(held: list[Mapping[str, np.ndarray]], record: np.dtype, buckets: int)
         entries[name] = np.concatenate([part[name] for part in held])
     entries["repeats"], later = _twins(entries["key"])
 
-    route = entries["key"].astype(np.uint64)
+    # The first entry with a prefix stands for all keys that have it, so they must share a bucket.
+    route = _prefixes(entries["key"])
     route[later] += mix(entries["doc_id"][later].astype(np.uint64))
     route = (route % np.uint64(buckets)).astype(np.int64)
     order = stable_order(route)
