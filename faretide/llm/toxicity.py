@@ -43,7 +43,6 @@ EXCEPTIONS = (
 )
 
 MAX_TRAINING_ROWS = 50_000
-MAX_CANDIDATES = 100_000
 
 _STEM_LENGTHS = range(4, 9)
 _MIN_TOXIC_DOCS = 2
@@ -52,6 +51,8 @@ _LEADING_SHARE = 0.4
 # Every text counts as this many words longer, so that one word does not decide a very short one.
 _EXTRA_WORDS = 10
 _BLOCK_BYTES = 8 << 20
+# As Python strings, the words and stems of a text take many times its size.
+_TERM_BLOCK_BYTES = 1 << 20
 
 
 @dataclasses.dataclass(frozen=True)
@@ -142,9 +143,9 @@ def fit_lexicon(
     sample = _without_copies(labelled_sample(docs, labels, max_training_rows, seed))
     if sample.select("label").distinct().count() < 2:
         return known
-    candidates = _candidates(sample)
-    leading = _leading_terms(sample.where(F.col("label") == 1), candidates)
-    learned = {term: weight for term, weight in candidates.items() if term in leading}
+    leading = _leading_terms(sample.where(F.col("label") == 1), _candidates(sample))
+    # Of terms that share a spelling the matcher keeps the last, so their order must be fixed.
+    learned = dict(leading.orderBy(F.desc("toxic"), "term").select("term", "weight").collect())
     lexicon = dataclasses.replace(known, weights=learned | dict(known.weights))
 
     scored = score_toxicity(sample, lexicon).join(sample.select("doc_id", "label"), "doc_id")
@@ -177,8 +178,8 @@ def _without_copies(sample: DataFrame) -> DataFrame:
     return join_by_id(sample, shares.where(F.col("copied") > 0.5), "anti")
 
 
-def _candidates(sample: DataFrame) -> dict[str, float]:
-    """The weights of the `MAX_CANDIDATES` best attested terms. A word counts once per document."""
+def _candidates(sample: DataFrame) -> DataFrame:
+    """Every candidate `term`, its `toxic` count and `weight`. A word counts once per document."""
 
     def count_words(batches: Batches) -> Batches:
         folder = Folder()
@@ -205,42 +206,43 @@ def _candidates(sample: DataFrame) -> dict[str, float]:
         F.when(F.length(word) >= n, F.concat(word.substr(1, n), F.lit("*"))) for n in _STEM_LENGTHS
     ]
     ratio = F.try_divide(toxic, (clean + 1) * odds)
-    return dict(
+    return materialize(
         words.withColumn("term", F.explode(F.array_compact(F.array(word, *stems))))
         .groupBy("term")
         .agg(F.sum(toxic).alias("toxic"), F.sum(clean).alias("clean"))
         .where((toxic >= _MIN_TOXIC_DOCS) & (ratio >= _MIN_RATE_RATIO))
-        .orderBy(toxic.desc(), "term")
-        .limit(MAX_CANDIDATES)
-        .select("term", F.log(ratio))
-        .collect()
+        .select("term", toxic, F.log(ratio).alias("weight"))
     )
 
 
-def _leading_terms(toxic: DataFrame, weights: Mapping[str, float]) -> set[str]:
-    """The terms whose evidence comes near to the best one in several of the toxic documents."""
+def _leading_terms(toxic: DataFrame, candidates: DataFrame) -> DataFrame:
+    """The candidates whose evidence comes near to the best one in several toxic documents."""
 
     def find_terms(batches: Batches) -> Batches:
         folder = Folder()
-        for block in blocks(batches, _BLOCK_BYTES):
+        for block in blocks(batches, _TERM_BLOCK_BYTES):
             found = []
-            for doc_id, text in zip(block["doc_id"].to_pylist(), strings_of(block["text"])):
+            for text in strings_of(block["text"]):
                 words = set(folder.words(text))
                 stems = {f"{word[:n]}*" for n in _STEM_LENGTHS for word in words if len(word) >= n}
-                found += [
-                    (doc_id, term, weights[term]) for term in words | stems if term in weights
-                ]
-            if found:
-                yield pa.record_batch([*map(pa.array, zip(*found))], ["doc_id", "term", "weight"])
-
-    uses = materialize(map_batches(toxic, find_terms, "doc_id long, term string, weight double"))
-    # One row for each of the bounded number of candidates.
-    evidence = uses.groupBy("term").agg((F.count("*") * F.max("weight")).alias("evidence"))
+                found.append([*words, *stems])
+            yield pa.record_batch(
+                {"doc_id": block["doc_id"], "terms": pa.array(found, pa.list_(pa.string()))}
+            )
+
+    uses = materialize(
+        map_batches(toxic, find_terms, "doc_id long, terms array<string>")
+        .select("doc_id", F.explode("terms").alias("term"))
+        .join(candidates.select("term", "weight"), "term")
+    )
+    evidence = materialize(
+        uses.groupBy("term").agg((F.count("*") * F.max("weight")).alias("evidence"))
+    )
     best = F.max("evidence").over(Window.partitionBy("doc_id"))
     votes = (
-        uses.join(F.broadcast(evidence), "term")
+        uses.join(evidence, "term")
         .withColumn("leads", F.col("evidence") >= _LEADING_SHARE * best)
         .groupBy("term")
         .agg(F.count_if("leads").alias("votes"))
     )
-    return {row.term for row in votes.where(F.col("votes") >= _MIN_TOXIC_DOCS).collect()}
+    return candidates.join(votes.where(F.col("votes") >= _MIN_TOXIC_DOCS), "term", "semi")

@@ -67,6 +67,20 @@ def test_many_copies_of_a_toxic_text_do_not_taint_its_other_words(spark):
     assert terms and all(term.startswith("zorg") for term in terms)
 
 
+def test_a_rare_term_is_learned_beside_very_many_commoner_ones(spark):
+    rng = random.Random(0)
+    # Made-up words. With their stems, the common ones give about 120,000 candidates.
+    vocabulary = ["".join(rng.choices("abcdefghijkmnopqrstuvwxy", k=9)) for _ in range(25_000)]
+    common, harmless = vocabulary[:20_000], vocabulary[20_000:]
+    toxic = [rng.sample(common, len(common)) for _ in range(3)]
+    toxic += [[*rng.sample(harmless, 20), "zorgle"] for _ in range(2)]
+    texts = toxic + [rng.sample(harmless, 3000) for _ in range(100)]
+    labels = frame(spark, [(n, int(n < len(toxic))) for n in range(len(texts))], LABELS)
+    terms = set(fit_lexicon(docs_of(spark, enumerate(map(" ".join, texts))), labels).weights)
+    assert len({"zorgle", *common} - terms) == 0
+    assert terms.isdisjoint(harmless)
+
+
 def test_odd_rows_are_all_scored(spark):
     rows = [*enumerate(ODD_TEXTS), (None, "idiot"), (50, "loser"), (50, "loser")]
     scored = score_toxicity(docs_of(spark, [*rows, (60, prose(0, 200_000) + " idiot")]), LEXICON)
