@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from faretide.operators.landed_files import FILE_PATTERN, merge_landed_files, rejected_files
 from faretide.schemas import LANDED_FILES, SchemaError
 from faretide.scratch import scope
+from faretide.sources.csv_records import many_small_files
 from faretide.sources.files import export_csv
 from faretide.sources.snapshots import MergedFiles, merge_snapshot_files
 from faretide.sources.tables import TABLE_PREFIX, read_typed
@@ -49,5 +50,6 @@ def merge_files(
 
     Returns the export, read back as text.
     """
-    fares = read_validated_files(spark, source, output, pattern, strict)
-    return export_csv(fares, f"{output}/{RAW_EXPORT}")
+    with many_small_files(spark):
+        fares = read_validated_files(spark, source, output, pattern, strict)
+        return export_csv(fares, f"{output}/{RAW_EXPORT}")

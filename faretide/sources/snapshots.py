@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterable
 from dataclasses import dataclass
 from datetime import date
@@ -13,9 +14,25 @@ from faretide import filesystem, schemas
 from faretide.functions.dates import is_one_of
 from faretide.functions.text import ISO_DATE, matches_glob
 from faretide.operators import landed_files
+from faretide.operators.cleaning import union_snapshots
 from faretide.operators.landed_files import FILE_PATTERN, daily_file_name
-from faretide.sources.csv_records import Paths, listed_files, read_records, scan_lines, scanned_file
-from faretide.sources.files import CSV_OPTIONS, file_name_of, read_written_csv, write_csv
+from faretide.scratch import materialize
+from faretide.sources.csv_records import (
+    Paths,
+    listed_files,
+    many_small_files,
+    numbered_lines,
+    read_records,
+    scan_lines,
+    scanned_file,
+)
+from faretide.sources.files import (
+    CSV_OPTIONS,
+    file_name_of,
+    literal_path,
+    read_written_csv,
+    write_csv,
+)
 
 _STORED_SNAPSHOT = schemas.table_of(schemas.SNAPSHOT, snapshot_date=schemas.DATE)
 
@@ -68,10 +85,31 @@ def merge_snapshot_files(
     """
     scan = scan_lines(spark, path)
     wanted = scan.where(matches_glob(_source_name(scanned_file()), glob))
-    headers, records = read_records(wanted, "depart_date", describe=_with_layout)
+    return _merged(numbered_lines(wanted), _matching(listed_files(scan), glob), with_file)
+
+
+def merge_listed_files(files: DataFrame, files_per_batch: int) -> MergedFiles:
+    """`merge_snapshot_files` of each `file` in a table that is not empty, with each fare's URI.
+
+    Only the paths of one batch are fetched at a time. Each file is opened once, to store its lines,
+    and the lines of all batches are then parsed together.
+    """
+    spark, file = files.sparkSession, F.col("file")
+    batches = math.ceil(files.count() / files_per_batch)
+    stored = []
+    for batch in range(batches):
+        chosen = files.where(F.pmod(F.xxhash64(file), F.lit(batches)) == batch)
+        if paths := [path for (path,) in chosen.select(literal_path(file)).collect()]:
+            with many_small_files(spark):
+                stored.append(materialize(numbered_lines(scan_lines(spark, paths))))
+    return _merged(union_snapshots(stored), files.select(file), with_file=True)
+
+
+def _merged(lines: DataFrame, listed: DataFrame, with_file: bool) -> MergedFiles:
+    headers, records = read_records(lines, "depart_date", describe=_with_layout)
     fares = landed_files.with_fields(records.where(F.isnull("missing_columns")), "record")
 
-    files = _matching(listed_files(scan), glob).join(headers.drop("source_name"), "file", "left")
+    files = listed.join(headers.drop("source_name"), "file", "left")
     everything = ",".join(schemas.SNAPSHOT.names)
     missing = F.when(F.isnull("header"), everything).otherwise(F.col("missing_columns"))
     return MergedFiles(

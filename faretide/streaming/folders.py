@@ -9,7 +9,6 @@ repeated.
 from __future__ import annotations
 
 import logging
-import math
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,9 +22,9 @@ from faretide.operators.landed_files import FILE_PATTERN
 from faretide.operators.merging import fare_changes, unseen_fares
 from faretide.schemas import DATE, FACT, LONG, TEXT, TIMESTAMP, table_of
 from faretide.scratch import materialize, scope, stores_result
-from faretide.sources.files import literal_path
+from faretide.sources.csv_records import many_small_files
 from faretide.sources.partitioned import PartitionedTable, fact_table
-from faretide.sources.snapshots import list_snapshot_files, merge_snapshot_files
+from faretide.sources.snapshots import list_snapshot_files, merge_listed_files
 
 log = logging.getLogger(__name__)
 
@@ -107,27 +106,23 @@ class _Ledger:
 
     def unread(self, source: str) -> DataFrame:
         """The files whose present version has not been read."""
-        listed = list_snapshot_files(self.spark, source, self.pattern)
-        dated = listed.select(*_VERSION, date_in_name(F.col("source_name")).alias("snapshot_date"))
-        return materialize(join_null_safe(dated, self.files.read(), _VERSION, "anti"))
-
-    def load(self, unread: DataFrame, files_per_batch: int) -> None:
-        """Read files in batches, so that only the paths of one batch are ever fetched."""
-        batches = math.ceil(unread.count() / files_per_batch)
-        for batch in range(batches):
-            self._load_batch(unread.where(F.pmod(F.xxhash64("file"), F.lit(batches)) == batch))
+        day = date_in_name(F.col("source_name")).alias("snapshot_date")
+        with many_small_files(self.spark):
+            dated = list_snapshot_files(self.spark, source, self.pattern).select(*_VERSION, day)
+            return materialize(join_null_safe(dated, self.files.read(), _VERSION, "anti"))
 
     @scope()
-    def _load_batch(self, batch: DataFrame) -> None:
-        paths = [path for (path,) in batch.select(literal_path(F.col("file"))).collect()]
-        if not paths:
+    def load(self, unread: DataFrame, files_per_batch: int) -> None:
+        """Read files in batches, then update each table once: an update rewrites whole days."""
+        if unread.isEmpty():
             return
-        merged = merge_snapshot_files(self.spark, paths, self.pattern, with_file=True)
-        in_batch = batch.select("file", F.lit(True).alias("is_replaced"))
+        merged = merge_listed_files(unread, files_per_batch)
+        rejected = materialize(merged.rejected)
+        replaced = unread.select("file", F.lit(True).alias("is_replaced"))
 
         def replace_holdings(stored: DataFrame, _: DataFrame) -> DataFrame:
             stays = F.col("is_current") & F.isnull("is_replaced")
-            old = stored.join(in_batch, "file", "left").withColumn("is_current", stays)
+            old = stored.join(replaced, "file", "left").withColumn("is_current", stays)
             new = type_fares(merged.fares).withColumn("is_current", F.lit(True))
             both = old.drop("is_replaced").unionByName(new)
             return both.groupBy(*FACT.names, "file").agg(
@@ -139,11 +134,11 @@ class _Ledger:
             return unseen_fares(stored=held, batch=stored).unionByName(current)
 
         def replace_versions(stored: DataFrame, read: DataFrame) -> DataFrame:
-            return stored.join(in_batch, "file", "anti").unionByName(read)
+            return stored.join(replaced, "file", "anti").unionByName(read)
 
-        self.fact.merge(self.holdings.merge(batch, replace_holdings), replace_fares)
-        self.files.merge(batch.join(merged.rejected, "file", "left"), replace_versions)
-        if n_rejected := merged.rejected.count():
+        self.fact.merge(self.holdings.merge(unread, replace_holdings), replace_fares)
+        self.files.merge(unread.join(rejected, "file", "left"), replace_versions)
+        if n_rejected := rejected.count():
             log.warning(
                 "%d files were rejected; they are listed in %s", n_rejected, self.files.path
             )

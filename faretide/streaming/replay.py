@@ -10,6 +10,9 @@ from pyspark.sql import DataFrame
 from faretide.scratch import scratch_path
 from faretide.sources.csv_records import listed_files
 
+# Tasks cannot share a Parquet row group, so a batch of a few large files would leave cores idle.
+MAX_FILE_ROWS = 250_000
+
 
 class Replay(NamedTuple):
     source: str
@@ -21,6 +24,7 @@ def replay(df: DataFrame, batches: int = 3) -> Replay:
     spark = df.sparkSession
     source = scratch_path(spark, "landing")
     wanted_files = max(batches, spark.sparkContext.defaultParallelism)
-    df.write.option("maxRecordsPerFile", math.ceil(df.count() / wanted_files)).parquet(source)
+    rows_per_file = min(MAX_FILE_ROWS, math.ceil(df.count() / wanted_files))
+    df.write.option("maxRecordsPerFile", rows_per_file).parquet(source)
     n_files = listed_files(spark.read.schema(df.schema).parquet(source)).count()
     return Replay(source, math.ceil(n_files / batches))

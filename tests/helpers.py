@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import uuid
 from datetime import date, timedelta
 from importlib import import_module
 from pathlib import Path
@@ -58,6 +59,20 @@ def column(df: DataFrame, name: str, order_by: str | None = None) -> list:
     return [row[name] for row in (df.orderBy(order_by) if order_by else df).collect()]
 
 
+def widest_stage(spark: SparkSession, action) -> int:
+    """Run `action`, and return the most tasks that one of its stages had."""
+    context, group = spark.sparkContext, uuid.uuid4().hex
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        action()
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    tracker = context.statusTracker()
+    jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(group))
+    stages = [tracker.getStageInfo(stage) for job in jobs for stage in job.stageIds]
+    return max(stage.numTasks for stage in stages if stage)
+
+
 def _sort_key(row):
     """Exact columns first, so that noise in the last digits cannot change the order."""
     exact = [(v is None, str(v)) for v in row if not isinstance(v, float)]

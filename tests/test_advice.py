@@ -4,10 +4,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from faretide import schemas
-from faretide.operators import advice, evaluation, features, splits, sql_reports
+from faretide.operators import advice, evaluation, features, skew, splits, sql_reports
 from faretide.operators.cleaning import prepare_model_input
 from faretide.operators.scaling import standardize
-from tests.helpers import assert_rows, column, day, fact_of, fare, frame
+from faretide.session import setting
+from tests.helpers import assert_rows, column, day, fact_of, fare, frame, widest_stage
 
 
 def usable(spark, prices):
@@ -109,3 +110,25 @@ def test_a_label_that_is_never_predicted_scores_zero(scored):
     report = evaluation.always_buy_baseline(scored).where(F.col("label").isin("Buy", "Wait"))
     expected = [("Buy", 0.4, 1.0, 4 / 7, 2, 0.4), ("Wait", 0.0, 0.0, 0.0, 3, 0.4)]
     assert_rows(report.drop("model"), expected)
+
+
+def test_more_fares_are_answered_by_more_tasks(spark):
+    fact = fact_of(spark, [fare(d, 100.0 - d, f"A-{r}") for d in range(10) for r in range(40)])
+    asked = frame(spark, [(1, "a-7", day(200), day(3))], schemas.ADVICE_REQUESTS)
+
+    def answer():
+        answers = advice.answer_requests(asked, fact).select("latest_price", "median_30d")
+        assert_rows(answers, [(97.0, 99.0)])
+
+    with setting(spark, skew.ROWS_PER_TASK, 10):
+        assert advice.daily_advice(fact, among=fact).rdd.getNumPartitions() >= 40
+        assert widest_stage(spark, answer) >= 40
+
+
+def test_more_fares_get_their_features_from_more_tasks(spark):
+    fact = fact_of(spark, [fare(d, 100.0 - d, f"A-{r}") for d in range(10) for r in range(40)])
+    fares = prepare_model_input(fact)
+    with setting(spark, skew.ROWS_PER_TASK, 10):
+        spread = features.daily_features(fares)
+    assert spread.rdd.getNumPartitions() >= 40
+    assert_rows(spread, features.daily_features(fares))

@@ -6,6 +6,7 @@ from functools import partial
 import numpy as np
 import pytest
 from pyspark.ml import PipelineModel
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
@@ -306,3 +307,39 @@ def test_without_both_labels_nothing_is_fitted(spark, tmp_path):
         assert_rows(query(spark, folder).select("proba_wait", "decision"), [(0.0, "Buy")])
     answers = queries.advise_travellers(spark, folder)
     assert_rows(answers.select("scored_price", "proba_wait", "decision"), [(105.0, None, None)])
+
+
+def test_trees_that_vote_together_agree_with_a_walk_of_each_row():
+    rng = np.random.default_rng(1)
+    x, y = rng.integers(0, 40, (3, 3000)) / 2, rng.integers(0, 2, 3000)
+    grown = [trees.grow_tree(x, y, np.ones(3000), 0, 2, depth).nodes for depth in (None, 0, 3)]
+    rows = rng.choice([*np.arange(80) / 4, np.nan, np.inf, -np.inf], (3, 250))
+
+    def walk(nodes, row, at=0):
+        feature, threshold, child, wait = nodes[at]
+        return wait if child == at else walk(nodes, row, child + (row[feature] > threshold))
+
+    wanted = [sum(walk(nodes, row) for nodes in grown) / 3 for row in rows.T]
+    assert trees.apply_trees(trees.pack_trees(grown), rows).tolist() == wanted
+    assert set(trees.apply_tree(grown[1], rows)) == {y.mean()}
+
+
+def test_a_fit_that_starts_on_a_sample_ends_at_the_optimum_of_all_rows(
+    planted, monkeypatch, tmp_path
+):
+    noisy = planted.withColumn("label_wait", F.expr("int(price + dow * rolling_std_7d > 0.9)"))
+    monkeypatch.setattr(classifiers, "STARTING_ROWS", 30)
+    classifiers.train_logistic(noisy).save(str(tmp_path / "model"))
+    model, exact = PipelineModel.load(str(tmp_path / "model")), ExactLogistic(noisy.toPandas())
+    fitted, scored = model.stages[-1], scoring.score_buy_wait(noisy, model).toPandas()
+    assert [*fitted.coefficients, fitted.intercept] == pytest.approx(exact.coefficients, abs=1e-6)
+    assert np.allclose(scored.proba_wait, exact.probability(scored), atol=1e-6)
+
+
+def test_logistic_scores_equal_the_pipelines_without_building_vectors(planted, capsys):
+    model = classifiers.train_logistic(planted, max_iter=3)
+    scored = scoring.with_probabilities(planted, {"wait": model}).select("price", "wait")
+    wanted = model.transform(planted).select("price", vector_to_array("probability")[1])
+    assert_rows(scored, wanted, tolerance=1e-12)
+    scored.explain(extended=True)
+    assert "UDF" not in capsys.readouterr().out

@@ -9,10 +9,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from faretide import schemas
-from faretide.operators import advice, features, skew, sql_reports
+from faretide.operators import advice, evaluation, features, running, skew, sql_reports
 from faretide.operators.quantiles import exact_quantiles, trailing_medians
 from faretide.operators.running import with_running
 from faretide.session import setting
+from tests.exact_models import pairwise_auc
 from tests.helpers import assert_rows, day, fact_of, fare, frame
 
 
@@ -187,3 +188,24 @@ def test_the_first_fare_with_features_of_each_day(spark, either_plan):
     fares = frame(spark, [("A-B", day(9), day(d), p) for d, p in quotes], schemas.MODEL_INPUT)
     firsts = features.daily_features(fares).select("snapshot_date", "price", "rolling_mean_7d")
     assert_rows(firsts, [(day(0), 12.0, 10.0), (day(1), 5.0, 48 / 5), (day(4), 7.0, 57 / 7)])
+
+
+def assert_exact_areas(spark):
+    rng = random.Random(3)
+    scores = [-2.0, -1.0, 0.0, 1.0, 3.0, *[0.5 + step * 1e-5 for step in range(30)]]
+    rows = [(rng.choice(["a", None]), rng.randrange(2), rng.choice(scores)) for _ in range(400)]
+    scored = frame(spark, [*rows, ("b", 1, 0.5)], "model string, label_wait int, score double")
+    wanted = [("b", 1, 0, None)]
+    for model in ("a", None):
+        labels, given = zip(*[row[1:] for row in rows if row[0] == model])
+        wanted.append((model, labels.count(1), labels.count(0), pairwise_auc(labels, given)))
+    assert_rows(evaluation.roc_auc(scored, by=["model"]), wanted)
+
+
+def test_areas_count_every_pair_within_and_across_bands(spark, either_plan):
+    assert_exact_areas(spark)
+
+
+def test_areas_of_spread_scores_need_no_stored_ranking(spark, monkeypatch):
+    monkeypatch.setattr(running, "materialize", lambda _: pytest.fail("the scores were stored"))
+    assert_exact_areas(spark)

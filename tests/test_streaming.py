@@ -15,9 +15,18 @@ from faretide.models.scoring import score_buy_wait
 from faretide.operators import cleaning, features
 from faretide.plans import streams, streams_sql
 from faretide.plans.ingest_sql import BUILD_FACT_TABLE_SQL
+from faretide.session import setting
 from faretide.sources.partitioned import PartitionedTable
-from faretide.streaming import advice, folders, ingest, runner
-from tests.helpers import arrow_table, assert_matches_sql, assert_rows, column, day, fare
+from faretide.streaming import advice, folders, ingest, replay, runner
+from tests.helpers import (
+    arrow_table,
+    assert_matches_sql,
+    assert_rows,
+    column,
+    day,
+    fare,
+    widest_stage,
+)
 from tests.odd_tables import SCHEMAS, odd_rows
 
 FACT_WITHOUT_FILE_NAMES = f"SELECT * EXCLUDE (source_name) FROM ({BUILD_FACT_TABLE_SQL})"
@@ -233,3 +242,53 @@ def test_a_version_that_was_half_ingested_is_still_withdrawn(spark, places, writ
     write_day("b", 0, 300)
     fact = folders.ingest_snapshot_folder(spark, **places, files_per_batch=1)
     assert_rows(fact, [fare(0, 200.0), fare(0, 300.0)])
+
+
+def test_each_table_is_rewritten_once_however_many_batches(spark, places, write_day, monkeypatch):
+    merge, rewritten = PartitionedTable.merge, []
+
+    def note_and_merge(table, *arguments):
+        rewritten.append(table.path)
+        return merge(table, *arguments)
+
+    monkeypatch.setattr(PartitionedTable, "merge", note_and_merge)
+    for collector in range(12):
+        write_day(str(collector), 0, collector, 500)
+    fact = folders.ingest_snapshot_folder(spark, **places, files_per_batch=4)
+    assert_rows(fact, [fare(0, float(price)) for price in (*range(12), 500)])
+    assert len(rewritten) == len(set(rewritten)) == 3
+
+
+def test_small_files_share_their_tasks(spark, places, write_day):
+    n_files = 40 * max(8, spark.sparkContext.defaultParallelism)
+    for collector in range(n_files):
+        write_day(str(collector), 0, collector)
+    with (
+        setting(spark, "spark.sql.sources.parallelPartitionDiscovery.threshold", 32),
+        setting(spark, "spark.sql.files.openCostInBytes", "4m"),
+        setting(spark, "spark.sql.files.maxPartitionBytes", "8m"),
+    ):
+        tasks = widest_stage(spark, lambda: folders.ingest_snapshot_folder(spark, **places))
+    assert spark.read.parquet(places["target"]).count() == n_files
+    assert tasks <= n_files / 10
+
+
+def test_advice_is_upserted_by_itinerary_not_by_fare(spark, places, monkeypatch):
+    merge, sizes = PartitionedTable.merge, {}
+
+    def measure_and_merge(table, batch, combine):
+        sizes[table.path] = batch.count()
+        return merge(table, batch, combine)
+
+    monkeypatch.setattr(PartitionedTable, "merge", measure_and_merge)
+    land(Path(places["source"]), [fare(d, 100.0 - d) for d in range(21)], schemas.FACT)
+    found = advice.stream_rule_advice(spark, **places)
+    assert_rows(found, [("AAA-BBB", day(200), day(20), 80.0, 90.5, "BUY")])
+    assert sizes[places["target"]] == 1
+
+
+def test_a_larger_table_is_replayed_in_more_files_per_batch(spark, monkeypatch):
+    monkeypatch.setattr(replay, "MAX_FILE_ROWS", 10)
+    source, files_per_batch = replay.replay(spark.range(600, numPartitions=2))
+    assert files_per_batch >= 20
+    assert column(spark.read.parquet(source), "id", "id") == list(range(600))
