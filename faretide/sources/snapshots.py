@@ -34,6 +34,9 @@ from faretide.sources.files import (
     write_csv,
 )
 
+# A file up to this size is read as one value. Tasks share a larger one by its lines.
+WHOLE_FILE_BYTES = 2**20
+
 _STORED_SNAPSHOT = schemas.table_of(schemas.SNAPSHOT, snapshot_date=schemas.DATE)
 
 
@@ -118,15 +121,56 @@ def _merged(lines: DataFrame, listed: DataFrame, with_file: bool) -> MergedFiles
     )
 
 
-def list_snapshot_files(spark: SparkSession, path: str, glob: str = FILE_PATTERN) -> DataFrame:
-    """`file`, `source_name`, `size` and `modified` of the snapshot files, none of which is opened.
-
-    Spark reports neither size nor time for a file without bytes, so both are null there.
-    """
-    scan = spark.read.format("binaryFile").load(path, recursiveFileLookup=True)
-    details = scan.select(scanned_file(), "length", "modificationTime")
-    files = listed_files(scan).join(details.toDF("file", "size", "modified"), "file", "left")
-    return _matching(files, glob)
+class SnapshotFolder:
+    """The snapshot files below a folder, which is listed once for all that follows."""
+
+    def __init__(self, spark: SparkSession, path: str, glob: str = FILE_PATTERN):
+        self.spark, self.glob = spark, glob
+        with many_small_files(spark):
+            self._scan = spark.read.format("binaryFile").load(path, recursiveFileLookup=True)
+        self._contents = self._scan.select(
+            scanned_file().alias("file"),
+            F.col("_metadata.file_size").alias("size"),
+            F.col("_metadata.file_modification_time").alias("modified"),
+            F.col("content").cast("string"),
+        )
+
+    def files(self) -> DataFrame:
+        """`file`, `source_name`, `size` and `modified` of the files, none of which is opened.
+
+        Spark reports neither size nor time for a file without bytes, so both are null there.
+        """
+        details = self._contents.drop("content")
+        return _matching(listed_files(self._scan).join(details, "file", "left"), self.glob)
+
+    def merge(self, files: DataFrame, wanted: Column, files_per_batch: int) -> MergedFiles:
+        """`merge_snapshot_files` of the `wanted` rows of `files()`, with each fare's URI.
+
+        Small files that are newer than all unwanted ones are picked by their time, in one scan that
+        needs no paths and no shuffle. Large, compressed and backdated files are read by their
+        paths, in batches. No other file is opened.
+        """
+        modified = F.unix_micros("modified")
+        is_whole = (F.col("size") <= WHOLE_FILE_BYTES) & F.col("file").endswith(".csv")
+        (newest_other,) = files.where(is_whole & ~wanted).agg(F.max(modified)).first()
+        if newest_other is not None:
+            is_whole &= modified > newest_other
+
+        contents = _matching(self._contents.where(is_whole), self.glob).drop("size", "modified")
+        split = landed_files.split_files(contents).withColumn("line", F.explode_outer("lines"))
+        with many_small_files(self.spark):
+            lines = materialize(split.drop("lines"))
+        fares = landed_files.with_fields(lines.where(F.isnotnull("line")), "line")
+        fares = fares.select(*schemas.RAW_FARES.names, "file")
+        everything = F.lit(",".join(schemas.SNAPSHOT.names))
+        empty = files.where(wanted & F.isnull("size")).select("file", everything)
+        rejected = lines.select("file", "missing_columns").dropna().union(empty)
+
+        others = files.where(wanted & F.isnotnull("size") & ~is_whole)
+        if others.isEmpty():
+            return MergedFiles(fares, rejected)
+        rest = merge_listed_files(others, files_per_batch)
+        return MergedFiles(fares.unionByName(rest.fares), rejected.unionByName(rest.rejected))
 
 
 def _with_layout(headers: DataFrame) -> DataFrame:

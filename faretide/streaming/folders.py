@@ -24,7 +24,7 @@ from faretide.schemas import DATE, FACT, LONG, TEXT, TIMESTAMP, table_of
 from faretide.scratch import materialize, scope, stores_result
 from faretide.sources.csv_records import many_small_files
 from faretide.sources.partitioned import PartitionedTable, fact_table
-from faretide.sources.snapshots import list_snapshot_files, merge_listed_files
+from faretide.sources.snapshots import SnapshotFolder
 
 log = logging.getLogger(__name__)
 
@@ -52,8 +52,8 @@ def ingest_snapshot_folder(
     are withdrawn unless another file still holds them. The fares of a file that was moved away
     stay, and so do those that never came from this folder. Returns the table.
     """
-    ledger = _Ledger(spark, target, progress, pattern)
-    ledger.load(ledger.unread(source), files_per_batch)
+    ledger = _Ledger(SnapshotFolder(spark, source, pattern), target, progress)
+    ledger.load(files_per_batch)
     return ledger.fact.read()
 
 
@@ -70,11 +70,10 @@ def apply_file_reruns(
 
     Returns every fare that was stored before or after, with its `change`: added, withdrawn or kept.
     """
-    ledger = _Ledger(spark, target, progress, pattern)
-    unread = ledger.unread(source)
-    days = ledger.fact.partitions_of(unread)
+    ledger = _Ledger(SnapshotFolder(spark, source, pattern), target, progress)
+    days = ledger.fact.partitions_of(ledger.unread)
     before = materialize(ledger.fact.read(days))
-    ledger.load(unread, files_per_batch)
+    ledger.load(files_per_batch)
 
     changes = materialize(fare_changes(before, ledger.fact.read(days)))
     log.info(
@@ -96,27 +95,28 @@ def _read_files(spark: SparkSession, progress: str) -> PartitionedTable:
 class _Ledger:
     """The fact table and the job's own two tables, all partitioned by the day in a file's name."""
 
-    def __init__(self, spark: SparkSession, target: str, progress: str, pattern: str):
-        self.spark, self.pattern = spark, pattern
+    def __init__(self, folder: SnapshotFolder, target: str, progress: str):
+        self.folder, spark = folder, folder.spark
         self.fact = fact_table(spark, target)
         self.files = _read_files(spark, progress)
         self.holdings = PartitionedTable(spark, f"{progress}/fares", _HOLDINGS, "snapshot_date")
         for table in (self.holdings, self.fact, self.files):
             table.recover()
 
-    def unread(self, source: str) -> DataFrame:
-        """The files whose present version has not been read."""
         day = date_in_name(F.col("source_name")).alias("snapshot_date")
-        with many_small_files(self.spark):
-            dated = list_snapshot_files(self.spark, source, self.pattern).select(*_VERSION, day)
-            return materialize(join_null_safe(dated, self.files.read(), _VERSION, "anti"))
+        read = self.files.read().select(*_VERSION, F.lit(True).alias("is_read"))
+        with many_small_files(spark):
+            dated = folder.files().select(*_VERSION, day)
+            self.listed = materialize(join_null_safe(dated, read, _VERSION, "left"))
+        self.unread = self.listed.where(F.isnull("is_read")).drop("is_read")
 
     @scope()
-    def load(self, unread: DataFrame, files_per_batch: int) -> None:
-        """Read files in batches, then update each table once: an update rewrites whole days."""
+    def load(self, files_per_batch: int) -> None:
+        """Read the unread files, then update each table once: an update rewrites whole days."""
+        unread = self.unread
         if unread.isEmpty():
             return
-        merged = merge_listed_files(unread, files_per_batch)
+        merged = self.folder.merge(self.listed, F.isnull("is_read"), files_per_batch)
         rejected = materialize(merged.rejected)
         replaced = unread.select("file", F.lit(True).alias("is_replaced"))
 

@@ -16,6 +16,7 @@ from faretide.operators import cleaning, features
 from faretide.plans import streams, streams_sql
 from faretide.plans.ingest_sql import BUILD_FACT_TABLE_SQL
 from faretide.session import setting
+from faretide.sources import snapshots
 from faretide.sources.partitioned import PartitionedTable
 from faretide.streaming import advice, folders, ingest, replay, runner
 from tests.helpers import (
@@ -292,3 +293,21 @@ def test_a_larger_table_is_replayed_in_more_files_per_batch(spark, monkeypatch):
     source, files_per_batch = replay.replay(spark.range(600, numPartitions=2))
     assert files_per_batch >= 20
     assert column(spark.read.parquet(source), "id", "id") == list(range(600))
+
+
+def test_only_large_or_backdated_files_are_read_by_path(spark, places, write_day, monkeypatch):
+    scan, named = snapshots.scan_lines, []
+
+    def note_and_scan(spark, paths):
+        named.extend(Path(path).parent.name for path in paths)
+        return scan(spark, paths)
+
+    monkeypatch.setattr(snapshots, "scan_lines", note_and_scan)
+    write_day("first", 0, 1)
+    write_day("large", 0, *[2] * 40_000)
+    folders.ingest_snapshot_folder(spark, **places)
+    write_day("later", 0, 3)
+    os.utime(write_day("backdated", 0, 4), (1_000, 1_000))
+    changes = folders.apply_file_reruns(spark, **places).select("price", "change")
+    assert_rows(changes, [(1.0, "kept"), (2.0, "kept"), (3.0, "added"), (4.0, "added")])
+    assert named == ["large", "backdated"]
