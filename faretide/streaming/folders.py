@@ -20,7 +20,8 @@ from faretide.operators.cleaning import dedupe_fares, type_fares
 from faretide.operators.joins import join_null_safe
 from faretide.operators.landed_files import FILE_PATTERN
 from faretide.operators.merging import fare_changes, unseen_fares
-from faretide.schemas import DATE, FACT, LONG, TEXT, TIMESTAMP, table_of
+from faretide.operators.skew import bounded_tasks
+from faretide.schemas import DATE, FACT, FARE_KEY, LONG, TEXT, TIMESTAMP, table_of
 from faretide.scratch import materialize, scope, stores_result
 from faretide.sources.csv_records import many_small_files
 from faretide.sources.partitioned import PartitionedTable, fact_table
@@ -30,6 +31,9 @@ log = logging.getLogger(__name__)
 
 FILES_PER_BATCH = 10_000
 
+# About the length of a fare in a daily file. It affects the number of tasks, never the result.
+_LINE_BYTES = 35
+
 _VERSION = ("file", "size", "modified")
 _READ_FILES = table_of(
     file=TEXT, size=LONG, modified=TIMESTAMP, missing_columns=TEXT, snapshot_date=DATE
@@ -118,25 +122,33 @@ class _Ledger:
             return
         merged = self.folder.merge(self.listed, F.isnull("is_read"), files_per_batch)
         rejected = materialize(merged.rejected)
-        replaced = unread.select("file", F.lit(True).alias("is_replaced"))
+        replaced = materialize(unread.select("file"))
+        is_first_load = not self.holdings.partitions()
 
         def replace_holdings(stored: DataFrame, _: DataFrame) -> DataFrame:
-            stays = F.col("is_current") & F.isnull("is_replaced")
-            old = stored.join(replaced, "file", "left").withColumn("is_current", stays)
+            old = stored.join(replaced, "file", "semi").withColumn("is_current", F.lit(False))
             new = type_fares(merged.fares).withColumn("is_current", F.lit(True))
-            both = old.drop("is_replaced").unionByName(new)
-            return both.groupBy(*FACT.names, "file").agg(
-                F.bool_or("is_current").alias("is_current")
-            )
+            both = old.unionByName(new).groupBy(*FACT.names, "file")
+            renewed = both.agg(F.bool_or("is_current").alias("is_current"))
+            return renewed.unionByName(stored.join(replaced, "file", "anti"))
 
         def replace_fares(stored: DataFrame, held: DataFrame) -> DataFrame:
+            # Only a fare that one of these files holds, or once held, can change.
+            affected = held
+            if not is_first_load:
+                affected = materialize(held.join(replaced, "file", "semi").select(*FARE_KEY))
+                held = join_null_safe(held, affected, FARE_KEY, "semi")
             current = dedupe_fares(held.where("is_current").select(*FACT.names))
-            return unseen_fares(stored=held, batch=stored).unionByName(current)
+            return unseen_fares(stored=affected, batch=stored).unionByName(current)
 
         def replace_versions(stored: DataFrame, read: DataFrame) -> DataFrame:
             return stored.join(replaced, "file", "anti").unionByName(read)
 
-        self.fact.merge(self.holdings.merge(unread, replace_holdings), replace_fares)
+        touched = is_one_of(F.col("snapshot_date"), self.holdings.partitions_of(unread))
+        (n_bytes,) = self.listed.where(touched).agg(F.zeroifnull(F.sum("size"))).first()
+        with bounded_tasks(self.folder.spark, n_bytes // _LINE_BYTES):
+            holdings = self.holdings.merge(unread, replace_holdings)
+        self.fact.merge(holdings, replace_fares)
         self.files.merge(unread.join(rejected, "file", "left"), replace_versions)
         if n_rejected := rejected.count():
             log.warning(

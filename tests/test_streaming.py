@@ -311,3 +311,20 @@ def test_only_large_or_backdated_files_are_read_by_path(spark, places, write_day
     changes = folders.apply_file_reruns(spark, **places).select("price", "change")
     assert_rows(changes, [(1.0, "kept"), (2.0, "kept"), (3.0, "added"), (4.0, "added")])
     assert named == ["large", "backdated"]
+
+
+def test_a_refresh_settles_only_the_fares_of_its_files(spark, places, write_day, monkeypatch):
+    settled = set()
+
+    def note_and_dedupe(fares):
+        settled.update(column(fares, "price"))
+        return cleaning.dedupe_fares(fares)
+
+    write_day("a", 0, 1, 2)
+    write_day("b", 0, 2, 3, 4)
+    folders.ingest_snapshot_folder(spark, **places)
+    write_day("a", 0, 5)
+    monkeypatch.setattr(folders, "dedupe_fares", note_and_dedupe)
+    fact = folders.ingest_snapshot_folder(spark, **places)
+    assert_rows(fact, [fare(0, price) for price in (2.0, 3.0, 4.0, 5.0)])
+    assert settled == {2.0, 5.0}
