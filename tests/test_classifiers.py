@@ -343,3 +343,20 @@ def test_logistic_scores_equal_the_pipelines_without_building_vectors(planted, c
     assert_rows(scored, wanted, tolerance=1e-12)
     scored.explain(extended=True)
     assert "UDF" not in capsys.readouterr().out
+
+
+@pytest.mark.parametrize("n_rows", [0, 1, 65, 1500])
+def test_scores_do_not_depend_on_the_blocks_that_rows_go_in(n_rows, monkeypatch):
+    rng = np.random.default_rng(2)
+    x, y = np.array([*rng.random((2, 4000)), rng.integers(0, 2, 4000)]), rng.integers(0, 2, 4000)
+    grown = [trees.grow_tree(x, y, np.ones(4000), seed, 1, None).nodes for seed in range(3)]
+
+    def walk(nodes, row, at=0):
+        feature, threshold, child, wait = nodes[at]
+        return wait if child == at else walk(nodes, row, child + (row[feature] > threshold))
+
+    wanted = [sum(walk(nodes, row) for nodes in grown) / 3 for row in x.T[:n_rows]]
+    for block_rows, block_trees in ((50, 2), (2000, 3)):
+        monkeypatch.setattr(trees, "_BLOCK_ROWS", block_rows)
+        monkeypatch.setattr(trees, "_BLOCK_TREES", block_trees)
+        assert trees.apply_trees(trees.pack_trees(grown), x[:, :n_rows]).tolist() == wanted
