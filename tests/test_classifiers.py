@@ -360,3 +360,13 @@ def test_scores_do_not_depend_on_the_blocks_that_rows_go_in(n_rows, monkeypatch)
         monkeypatch.setattr(trees, "_BLOCK_ROWS", block_rows)
         monkeypatch.setattr(trees, "_BLOCK_TREES", block_trees)
         assert trees.apply_trees(trees.pack_trees(grown), x[:, :n_rows]).tolist() == wanted
+
+
+def test_the_folds_read_a_narrow_table_in_order_of_day(spark, tmp_path, monkeypatch):
+    fares = [fare(d, 100.0 + d, f"A-{r}") for d in range(6) for r in range(30)]
+    monkeypatch.setattr(queries.validation, "cross_validate_logistic", lambda table: table)
+    table = queries.cross_validate_logistic(spark, write_tables(tmp_path, {"fares_fact": fares}))
+    assert table.count() == 4 * 30 and "route_id" not in table.columns
+    for file in table.inputFiles():
+        days = column(spark.read.parquet(file), "snapshot_date")
+        assert days == sorted(days)
