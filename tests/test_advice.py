@@ -132,3 +132,15 @@ def test_more_fares_get_their_features_from_more_tasks(spark):
         spread = features.daily_features(fares)
     assert spread.rdd.getNumPartitions() >= 40
     assert_rows(spread, features.daily_features(fares))
+
+
+def test_more_requests_meet_their_answers_in_more_tasks(spark):
+    fact = fact_of(spark, [fare(d, 100.0 - d, f"A-{r}") for d in range(4) for r in range(60)])
+    requests = [(r, f"a-{r}", day(200), day(3)) for r in range(60)] * 2
+    with setting(spark, skew.ROWS_PER_TASK, 10):
+        asked = frame(spark, requests, schemas.ADVICE_REQUESTS)
+        assert advice.distinct_requests(asked).rdd.getNumPartitions() >= 12
+        with setting(spark, "spark.sql.adaptive.coalescePartitions.minPartitionSize", 1):
+            answers = advice.answer_requests(asked, fact)
+    assert len(answers.inputFiles()) >= 12
+    assert_rows(answers.select("request_id", "median_30d"), [(r, 99.0) for r in range(60)])
