@@ -370,3 +370,15 @@ def test_the_folds_read_a_narrow_table_in_order_of_day(spark, tmp_path, monkeypa
     for file in table.inputFiles():
         days = column(spark.read.parquet(file), "snapshot_date")
         assert days == sorted(days)
+
+
+def test_the_forest_counts_its_rows_without_measuring_their_features(planted, monkeypatch):
+    measure, found = classifiers.TrainingStats.of, []
+
+    def measure_and_note(*arguments):
+        found.append(measure(*arguments))
+        return found[-1]
+
+    monkeypatch.setattr(classifiers.TrainingStats, "of", measure_and_note)
+    classifiers.train_forest(planted, trees=2)
+    assert [(stats.n, stats.means) for stats in found] == [(planted.count(), {})]
