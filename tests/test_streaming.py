@@ -328,3 +328,17 @@ def test_a_refresh_settles_only_the_fares_of_its_files(spark, places, write_day,
     fact = folders.ingest_snapshot_folder(spark, **places)
     assert_rows(fact, [fare(0, price) for price in (2.0, 3.0, 4.0, 5.0)])
     assert settled == {2.0, 5.0}
+
+
+def test_the_days_of_a_batch_are_found_from_its_itineraries(spark, places, monkeypatch):
+    find, sizes = PartitionedTable.partitions_of, []
+
+    def measure_and_find(table, rows):
+        sizes.append(rows.count())
+        return find(table, rows)
+
+    monkeypatch.setattr(PartitionedTable, "partitions_of", measure_and_find)
+    land(Path(places["source"]), [fare(d, 100.0 - d) for d in range(21)], schemas.FACT)
+    found = advice.stream_rule_advice(spark, **places)
+    assert_rows(found, [("AAA-BBB", day(200), day(20), 80.0, 90.5, "BUY")])
+    assert set(sizes) == {1}
