@@ -382,3 +382,18 @@ def test_the_forest_counts_its_rows_without_measuring_their_features(planted, mo
     monkeypatch.setattr(classifiers.TrainingStats, "of", measure_and_note)
     classifiers.train_forest(planted, trees=2)
     assert [(stats.n, stats.means) for stats in found] == [(planted.count(), {})]
+
+
+def test_more_travellers_are_advised_by_more_tasks(spark, planted, tmp_path):
+    fares = [fare(d, 100.0 - d, f"A-{r}") for d in range(4) for r in range(60)]
+    requests = [(r, f"a-{r}", day(200), day(3)) for r in range(60)]
+    folder = write_tables(tmp_path, {"fares_fact": fares, "advice_requests": requests})
+    classifiers.train_forest(planted, trees=2).save(f"{folder}/forest")
+    names = ("fares_fact.parquet", "forest", "answers", "advice_requests.parquet")
+    with (
+        setting(spark, "spark.faretide.rowsPerTask", 15),
+        setting(spark, "spark.sql.adaptive.coalescePartitions.minPartitionSize", 1),
+    ):
+        answers = advise.advise_travellers(spark, *[f"{folder}/{name}" for name in names])
+    assert len(answers.inputFiles()) >= 12
+    assert_rows(answers.select("request_id", "scored_price"), [(r, 97.0) for r in range(60)])
