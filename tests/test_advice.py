@@ -144,3 +144,24 @@ def test_more_requests_meet_their_answers_in_more_tasks(spark):
             answers = advice.answer_requests(asked, fact)
     assert len(answers.inputFiles()) >= 12
     assert_rows(answers.select("request_id", "median_30d"), [(r, 99.0) for r in range(60)])
+
+
+def test_the_grid_is_exact_though_few_scores_are_accumulated(spark, monkeypatch):
+    accumulate, sizes = evaluation.with_running, []
+
+    def measure_and_accumulate(rows, *arguments, **options):
+        sizes.append(rows.count())
+        return accumulate(rows, *arguments, **options)
+
+    monkeypatch.setattr(evaluation, "with_running", measure_and_accumulate)
+    rows = [(None, i // 3 / 1000 + i % 2 / 1e7, int(i * i % 7 < i / 900)) for i in range(3000)]
+    waits, buys = (sorted(s for _, s, label in rows if label == wanted) for wanted in (1, 0))
+    won = sum((w > b) + (w == b) / 2 for w in waits for b in buys)
+    limits = [[*reversed(buys), -1][pct * len(buys) // 100] for pct in range(101)]
+    expected = [
+        (None, pct, sum(w > limit for w in waits) / len(waits), won / len(waits) / len(buys))
+        for pct, limit in enumerate(limits)
+    ]
+    scored = frame(spark, rows, "model string, score double, label_wait int")
+    assert_rows(evaluation.roc_grid(scored), expected)
+    assert max(sizes) <= 300
